@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import MINUTE
 from ridegauge.functions.scoring import transfer_risk_percent
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import SLOT, TimeSlots, lookup_join
 
 # The longest wait that counts as a connection, the time a change takes unless a rule says otherwise,
 # and the transfer_type of a rule that forbids the change.
@@ -20,11 +20,7 @@ MAX_WAIT_SECONDS = 900
 DEFAULT_CHANGE_SECONDS = 180
 FORBIDDEN = 3
 
-# Claims and arrivals meet in time slots. The short claims of a busy station use narrow slots, so that an
-# arrival is compared with few of them; long claims use wide slots, so that they are copied to few.
-SHORT_CLAIM_SECONDS = 64
-NARROW_SLOT_SECONDS = 16
-WIDE_SLOT_SECONDS = 900
+CLAIM_SLOTS = TimeSlots(short=64, narrow=16, wide=900)
 
 STOP_PAIR = ("from_stop_id", "to_stop_id")
 ARRIVAL = ("station_id", "route_id", "from_stop_id", "arrival_seconds")
@@ -35,12 +31,14 @@ def connections(
     rules: DataFrame,
     max_wait: int = MAX_WAIT_SECONDS,
     default_change: int = DEFAULT_CHANGE_SECONDS,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
-    """One graded row per connection and transfer rule that permits it, with both trips.
+    """One graded row per connection and kind of rule that permits it; ``weight`` counts equal rules.
 
-    ``visits`` are station visits and ``rules`` the staged transfers.
+    ``visits`` are station visits and ``rules`` the staged transfers. Given ``arriving``, only the
+    connections from these visits are found.
     """
-    arrivals = _arrivals(visits)
+    arrivals = _arrivals(visits if arriving is None else arriving)
     claims = _claims(_departures(visits), max_wait)
     return _graded(_connect(arrivals.filter("NOT ambiguous"), arrivals, claims), rules, default_change)
 
@@ -133,23 +131,17 @@ def _claims(departures: DataFrame, max_wait: int) -> DataFrame:
     """
     leaves = F.col("departure_seconds")
     in_time_order = Window.partitionBy("station_id", "to_route_id", "to_stop_id").orderBy(leaves)
-    start, width = F.col("claimed_from"), F.col("slot_width")
-    is_short = leaves - start <= SHORT_CLAIM_SECONDS
-    return (
-        departures.withColumn("claimed_from", F.greatest(F.lag(leaves).over(in_time_order), leaves - max_wait))
-        .withColumn("slot_width", F.when(is_short, NARROW_SLOT_SECONDS).otherwise(WIDE_SLOT_SECONDS))
-        .withColumn("slot", F.explode(F.sequence(F.floor(start / width), F.floor((leaves - 1) / width))))
-    )
+    claimed = departures.withColumn("claimed_from", F.greatest(F.lag(leaves).over(in_time_order), leaves - max_wait))
+    return CLAIM_SLOTS.of_spans(claimed, F.col("claimed_from"), leaves - 1)
 
 
 def _match(arrivals: DataFrame, claims: DataFrame) -> DataFrame:
     return (
-        arrivals.withColumn("slot_width", F.explode(F.lit([NARROW_SLOT_SECONDS, WIDE_SLOT_SECONDS])))
-        .withColumn("slot", F.floor(F.col("arrival_seconds") / F.col("slot_width")))
-        .join(claims.hint("merge"), ["station_id", "slot_width", "slot"])
+        CLAIM_SLOTS.of_moments(arrivals, F.col("arrival_seconds"))
+        .join(claims.hint("merge"), ["station_id", *SLOT])
         .filter("arrival_seconds >= claimed_from AND arrival_seconds < departure_seconds")
         .filter("route_id != to_route_id")
-        .drop("slot_width", "slot", "claimed_from", "ambiguous")
+        .drop(*SLOT, "claimed_from", "ambiguous")
     )
 
 

@@ -1,10 +1,13 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Results do not depend on these settings; speed and the handling of skew do.
 RECOMMENDED_SETTINGS = {
@@ -36,3 +39,9 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+    """A few rows, or none, in a form that the optimizer can see into and that needs no Python worker."""
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(schema))), schema)

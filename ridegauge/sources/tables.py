@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators.staging import Timetable, stage, stage_timetable
+from ridegauge.schemas import ARRIVAL_MESSAGE
 from ridegauge.session import concurrently
 
 
@@ -10,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_messages(spark: SparkSession, data_dir: str, schema: str = ARRIVAL_MESSAGE) -> DataFrame:
+    """Decoded feed snapshots. The schema picks the nested fields to read, which Spark cannot prune itself."""
+    return spark.read.schema(schema).parquet(f"{data_dir}/feed_messages.parquet")
+
+
 def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One timetable table, typed, with its ``feed_id``."""
     return stage(read_table(spark, data_dir, name), name, keep=("feed_id",))

@@ -14,6 +14,10 @@ class Folder:
         self.location = self._to_path(self.path)
         self.filesystem = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme that a bare path gets from the cluster's default."""
+        return self.filesystem.makeQualified(self.location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.filesystem.exists(self.location)
 

@@ -13,13 +13,14 @@ storage's lifecycle policy may reclaim.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
 
 type Partition = int | None
@@ -63,11 +64,6 @@ class _Version:
     marks: dict[str, int | None] = field(default_factory=dict)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
-
-
 class Table:
     """A published table.
 
@@ -102,23 +98,29 @@ class Table:
             raise FileNotFoundError(f"no table is published at {self.path}")
         return self._read(version, partitions)
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: str | StructType) -> "Table":
         base = self._current()
         if base.schema is None:
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._publish(_Version(base.number + 1, schema.jsonValue()))
+        return self
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole table, columns included, and return them as stored."""
-        return self._read(self._write(self._current(), rows, lambda partition: False, marks))
+        base = self._current()
+        return self._read(self._write(base, rows, set(base.folders.values()), marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._write(self._current(), rows, lambda partition: True, marks)
+        self._write(self._current(), rows, (), marks)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], marks: Marks | None = None
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, marks: Marks | None = None
     ) -> None:
-        """Withdraw the named partitions and add ``rows``; other partitions keep their files."""
-        self._write(self._current(), rows, lambda partition: partition not in partitions, marks)
+        """Add ``rows`` in place of ``partitions``, by default those that they fall in.
+
+        All other partitions keep their files.
+        """
+        self._write(self._current(), rows, partitions, marks)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
@@ -128,15 +130,16 @@ class Table:
         The key must be unique on both sides and determine the partition. Only the partitions of
         ``rows`` are rewritten; passing them in saves a pass over ``rows``.
         """
-        if partitions is None:
-            partitions = self.partitions_of(rows) if self.layout.partition_by else {None}
         base = self._current()
-        if any(partition in partitions for partition in base.folders.values()):
-            stored = self._read(base, partitions)
+        touched = set(base.folders.values())
+        if touched and self.layout.partition_by:
+            touched &= self.partitions_of(rows) if partitions is None else set(partitions)
+        if touched:
+            stored = self._read(base, touched)
             both = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
             newest = F.max_by(F.struct(*stored.columns), "_new")
             rows = both.groupBy(*key).agg(newest.alias("_row")).select("_row.*")
-        self._write(base, rows, lambda partition: partition not in partitions, None)
+        self._write(base, rows, touched, None)
 
     def drop(self) -> None:
         """Withdraw the table from readers."""
@@ -157,7 +160,7 @@ class Table:
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return empty_frame(self.spark, schema)
+            return literal_frame(self.spark, [], schema)
         if not self.layout.partition_by:
             return self.spark.read.schema(schema).parquet(*paths)
         visible = schema.fieldNames()
@@ -166,17 +169,17 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths).select(visible)
 
     def _write(
-        self, base: _Version, rows: DataFrame, keep: Callable[[Partition], bool], marks: Marks | None
+        self, base: _Version, rows: DataFrame, replaced: Collection[Partition] | None, marks: Marks | None
     ) -> _Version:
-        kept = {name: partition for name, partition in base.folders.items() if keep(partition)}
-        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{rows.schema.simpleString()} does not match the rows stored at {self.path}")
         write = f"write=w{uuid.uuid4().hex}"
         self.layout.arrange(rows).write.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
-        folders = kept | self._folders_of(write)
-        return self._publish(
-            _Version(base.number + 1, rows.schema.jsonValue(), folders, base.marks | dict(marks or {}))
-        )
+        added = self._folders_of(write)
+        replaced = set(added.values() if replaced is None else replaced)
+        kept = {name: partition for name, partition in base.folders.items() if partition not in replaced}
+        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{rows.schema.simpleString()} does not match the rows stored at {self.path}")
+        marks = base.marks | dict(marks or {})
+        return self._publish(_Version(base.number + 1, rows.schema.jsonValue(), kept | added, marks))
 
     def _folders_of(self, write: str) -> dict[str, Partition]:
         if not self.layout.partition_by:
