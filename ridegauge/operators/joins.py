@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.session import estimated_bytes
+
 DEFAULT_SALTS = 8
 SLOT = ("slot_is_narrow", "slot_no")
 
@@ -13,7 +15,7 @@ SLOT = ("slot_is_narrow", "slot_no")
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
 def lookup_join(

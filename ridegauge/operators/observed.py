@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import MINUTE, midnight
+from ridegauge.functions.clock import MINUTE, midnight, window_bounds
+from ridegauge.functions.moments import exact
 from ridegauge.functions.text import parse_date
+from ridegauge.operators.drift import ROUTE_WINDOW_KEY
 from ridegauge.operators.headways import LONGEST_HEADWAY_SECONDS, SHORTEST_HEADWAY_SECONDS
 from ridegauge.operators.joins import SLOT, TimeSlots, lookup_join
 from ridegauge.operators.ordering import BLOCK, with_previous
@@ -82,6 +84,30 @@ def with_delay(dated: DataFrame, scheduled: DataFrame) -> DataFrame:
     return matched.withColumn("delay_seconds", F.try_subtract("day_seconds", "scheduled_seconds"))
 
 
+def delay_sums(predictions: DataFrame, stop_times: DataFrame, minutes: int, late: int = LATE_SECONDS) -> DataFrame:
+    """Predicted delay against the timetable per route and window, in a form that :func:`delay_windows` pools."""
+    delayed = with_delay(with_service_day(timed(predictions)), scheduled_arrivals(stop_times, predictions))
+    return (
+        delayed.withColumns(window_bounds(F.col("feed_timestamp"), minutes))
+        .groupBy(*ROUTE_WINDOW_KEY)
+        .agg(
+            F.count("*").alias("prediction_count"),
+            F.sum(exact(F.col("delay_seconds"))).alias("delay_sum"),
+            F.max("delay_seconds").alias("max_delay_seconds"),
+            F.count_if(F.col("delay_seconds") > late).alias("late_count"),
+        )
+    )
+
+
+def delay_windows(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*ROUTE_WINDOW_KEY).agg(
+        F.expr("sum(prediction_count) AS prediction_count"),
+        F.expr("double(sum(delay_sum)) / sum(prediction_count) AS avg_delay_seconds"),
+        F.expr("max(max_delay_seconds) AS max_delay_seconds"),
+        F.expr("sum(late_count) AS late_count"),
+    )
+
+
 def observed_arrivals(predictions: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One row per service date, trip and stop whose last prediction was made shortly before the arrival."""
     last_word = F.max(F.struct("feed_timestamp", *ARRIVAL_ORDER, "route_id", "arrival_time"))

@@ -11,17 +11,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegauge.session import parallelism
+
 BLOCK = "order_block"
 
 
-def with_order_blocks(rows: DataFrame, column: str) -> DataFrame:
+def with_order_blocks(rows: DataFrame, column: str, blocks: int | None = None) -> DataFrame:
     """Add ``order_block``: ranges of a numeric column that hold about equally many rows.
 
-    There are enough of them for a group with a third of all rows to be spread like any other data.
-    Where the borders fall affects the balance, never a result.
+    By default there are enough of them to spread even a single group over all cores. Where the borders
+    fall affects the balance, never a result.
     """
-    spark = rows.sparkSession
-    blocks = max(2, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 3)
+    blocks = max(2, blocks or parallelism(rows.sparkSession))
     borders = rows.approxQuantile(column, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
     splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK, handleInvalid="keep").transform(rows)

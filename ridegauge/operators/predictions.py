@@ -16,19 +16,20 @@ def feed_timestamp() -> Column:
     return F.coalesce("header.timestamp", F.lit(0))
 
 
-def flatten(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def flatten(messages: DataFrame, extra: Sequence[str] = (), blank_row_if: str = "false") -> DataFrame:
     """One row per stop update that names its trip, route and stop and has an arrival; batch or stream.
 
     ``entity_no`` and ``update_no`` are places in the message, skipped entries included. An absent
     time is 0. ``extra`` adds SQL expressions over the message's columns and the update, called ``stop``.
+    A message without entities that meets the condition ``blank_row_if`` gives one row without ids.
     """
     return (
         messages.withColumn("feed_timestamp", feed_timestamp())
-        .select("*", F.posexplode("entity.trip_update").alias("entity_index", "trip_update"))
-        .filter("trip_update.trip.trip_id != '' AND trip_update.trip.route_id != ''")
+        .select("*", F.posexplode_outer("entity.trip_update").alias("entity_index", "trip_update"))
+        .filter(f"trip_update.trip.trip_id != '' AND trip_update.trip.route_id != '' OR {blank_row_if}")
         .select("*", "trip_update.trip.*")
-        .select("*", F.posexplode("trip_update.stop_time_update").alias("update_index", "stop"))
-        .filter("stop.stop_id != '' AND stop.arrival IS NOT NULL")
+        .select("*", F.posexplode_outer("trip_update.stop_time_update").alias("update_index", "stop"))
+        .filter(f"stop.stop_id != '' AND stop.arrival IS NOT NULL OR {blank_row_if}")
         .selectExpr(
             "message_id",
             "entity_index + 1 AS entity_no",

@@ -20,14 +20,13 @@ def is_unstable() -> Column:
     return (window_risk() > UNSTABLE_RISK) & (F.col("update_count") > 0) & (F.col("stop_count") > 0)
 
 
+def risk_and_warning() -> list[Column]:
+    return [window_risk().alias("risk"), F.when(is_unstable(), UNSTABLE_LABEL).alias("explanation")]
+
+
 def latest_risk(route_windows: DataFrame) -> DataFrame:
     """Each route's live risk and warning from its newest window, however old that is."""
-    reading = F.struct(
-        "window_end",
-        "window_start",
-        window_risk().alias("risk"),
-        F.when(is_unstable(), UNSTABLE_LABEL).alias("explanation"),
-    )
+    reading = F.struct("window_end", "window_start", *risk_and_warning())
     newest = route_windows.groupBy("route_id").agg(F.max(reading).alias("newest"))
     return newest.select("route_id", "newest.window_end", "newest.risk", "newest.explanation")
 

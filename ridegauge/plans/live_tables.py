@@ -32,14 +32,14 @@ RETAINED_TABLES = {"stored_stop_windows": STOP_WINDOWS, "stored_route_windows":
 def expire_windows(table: Table, cutoff: datetime) -> int:
     """Withdraw the rows whose window ended before ``cutoff``, and return their number.
 
-    Whole hours are withdrawn without being rewritten; only the hour of the cutoff is.
+    Later hours keep their files, and of the earlier ones only the hour of the cutoff has rows to write.
     """
     cutoff_hour = int(cutoff.timestamp() // HOUR)
     hours = {hour for hour in table.partitions() if hour is not None and hour <= cutoff_hour}
     expired = F.col("window_end") < cutoff
     deleted = table.read(hours).filter(expired).count()
     if deleted:
-        table.replace_partitions(table.read({cutoff_hour}).filter(~expired), hours)
+        table.rewrite(lambda stored: stored.filter(~expired), hours)
     logger.info("deleted %d rows from %s", deleted, table.path)
     return deleted
 
@@ -63,9 +63,14 @@ def clean_up(warehouse: Warehouse, now: datetime, retention_hours: float = store
 
 def compact_stop_windows(warehouse: Warehouse) -> DataFrame:
     """Rewrite the stop table with one row per window; return those rows with their number of ``copies``."""
-    table = warehouse.table(STOP_WINDOWS)
-    compacted = materialize(stored_windows.without_replays(table.read()), "compacted")
-    table.replace(compacted.drop("copies"))
+    compacted = None
+
+    def compact(stored: DataFrame) -> DataFrame:
+        nonlocal compacted
+        compacted = materialize(stored_windows.without_replays(stored), "compacted")
+        return compacted.drop("copies")
+
+    warehouse.table(STOP_WINDOWS).rewrite(compact)
     return compacted
 
 

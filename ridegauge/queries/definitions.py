@@ -10,6 +10,10 @@ from pathlib import Path
 USES_LINE = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}
+
+
 def definition(name: str) -> str:
     """One self-contained statement, with every definition that it builds on as a named subquery."""
     subqueries: dict[str, str] = {}

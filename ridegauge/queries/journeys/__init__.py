@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators import journeys, route_scores, sketches, stored_windows
 from ridegauge.plans.journeys import answer_requests, ranked_itineraries, set_failures_aside
+from ridegauge.queries.journeys.inputs import current_route_worth, explained_scores, read_requests
 from ridegauge.sources import router_answers
-from ridegauge.sources.tables import read_table, read_timetable, use_all_cores
+from ridegauge.sources.tables import read_table
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ def read_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_static_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static score and explanation of the routes that the requested journeys use."""
     used = journeys.route_entries(_itineraries(spark, data_dir))
-    return route_scores.for_routes(_explained_scores(spark, data_dir), used)
+    return route_scores.for_routes(explained_scores(spark, data_dir), used)
 
 
 def score_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def score_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request: its different itineraries, the most reliable first."""
-    return answer_requests(Warehouse.scratch(spark), _requests(spark, data_dir), current_route_worth(spark, data_dir))
+    return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), current_route_worth(spark, data_dir))
 
 
 def recommended_vs_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +58,9 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_routes(_itineraries(spark, data_dir))
 
 
-def current_route_worth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a ride on each route adds to an itinerary's score, and the notes that it adds to the explanation."""
-    live = stored_windows.latest_risk(read_table(spark, data_dir, "stored_route_windows"))
-    return journeys.route_worth(_explained_scores(spark, data_dir), live)
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "journey_requests"), "request_id")
-
-
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return router_answers.read_answers(_requests(spark, data_dir))
+    return router_answers.read_answers(read_requests(spark, data_dir))
 
 
 def _itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return router_answers.itineraries(_answers(spark, data_dir))
-
-
-def _explained_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_scores.route_explanations(route_scores.score_timetable(read_timetable(spark, data_dir)))

@@ -6,12 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators import stored_windows
-from ridegauge.operators.route_scores import score_timetable
-from ridegauge.plans import live_tables
+from ridegauge.operators.route_scores import route_explanations, score_timetable
+from ridegauge.plans import live_tables, serving_database
 from ridegauge.session import concurrently
 from ridegauge.sources.tables import read_table, read_timetable
+from ridegauge.storage import warehouse as tables
+from ridegauge.storage.database import Database, embedded_database
+from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
 
+# The session setting that holds the JDBC address of the serving database.
+DATABASE_SETTING = "spark.ridegauge.database.url"
+
 
 def latest_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's live risk, from 0 to 1, and warning from its newest window."""
@@ -59,6 +65,24 @@ def compact_stop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_tables.compact_stop_windows(_copy_of(spark, data_dir, "stored_stop_windows"))
 
 
+def sync_serving_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy both marts and both window tables to the serving database, and read back what it says of each route.
+
+    Without an address in the session's settings, the database is an embedded one.
+    """
+    url = spark.conf.get(DATABASE_SETTING, None)
+    database = Database(spark, url) if url else embedded_database(spark)
+    reliability = materialize(score_timetable(read_timetable(spark, data_dir)), "route-scores")
+    served = {
+        tables.ROUTE_RELIABILITY: reliability,
+        tables.ROUTE_EXPLANATIONS: route_explanations(reliability),
+        tables.STOP_WINDOWS: _stop_windows(spark, data_dir),
+        tables.ROUTE_WINDOWS: _route_windows(spark, data_dir),
+    }
+    serving_database.sync_tables(served, database)
+    return materialize(serving_database.served_routes(database), "served-routes")
+
+
 def _stop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_stop_windows")
 

@@ -24,7 +24,24 @@ _WINDOW_FIGURES = (
 )
 STOP_WINDOW = f"route_id string, stop_id string, {_WINDOW_FIGURES}, ingestion_time timestamp"
 ROUTE_WINDOW = f"route_id string, {_WINDOW_FIGURES}, stop_count bigint, ingestion_time timestamp"
+ROUTE_RISK_ROW = "route_id string, window_end timestamp, update_count bigint, risk double, explanation string"
+DELAY_WINDOW = (
+    "route_id string, window_start timestamp, window_end timestamp, "
+    "prediction_count bigint, avg_delay_seconds double, max_delay_seconds bigint, late_count bigint"
+)
+DRIFT_SIGNAL = (
+    "message_id bigint, entity_no int, update_no int, trip_id string, route_id string, stop_id string, "
+    "feed_timestamp bigint, arrival_time bigint, previous_arrival_time bigint, prediction_drift_seconds bigint"
+)
+TRIP_SESSION = (
+    "trip_id string, first_seen timestamp, last_seen timestamp, "
+    "prediction_count bigint, stop_count bigint, route_count bigint"
+)
 
+JOURNEY_OUTCOME = (
+    "request_id bigint, status string, option_count int, position int, "
+    "duration_min bigint, reliability_score double, fastest boolean, explanation string"
+)
 JOURNEY_REQUEST = (
     "request_id bigint, requested_at timestamp, from_place string, to_place string, "
     "from_lat double, from_lon double, to_lat double, to_lon double, response string"

@@ -1,7 +1,6 @@
 """Keeping downloaded archives as plain files, written by the tasks that hold their bytes."""
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,8 +21,7 @@ def store_archives(archives: DataFrame, folder: str) -> DataFrame:
     A file is written under a hidden name and then renamed, so it is never seen incomplete and a
     retried task merely puts the same bytes in its place.
     """
-    # Arrow knows Hadoop's S3 schemes under the plain name.
-    uri = re.sub("^s3[an]:", "s3:", Folder(archives.sparkSession, folder).uri())
+    uri = Folder(archives.sparkSession, folder).arrow_uri()
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)

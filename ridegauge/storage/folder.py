@@ -1,5 +1,6 @@
 """Folder metadata through the session's Hadoop file systems, so any URI that Spark reads works."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,9 +15,9 @@ class Folder:
         self.location = self._to_path(self.path)
         self.filesystem = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The full address, with the scheme that a bare path gets from the cluster's default."""
-        return self.filesystem.makeQualified(self.location).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The full address for PyArrow inside tasks, which knows Hadoop's S3 schemes under the plain name."""
+        return re.sub("^s3[an]:", "s3:", self.filesystem.makeQualified(self.location).toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self.filesystem.exists(self.location)
@@ -40,14 +41,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self.filesystem.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self.filesystem.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self.filesystem.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self.filesystem.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,23 +35,49 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table, unlike a cache, survives lost executors, lets each consumer read only its own
     columns, and gives the optimizer a true size to plan joins with.
     """
-    return _write_and_reopen(rows, new_folder(rows.sparkSession, label), rows.sparkSession)
+    return _Copy(rows, label).rows
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a copy that is needed only inside the ``with`` block.
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is needed only inside the ``with`` block."""
+    copy = _Copy(rows, label)
+    try:
+        yield copy.rows
+    finally:
+        copy.remove()
 
-    ``spark`` is the session to read the copy with, if not the one that ``rows`` belongs to.
-    """
-    spark = spark or rows.sparkSession
-    own_copy = Folder(spark, new_folder(spark, label))
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors inside the ``with`` block. Lost parts are computed again."""
     try:
-        yield _write_and_reopen(rows, own_copy.path, spark)
+        yield rows.persist()
     finally:
-        own_copy.filesystem.delete(own_copy.location, True)
+        rows.unpersist()
+
+
+def repeat_until(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Callable[[DataFrame], bool], label: str
+) -> DataFrame:
+    """Apply ``step`` until the state is ``settled``. Each state is written out, and only the last is kept."""
+    current = _Copy(state, label)
+    while not settled(current.rows):
+        following = _Copy(step(current.rows), label)
+        current.remove()
+        current = following
+    return current.rows
+
+
+class _Copy:
+    """Rows written to a new folder of their own."""
 
+    def __init__(self, rows: DataFrame, label: str):
+        self._spark = rows.sparkSession
+        self._path = new_folder(self._spark, label)
+        rows.write.parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
-def _write_and_reopen(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    def remove(self) -> None:
+        folder = Folder(self._spark, self._path)
+        folder.filesystem.delete(folder.location, True)

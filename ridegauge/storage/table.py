@@ -13,10 +13,10 @@ storage's lifecycle policy may reclaim.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -24,7 +24,7 @@ from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
 
 type Partition = int | None
-type Marks = Mapping[str, int | None]
+type Marks = Mapping[str, int]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,15 +61,22 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, Partition] = field(default_factory=dict)
-    marks: dict[str, int | None] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+    def folders_in(self, partitions: Collection[Partition]) -> set[str]:
+        return {name for name, partition in self.folders.items() if partition in partitions}
+
+    def has_reached(self, marks: Marks) -> bool:
+        return any(name in self.marks and self.marks[name] >= mark for name, mark in marks.items())
 
 
 class Table:
     """A published table.
 
-    Every change accepts ``marks``: named numbers that are published together with the rows, such as
-    the last micro-batch that a stream has applied. A change fails with ``FileExistsError`` if
-    another writer published while it was being written.
+    ``marks`` are named numbers that only rise, such as the last micro-batch that a stream has applied.
+    They are published together with the rows, and a change whose marks have been reached before is
+    not published again. A change fails with ``FileExistsError`` if another writer has meanwhile
+    changed one of the partitions that it replaces.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
@@ -93,10 +100,7 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes do not affect the result."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table is published at {self.path}")
-        return self._read(version, partitions)
+        return self._read(self._current(), partitions)
 
     def create_if_absent(self, schema: str | StructType) -> "Table":
         base = self._current()
@@ -105,41 +109,58 @@ class Table:
             self._publish(_Version(base.number + 1, schema.jsonValue()))
         return self
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, columns included, and return them as stored."""
-        base = self._current()
-        return self._read(self._write(base, rows, set(base.folders.values()), marks))
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._write(self._current(), rows, (), marks)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition] | None = None, marks: Marks | None = None
+        base, added = self._current(), self._write(rows)
+        return self._read(self._commit(base, rows.schema, added, {*base.folders.values(), *added.values()}))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> set[Partition]:
+        """Add ``rows`` and return the partitions that they fall in."""
+        base, added = self._current(), self._write(rows)
+        self._commit(base, rows.schema, added, (), marks)
+        return set(added.values())
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the partitions that they fall in. The others keep their files."""
+        base, added = self._current(), self._write(rows)
+        self._commit(base, rows.schema, added, set(added.values()))
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Collection[Partition] | None = None,
+        marks: Marks | None = None,
     ) -> None:
-        """Add ``rows`` in place of ``partitions``, by default those that they fall in.
-
-        All other partitions keep their files.
-        """
-        self._write(self._current(), rows, partitions, marks)
+        """Replace the stored rows, or those of some partitions, with what ``change`` makes of them."""
+        base = self._current()
+        rows = change(self._read(base, partitions))
+        added = self._write(rows)
+        replaced = {*(base.folders.values() if partitions is None else partitions), *added.values()}
+        self._commit(base, rows.schema, added, replaced, marks)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and insert the others.
 
         The key must be unique on both sides and determine the partition. Only the partitions of
         ``rows`` are rewritten; passing them in saves a pass over ``rows``.
         """
+        stored_in = self.create_if_absent(rows.schema).partitions()
+        if partitions is None:
+            partitions = self.partitions_of(rows) if stored_in and self.layout.partition_by else stored_in
+
+        def merge(stored: DataFrame) -> DataFrame:
+            if stored_in.isdisjoint(partitions):
+                return stored.unionByName(rows)
+            both = stored.withColumn("_age", F.lit(1)).unionByName(rows.withColumn("_age", F.lit(0)))
+            newest_first = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
+            return both.withColumn("_age", newest_first).filter("_age = 1").drop("_age")
+
+        self.rewrite(merge, partitions)
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
         base = self._current()
-        touched = set(base.folders.values())
-        if touched and self.layout.partition_by:
-            touched &= self.partitions_of(rows) if partitions is None else set(partitions)
-        if touched:
-            stored = self._read(base, touched)
-            both = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
-            newest = F.max_by(F.struct(*stored.columns), "_new")
-            rows = both.groupBy(*key).agg(newest.alias("_row")).select("_row.*")
-        self._write(base, rows, touched, None)
+        if base.folders_in(partitions):
+            self._commit(base, StructType.fromJson(base.schema), {}, partitions)
 
     def drop(self) -> None:
         """Withdraw the table from readers."""
@@ -153,12 +174,11 @@ class Table:
         return [f"{self.path}/data/{name}" for name in found if name not in in_use]
 
     def _read(self, version: _Version, partitions: Collection[Partition] | None = None) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table is published at {self.path}")
         schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/data/{name}"
-            for name, partition in version.folders.items()
-            if partitions is None or partition in partitions
-        ]
+        folders = version.folders if partitions is None else version.folders_in(partitions)
+        paths = [f"{self.path}/data/{name}" for name in sorted(folders)]
         if not paths:
             return literal_frame(self.spark, [], schema)
         if not self.layout.partition_by:
@@ -168,18 +188,28 @@ class Table:
             schema.add(self.layout.partition_by, LongType())
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths).select(visible)
 
-    def _write(
-        self, base: _Version, rows: DataFrame, replaced: Collection[Partition] | None, marks: Marks | None
-    ) -> _Version:
+    def _write(self, rows: DataFrame) -> dict[str, Partition]:
         write = f"write=w{uuid.uuid4().hex}"
         self.layout.arrange(rows).write.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
-        added = self._folders_of(write)
-        replaced = set(added.values() if replaced is None else replaced)
-        kept = {name: partition for name, partition in base.folders.items() if partition not in replaced}
-        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{rows.schema.simpleString()} does not match the rows stored at {self.path}")
-        marks = base.marks | dict(marks or {})
-        return self._publish(_Version(base.number + 1, rows.schema.jsonValue(), kept | added, marks))
+        return self._folders_of(write)
+
+    def _commit(
+        self,
+        base: _Version,
+        schema: StructType,
+        added: dict[str, Partition],
+        replaced: Collection[Partition],
+        marks: Marks | None = None,
+    ) -> _Version:
+        latest, marks = self._current(), dict(marks or {})
+        if latest.has_reached(marks):
+            return latest
+        if latest.folders_in(replaced) != base.folders_in(replaced):
+            raise FileExistsError(f"another writer has changed the same partitions of {self.path}")
+        kept = {name: partition for name, partition in latest.folders.items() if partition not in replaced}
+        if kept and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():
+            raise ValueError(f"{schema.simpleString()} does not match the rows stored at {self.path}")
+        return self._publish(_Version(latest.number + 1, schema.jsonValue(), kept | added, latest.marks | marks))
 
     def _folders_of(self, write: str) -> dict[str, Partition]:
         if not self.layout.partition_by:

@@ -22,6 +22,10 @@ DRIFT_SIGNALS = "live/drift_signals"
 TRIP_SESSIONS = "live/trip_sessions"
 RANKED_JOURNEYS = "journeys/ranked"
 JOURNEY_OUTCOMES = "journeys/outcomes"
+ARRIVAL_MODEL = "models/arrival_correction"
+TRANSFER_MODEL = "models/transfer_misses"
+DRIFT_MODEL = "models/drift_forecast"
+DROPPED_SIGNALS = "rejects/late_signals"
 FAILED_REQUESTS = "rejects/requests"
 UNDECODABLE_PAYLOADS = "rejects/payloads"
 UNREADABLE_ARCHIVES = "rejects/archives"
