@@ -1,0 +1,178 @@
+"""Reliability analytics for public transport: run a job on a warehouse, or a query on input tables."""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridegauge.operators.drift import WINDOW_MINUTES
+from ridegauge.operators.stored_windows import RETENTION_HOURS
+from ridegauge.plans import journeys, live_tables, marts, serving_database
+from ridegauge.plans.schedule_refresh import refresh_schedule
+from ridegauge.queries.catalog import all_queries
+from ridegauge.schemas import ARRIVAL_MESSAGE, FEED_PAYLOAD, JOURNEY_REQUEST
+from ridegauge.session import build_session
+from ridegauge.sources.feed_folders import read_feed_timetable
+from ridegauge.sources.streams import folder_stream, kafka_payloads
+from ridegauge.sources.tables import read_raw_timetable, read_timetable
+from ridegauge.storage.database import Database
+from ridegauge.storage.warehouse import ROUTE_RELIABILITY, ROUTE_WINDOWS, Warehouse
+from ridegauge.streaming.reliability import live_reliability
+
+type Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+# JDBC properties that are taken from the environment, to keep them off the command line.
+DATABASE_LOGIN = {"user": "RIDEGAUGE_DB_USER", "password": "RIDEGAUGE_DB_PASSWORD"}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ridegauge").setLevel(logging.INFO)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:28} {query.__doc__.splitlines()[0]}")
+    elif (result := options.run(build_session(options.master), options)) is not None:
+        result.show(options.show, truncate=60)
+
+
+def _refresh_schedule(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load downloaded timetable archives and rebuild all route scores."""
+    return refresh_schedule(spark, options.archives, options.warehouse, options.run_id)
+
+
+def _build_marts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild all route scores from raw tables or from unpacked feeds."""
+    raw = read_feed_timetable(spark, options.feeds) if options.feeds else read_raw_timetable(spark, options.tables)
+    return marts.build_marts(Warehouse(spark, options.warehouse), raw)
+
+
+def _live(spark: SparkSession, options: Namespace) -> None:
+    """Stream feed payloads into the stop and route drift windows."""
+    if options.kafka:
+        payloads = kafka_payloads(spark, options.kafka, options.topic, options.group_id)
+    else:
+        payloads = folder_stream(spark, options.folder, FEED_PAYLOAD)
+    warehouse = Warehouse(spark, options.warehouse)
+    job = live_reliability(warehouse, payloads, options.checkpoint, options.window_minutes, options.memory_hours)
+    trigger = {"availableNow": True} if options.once else {"processingTime": f"{options.every} seconds"}
+    job.trigger(**trigger).start().awaitTermination()
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Recompute route drift windows from recorded messages."""
+    messages = spark.read.schema(ARRIVAL_MESSAGE).parquet(options.messages)
+    return live_tables.backfill_route_windows(Warehouse(spark, options.warehouse), messages, options.window_minutes)
+
+
+def _clean_up(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the hourly history up to date, then delete the windows that have expired."""
+    warehouse = Warehouse(spark, options.warehouse)
+    live_tables.extend_history(warehouse)
+    return live_tables.clean_up(warehouse, options.now, options.retention_hours)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite the stop windows without the rows that were written twice."""
+    return live_tables.compact_stop_windows(Warehouse(spark, options.warehouse)).groupBy("copies").count()
+
+
+def _publish_scores(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Blend each route's static score with its latest live risk."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return live_tables.publish_live_scores(warehouse, warehouse.read(ROUTE_RELIABILITY), warehouse.read(ROUTE_WINDOWS))
+
+
+def _rank(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank the itineraries of a batch of journey requests by the published scores."""
+    warehouse = Warehouse(spark, options.warehouse)
+    requests = spark.read.load(options.requests, options.format, JOURNEY_REQUEST)
+    if options.plan_from:
+        return journeys.plan_and_rank(warehouse, requests, read_timetable(spark, options.plan_from))
+    return journeys.answer_requests(warehouse, requests)
+
+
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Copy the marts and the live windows to the serving database."""
+    login = {name: os.environ[variable] for name, variable in DATABASE_LOGIN.items() if variable in os.environ}
+    serving_database.sync_warehouse(Warehouse(spark, options.warehouse), Database(spark, options.url, login))
+
+
+def _show(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Print the first rows of a published table."""
+    return Warehouse(spark, options.warehouse).read(options.table)
+
+
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table that its current version no longer uses."""
+    for folder in Warehouse(spark, options.warehouse).table(options.table).obsolete_folders():
+        print(folder)
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Run one of the listed queries on a folder of input tables."""
+    result = all_queries()[options.name](spark, options.tables)
+    return result.write.parquet(options.output) if options.output else result
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("ridegauge", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    now = datetime.now(UTC)
+
+    def command(name: str, run: Command, folder: str = "warehouse") -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        options.set_defaults(run=run)
+        return options
+
+    refresh = command("refresh-schedule", _refresh_schedule)
+    refresh.add_argument("--archives", required=True, metavar="FOLDER", help="one zip file per feed")
+    refresh.add_argument("--run-id", default=f"{now:%Y%m%dT%H%M%SZ}", help="name to keep the archives under")
+
+    timetable = command("build-marts", _build_marts).add_mutually_exclusive_group(required=True)
+    timetable.add_argument("--tables", metavar="FOLDER", help="raw timetable tables in Parquet")
+    timetable.add_argument("--feeds", metavar="FOLDER", help="one folder of CSV files per feed")
+
+    live = command("live", _live)
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="where Parquet files of payloads land")
+    source.add_argument("--kafka", metavar="SERVERS")
+    live.add_argument("--topic", default="trip-updates")
+    live.add_argument("--group-id")
+    live.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    live.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
+    live.add_argument("--memory-hours", type=float, help="forget predictions and windows older than this")
+    live.add_argument("--every", type=int, default=60, metavar="SECONDS", help="time between micro-batches")
+    live.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
+
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("--messages", required=True, metavar="PATH")
+    backfill.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
+
+    clean_up = command("clean-up", _clean_up)
+    clean_up.add_argument("--now", type=datetime.fromisoformat, default=now, help="ISO time; UTC unless it says otherwise")
+    clean_up.add_argument("--retention-hours", type=float, default=RETENTION_HOURS)
+
+    command("compact", _compact)
+    command("publish-scores", _publish_scores)
+
+    rank = command("rank", _rank)
+    rank.add_argument("--requests", required=True, metavar="PATH")
+    rank.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    rank.add_argument("--plan-from", metavar="FOLDER", help="find itineraries in these timetable tables, not in responses")
+
+    command("sync", _sync).add_argument("--url", required=True, help="JDBC address")
+    command("show", _show).add_argument("table", help="such as marts/route_reliability")
+    command("obsolete", _obsolete).add_argument("table", help="such as serving/stop_windows")
+
+    query = command("query", _query, folder="tables")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
+    commands.add_parser("list", help="List the queries.")
+    return parser

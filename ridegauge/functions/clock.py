@@ -13,7 +13,7 @@ LARGEST_EPOCH = 9_000_000_000_000
 
 
 def floor_to(seconds: Column, width: int) -> Column:
-    return seconds - F.pmod(seconds, F.lit(width))
+    return F.try_subtract(seconds, F.pmod(seconds, F.lit(width)))
 
 
 def as_timestamp(epoch_seconds: Column) -> Column:

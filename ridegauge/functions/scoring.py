@@ -36,10 +36,10 @@ UNSTABLE_RISK = 0.5
 LIVE_RISK_PENALTY = 0.2
 
 
-def transfer_risk_percent(slack_seconds: Column) -> Column:
+def transfer_risk_percent(slack_seconds: str) -> Column:
     """Whole percents sum exactly, so a mean risk never lands on the wrong side of a threshold."""
-    bands = [F.when(slack_seconds < limit, percent) for limit, percent in TRANSFER_RISK_BANDS]
-    return F.coalesce(*bands, F.lit(RELAXED_TRANSFER_RISK))
+    bands = " ".join(f"WHEN {slack_seconds} < {limit} THEN {percent}" for limit, percent in TRANSFER_RISK_BANDS)
+    return F.expr(f"CASE {bands} ELSE {RELAXED_TRANSFER_RISK} END")
 
 
 def static_score(

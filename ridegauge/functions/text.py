@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"\s*[+-]?[0-9]+\s*"
 DECIMAL_TEXT = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
+TIME_TEXT = rf"{INTEGER_TEXT}:{INTEGER_TEXT}:{INTEGER_TEXT}(?s::.*)?"
+PLAIN_TIME_TEXT = "[0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+DATE_TEXT = "(?!0000)[0-9]{8}"
 
 # CSV cells that stand for a missing value.
 MISSING_VALUES = (
@@ -21,44 +24,49 @@ def unless_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_VALUES), cell)
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(column: str) -> Column:
     """A signed 32-bit integer; white space around it is ignored."""
-    return F.when(text.rlike(rf"\A{INTEGER_TEXT}\z"), text.try_cast("int"))
+    return F.expr(_integer(column))
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(column: str) -> Column:
     """A plain or scientific decimal. Decimal commas and words such as ``NaN`` are not numbers."""
-    return F.when(text.rlike(rf"\A{DECIMAL_TEXT}\z"), text.try_cast("double"))
+    return F.expr(f"if({_is_all(column, DECIMAL_TEXT)}, try_cast({column} AS double), NULL)")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """A real calendar date written as ``YYYYMMDD``."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+    dashed = f"concat_ws('-', substr({column}, 1, 4), substr({column}, 5, 2), substr({column}, 7, 2))"
+    return F.expr(f"if({_is_all(column, DATE_TEXT)}, try_cast({dashed} AS date), NULL)")
 
 
-def service_hour(time: Column) -> Column:
+def service_hour(column: str) -> Column:
     """The hour of an ``H:MM:SS`` time. It may pass 24, and the rest need not be readable."""
-    return parse_int(F.substring_index(time, ":", 1))
+    return F.expr(_integer(f"substring_index({column}, ':', 1)"))
 
 
-def service_seconds(time: Column) -> Column:
+def service_seconds(column: str) -> Column:
     """Seconds since the service day's midnight; null unless hours, minutes and seconds are all there."""
     hours, minutes, seconds = (
-        F.substring_index(F.substring_index(time, ":", place), ":", -1).try_cast("int").cast("long")
-        for place in (1, 2, 3)
+        f"try_cast(substring_index(substring_index({column}, ':', {place}), ':', -1) AS int)" for place in (1, 2, 3)
     )
-    complete = time.rlike(rf"\A{INTEGER_TEXT}:{INTEGER_TEXT}:{INTEGER_TEXT}(?::|\z)")
-    return F.when(complete, hours * 3600 + minutes * 60 + seconds)
+    return F.expr(f"if({_is_all(column, TIME_TEXT)}, 3600L * {hours} + 60L * {minutes} + {seconds}, NULL)")
 
 
-def has_unreadable_piece(time: Column) -> Column:
+def has_unreadable_piece(column: str) -> Column:
     """Whether the hours, minutes or seconds of a time are written, but not as an integer."""
-    pieces = F.slice(F.split(time, ":"), 1, 3)
-    plainly_fine = time.rlike(r"\A[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z")
-    return ~plainly_fine & F.exists(pieces, lambda piece: (piece != "") & parse_int(piece).isNull())
+    unreadable = f"exists(slice(split({column}, ':'), 1, 3), piece -> piece != '' AND {_integer('piece')} IS NULL)"
+    return F.expr(f"NOT {_is_all(column, PLAIN_TIME_TEXT)} AND {unreadable}")
 
 
 def percent_decode(text: Column) -> Column:
     """Undo the percent-encoding of a path component; a plus sign stays a plus sign."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _is_all(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _integer(text: str) -> str:
+    return f"if({_is_all(text, INTEGER_TEXT)}, try_cast({text} AS int), NULL)"

@@ -32,7 +32,7 @@ def train(cases: DataFrame, arrivals: DataFrame) -> Model:
     evidence = _with_usual_delays(cases, habits).groupBy(situation).agg(F.sum("weight").alias("weight"))
     prior = (
         literal_frame(cases.sparkSession, [(slack,) for slack in PRIOR_SLACKS], "slack_seconds bigint")
-        .withColumn("risk", transfer_risk_percent(F.col("slack_seconds")) / 100)
+        .withColumn("risk", transfer_risk_percent("slack_seconds") / 100)
         .selectExpr("slack_seconds", "0D", "0D", "stack(2, true, risk, false, 1 - risk)")
     )
     labelled = evidence.union(prior).withColumn("label", F.col("missed").cast("double"))

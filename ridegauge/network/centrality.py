@@ -14,7 +14,7 @@ DAMPING = 0.85
 RELATIVE_ERROR = 0.01
 
 # Passes that run as one job before the ranks are written out and checked.
-PASSES_PER_JOB = 12
+PASSES_PER_JOB = 8
 
 
 def station_centrality(stop_times: DataFrame, stops: DataFrame, error: float = RELATIVE_ERROR) -> DataFrame:

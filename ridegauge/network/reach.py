@@ -43,11 +43,9 @@ def earliest_arrivals(
     change_seconds: int = DEFAULT_CHANGE_SECONDS,
 ) -> DataFrame:
     """The earliest ``arrival_seconds`` at every station that can be reached when setting out at ``start``."""
-    later_calls = placed_calls(stop_times).filter(F.greatest("arrival_seconds", "departure_seconds") >= start)
-    timed = with_station(later_calls, stops).select(
+    timed = with_station(placed_calls(stop_times), stops).select(
         *TRIP, "stop_sequence", "station_id", "arrival_seconds", "departure_seconds"
     )
-    origin = busiest_station(with_station(placed_calls(stop_times), stops))
     earlier_stops = Window.partitionBy(*TRIP).orderBy("boarded_at").rowsBetween(Window.unboundedPreceding, -1)
 
     # The cost of a station is the time from which one can board there: the change counts as part of a ride.
@@ -70,7 +68,7 @@ def earliest_arrivals(
                 .selectExpr("station_id", f"arrival_seconds + {change_seconds} AS cost")
             )
 
-        ready = _lowest_costs(origin.withColumn("cost", F.lit(start).cast("long")), ride_on)
+        ready = _lowest_costs(busiest_station(calls).withColumn("cost", F.lit(start).cast("long")), ride_on)
     return ready.selectExpr("station_id", f"greatest(cost - {change_seconds}, {start}) AS arrival_seconds")
 
 

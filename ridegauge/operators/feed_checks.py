@@ -86,7 +86,7 @@ def delay_field_validation(predictions: DataFrame, stop_times: DataFrame) -> Dat
     claims = materialize(
         predictions.groupBy("feed", "trip_id", "stop_id", "start_date", claimed_schedule.alias("claimed"))
         .agg(*(F.expr(count).alias(name) for name, count in presence.items()))
-        .withColumn("day_seconds", F.try_subtract("claimed", midnight(parse_date(F.col("start_date"))))),
+        .withColumn("day_seconds", F.try_subtract("claimed", midnight(parse_date("start_date")))),
         "delay-claims",
     )
     checkable = claims.filter("day_seconds IS NOT NULL")

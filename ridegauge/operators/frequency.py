@@ -2,31 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import HOUR, floor_to, midnight
 from ridegauge.functions.text import parse_date
 from ridegauge.operators.joins import lookup_join
-from ridegauge.operators.visits import join_trips, trip_routes
+from ridegauge.operators.visits import join_trips
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
-def hourly_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def hourly_frequency(visits: DataFrame) -> DataFrame:
     """Trip starts per route and departure hour. All calls tied for a trip's lowest sequence are starts."""
-    # Counting first leaves the window one row per sequence and hour, however often a trip id is reused.
-    starts = (
-        stop_times.groupBy("trip_id", "stop_sequence", F.col("departure_hour").alias("hour_of_day"))
-        .agg(F.count("*").alias("calls"))
-        .filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-        .withColumn("place", F.rank().over(Window.partitionBy("trip_id").orderBy("stop_sequence")))
-        .filter("place = 1")
-    )
     return (
-        starts.join(trip_routes(trips), "trip_id")
-        .groupBy("route_id", "hour_of_day")
-        .agg(F.sum(F.col("calls") * F.col("weight")).alias("trips_per_hour"))
+        visits.filter("starts")
+        .groupBy("route_id", F.col("start_hour").alias("hour_of_day"))
+        .agg(F.sum("weight").alias("trips_per_hour"))
     )
 
 
@@ -44,7 +36,7 @@ def service_dates(calendars: DataFrame, first: date, last: date) -> DataFrame:
     if last < first:
         raise ValueError(f"the last date {last} lies before the first date {first}")
     day = F.col("service_date")
-    in_force = day.between(parse_date(F.col("start_date")), parse_date(F.col("end_date")))
+    in_force = day.between(parse_date("start_date"), parse_date("end_date"))
     return (
         calendars.withColumn("service_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .filter(in_force & (F.get(F.array(*WEEKDAYS), F.weekday(day)) == "1"))

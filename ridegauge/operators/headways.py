@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import MINUTE
 from ridegauge.functions.moments import sample_deviation, scatter, square
+from ridegauge.operators.timelines import timeline
 from ridegauge.operators.visits import join_trips
 
 # Shorter gaps are taken for one vehicle listed twice, longer ones for a break in service.
@@ -15,28 +16,20 @@ LONGEST_HEADWAY_SECONDS = 7200
 
 
 def headway_gaps(
-    visits: DataFrame,
-    keys: Sequence[str],
-    shortest: int = SHORTEST_HEADWAY_SECONDS,
-    longest: int = LONGEST_HEADWAY_SECONDS,
+    served: DataFrame, shortest: int = SHORTEST_HEADWAY_SECONDS, longest: int = LONGEST_HEADWAY_SECONDS
 ) -> DataFrame:
-    """The ``gap`` in seconds between neighbouring arrivals of each group, within the limits.
-
-    Arrivals in the same second never make a gap. Removing them first leaves the window at most one
-    row per second of the service day, however busy the stop.
-    """
-    in_time_order = Window.partitionBy(*keys).orderBy("arrival_seconds")
+    """One row per ``gap`` in seconds between neighbours of each ``arrivals`` timeline, within the limits."""
+    neighbours = "arrays_zip(arrivals, slice(arrivals, 2, size(arrivals)))"
     return (
-        visits.select(*keys, "arrival_seconds")
-        .distinct()
-        .withColumn("gap", F.col("arrival_seconds") - F.lag("arrival_seconds").over(in_time_order))
-        .filter(F.col("gap").between(shortest, longest))
+        served.selectExpr("* EXCEPT (arrivals)", f"inline({neighbours}) AS (earlier, later)")
+        .selectExpr("*", "later - earlier AS gap")
+        .filter(f"gap BETWEEN {shortest} AND {longest}")
     )
 
 
-def route_headways(visits: DataFrame) -> DataFrame:
-    """Mean, sample deviation and their ratio per route, pooling the gaps at all of its stops."""
-    return _gap_statistics(headway_gaps(visits, ["route_id", "stop_id"]), ["route_id"]).select(
+def route_headways(served: DataFrame) -> DataFrame:
+    """Mean, sample deviation and their ratio per route, pooling the gaps at all of its route stops."""
+    return _gap_statistics(headway_gaps(served), ["route_id"]).select(
         "route_id", "avg_headway_minutes", "headway_stddev_minutes", "headway_variability_ratio"
     )
 
@@ -46,7 +39,8 @@ def stop_direction_headways(stop_times: DataFrame, trips: DataFrame) -> DataFram
     line = ["route_id", "direction_id", "service_id"]
     keys = [*line, "stop_id"]
     visits = join_trips(stop_times, trips.select("trip_id", *line).distinct())
-    return _gap_statistics(headway_gaps(visits, keys), keys).select(
+    served = visits.groupBy(keys).agg(timeline("arrival_seconds").alias("arrivals"))
+    return _gap_statistics(headway_gaps(served), keys).select(
         *keys, "gap_count", "avg_headway_minutes", "max_headway_minutes", "headway_variability_ratio"
     )
 

@@ -1,15 +1,13 @@
 """Joins that stay even when one key holds much of a table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.session import estimated_bytes
 
 DEFAULT_SALTS = 8
-SLOT = ("slot_is_narrow", "slot_no")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -35,34 +33,6 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {salts})) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-@dataclass(frozen=True)
-class TimeSlots:
-    """Turns "this moment lies in that span" into an equi-join on ``SLOT`` with few false matches.
-
-    Spans of up to ``short`` seconds are filed in slots of ``narrow`` seconds, so that a moment is
-    compared with few of them even where they are dense. Longer spans are few and go to slots of
-    ``wide`` seconds, or to a single slot if that is ``None``, so that they are seldom copied.
-    A moment and a span that holds it share exactly one slot.
-    """
-
-    short: int
-    narrow: int
-    wide: int | None
-
-    def of_moments(self, rows: DataFrame, moment: Column) -> DataFrame:
-        both_widths = rows.withColumn("slot_is_narrow", F.explode(F.lit([True, False])))
-        return both_widths.withColumn("slot_no", self._slot_no(moment))
-
-    def of_spans(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        """``first`` and ``last`` are inclusive. With a single wide slot, null stands for an open end."""
-        sized = rows.withColumn("slot_is_narrow", F.coalesce(last - first < self.short, F.lit(False)))
-        return sized.withColumn("slot_no", F.explode(F.sequence(self._slot_no(first), self._slot_no(last))))
-
-    def _slot_no(self, moment: Column) -> Column:
-        wide_no = F.floor(moment / self.wide) if self.wide else 0
-        return F.when(F.col("slot_is_narrow"), F.floor(moment / self.narrow)).otherwise(wide_no)

@@ -8,10 +8,11 @@ from ridegauge.functions.moments import exact
 from ridegauge.functions.text import parse_date
 from ridegauge.operators.drift import ROUTE_WINDOW_KEY
 from ridegauge.operators.headways import LONGEST_HEADWAY_SECONDS, SHORTEST_HEADWAY_SECONDS
-from ridegauge.operators.joins import SLOT, TimeSlots, lookup_join
+from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.ordering import BLOCK, with_previous
 from ridegauge.operators.predictions import ARRIVAL_ORDER
 from ridegauge.operators.staging import Timetable
+from ridegauge.operators.timelines import timeline, with_passed
 from ridegauge.operators.transfers import connections
 from ridegauge.operators.visits import TRIP_SALTS, station_visits
 from ridegauge.storage.scratch import materialize
@@ -30,41 +31,24 @@ BUNCHED_SHARE = 0.25
 HORIZON_BANDS = (0, 120, 300, 600)
 
 CALL = ("trip_id", "stop_id")
-SCHEDULE_SLOTS = TimeSlots(short=1024, narrow=128, wide=None)
 
 
-def scheduled_arrivals(stop_times: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The lookup for :func:`with_nearest_scheduled`, for all trips or those that appear in ``wanted``.
-
-    A trip may call at a stop more than once. Each of its scheduled seconds there gets the span of the
-    service day to which it is the nearest, so a lookup finds exactly one.
-    """
-    if wanted is not None:
-        trips = wanted.select("trip_id").distinct()
-        stop_times = lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", TRIP_SALTS)
-    seconds = F.col("scheduled_seconds")
-    in_time_order = Window.partitionBy(*CALL).orderBy(seconds)
-    spans = (
-        stop_times.select(*CALL, F.col("arrival_seconds").alias("scheduled_seconds"))
-        .distinct()
-        .withColumn("nearest_from", F.floor((F.lag(seconds).over(in_time_order) + seconds) / 2) + 1)
-        .withColumn("nearest_until", F.floor((seconds + F.lead(seconds).over(in_time_order)) / 2))
-        .filter(seconds.isNotNull())
-    )
-    return SCHEDULE_SLOTS.of_spans(spans, F.col("nearest_from"), F.col("nearest_until"))
+def scheduled_arrivals(stop_times: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per trip and stop, for the trips that appear in ``wanted``, the timeline of ``scheduled`` arrivals."""
+    trips = wanted.select("trip_id").distinct()
+    calls = lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", TRIP_SALTS)
+    return calls.groupBy(*CALL).agg(timeline("arrival_seconds").alias("scheduled")).filter("size(scheduled) > 0")
 
 
 def with_nearest_scheduled(rows: DataFrame, scheduled: DataFrame) -> DataFrame:
     """Add the ``scheduled_seconds`` of the trip and stop nearest to ``day_seconds``, the earlier on ties.
 
-    Rows without a scheduled arrival are left out.
+    Rows without either are left out.
     """
-    slotted = SCHEDULE_SLOTS.of_moments(rows, F.col("day_seconds"))
-    return (
-        lookup_join(slotted, scheduled, [*CALL, *SLOT], ["day_seconds"], salts=TRIP_SALTS)
-        .filter("day_seconds BETWEEN coalesce(nearest_from, day_seconds) AND coalesce(nearest_until, day_seconds)")
-        .select(*rows.columns, "scheduled_seconds")
-    )
+    met = lookup_join(rows.filter("day_seconds IS NOT NULL"), scheduled, CALL, ["day_seconds"], salts=TRIP_SALTS)
+    earlier, later = "get(scheduled, greatest(passed - 1, 0))", "get(scheduled, passed)"
+    nearest = f"if(day_seconds > ({earlier} + {later}) / 2, {later}, {earlier}) AS scheduled_seconds"
+    return with_passed(met, "scheduled", "day_seconds").selectExpr(*rows.columns, nearest)
 
 
 def timed(predictions: DataFrame) -> DataFrame:
@@ -74,7 +58,7 @@ def timed(predictions: DataFrame) -> DataFrame:
 
 def with_service_day(predictions: DataFrame) -> DataFrame:
     """Add ``service_date`` and the arrival as ``day_seconds``; both are null without a valid date."""
-    dated = predictions.withColumn("service_date", parse_date(F.col("start_date")))
+    dated = predictions.withColumn("service_date", parse_date("start_date"))
     return dated.withColumn("day_seconds", F.try_subtract("arrival_time", midnight(F.col("service_date"))))
 
 

@@ -15,7 +15,7 @@ from ridegauge.functions.text import (
 )
 
 # The raw columns that staging reads from each table, with the parser of those that hold numbers.
-RAW_COLUMNS: dict[str, dict[str, Callable[[Column], Column] | None]] = {
+RAW_COLUMNS: dict[str, dict[str, Callable[[str], Column] | None]] = {
     "stop_times": {
         "trip_id": None,
         "arrival_time": None,
@@ -81,11 +81,9 @@ def stage(raw: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Stop times also get their times as seconds and hours of the service day.
     """
-    columns = [
-        parse(F.col(name)).alias(name) if parse else name for name, parse in RAW_COLUMNS[table].items()
-    ]
+    columns = [parse(name).alias(name) if parse else name for name, parse in RAW_COLUMNS[table].items()]
     if table == "stop_times":
-        arrival, departure = map(F.col, TIME_COLUMNS)
+        arrival, departure = TIME_COLUMNS
         columns[3:3] = [
             service_seconds(arrival).alias("arrival_seconds"),
             service_seconds(departure).alias("departure_seconds"),
@@ -101,13 +99,12 @@ def stage_timetable(raw: Timetable, keep: tuple[str, ...] = ()) -> Timetable:
 
 def with_failing_columns(raw: DataFrame, table: str) -> DataFrame:
     """Add ``failing_columns``: the names of the cells whose content staging would silently lose."""
-    failing = []
-    for name, parse in RAW_COLUMNS[table].items():
-        cell = F.col(name) if name in raw.columns else F.lit(None).cast("string")
-        if name in TIME_COLUMNS:
-            failing.append(F.when(has_unreadable_piece(cell), name))
-        elif parse:
-            failing.append(F.when((cell != "") & parse(cell).isNull(), name))
+    failing = [F.lit(None).cast("string")]
+    for name in raw.columns:
+        if table == "stop_times" and name in TIME_COLUMNS:
+            failing.append(F.when(has_unreadable_piece(name), name))
+        elif parse := RAW_COLUMNS[table].get(name):
+            failing.append(F.when((F.col(name) != "") & parse(name).isNull(), name))
     return raw.withColumn("failing_columns", F.array_compact(F.array(*failing)))
 
 

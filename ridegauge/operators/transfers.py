@@ -1,18 +1,19 @@
 """Scheduled connections between routes, and how tight they are.
 
-An arrival connects to the next departure of every other route and platform of its station. Pairing
-it with all later departures and keeping the first would grow with the square of a station's traffic.
-Instead each departure *claims* the stretch of time for which it is the next one on its route and
-platform. Claims of one route and platform never overlap, so an arrival meets exactly the departures
-that it connects to, and the work follows the size of the result.
+An arrival connects to the next departure of every other route and platform of its station. Pairing it
+with all later departures and keeping the first would grow with the square of a station's traffic. Instead
+it meets one *timeline* per route and platform that is served around that time, and searches it. The work
+thus follows the size of the result.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import MINUTE
+from ridegauge.functions.clock import HOUR
 from ridegauge.functions.scoring import transfer_risk_percent
-from ridegauge.operators.joins import SLOT, TimeSlots, lookup_join
+from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.timelines import timeline, with_passed
+from ridegauge.operators.visits import TRIP_SALTS
 
 # The longest wait that counts as a connection, the time a change takes unless a rule says otherwise,
 # and the transfer_type of a rule that forbids the change.
@@ -20,10 +21,12 @@ MAX_WAIT_SECONDS = 900
 DEFAULT_CHANGE_SECONDS = 180
 FORBIDDEN = 3
 
-CLAIM_SLOTS = TimeSlots(short=64, narrow=16, wide=900)
+# A station's day is matched in periods of this length, which also spreads a hub over tasks.
+PERIOD_SECONDS = 2 * HOUR
 
 STOP_PAIR = ("from_stop_id", "to_stop_id")
-ARRIVAL = ("station_id", "route_id", "from_stop_id", "arrival_seconds")
+MEAN_RISK = "sum(weight * risk_percent) / (100 * sum(weight)) AS avg_transfer_risk"
+TIMELINE_KEY = ("station_id", "period", "to_route_id", "to_stop_id")
 
 
 def connections(
@@ -31,49 +34,40 @@ def connections(
     rules: DataFrame,
     max_wait: int = MAX_WAIT_SECONDS,
     default_change: int = DEFAULT_CHANGE_SECONDS,
+    name_trips: bool = True,
     arriving: DataFrame | None = None,
 ) -> DataFrame:
     """One graded row per connection and kind of rule that permits it; ``weight`` counts equal rules.
 
-    ``visits`` are station visits and ``rules`` the staged transfers. Given ``arriving``, only the
-    connections from these visits are found.
+    ``visits`` are station visits and ``rules`` the staged transfers. Without ``name_trips`` there is no
+    ``to_trip_id``, which saves a shuffle of all calls. Given ``arriving``, only the connections from
+    these visits are found.
     """
     arrivals = _arrivals(visits if arriving is None else arriving)
-    claims = _claims(_departures(visits), max_wait)
-    return _graded(_connect(arrivals.filter("NOT ambiguous"), arrivals, claims), rules, default_change)
+    departures = _departure_timelines(visits, max_wait, name_trips)
+    plain, ambiguous = (_match(arrivals.filter(kind), departures, max_wait) for kind in ("NOT ambiguous", "ambiguous"))
 
-
-def counted_connections(
-    visits: DataFrame,
-    rules: DataFrame,
-    max_wait: int = MAX_WAIT_SECONDS,
-    default_change: int = DEFAULT_CHANGE_SECONDS,
-) -> DataFrame:
-    """:func:`connections` without trips: each row stands for ``weight`` connections.
-
-    Arrivals of one route at one platform in one second connect alike and are matched once, so the
-    work for a hub stops growing when every second of its day is taken.
-    """
-    arrivals = _arrivals(visits)
-    alike = arrivals.filter("NOT ambiguous").groupBy(*ARRIVAL).agg(F.count("*").alias("weight"))
-    claims = _claims(_departures(visits).drop("to_trip_id"), max_wait)
-    return _graded(_connect(alike, arrivals, claims), rules, default_change)
+    # An arrival listed under several routes or stations meets the same departure more than once and keeps
+    # the lowest route and station. Only these few matches are shuffled again.
+    rivals = Window.partitionBy("from_trip_id", "from_stop_id", "arrival_seconds", "to_route_id", "to_stop_id")
+    settled = ambiguous.withColumn("choice", F.row_number().over(rivals.orderBy("route_id", "station_id")))
+    return _graded(plain.union(settled.filter("choice = 1").drop("choice")), rules, default_change)
 
 
 def transfer_risk(graded: DataFrame) -> DataFrame:
     """The published form of :func:`connections`, in minutes."""
-    return one_row_each(graded).select(
+    return one_row_each(graded).selectExpr(
         "route_id",
-        F.col("route_id").alias("from_route_id"),
+        "route_id AS from_route_id",
         "to_route_id",
         *STOP_PAIR,
         "station_id",
         "from_trip_id",
         "to_trip_id",
-        (F.col("wait_seconds") / MINUTE).alias("buffer_minutes"),
-        (F.col("required_seconds") / MINUTE).alias("required_minutes"),
-        (F.col("slack_seconds") / MINUTE).alias("slack_minutes"),
-        (F.col("risk_percent") / 100).alias("risk_score"),
+        "wait_seconds / 60 AS buffer_minutes",
+        "required_seconds / 60 AS required_minutes",
+        "slack_seconds / 60 AS slack_minutes",
+        "risk_percent / 100 AS risk_score",
     )
 
 
@@ -82,102 +76,95 @@ def one_row_each(weighted: DataFrame) -> DataFrame:
     return weighted.withColumn("weight", F.explode(F.sequence(F.lit(1), "weight"))).drop("weight")
 
 
+def as_weighted(published: DataFrame) -> DataFrame:
+    """A stored :func:`transfer_risk` table in the form that :func:`route_transfer_risk` takes."""
+    return published.selectExpr("route_id", "int(rint(risk_score * 100)) AS risk_percent", "1L AS weight")
+
+
 def route_transfer_risk(graded: DataFrame) -> DataFrame:
     """Mean risk and number of the connections that leave each arriving route."""
-    return _totals(graded, "route_id").select("route_id", "avg_transfer_risk", "transfer_count")
+    return graded.groupBy("route_id").agg(F.expr(MEAN_RISK), F.sum("weight").alias("transfer_count"))
 
 
 def transfer_hotspots(graded: DataFrame) -> DataFrame:
     """Each station's route-to-route connections, those with the most impossible changes first."""
     tightest_first = Window.partitionBy("station_id").orderBy(F.desc("too_tight_count"), "route_id", "to_route_id")
-    return _totals(graded, "station_id", "route_id", "to_route_id").withColumn(
-        "station_rank", F.row_number().over(tightest_first)
-    )
-
-
-def _totals(graded: DataFrame, *keys: str) -> DataFrame:
-    return graded.groupBy(*keys).agg(
-        F.expr("sum(weight) AS transfer_count"),
-        F.expr("sum(if(slack_seconds < 0, weight, 0)) AS too_tight_count"),
-        F.expr("sum(weight * risk_percent) / (100 * sum(weight)) AS avg_transfer_risk"),
-        F.expr("sum(weight * wait_seconds) / (60 * sum(weight)) AS avg_buffer_minutes"),
+    return (
+        graded.groupBy("station_id", "route_id", "to_route_id")
+        .agg(
+            F.expr("sum(weight) AS transfer_count"),
+            F.expr("sum(if(slack_seconds < 0, weight, 0)) AS too_tight_count"),
+            F.expr(MEAN_RISK),
+            F.expr("sum(weight * wait_seconds) / (60 * sum(weight)) AS avg_buffer_minutes"),
+        )
+        .withColumn("station_rank", F.row_number().over(tightest_first))
     )
 
 
 def _arrivals(visits: DataFrame) -> DataFrame:
     return (
         visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_seconds IS NOT NULL")
-        .withColumnsRenamed({"stop_id": "from_stop_id", "trip_id": "from_trip_id"})
-        .select(*ARRIVAL, "from_trip_id", "ambiguous")
+        .selectExpr(
+            "station_id", "route_id", "stop_id AS from_stop_id", "trip_id AS from_trip_id", "arrival_seconds", "ambiguous"
+        )
         .distinct()
-        .withColumn("weight", F.lit(1).cast("long"))
+        .selectExpr("*", f"{_period('arrival_seconds')} AS period")
     )
 
 
-def _departures(visits: DataFrame) -> DataFrame:
-    """One row per route, platform and second; of trips that leave together, riders take the lowest id."""
-    return (
-        visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND departure_seconds IS NOT NULL")
-        .withColumnsRenamed({"route_id": "to_route_id", "stop_id": "to_stop_id"})
-        .groupBy("station_id", "to_route_id", "to_stop_id", "departure_seconds")
-        .agg(F.min("trip_id").alias("to_trip_id"))
-    )
+def _departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) -> DataFrame:
+    """Per route, platform and period, the ``times`` of the departures that its arrivals might catch.
 
-
-def _claims(departures: DataFrame, max_wait: int) -> DataFrame:
-    """Departures with ``claimed_from``, the first arrival second that they serve, once per slot claimed.
-
-    The window holds at most one row per second of the service day.
+    Of ``trips`` that leave in the same second, riders take the one with the lowest id.
     """
-    leaves = F.col("departure_seconds")
-    in_time_order = Window.partitionBy("station_id", "to_route_id", "to_stop_id").orderBy(leaves)
-    claimed = departures.withColumn("claimed_from", F.greatest(F.lag(leaves).over(in_time_order), leaves - max_wait))
-    return CLAIM_SLOTS.of_spans(claimed, F.col("claimed_from"), leaves - 1)
-
-
-def _match(arrivals: DataFrame, claims: DataFrame) -> DataFrame:
+    periods = f"sequence({_period(f'departure_seconds - {max_wait}')}, {_period('departure_seconds - 1')})"
+    departures = visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND departure_seconds IS NOT NULL").selectExpr(
+        "station_id",
+        "route_id AS to_route_id",
+        "stop_id AS to_stop_id",
+        "departure_seconds",
+        "trip_id",
+        f"explode_outer({periods}) AS period",
+    )
+    if not name_trips:
+        return departures.groupBy(*TIMELINE_KEY).agg(timeline("departure_seconds").alias("times"))
     return (
-        CLAIM_SLOTS.of_moments(arrivals, F.col("arrival_seconds"))
-        .join(claims.hint("merge"), ["station_id", *SLOT])
-        .filter("arrival_seconds >= claimed_from AND arrival_seconds < departure_seconds")
-        .filter("route_id != to_route_id")
-        .drop(*SLOT, "claimed_from", "ambiguous")
+        departures.groupBy(*TIMELINE_KEY, "departure_seconds")
+        .agg(F.min("trip_id").alias("trip_id"))
+        .groupBy(*TIMELINE_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(departure_seconds, trip_id))) AS leaving"))
+        .selectExpr(*TIMELINE_KEY, "leaving.departure_seconds AS times", "leaving.trip_id AS trips")
     )
 
 
-def _connect(plain: DataFrame, arrivals: DataFrame, claims: DataFrame) -> DataFrame:
-    """Match the ``plain`` arrivals, and the ambiguous ones among ``arrivals``.
+def _period(seconds: str) -> str:
+    return f"floor(({seconds}) / {PERIOD_SECONDS})"
 
-    An arrival listed under several routes or stations meets the same departure more than once and
-    keeps the lowest route and station. Only these few matches are shuffled again.
-    """
-    matched = _match(plain, claims)
-    rivals = Window.partitionBy("from_trip_id", "from_stop_id", "arrival_seconds", "to_route_id", "to_stop_id")
-    settled = (
-        _match(arrivals.filter("ambiguous"), claims)
-        .withColumn("choice", F.row_number().over(rivals.orderBy("route_id", "station_id")))
-        .filter("choice = 1")
+
+def _match(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFrame:
+    met = lookup_join(arrivals, departures, ["station_id", "period"], ["from_trip_id"], salts=TRIP_SALTS)
+    caught = ["get(times, passed) - arrival_seconds AS wait_seconds"]
+    if "trips" in departures.columns:
+        caught.append("get(trips, passed) AS to_trip_id")
+    return (
+        with_passed(met.filter("route_id != to_route_id"), "times", "arrival_seconds", PERIOD_SECONDS + max_wait)
+        .selectExpr("*", *caught)
+        .drop("period", "times", "trips", "passed", "ambiguous")
+        .filter(f"wait_seconds <= {max_wait}")
     )
-    return matched.unionByName(settled.select(matched.columns))
 
 
 def _graded(matched: DataFrame, rules: DataFrame, default_change: int) -> DataFrame:
-    distinct_rules = rules.groupBy(
-        *STOP_PAIR, "min_transfer_time", F.col("transfer_type").eqNullSafe(FORBIDDEN).alias("forbidden")
-    ).agg(F.count("*").alias("rule_count"))
-    wait = F.col("departure_seconds") - F.col("arrival_seconds")
-    required = F.coalesce("min_transfer_time", F.lit(default_change))
+    kinds = rules.groupBy(*STOP_PAIR, "min_transfer_time", F.expr(f"transfer_type <=> {FORBIDDEN} AS forbidden")).count()
+    required = f"coalesce(min_transfer_time, {default_change})"
     return (
-        lookup_join(matched, distinct_rules, STOP_PAIR, ["arrival_seconds"], "left")
+        lookup_join(matched, kinds, STOP_PAIR, ["arrival_seconds"], "left")
         .filter("forbidden IS NOT TRUE")
-        .withColumns(
-            {
-                "weight": F.col("weight") * F.coalesce("rule_count", F.lit(1)),
-                "wait_seconds": wait,
-                "required_seconds": required,
-                "slack_seconds": wait - required,
-                "risk_percent": transfer_risk_percent(wait - required),
-            }
+        .selectExpr(
+            *matched.columns,
+            "coalesce(count, 1) AS weight",
+            f"{required} AS required_seconds",
+            f"wait_seconds - {required} AS slack_seconds",
         )
-        .drop("min_transfer_time", "forbidden", "rule_count")
+        .withColumn("risk_percent", transfer_risk_percent("slack_seconds"))
     )

@@ -5,11 +5,11 @@ Feeds are not told apart, so a trip id may belong to several routes and a stop i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.functions.text import non_empty
 from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.timelines import timeline
 
 CALL_COLUMNS = ("trip_id", "stop_id", "arrival_seconds", "departure_seconds")
 
@@ -19,7 +19,7 @@ TRIP_SALTS = 2
 
 def station_of_stop() -> Column:
     """A stop's parent station, or the stop itself if it has none."""
-    return F.coalesce(non_empty(F.col("parent_station")), F.col("stop_id"))
+    return F.expr("if(parent_station != '', parent_station, stop_id)")
 
 
 def join_trips(calls: DataFrame, trips: DataFrame, spread_by: Sequence[str] = ("stop_id",)) -> DataFrame:
@@ -34,11 +34,23 @@ def trip_routes(trips: DataFrame) -> DataFrame:
 def route_visits(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per call and route of its trip.
 
-    Repeated trips rows raise ``weight`` instead of multiplying the calls. ``ambiguous`` marks calls
-    that appear under more than one route.
+    Repeated trips rows raise ``weight`` instead of multiplying the calls. ``ambiguous`` marks calls that
+    appear under more than one route, and ``starts`` those tied for their trip's lowest sequence.
     """
-    routes = trip_routes(trips).withColumn("ambiguous", F.count("*").over(Window.partitionBy("trip_id")) > 1)
-    return join_trips(stop_times.select(*CALL_COLUMNS), routes)
+    first_calls = stop_times.groupBy("trip_id").agg(F.min("stop_sequence").alias("first_sequence"))
+    routes = (
+        trip_routes(trips)
+        .join(first_calls.hint("merge"), "trip_id", "left")
+        .selectExpr("*", "count(*) OVER (PARTITION BY trip_id) > 1 AS ambiguous")
+    )
+    return join_trips(stop_times, routes).selectExpr(
+        *CALL_COLUMNS,
+        "route_id",
+        "weight",
+        "ambiguous",
+        "stop_sequence = first_sequence AS starts",
+        "if(stop_sequence = first_sequence, departure_hour, NULL) AS start_hour",
+    )
 
 
 def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
@@ -47,13 +59,15 @@ def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
     A call at a stop with several stations is ``ambiguous`` too, and has its weight at the first only,
     so the result can stand in for the route visits.
     """
-    by_stop = Window.partitionBy("stop_id")
     stations = (
         stops.filter("stop_id IS NOT NULL")
         .select("stop_id", station_of_stop().alias("station_id"))
         .distinct()
-        .withColumn("station_no", F.row_number().over(by_stop.orderBy("station_id")))
-        .withColumn("station_count", F.count("*").over(by_stop))
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY stop_id ORDER BY station_id) AS station_no",
+            "count(*) OVER (PARTITION BY stop_id) AS station_count",
+        )
     )
     return lookup_join(route_visits(stop_times, trips), stations, ["stop_id"], ["trip_id"], "left").selectExpr(
         *CALL_COLUMNS,
@@ -61,6 +75,15 @@ def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         "coalesce(station_id, stop_id) AS station_id",
         "if(station_no > 1, 0, weight) AS weight",
         "ambiguous OR coalesce(station_count, 1) > 1 AS ambiguous",
+        "starts",
+        "start_hour",
+    )
+
+
+def route_stops(visits: DataFrame) -> DataFrame:
+    """Per route and stop, the ``visit_count`` and the timeline of ``arrivals``."""
+    return visits.groupBy("route_id", "stop_id").agg(
+        F.sum("weight").alias("visit_count"), timeline("arrival_seconds").alias("arrivals")
     )
 
 

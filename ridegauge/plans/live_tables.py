@@ -12,7 +12,7 @@ from ridegauge.operators import drift, route_scores, stored_windows
 from ridegauge.operators.predictions import flatten
 from ridegauge.session import concurrently
 from ridegauge.sources.payloads import decode_payloads, undecodable_payloads
-from ridegauge.storage.scratch import materialize
+from ridegauge.storage.scratch import materialize, materialized
 from ridegauge.storage.table import Table
 from ridegauge.storage.warehouse import (
     HOURLY_DRIFT,
@@ -75,12 +75,23 @@ def compact_stop_windows(warehouse: Warehouse) -> DataFrame:
 
 
 def roll_up_hours(warehouse: Warehouse, route_windows: DataFrame) -> DataFrame:
-    """Replace the hours that ``route_windows`` covers in the hourly history; earlier hours stay."""
+    """Replace the hours that ``route_windows`` covers in the hourly history; other hours stay."""
     history = warehouse.table(HOURLY_DRIFT)
     history.replace_partitions(stored_windows.hourly_drift(route_windows))
     return history.read()
 
 
+def extend_history(warehouse: Warehouse) -> None:
+    """Roll the served windows up before they expire. An hour that retention has cut into keeps its fuller figures."""
+    with materialized(stored_windows.hourly_drift(warehouse.read(ROUTE_WINDOWS)), "hours") as hours:
+        history = warehouse.table(HOURLY_DRIFT).create_if_absent(hours.schema)
+        fullest = F.max_by(F.struct(*hours.columns), "update_count").alias("row")
+        history.rewrite(
+            lambda stored: stored.union(hours).groupBy("route_id", "hour_start").agg(fullest).select("row.*"),
+            history.partitions_of(hours),
+        )
+
+
 def backfill_route_windows(warehouse: Warehouse, messages: DataFrame, minutes: int) -> DataFrame:
     """Recompute route windows of any size from recorded messages; a rerun replaces them by key."""
     table = warehouse.table(f"backfill/route_windows_{minutes}min")

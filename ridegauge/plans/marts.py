@@ -35,33 +35,33 @@ def build_marts(warehouse: Warehouse, raw: Timetable) -> DataFrame:
 
     with materialized(visits.station_visits(stop_times, trips, stops), "visits") as calls:
 
-        def build_connectivity() -> DataFrame:
-            with materialized(connectivity.route_stops(calls), "route-stops") as served:
-                publish("stop_connectivity", connectivity.stop_connectivity(served))
-                return publish("route_stop_connectivity", connectivity.route_connectivity(served))
+        def build_stop_features() -> list[DataFrame]:
+            with materialized(visits.route_stops(calls), "route-stops") as served:
+                return concurrently(
+                    spark,
+                    lambda: publish("stop_connectivity", connectivity.stop_connectivity(served)),
+                    lambda: publish("route_stop_connectivity", connectivity.route_connectivity(served)),
+                    lambda: publish("route_headway_stability", headways.route_headways(served)),
+                )
 
         def build_frequency() -> DataFrame:
-            hourly = publish("route_hourly_frequency", frequency.hourly_frequency(stop_times, trips))
+            hourly = publish("route_hourly_frequency", frequency.hourly_frequency(calls))
             return publish("route_frequency_summary", frequency.frequency_summary(hourly))
 
-        def build_route_risk() -> DataFrame:
-            counted = transfers.counted_connections(calls, rules)
-            return publish("route_transfer_risk", transfers.route_transfer_risk(counted))
+        def build_transfer_risk() -> DataFrame:
+            graded = publish("transfer_risk", transfers.transfer_risk(transfers.connections(calls, rules)))
+            return publish("route_transfer_risk", transfers.route_transfer_risk(transfers.as_weighted(graded)))
 
-        def build_headways() -> DataFrame:
-            return publish("route_headway_stability", headways.route_headways(calls))
-
-        _, _, *route_features = concurrently(
+        risk, _, (_, connected, spacing), frequent = concurrently(
             spark,
-            lambda: publish("transfer_risk", transfers.transfer_risk(transfers.connections(calls, rules))),
+            build_transfer_risk,
             lambda: publish("transfer_events", visits.transfer_events(stop_times, trips, stops)),
-            build_connectivity,
+            build_stop_features,
             build_frequency,
-            build_route_risk,
-            build_headways,
         )
 
-    reliability = warehouse.table(ROUTE_RELIABILITY).replace(route_scores.route_reliability(*route_features))
+    scores = route_scores.route_reliability(connected, frequent, risk, spacing)
+    reliability = warehouse.table(ROUTE_RELIABILITY).replace(scores)
     warehouse.table(ROUTE_EXPLANATIONS).replace(route_scores.route_explanations(reliability))
     return reliability
 

@@ -7,7 +7,7 @@ from ridegauge.operators import archive_changes
 from ridegauge.plans import raw_tables
 from ridegauge.plans.schedule_refresh import refresh_schedule
 from ridegauge.sources import archives
-from ridegauge.sources.tables import read_table, use_all_cores
+from ridegauge.sources.tables import read_table
 from ridegauge.storage.archive_store import store_archives
 from ridegauge.storage.scratch import materialize, new_folder
 from ridegauge.storage.warehouse import Warehouse
@@ -63,7 +63,7 @@ def merge_changed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "schedule_archives"), "archive_id")
+    return read_table(spark, data_dir, "schedule_archives")
 
 
 def _check_out_newest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

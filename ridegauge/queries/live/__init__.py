@@ -6,14 +6,14 @@ from ridegauge.operators import drift, feed_checks, observed, sketches
 from ridegauge.operators.predictions import CLAIMED_DELAYS, flatten
 from ridegauge.plans import live_tables
 from ridegauge.schemas import FEED_MESSAGE
-from ridegauge.sources.tables import read_messages, read_staged, read_table, read_timetable, use_all_cores
+from ridegauge.sources.tables import read_messages, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
 
 
 def decode_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One predicted arrival per trip and stop of every protobuf payload that can be decoded."""
-    payloads = use_all_cores(read_table(spark, data_dir, "feed_payloads"), "message_id")
+    payloads = read_table(spark, data_dir, "feed_payloads")
     return live_tables.decode_predictions(Warehouse.scratch(spark), payloads).drop("start_date")
 
 

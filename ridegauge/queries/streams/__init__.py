@@ -11,7 +11,7 @@ from ridegauge.operators.drift import WINDOW_MINUTES
 from ridegauge.operators.sessions import SESSION_GAP_SECONDS
 from ridegauge.queries.journeys.inputs import current_route_worth, read_requests
 from ridegauge.schemas import FEED_MESSAGE
-from ridegauge.sources.tables import read_messages, read_staged, read_table, use_all_cores
+from ridegauge.sources.tables import read_messages, read_staged, read_table
 from ridegauge.storage import warehouse as tables
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
@@ -22,7 +22,7 @@ from ridegauge.streaming.replay import replay
 def live_reliability_job(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The stop and the route windows that the live job makes of raw feed payloads."""
     warehouse = Warehouse.scratch(spark)
-    payloads = use_all_cores(read_table(spark, data_dir, "feed_payloads"), "message_id")
+    payloads = read_table(spark, data_dir, "feed_payloads")
     _run(reliability.live_reliability, warehouse, payloads, minutes=minutes)
     stops = warehouse.read(tables.STOP_WINDOWS).select(F.lit("stop").alias("level"), "*")
     routes = warehouse.read(tables.ROUTE_WINDOWS).select(F.lit("route").alias("level"), "*")

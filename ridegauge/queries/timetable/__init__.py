@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.operators import connectivity, frequency, headways, quality, route_scores, transfers, visits
-from ridegauge.operators.staging import Timetable
 from ridegauge.plans import marts
 from ridegauge.sources.tables import read_raw_timetable, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
@@ -40,7 +39,7 @@ def quarantine_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_hourly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip starts per route and hour of the service day, all service days together."""
-    return frequency.hourly_frequency(*_calls_and_trips(spark, data_dir))
+    return frequency.hourly_frequency(_route_visits(spark, data_dir))
 
 
 def route_frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +57,18 @@ def service_date_frequency(
 
 def stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different routes that call at each stop."""
-    return connectivity.stop_connectivity(connectivity.route_stops(_route_visits(spark, data_dir)))
+    return connectivity.stop_connectivity(visits.route_stops(_route_visits(spark, data_dir)))
 
 
 def route_stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many routes a rider finds at the average call of each route."""
-    served = materialize(connectivity.route_stops(_route_visits(spark, data_dir)), "route-stops")
+    served = materialize(visits.route_stops(_route_visits(spark, data_dir)).drop("arrivals"), "route-stops")
     return connectivity.route_connectivity(served)
 
 
 def route_headway_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the time between a route's vehicles."""
-    return headways.route_headways(_route_visits(spark, data_dir))
+    return headways.route_headways(visits.route_stops(_route_visits(spark, data_dir)))
 
 
 def stop_direction_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +84,18 @@ def transfer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's next connection to every other route and platform of its station, graded by slack."""
-    staged = read_timetable(spark, data_dir)
-    graded = transfers.connections(_stored_visits(staged), staged.transfers)
+    graded = _connections(spark, data_dir, name_trips=True)
     return marts.publish_feature(Warehouse.scratch(spark), "transfer_risk", transfers.transfer_risk(graded))
 
 
 def route_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk of the connections that riders make from each route."""
-    staged = read_timetable(spark, data_dir)
-    return transfers.route_transfer_risk(transfers.counted_connections(_stored_visits(staged), staged.transfers))
+    return transfers.route_transfer_risk(_connections(spark, data_dir, name_trips=False))
 
 
 def station_transfer_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route-to-route connections of each station, ranked by how many leave too little time."""
-    staged = read_timetable(spark, data_dir)
-    return transfers.transfer_hotspots(transfers.counted_connections(_stored_visits(staged), staged.transfers))
+    return transfers.transfer_hotspots(_connections(spark, data_dir, name_trips=False))
 
 
 def build_reliability_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +148,7 @@ def _route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.route_visits(*_calls_and_trips(spark, data_dir))
 
 
-def _stored_visits(staged: Timetable) -> DataFrame:
-    return materialize(visits.station_visits(staged.stop_times, staged.trips, staged.stops), "visits")
+def _connections(spark: SparkSession, data_dir: str, name_trips: bool) -> DataFrame:
+    staged = read_timetable(spark, data_dir)
+    stored = materialize(visits.station_visits(staged.stop_times, staged.trips, staged.stops), "visits")
+    return transfers.connections(stored, staged.transfers, name_trips=name_trips)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridegauge.functions.text import percent_decode, unless_missing
+from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
 
 MEMBER_ENDING = ".txt"
@@ -46,13 +47,18 @@ def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip"
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"the archive folder {folder} does not exist")
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    if files.select("path").isEmpty():
+    uris = literal_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    if uris.isEmpty():
         raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
-    return files.select(
-        percent_decode(F.regexp_extract("path", "/run_id=([^/]*)/[^/]+$", 1)).alias("run_id"),
-        percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
-        "content",
-    )
+
+    def names(path: Column) -> list[Column]:
+        run_id, file_name = F.regexp_extract(path, "/run_id=([^/]*)/[^/]+$", 1), F.substring_index(path, "/", -1)
+        return [percent_decode(run_id).alias("run_id"), percent_decode(file_name).alias("file_name")]
+
+    found = files.select(*names(F.col("path")), "content")
+    # Spark lists files of no bytes but gives no row for them. They are failed downloads, to be reported.
+    empty = uris.select(names(percent_decode(F.col("uri")))).join(found, ["run_id", "file_name"], "left_anti")
+    return found.union(empty.withColumn("content", F.lit(b"")))
 
 
 def newest_archives(archives: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Unpacked timetable feeds: one folder per feed, one CSV file per table."""
+"""Unpacked timetable feeds: one folder per feed, named ``<feed>`` or ``feed_id=<feed>``, with a CSV file per table."""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.text import percent_decode, unless_missing
 from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.staging import Timetable
+from ridegauge.session import literal_frame
 from ridegauge.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -34,7 +36,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     feed_folder = percent_decode(F.element_at(F.split("file_path", "/"), -2))
     layouts = headers.select(
         "file_path",
-        percent_decode(feed_folder).alias("feed_id"),
+        percent_decode(F.regexp_replace(feed_folder, "^feed_id=", "")).alias("feed_id"),
         F.array(*((F.array_position("names", name) - 1).cast("int") for name in names)).alias("places"),
     )
     return lookup_join(rows, layouts, ["file_path"], ["cells"]).select(
@@ -43,6 +45,15 @@ def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
 
 
+def read_feed_timetable(spark: SparkSession, folder: str) -> Timetable:
+    """The four raw timetable tables of all feeds. Only the transfer rules may be missing altogether."""
+    required = [read_feed_table(spark, folder, table) for table in ("stop_times", "trips", "stops")]
+    try:
+        return Timetable(*required, read_feed_table(spark, folder, "transfers"))
+    except FileNotFoundError:
+        return Timetable(*required, literal_frame(spark, [], "feed_id string"))
+
+
 def _headers(spark: SparkSession, files: str) -> DataFrame:
     """The lower-cased ``names`` in the first line of each file, of which only the first split is read."""
     try:

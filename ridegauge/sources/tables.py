@@ -1,19 +1,29 @@
 """Input tables kept as ``<data_dir>/<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators.staging import Timetable, stage, stage_timetable
 from ridegauge.schemas import ARRIVAL_MESSAGE
-from ridegauge.session import concurrently
+from ridegauge.session import concurrently, estimated_bytes
+
+# Tables whose rows take long to parse, unpack or decode.
+COSTLY_TABLES = ("stop_times", "schedule_archives", "feed_payloads", "journey_requests")
+
+# Spark does not cut files below 4 MiB, so a scan of up to this size leaves half of the cores idle.
+UNSPLIT_BYTES_PER_CORE = 2 << 20
+NEGLIGIBLE_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return use_all_cores(rows) if name in COSTLY_TABLES else rows
 
 
 def read_messages(spark: SparkSession, data_dir: str, schema: str = ARRIVAL_MESSAGE) -> DataFrame:
     """Decoded feed snapshots. The schema picks the nested fields to read, which Spark cannot prune itself."""
-    return spark.read.schema(schema).parquet(f"{data_dir}/feed_messages.parquet")
+    return use_all_cores(spark.read.schema(schema).parquet(f"{data_dir}/feed_messages.parquet"))
 
 
 def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,8 +32,7 @@ def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_timetable(spark: SparkSession, data_dir: str) -> Timetable:
-    readers = (lambda name=name: read_table(spark, data_dir, name) for name in Timetable._fields)
-    return Timetable(*concurrently(spark, *readers))
+    return Timetable(*concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in Timetable._fields)))
 
 
 def read_timetable(spark: SparkSession, data_dir: str) -> Timetable:
@@ -31,9 +40,9 @@ def read_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     return stage_timetable(read_raw_timetable(spark, data_dir), keep=("feed_id",))
 
 
-def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of few splits before costly work per row. A large input is left as it is."""
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to be split before costly work per row. A large one is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.isStreaming or scanned.rdd.getNumPartitions() * 2 > cores:
-        return scanned
-    return scanned.repartition(cores, key)
+    if NEGLIGIBLE_BYTES < estimated_bytes(scanned) <= cores * UNSPLIT_BYTES_PER_CORE:
+        return scanned.repartition(cores)
+    return scanned

@@ -34,8 +34,8 @@ class Layout:
     """How a table's rows are spread over files.
 
     ``partition_by`` names an integer column with one folder per value. If ``derived_as`` is given,
-    the column is computed by that SQL expression and hidden from readers. ``cluster_by`` gives each
-    file its own sorted range of those columns, so that filters on them skip most files.
+    the column is computed by that SQL expression and hidden from readers. ``cluster_by`` sorts the
+    files by those columns, so that filters on them skip most of the data.
     """
 
     partition_by: str | None = None
@@ -46,14 +46,11 @@ class Layout:
         return F.expr(self.derived_as or self.partition_by)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into files of even size, however many of them share one value."""
+        """Bring together the rows of the leading column. A value with too many for one file is split."""
         if self.derived_as:
             rows = rows.withColumn(self.partition_by, self.partition_value())
-        if self.cluster_by:
-            order = [name for name in (self.partition_by, *self.cluster_by) if name]
-            ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-            return ranged.drop("_origin").sortWithinPartitions(*order)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        order = [name for name in (self.partition_by, *self.cluster_by) if name]
+        return rows.hint("rebalance", order[0]).sortWithinPartitions(order) if order else rows
 
 
 @dataclass(frozen=True)

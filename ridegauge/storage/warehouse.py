@@ -21,6 +21,7 @@ SNAPSHOTS = "live/snapshots"
 DRIFT_SIGNALS = "live/drift_signals"
 TRIP_SESSIONS = "live/trip_sessions"
 RANKED_JOURNEYS = "journeys/ranked"
+PLANNED_JOURNEYS = "journeys/planned"
 JOURNEY_OUTCOMES = "journeys/outcomes"
 ARRIVAL_MODEL = "models/arrival_correction"
 TRANSFER_MODEL = "models/transfer_misses"

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ridegauge.queries.catalog import Query
+from ridegauge.queries.definitions import definition
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -49,6 +52,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_matches_sql(query: Query, spark: SparkSession, data_dir: str) -> None:
+    """Compare a query with the SQL definition of the same name, which must find something."""
+    expected = run_sql(definition(query.__name__), data_dir)
+    assert len(expected) > 0
+    assert_same_rows(query(spark, data_dir), expected)
+
+
 def _sort_key(value):
     if isinstance(value, tuple):
         return 1, tuple(map(_sort_key, value))
