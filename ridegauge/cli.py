@@ -19,7 +19,7 @@ from ridegauge.sources.feed_folders import read_feed_timetable
 from ridegauge.sources.streams import folder_stream, kafka_payloads
 from ridegauge.sources.tables import read_raw_timetable, read_timetable
 from ridegauge.storage.database import Database
-from ridegauge.storage.warehouse import ROUTE_RELIABILITY, ROUTE_WINDOWS, Warehouse
+from ridegauge.storage.warehouse import ROUTE_RELIABILITY, ROUTE_WINDOWS, STOP_WINDOWS, Warehouse
 from ridegauge.streaming.reliability import live_reliability
 
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -75,9 +75,13 @@ def _clean_up(spark: SparkSession, options: Namespace) -> DataFrame:
     return live_tables.clean_up(warehouse, options.now, options.retention_hours)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite the stop windows without the rows that were written twice."""
-    return live_tables.compact_stop_windows(Warehouse(spark, options.warehouse)).groupBy("copies").count()
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge a table's small files. The stop windows also lose the rows that were written twice."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.table == STOP_WINDOWS:
+        live_tables.compact_stop_windows(warehouse)
+    else:
+        warehouse.table(options.table).merge_files()
 
 
 def _publish_scores(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -156,16 +160,16 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
 
     clean_up = command("clean-up", _clean_up)
-    clean_up.add_argument("--now", type=datetime.fromisoformat, default=now, help="ISO time; UTC unless it says otherwise")
+    clean_up.add_argument("--now", type=datetime.fromisoformat, default=now, help="ISO time, by default in UTC")
     clean_up.add_argument("--retention-hours", type=float, default=RETENTION_HOURS)
 
-    command("compact", _compact)
+    command("compact", _compact).add_argument("table", nargs="?", default=STOP_WINDOWS)
     command("publish-scores", _publish_scores)
 
     rank = command("rank", _rank)
     rank.add_argument("--requests", required=True, metavar="PATH")
     rank.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    rank.add_argument("--plan-from", metavar="FOLDER", help="find itineraries in these timetable tables, not in responses")
+    rank.add_argument("--plan-from", metavar="FOLDER", help="find the itineraries in these timetable tables")
 
     command("sync", _sync).add_argument("--url", required=True, help="JDBC address")
     command("show", _show).add_argument("table", help="such as marts/route_reliability")

@@ -20,8 +20,9 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def unless_missing(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_VALUES), cell)
+def unless_missing(cell: str) -> str:
+    """SQL for the value of the SQL expression ``cell``, or null if that stands for a missing value."""
+    return f"if({cell} IN {MISSING_VALUES}, NULL, {cell})"
 
 
 def parse_int(column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import lookup_join
 from ridegauge.session import concurrently
-from ridegauge.storage.scratch import cached, materialize
+from ridegauge.storage.scratch import materialize
 
 CLUSTERS = 4
 HOURS = range(24)
@@ -55,9 +55,12 @@ def _centres(routes: DataFrame, k: int) -> list[list[float]]:
 
     # Seeded sampling repeats only if the same rows lie in the same tasks in the same order.
     arranged = shapes.repartition(math.ceil(shape_count / PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
-    with cached(arranged.select(array_to_vector("profile").alias("features"), "count")) as points:
-        runs = (KMeans(k=k, weightCol="count", seed=seed, maxIter=100) for seed in range(RESTARTS))
+    points = arranged.select(array_to_vector("profile").alias("features"), "count").persist()
+    runs = (KMeans(k=k, weightCol="count", seed=seed, maxIter=100) for seed in range(RESTARTS))
+    try:
         best = min(concurrently(routes.sparkSession, *(partial(run.fit, points) for run in runs)), key=_badness)
+    finally:
+        points.unpersist()
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

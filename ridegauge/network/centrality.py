@@ -46,7 +46,8 @@ def page_rank(stations: DataFrame, edges: DataFrame, error: float = RELATIVE_ERR
     up for once at the end, so no pass needs a global sum.
     """
     totals = edges.groupBy("station_id").agg(F.sum("trips").alias("all_trips"))
-    shares = lookup_join(edges, totals, ["station_id"], ["target"]).selectExpr("station_id", "target", "trips / all_trips")
+    weighed = lookup_join(edges, totals, ["station_id"], ["target"])
+    shares = weighed.selectExpr("station_id", "target", "trips / all_trips AS share")
     # A loop that carries nothing keeps a station in the ranks when nothing leads to it.
     loops = stations.selectExpr("station_id", "station_id AS target", "0D AS share")
 

@@ -34,18 +34,11 @@ def trip_changes(blocks: DataFrame) -> DataFrame:
 
     The sets of a trip's rows are compared row by row, so no trip is ever gathered in one place.
     """
-    fact = F.coalesce(
-        *(
-            F.when(F.col("table_name") == table, F.array(*map(archives.cell, names)))
-            for table, names in TRIP_FACTS.items()
+    assignments, calls = (
+        archives.table_rows(blocks, table, ["trip_id", *names], keep=["file_name", "run_id"]).select(
+            "file_name", "run_id", "trip_id", F.lit(table == "trips").alias("assigns"), F.array(*names).alias("fact")
         )
-    )
-    facts = archives.records(blocks.filter(F.col("table_name").isin(*TRIP_FACTS))).select(
-        "file_name",
-        "run_id",
-        archives.cell("trip_id").alias("trip_id"),
-        (F.col("table_name") == "trips").alias("assigns"),
-        fact.alias("fact"),
+        for table, names in TRIP_FACTS.items()
     )
     was_listed, is_listed = F.expr("bool_or(assigns AND in_older)"), F.expr("bool_or(assigns AND in_newer)")
     change = (
@@ -55,7 +48,7 @@ def trip_changes(blocks: DataFrame) -> DataFrame:
         .when(F.expr("bool_or(in_older != in_newer)"), "reassigned")
     )
     return (
-        _presence(facts, blocks)
+        _presence(assignments.union(calls), blocks)
         .groupBy("file_name", "run_id", "trip_id", "previous_run_id")
         .agg(change.alias("change"))
         .filter("trip_id IS NOT NULL AND change IS NOT NULL")

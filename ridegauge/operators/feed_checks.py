@@ -48,6 +48,20 @@ def feed_health(messages: DataFrame) -> DataFrame:
     return counts.join(gaps, feed_day).withColumn("max_gap_seconds", F.coalesce("max_gap_seconds", all_at_once))
 
 
+def feed_activity(messages: DataFrame, minutes: int) -> DataFrame:
+    """Per feed and window of ``received_at``: its messages, their entities and their worst lag; batch or stream."""
+    lag = F.try_subtract(F.unix_seconds("received_at"), F.nullif(feed_timestamp(), F.lit(0)))
+    return (
+        messages.groupBy("feed", F.window("received_at", f"{minutes} minutes"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.expr("sum(coalesce(array_size(entity), 0)) AS entity_count"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+        .selectExpr("feed", "window.start AS window_start", "window.end AS window_end", "* EXCEPT (feed, window)")
+    )
+
+
 def schedule_coverage(predictions: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, its scheduled and live trips, and whether the timetable knows the live ones."""
     scheduled = trips.filter("route_id IS NOT NULL AND trip_id IS NOT NULL")

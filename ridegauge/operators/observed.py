@@ -1,6 +1,6 @@
 """What really happened, estimated from the last prediction made before each arrival."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import MINUTE, midnight, window_bounds
@@ -196,7 +196,9 @@ def transfer_cases(staged: Timetable, observed: DataFrame) -> DataFrame:
     The departing trip is taken to leave as late as it arrived. ``observed`` is read several times, so
     it should be a stored table. Each row stands for ``weight`` cases.
     """
-    visits = materialize(station_visits(staged.stop_times, staged.trips, staged.stops), "visits")
+    live_stops = observed.select("stop_id").distinct()
+    watched = lookup_join(staged.stop_times, live_stops, ["stop_id"], ["trip_id"], "left_semi")
+    visits = materialize(station_visits(watched, staged.trips, staged.stops), "visits")
     seen = lookup_join(visits, observed.select(*CALL).distinct(), CALL, ["arrival_seconds"], "left_semi", TRIP_SALTS)
 
     def delays(end: str) -> DataFrame:

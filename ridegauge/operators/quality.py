@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridegauge.operators.joins import DEFAULT_SALTS, lookup_join
 from ridegauge.operators.staging import Timetable
 from ridegauge.operators.visits import TRIP_SALTS
+from ridegauge.storage.scratch import materialize
 
 
 def rule_violations(staged: Timetable) -> DataFrame:
@@ -70,30 +71,32 @@ def id_collisions(trips: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _call_order_findings(stop_times: DataFrame) -> DataFrame:
-    """The rules on times and sequences. Calls alike are counted before a trip is put in order."""
-    alike = stop_times.groupBy(
-        "feed_id", "trip_id", F.col("stop_sequence").cast("long").alias("stop_sequence"), "arrival_seconds"
-    ).agg(
-        F.count("*").alias("calls"),
-        F.expr("count_if(arrival_seconds IS NULL OR departure_seconds IS NULL) AS untimed"),
-        F.expr("count_if(departure_seconds < arrival_seconds) AS leaving_early"),
-        F.expr("max(departure_seconds) FILTER (WHERE stop_sequence IS NOT NULL) AS last_departure"),
-    )
+    """The rules on times and sequences. A trip is put in order as one row per sequence, however many calls it has."""
+    place = ["feed_id", "trip_id", "stop_sequence"]
     along_trip = Window.partitionBy("feed_id", "trip_id").orderBy("stop_sequence")
-    ordered = alike.withColumns(
-        {
-            "at_sequence": F.sum("calls").over(along_trip.rangeBetween(0, 0)),
-            "left_at": F.max("last_departure").over(along_trip.rangeBetween(Window.unboundedPreceding, -1)),
-        }
+    earlier = along_trip.rowsBetween(Window.unboundedPreceding, -1)
+    placed = "trip_id IS NOT NULL AND stop_sequence IS NOT NULL"
+    faulty = materialize(
+        stop_times.groupBy(place)
+        .agg(
+            F.expr("count_if(arrival_seconds IS NULL OR departure_seconds IS NULL) AS untimed"),
+            F.expr("count_if(departure_seconds < arrival_seconds) AS leaving_early"),
+            F.expr(f"if({placed} AND count(*) > 1, count(*), 0) AS repeated"),
+            F.expr(f"if({placed}, max(departure_seconds), NULL) AS last_departure"),
+            F.expr("min(arrival_seconds) AS first_arrival"),
+        )
+        .withColumn("left_at", F.max("last_departure").over(earlier))
+        .filter("untimed + leaving_early + repeated > 0 OR first_arrival < left_at"),
+        "faulty-calls",
     )
-    placed, calls = F.expr("trip_id IS NOT NULL AND stop_sequence IS NOT NULL"), F.col("calls")
-    return _findings(
-        ordered,
+    counted = _findings(
+        faulty,
         bad_time=F.col("untimed"),
         departs_before_arrival=F.col("leaving_early"),
-        repeated_sequence=F.when(placed & (F.col("at_sequence") > 1), calls),
-        runs_backwards=F.when(placed & (F.col("arrival_seconds") < F.col("left_at")), calls),
+        repeated_sequence=F.col("repeated"),
     )
+    suspects = lookup_join(stop_times, faulty.filter("first_arrival < left_at"), place, ["stop_id"], salts=TRIP_SALTS)
+    return counted.union(_findings(suspects, runs_backwards=F.expr("arrival_seconds < left_at")))
 
 
 def _mark_found(rows: DataFrame, column: str, ids: DataFrame, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:

@@ -28,6 +28,7 @@ def with_passed(rows: DataFrame, times: str, moment: str, longest: int = LONGEST
     search = [f"if(size({times}) > {longest}, {too_long}, 0) AS _passed_{steps}"]
     for step in reversed(range(steps)):
         so_far, stride = f"_passed_{step + 1}", 2**step
-        search.append(f"{so_far} | if(get({times}, {so_far} | {stride - 1}) <= {moment}, {stride}, 0) AS _passed_{step}")
+        probed = f"get({times}, {so_far} | {stride - 1})"
+        search.append(f"{so_far} | if({probed} <= {moment}, {stride}, 0) AS _passed_{step}")
     # The generator keeps later filters from being pushed into the steps, which would multiply them out.
     return rows.selectExpr("*", *search).select(*rows.columns, F.expr("explode(array(_passed_0)) AS passed"))

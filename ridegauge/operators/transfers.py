@@ -104,9 +104,8 @@ def transfer_hotspots(graded: DataFrame) -> DataFrame:
 def _arrivals(visits: DataFrame) -> DataFrame:
     return (
         visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_seconds IS NOT NULL")
-        .selectExpr(
-            "station_id", "route_id", "stop_id AS from_stop_id", "trip_id AS from_trip_id", "arrival_seconds", "ambiguous"
-        )
+        .withColumnsRenamed({"stop_id": "from_stop_id", "trip_id": "from_trip_id"})
+        .select("station_id", "route_id", "from_stop_id", "from_trip_id", "arrival_seconds", "ambiguous")
         .distinct()
         .selectExpr("*", f"{_period('arrival_seconds')} AS period")
     )
@@ -118,7 +117,8 @@ def _departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) ->
     Of ``trips`` that leave in the same second, riders take the one with the lowest id.
     """
     periods = f"sequence({_period(f'departure_seconds - {max_wait}')}, {_period('departure_seconds - 1')})"
-    departures = visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND departure_seconds IS NOT NULL").selectExpr(
+    leaving = visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND departure_seconds IS NOT NULL")
+    departures = leaving.selectExpr(
         "station_id",
         "route_id AS to_route_id",
         "stop_id AS to_stop_id",
@@ -155,7 +155,8 @@ def _match(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFra
 
 
 def _graded(matched: DataFrame, rules: DataFrame, default_change: int) -> DataFrame:
-    kinds = rules.groupBy(*STOP_PAIR, "min_transfer_time", F.expr(f"transfer_type <=> {FORBIDDEN} AS forbidden")).count()
+    forbidden = F.expr(f"transfer_type <=> {FORBIDDEN} AS forbidden")
+    kinds = rules.groupBy(*STOP_PAIR, "min_transfer_time", forbidden).count()
     required = f"coalesce(min_transfer_time, {default_change})"
     return (
         lookup_join(matched, kinds, STOP_PAIR, ["arrival_seconds"], "left")

@@ -75,14 +75,15 @@ def stage_strictly(warehouse: Warehouse, raw: Timetable) -> DataFrame:
 
     def set_aside(table: str) -> DataFrame:
         held = warehouse.table(f"quarantine/{table}").replace(checked[table].filter("size(failing_columns) > 0"))
-        cells = [F.when(F.col("column_name") == name, F.col(name)) for name in RAW_COLUMNS[table] if name in held.columns]
+        names = [name for name in RAW_COLUMNS[table] if name in held.columns]
+        cell = F.coalesce(*(F.expr(f"if(column_name = '{name}', {name}, NULL)") for name in names), F.lit(""))
         return held.withColumn("column_name", F.explode("failing_columns")).select(
-            F.lit(table).alias("table_name"), "column_name", F.coalesce(*cells, F.lit("")).alias("bad_value")
+            F.lit(table).alias("table_name"), "column_name", cell.alias("bad_value")
         )
 
     def stage_rest(table: str) -> DataFrame:
         return publish_staged(warehouse, checked[table].filter("size(failing_columns) = 0"), table)
 
-    results = concurrently(warehouse.spark, *(partial(step, table) for step in (stage_rest, set_aside) for table in checked))
-    bad_cells = reduce(DataFrame.unionByName, results[len(checked) :])
+    steps = [partial(step, table) for step in (stage_rest, set_aside) for table in checked]
+    bad_cells = reduce(DataFrame.unionByName, concurrently(warehouse.spark, *steps)[len(checked) :])
     return bad_cells.groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))

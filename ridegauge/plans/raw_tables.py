@@ -57,9 +57,8 @@ def load_raw_tables(warehouse: Warehouse, downloads: DataFrame) -> dict[str, Dat
             columns.setdefault(table, []).append(name)
 
         def load(table: str) -> DataFrame:
-            cells = {SOURCE_COLUMN: F.col("file_name")} | {name: archives.cell(name) for name in columns[table]}
-            rows = archives.records(blocks.filter(F.col("table_name") == table))
-            return warehouse.table(f"raw/{table}").replace(rows.select(*cells.values()).toDF(*cells))
+            rows = archives.table_rows(blocks, table, columns[table], keep=["file_name"])
+            return warehouse.table(f"raw/{table}").replace(rows.toDF(SOURCE_COLUMN, *columns[table]))
 
         loads = [partial(load, table) for table in columns]
         *loaded, _ = concurrently(warehouse.spark, *loads, partial(report_unreadable, warehouse, blocks))
@@ -137,8 +136,8 @@ class IncrementalTable:
         )
         load_id = F.lit(uuid.uuid4().hex).alias("load_id")
         with materialized(archives.read_blocks(changed, [self.table]), "archive-blocks") as blocks:
-            cells = [archives.cell(name).alias(name) for name in self.columns]
-            self.rows.append(archives.records(blocks).select("file_name", load_id, *cells))
+            tagged = blocks.select("*", load_id)
+            self.rows.append(archives.table_rows(tagged, self.table, self.columns, keep=["file_name", "load_id"]))
             loaded = archives.readable_archives(blocks).select(
                 "file_name", load_id, F.col("run_id").alias("loaded_run_id"), F.col("sha256").alias("loaded_sha256")
             )

@@ -38,9 +38,8 @@ def read_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record of every readable archive, as text beside its member's header."""
     blocks = materialize(archives.read_blocks(_downloads(spark, data_dir)), "archive-blocks")
     raw_tables.report_unreadable(Warehouse.scratch(spark), blocks)
-    return archives.records(blocks).select(
-        "archive_id", "member_name", "record_no", "table_name", "column_names", archives.all_cells().alias("cells")
-    )
+    rows = archives.records(blocks)
+    return rows.select("archive_id", "member_name", "record_no", "table_name", "column_names", "cells")
 
 
 def archive_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def score_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request: its different itineraries, the most reliable first."""
-    return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), current_route_worth(spark, data_dir))
+    routes = current_route_worth(spark, data_dir)
+    return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), routes)
 
 
 def recommended_vs_fastest(spark: SparkSession, data_dir: str) -> DataFrame:

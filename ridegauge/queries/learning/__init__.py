@@ -34,8 +34,9 @@ def learn_transfer_miss_risk(spark: SparkSession, data_dir: str, warehouse: Ware
     arrivals = materialize(observed_arrival_delays(spark, data_dir), "observed")
     cases = materialize(observed.transfer_cases(read_timetable(spark, data_dir), arrivals), "transfer-cases")
     first_day = _is_earliest(cases, "service_date")
-    model = transfer_misses.train(cases.filter(first_day), arrivals.filter(first_day))
-    scored = transfer_misses.with_miss_probability(cases.filter(~first_day), model.save(warehouse.table(TRANSFER_MODEL)))
+    trained = transfer_misses.train(cases.filter(first_day), arrivals.filter(first_day))
+    model = trained.save(warehouse.table(TRANSFER_MODEL))
+    scored = transfer_misses.with_miss_probability(cases.filter(~first_day), model)
     return one_row_each(scored).selectExpr(
         "service_date",
         "from_trip_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.network import centrality, complexes, planning, proximity, reach, similarity
-from ridegauge.operators.visits import transfer_events
+from ridegauge.operators.visits import station_visits
 from ridegauge.sources.tables import read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 
@@ -16,7 +16,8 @@ def nearby_stop_pairs(spark: SparkSession, data_dir: str, radius_m: float = prox
 
 def transfer_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop with the complex that parent stations and permitted transfers link it into."""
-    return complexes.transfer_complexes(read_staged(spark, data_dir, "stops"), read_staged(spark, data_dir, "transfers"))
+    stops, rules = read_staged(spark, data_dir, "stops"), read_staged(spark, data_dir, "transfers")
+    return complexes.transfer_complexes(stops, rules)
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_routes(spark: SparkSession, data_dir: str, least: float = similarity.LEAST_SIMILARITY) -> DataFrame:
     """Pairs of routes that share so many stations that one can stand in for the other."""
     staged = read_timetable(spark, data_dir)
-    return similarity.similar_routes(transfer_events(staged.stop_times, staged.trips, staged.stops), least)
+    return similarity.similar_routes(station_visits(staged.stop_times, staged.trips, staged.stops), least)
 
 
 def plan_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from ridegauge.storage.warehouse import Warehouse
 from ridegauge.streaming import feed_tables, final_windows, reliability, requests
 from ridegauge.streaming.replay import replay
 
+type Job = Callable[..., DataStreamWriter]
+
 
 def live_reliability_job(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The stop and the route windows that the live job makes of raw feed payloads."""
@@ -72,6 +74,13 @@ def stream_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, entities and worst lag per feed and window, for noticing a failing feed at once."""
+    warehouse = Warehouse.scratch(spark)
+    _run(feed_tables.monitor_feeds, warehouse, read_messages(spark, data_dir))
+    return warehouse.read(tables.FEED_ACTIVITY)
+
+
 def stream_trip_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each trip's stretches of presence in the feed: when it appeared, dropped out and came back."""
     warehouse = Warehouse.scratch(spark)
@@ -98,9 +107,7 @@ def _serve(warehouse: Warehouse, data_dir: str, table: str, minutes: int) -> Dat
     return warehouse.read(table).drop("ingestion_time")
 
 
-def _run(
-    job: Callable[..., DataStreamWriter], warehouse: Warehouse, recorded: DataFrame, order: str = "message_id", **options
-) -> None:
+def _run(job: Job, warehouse: Warehouse, recorded: DataFrame, order: str = "message_id", **options) -> None:
     replay(recorded, order, partial(job, warehouse, checkpoint=_checkpoint(warehouse), **options))
 
 

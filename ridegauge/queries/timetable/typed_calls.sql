@@ -10,11 +10,17 @@ SELECT
     track, note_id, feed_id
 FROM (
     SELECT *,
-        try_cast(regexp_extract(split_part(arrival_time, ':', 1), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS arrival_hour,
-        try_cast(regexp_extract(split_part(arrival_time, ':', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS arrival_minute,
-        try_cast(regexp_extract(split_part(arrival_time, ':', 3), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS arrival_second,
-        try_cast(regexp_extract(split_part(departure_time, ':', 1), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS departure_hour,
-        try_cast(regexp_extract(split_part(departure_time, ':', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS departure_minute,
-        try_cast(regexp_extract(split_part(departure_time, ':', 3), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS departure_second
+        try_cast(regexp_extract(split_part(arrival_time, ':', 1), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS arrival_hour,
+        try_cast(regexp_extract(split_part(arrival_time, ':', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS arrival_minute,
+        try_cast(regexp_extract(split_part(arrival_time, ':', 3), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS arrival_second,
+        try_cast(regexp_extract(split_part(departure_time, ':', 1), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS departure_hour,
+        try_cast(regexp_extract(split_part(departure_time, ':', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS departure_minute,
+        try_cast(regexp_extract(split_part(departure_time, ':', 3), '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
+            AS departure_second
     FROM stop_times
 )

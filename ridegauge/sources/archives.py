@@ -10,7 +10,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from ridegauge.functions.text import percent_decode, unless_missing
 from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
+from ridegauge.storage.scratch import materialize
 
 MEMBER_ENDING = ".txt"
 BLOCK_COLUMNS = (
@@ -63,7 +64,8 @@ def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip"
 
 def newest_archives(archives: DataFrame) -> DataFrame:
     """Each feed's archive from its latest run, readable or not. The choice is made without the contents."""
-    latest = archives.groupBy("file_name").agg(F.max("run_id").alias("run_id"))
+    # Written out, the choice has its true size, and the contents are not shuffled if it is small.
+    latest = materialize(archives.groupBy("file_name").agg(F.max("run_id").alias("run_id")), "latest-runs")
     return archives.join(latest, ["file_name", "run_id"], "left_semi")
 
 
@@ -107,20 +109,24 @@ def header_columns(blocks: DataFrame) -> DataFrame:
 
 
 def records(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``. Use :func:`cell` or :func:`all_cells` on the result."""
-    exploded = blocks.select("*", F.posexplode("records").alias("index", "record"))
-    numbered = exploded.withColumn("record_no", F.col("records_before") + F.col("index") + 1)
-    return numbered.drop("records", "records_before", "index", "error")
-
-
-def cell(column_name: str) -> Column:
-    """A record's value in the named column; null if it stands for a missing value or there is no such column."""
-    return unless_missing(F.get("record", (F.array_position("column_names", column_name) - 1).cast("int")))
-
-
-def all_cells() -> Column:
-    """A record's values in the order of its header, padded with nulls."""
-    return F.transform("column_names", lambda _, index: unless_missing(F.get("record", index)))
+    """One row per record, with its ``record_no`` and its ``cells`` in the order of the header, padded with nulls."""
+    return blocks.selectExpr("*", "posexplode(records) AS (index, record)").selectExpr(
+        "* EXCEPT (records, records_before, error, index, record)",
+        "records_before + index + 1 AS record_no",
+        f"transform(column_names, (name, place) -> {unless_missing('get(record, place)')}) AS cells",
+    )
+
+
+def table_rows(blocks: DataFrame, table: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The records of one table, as the archive's columns in ``keep`` and then ``columns``, null where absent."""
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("column_names", name).cast("int") - 1)
+    return (
+        blocks.filter(F.col("table_name") == table)
+        .select(*keep, "records", places.alias("places"))
+        .selectExpr(*keep, "places", "explode(records) AS record")
+        .selectExpr(*keep, *(unless_missing(f"get(record, places[{index}])") for index in range(len(columns))))
+        .toDF(*keep, *columns)
+    )
 
 
 def _archive_rows(blocks: DataFrame) -> DataFrame:

@@ -39,10 +39,8 @@ def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
         percent_decode(F.regexp_replace(feed_folder, "^feed_id=", "")).alias("feed_id"),
         F.array(*((F.array_position("names", name) - 1).cast("int") for name in names)).alias("places"),
     )
-    return lookup_join(rows, layouts, ["file_path"], ["cells"]).select(
-        "feed_id",
-        *(unless_missing(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(names)),
-    )
+    picked = (unless_missing(f"get(cells, places[{index}])") for index in range(len(names)))
+    return lookup_join(rows, layouts, ["file_path"], ["cells"]).selectExpr("feed_id", *picked).toDF("feed_id", *names)
 
 
 def read_feed_timetable(spark: SparkSession, folder: str) -> Timetable:

@@ -29,55 +29,48 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A :func:`new_folder` that is removed at the end of the ``with`` block."""
+    own = Folder(spark, new_folder(spark, label))
+    try:
+        yield own
+    finally:
+        own.filesystem.delete(own.location, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut.
 
     A written table, unlike a cache, survives lost executors, lets each consumer read only its own
     columns, and gives the optimizer a true size to plan joins with.
     """
-    return _Copy(rows, label).rows
+    return _write_and_reopen(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a copy that is needed only inside the ``with`` block."""
-    copy = _Copy(rows, label)
-    try:
-        yield copy.rows
-    finally:
-        copy.remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors inside the ``with`` block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _write_and_reopen(rows, folder.path)
 
 
 def repeat_until(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Callable[[DataFrame], bool], label: str
 ) -> DataFrame:
     """Apply ``step`` until the state is ``settled``. Each state is written out, and only the last is kept."""
-    current = _Copy(state, label)
-    while not settled(current.rows):
-        following = _Copy(step(current.rows), label)
-        current.remove()
-        current = following
-    return current.rows
-
-
-class _Copy:
-    """Rows written to a new folder of their own."""
-
-    def __init__(self, rows: DataFrame, label: str):
-        self._spark = rows.sparkSession
-        self._path = new_folder(self._spark, label)
-        rows.write.parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
-
-    def remove(self) -> None:
-        folder = Folder(self._spark, self._path)
-        folder.filesystem.delete(folder.location, True)
+    spark = state.sparkSession
+    outdated = None
+    while True:
+        own = Folder(spark, new_folder(spark, label))
+        state = _write_and_reopen(state, own.path)
+        if outdated:
+            outdated.filesystem.delete(outdated.location, True)
+        if settled(state):
+            return state
+        state, outdated = step(state), own
+
+
+def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

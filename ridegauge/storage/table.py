@@ -13,6 +13,7 @@ storage's lifecycle policy may reclaim.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -27,6 +28,7 @@ type Partition = int | None
 type Marks = Mapping[str, int]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+APPENDED, REWRITTEN = "write=append-", "write=rewrite-"
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,14 @@ class Layout:
         return F.expr(self.derived_as or self.partition_by)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring together the rows of the leading column. A value with too many for one file is split."""
+        """Bring the rows of a partition or cluster together. One that is too large for a file is split."""
         if self.derived_as:
             rows = rows.withColumn(self.partition_by, self.partition_value())
-        order = [name for name in (self.partition_by, *self.cluster_by) if name]
-        return rows.hint("rebalance", order[0]).sortWithinPartitions(order) if order else rows
+        if self.partition_by:
+            return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
+        if self.cluster_by:
+            return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ class Table:
     ``marks`` are named numbers that only rise, such as the last micro-batch that a stream has applied.
     They are published together with the rows, and a change whose marks have been reached before is
     not published again. A change fails with ``FileExistsError`` if another writer has meanwhile
-    changed one of the partitions that it replaces.
+    rewritten one of the partitions that it replaces; rows that were meanwhile appended stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
@@ -113,7 +118,7 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> set[Partition]:
         """Add ``rows`` and return the partitions that they fall in."""
-        base, added = self._current(), self._write(rows)
+        base, added = self._current(), self._write(rows, APPENDED)
         self._commit(base, rows.schema, added, (), marks)
         return set(added.values())
 
@@ -154,6 +159,12 @@ class Table:
 
         self.rewrite(merge, partitions)
 
+    def merge_files(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folder_counts = Counter(self._current().folders.values())
+        if scattered := {partition for partition, count in folder_counts.items() if count > 1}:
+            self.rewrite(lambda stored: stored.hint("rebalance"), scattered)
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         base = self._current()
         if base.folders_in(partitions):
@@ -185,8 +196,8 @@ class Table:
             schema.add(self.layout.partition_by, LongType())
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths).select(visible)
 
-    def _write(self, rows: DataFrame) -> dict[str, Partition]:
-        write = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kind: str = REWRITTEN) -> dict[str, Partition]:
+        write = kind + uuid.uuid4().hex
         self.layout.arrange(rows).write.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
         return self._folders_of(write)
 
@@ -201,9 +212,10 @@ class Table:
         latest, marks = self._current(), dict(marks or {})
         if latest.has_reached(marks):
             return latest
-        if latest.folders_in(replaced) != base.folders_in(replaced):
-            raise FileExistsError(f"another writer has changed the same partitions of {self.path}")
-        kept = {name: partition for name, partition in latest.folders.items() if partition not in replaced}
+        outdated, there_now = base.folders_in(replaced), latest.folders_in(replaced)
+        if outdated - there_now or any(name.startswith(REWRITTEN) for name in there_now - outdated):
+            raise FileExistsError(f"another writer has rewritten the same partitions of {self.path}")
+        kept = {name: partition for name, partition in latest.folders.items() if name not in outdated}
         if kept and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():
             raise ValueError(f"{schema.simpleString()} does not match the rows stored at {self.path}")
         return self._publish(_Version(latest.number + 1, schema.jsonValue(), kept | added, latest.marks | marks))

@@ -19,6 +19,7 @@ ROUTE_SCORES = "serving/route_scores"
 HOURLY_DRIFT = "history/hourly_drift"
 SNAPSHOTS = "live/snapshots"
 DRIFT_SIGNALS = "live/drift_signals"
+FEED_ACTIVITY = "live/feed_activity"
 TRIP_SESSIONS = "live/trip_sessions"
 RANKED_JOURNEYS = "journeys/ranked"
 PLANNED_JOURNEYS = "journeys/planned"
@@ -51,6 +52,7 @@ LAYOUTS = {
     ROUTE_WINDOWS: BY_WINDOW_END,
     FINAL_ROUTE_WINDOWS: BY_WINDOW_END,
     DELAY_WINDOWS: BY_WINDOW_END,
+    FEED_ACTIVITY: BY_WINDOW_END,
     "backfill": BY_WINDOW_END,
     HOURLY_DRIFT: hourly("unix_seconds(hour_start)"),
     SNAPSHOTS: hourly("feed_timestamp"),

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridegauge.functions.clock import HOUR
-from ridegauge.storage.scratch import cached
+from ridegauge.session import ADAPTIVE_EXECUTION, overridden
+from ridegauge.storage.scratch import materialized
 from ridegauge.storage.table import Layout, Marks, Partition, Table
 
 SLOT_SECONDS = 600
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Marks], None]) -> DataStreamWriter:
-    """Call ``apply`` with every micro-batch, cached, and with the marks that identify it.
+    """Call ``apply`` with a stored copy of every micro-batch, to read as often as it likes, and its marks.
 
     After a stop the last micro-batch comes again. Tables that already have its marks ignore it.
     """
+    # Spark switches adaptive execution off in a stateful query, but ``apply`` runs batch plans that rely on it.
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE_EXECUTION)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            apply(batch, {stream_id: batch_id})
+        with overridden(batch.sparkSession, ADAPTIVE_EXECUTION, adaptive), materialized(batch, "batch") as rows:
+            apply(rows, {stream_id: batch_id})
 
     return stream.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(run)
 

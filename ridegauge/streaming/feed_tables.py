@@ -1,16 +1,17 @@
-"""Further tables kept from the stream of feed messages: snapshots, trip sessions and predicted delay."""
+"""Further tables kept from the stream of feed messages: snapshots, feed activity, trip sessions and predicted delay."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridegauge.functions.clock import HOUR
-from ridegauge.operators import observed, sessions
+from ridegauge.operators import feed_checks, observed, sessions
 from ridegauge.operators.drift import ROUTE_WINDOW_KEY, WINDOW_MINUTES
 from ridegauge.operators.predictions import feed_timestamp, flatten
+from ridegauge.operators.stored_windows import RETENTION_HOURS
 from ridegauge.schemas import DELAY_WINDOW, TRIP_SESSION
 from ridegauge.storage.table import Marks, Partition, Table
-from ridegauge.storage.warehouse import DELAY_WINDOWS, SNAPSHOTS, TRIP_SESSIONS, Warehouse, hourly
+from ridegauge.storage.warehouse import DELAY_WINDOWS, FEED_ACTIVITY, SNAPSHOTS, TRIP_SESSIONS, Warehouse, hourly
 from ridegauge.streaming.batches import WindowSums, for_each_batch
 
 
@@ -33,6 +34,24 @@ def land_new_snapshots(warehouse: Warehouse, messages: DataFrame, checkpoint: st
     return for_each_batch(stamped, checkpoint, apply)
 
 
+def monitor_feeds(
+    warehouse: Warehouse,
+    messages: DataFrame,
+    checkpoint: str,
+    minutes: int = WINDOW_MINUTES,
+    delay: str = f"{RETENTION_HOURS} hours",
+) -> DataStreamWriter:
+    """Keep each feed's activity per window, so that an outage or a frozen clock shows while it lasts.
+
+    Windows follow the poller's clock, which unlike a feed's own can be trusted with a watermark. Those
+    that lie more than ``delay`` behind it leave the state and are not revised.
+    """
+    activity = feed_checks.feed_activity(messages.withWatermark("received_at", delay), minutes)
+    table = warehouse.table(FEED_ACTIVITY).create_if_absent(activity.schema)
+    writer = for_each_batch(activity, checkpoint, lambda changed, _: table.upsert(changed, ["feed", "window_end"]))
+    return writer.outputMode("update")
+
+
 def track_trip_sessions(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, gap_seconds: int = sessions.SESSION_GAP_SECONDS
 ) -> DataStreamWriter:

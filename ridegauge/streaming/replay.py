@@ -3,14 +3,13 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegauge.operators.ordering import BLOCK, with_order_blocks
-from ridegauge.session import estimated_bytes
+from ridegauge.session import SHUFFLE_PARTITIONS, estimated_bytes, overridden
 from ridegauge.sources.streams import folder_stream
-from ridegauge.storage.folder import Folder
-from ridegauge.storage.scratch import new_folder
+from ridegauge.storage.scratch import temporary_folder
 
 # Stored bytes per core that one micro-batch takes on.
 BATCH_BYTES_PER_CORE = 16 << 20
@@ -24,11 +23,17 @@ def replay(recorded: DataFrame, order: str, job: Callable[[DataFrame], DataStrea
     """
     spark = recorded.sparkSession
     needed = math.ceil(estimated_bytes(recorded) / BATCH_BYTES_PER_CORE / spark.sparkContext.defaultParallelism)
-    folder = Folder(spark, new_folder(spark, "replay"))
-    with_order_blocks(recorded, order, max(batches, needed)).write.parquet(folder.path, partitionBy=BLOCK)
-
-    writer = job(folder_stream(spark, f"{folder.path}/landed-*", recorded.schema)).trigger(availableNow=True)
-    waiting = {int(float(name.partition("=")[2])): name for name in folder.subfolders() if name.startswith(BLOCK)}
-    for number in sorted(waiting):
-        folder.rename(waiting[number], f"landed-{number}")
-        writer.start().awaitTermination()
+    with temporary_folder(spark, "replay") as folder:
+        with_order_blocks(recorded, order, max(batches, needed)).write.parquet(folder.path, partitionBy=BLOCK)
+        waiting = {int(float(name.partition("=")[2])): name for name in folder.subfolders() if name.startswith(BLOCK)}
+        writer = job(folder_stream(spark, f"{folder.path}/landed-*", recorded.schema)).trigger(availableNow=True)
+        for number in sorted(waiting):
+            folder.rename(waiting[number], f"landed-{number}")
+            _start(spark, writer).awaitTermination()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """State partitions are never coalesced, so where nobody has chosen their number there is one per core."""
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, SHUFFLE_PARTITIONS, partitions):
+        return writer.start()

@@ -1,13 +1,17 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from ridegauge.session import build_session
+from ridegauge.session import build_session, overridden
 from ridegauge.storage.warehouse import Warehouse
 from tests.samples import roughen
 
+# Inputs are tiny, so the optimizing compiler would cost more time than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms1g -XX:MetaspaceSize=400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,8 +22,12 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Inputs are tiny, so the optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # On a local disk these spare every micro-batch dozens of subprocesses.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -50,15 +58,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, str], None]]:
     """Change a setting of the session for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, name, value))
 
 
 @pytest.fixture

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from ridegauge import schemas
 from ridegauge.operators.staging import RAW_COLUMNS
 
-SCHEMAS = {table: ", ".join(f"{name} string" for name in (*names, "feed_id")) for table, names in RAW_COLUMNS.items()} | {
+SCHEMAS = {
+    **{table: ", ".join(f"{name} string" for name in (*names, "feed_id")) for table, names in RAW_COLUMNS.items()},
     "schedule_archives": "archive_id bigint, run_id string, file_name string, content binary",
     "feed_messages": schemas.FEED_MESSAGE,
     "feed_payloads": schemas.FEED_PAYLOAD,
@@ -92,7 +93,8 @@ def trip(trip_id, route_id, **more) -> dict:
 
 
 def stop(stop_id, parent=None, lat=None, lon=None, **more) -> dict:
-    return {"feed_id": "f", "stop_id": stop_id, "parent_station": parent, "stop_lat": f"{lat}", "stop_lon": f"{lon}"} | more
+    place = {"stop_lat": f"{lat}", "stop_lon": f"{lon}"}
+    return {"feed_id": "f", "stop_id": stop_id, "parent_station": parent} | place | more
 
 
 def rule(from_stop, to_stop, kind=None, seconds=None, **more) -> dict:
@@ -115,6 +117,10 @@ def message(message_id: int, timestamp: int | None, *entities: dict | None, feed
 def unruly_messages(count: int, seed: int = 0) -> list[dict]:
     """Polls of two feeds with stale, repeated, missing and fast clocks, and one trip and stop in most of them."""
     chance = random.Random(seed)
+
+    def arrival(now: int) -> tuple:
+        return chance.choice("hhhpq"), None if chance.random() < 0.05 else now + chance.randrange(500)
+
     polls = []
     for number in range(count):
         now = 3000 + 50 * number + (30_000 if number > 0.8 * count else 0)
@@ -122,7 +128,7 @@ def unruly_messages(count: int, seed: int = 0) -> list[dict]:
             entity(
                 chance.choice(["busy", "busy", "busy", "t1", "t2", f"rare{number % 14}", ""]),
                 chance.choice("AAB"),
-                [(chance.choice("hhhpq"), chance.choice([now + chance.randrange(500)] * 20 + [None])) for _ in range(3)],
+                [arrival(now) for _ in range(3)],
             )
             for _ in range(chance.randrange(4))
         ]
@@ -145,8 +151,8 @@ def route_window(route_id, start: int, mean, deviation=0.0, updates=1, seconds=1
 
 
 def ride(route_id, start="a", end="b", **more) -> dict:
-    named = {"routeId": f"agency:1:{route_id}", "routeShortName": route_id, "from": {"name": start}, "to": {"name": end}}
-    return {"mode": "BUS", "transitLeg": True} | named | more
+    route = {"mode": "BUS", "transitLeg": True, "routeId": f"agency:1:{route_id}", "routeShortName": route_id}
+    return route | {"from": {"name": start}, "to": {"name": end}} | more
 
 
 def itinerary(seconds, *legs: dict, **more) -> dict:

@@ -26,14 +26,16 @@ from tests.samples import downloads, frame, write_tables, zipped
 def members_by_pandas(content: bytes) -> dict[str, pd.DataFrame] | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = {name: pd.read_csv(archive.open(name), dtype=str) for name in archive.namelist() if name[-4:] == ".txt"}
+        names = [name for name in archive.namelist() if name.endswith(".txt")]
+        members = {name: pd.read_csv(archive.open(name), dtype=str) for name in names}
     except (zipfile.BadZipFile, pd.errors.ParserError):
         return None
     return {name: rows.rename(columns=str.lower).where(pd.notna, None) for name, rows in members.items()}
 
 
 def records_of(members: dict[str, pd.DataFrame], table: str, *columns: str) -> list:
-    found = [row for name, rows in members.items() if Path(name).stem.lower() == table for row in rows.to_dict("records")]
+    parts = [rows for name, rows in members.items() if Path(name).stem.lower() == table]
+    found = [row for rows in parts for row in rows.to_dict("records")]
     return [tuple(map(row.get, columns)) for row in found] if columns else found
 
 
@@ -123,7 +125,8 @@ def test_trip_changes_are_the_differences_of_row_sets(spark, tables, successive)
                 "rescheduled": called[trip_id] != calls[trip_id],
                 "reassigned": was[trip_id] != now[trip_id],
             }
-            expected += [(new.file_name, new.run_id, trip_id, old.run_id, kind) for kind in changes if changes[kind]][:1]
+            if change := next(filter(changes.get, changes), None):
+                expected.append((new.file_name, new.run_id, trip_id, old.run_id, change))
     assert_same_rows(queries.trip_changes_between_runs(spark, tables), expected)
 
 
@@ -141,7 +144,8 @@ def test_merged_trips_come_from_each_feeds_last_change(spark, tables, histories)
 def test_an_archive_is_read_whole_or_reported(spark, monkeypatch, held_bytes):
     monkeypatch.setattr(archives, "HELD_BYTES", held_bytes)
     monkeypatch.setattr(archives, "BLOCK_RECORDS", 2)
-    good = {"in/Stops.txt": '﻿A,b\r\n"x,""y""\nz", 007 \r\n\r\n"NA"\n,na\n', "notes.TXT": "a\n1,2", "empty.txt": ""}
+    awkward = '\ufeffA,b\r\n"x,""y""\nz", 007 \r\n\r\n"NA"\n,na\n'
+    good = {"in/Stops.txt": awkward, "notes.TXT": "a\n1,2", "empty.txt": ""}
     damaged = {
         "cut": zipped(good)[:-9],
         "long": zipped(good | {"z.txt": "a\n1\n2\n3,4\n"}),
@@ -151,7 +155,7 @@ def test_an_archive_is_read_whole_or_reported(spark, monkeypatch, held_bytes):
     listed = downloads(("1", "good", zipped(good)), *(("1", name, content) for name, content in damaged.items()))
     blocks = archives.read_blocks(frame(spark, "schedule_archives", listed))
 
-    records = archives.records(blocks).select("file_name", "table_name", "record_no", archives.all_cells())
+    records = archives.records(blocks).select("file_name", "table_name", "record_no", "cells")
     cells = [['x,"y"\nz', " 007 "], [None, None], [None, "na"]]
     assert_same_rows(records, [("good", "stops", number, row) for number, row in enumerate(cells, 1)])
     assert_same_rows(archives.unreadable_archives(blocks).select("file_name"), [(name,) for name in damaged])
@@ -230,7 +234,7 @@ def test_a_merge_that_stops_leaves_no_feed_half_replaced(spark, warehouse, monke
 
 
 def test_feed_folders_are_matched_by_column_name(spark, tmp_path):
-    files = {"one": '﻿A,"B"\r\n007,"x,""y""\nz"\r\n', "two words": "c,a\n sp ,NA\n,\nback\\slash,#1\n"}
+    files = {"one": '\ufeffA,"B"\r\n007,"x,""y""\nz"\r\n', "two words": "c,a\n sp ,NA\n,\nback\\slash,#1\n"}
     for feed, text in files.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "t.txt").write_bytes(text.encode())

@@ -76,7 +76,8 @@ def test_a_forecast_does_not_depend_on_its_own_or_later_windows(spark, tmp_path)
 
 
 def test_without_history_the_last_window_is_the_forecast(spark, tmp_path):
-    windows = [route_window("A", 120 * number, drift) for number, drift in enumerate([7.0, -1.0, np.inf, 2.0, None, 3.0])]
+    drifts = [7.0, -1.0, np.inf, 2.0, None, 3.0]
+    windows = [route_window("A", 120 * number, drift) for number, drift in enumerate(drifts)]
     found = learning.forecast_route_drift(spark, write_tables(tmp_path, stored_route_windows=windows), at(0))
     assert_same_rows(found.select("forecast_drift"), [(7.0,), (0.0,), (3600.0,)])
 
@@ -103,7 +104,8 @@ def test_clusters_are_close_to_the_best_split_and_do_not_depend_on_row_order(spa
     )
     rows = [(f"{route}", hour, int(count)) for (route, hour), count in np.ndenumerate(starts)]
     forward, backward = (
-        rows_of(service_profiles.cluster_routes(literal_frame(spark, ordered, HOURLY), 3)) for ordered in (rows, rows[::-1])
+        rows_of(service_profiles.cluster_routes(literal_frame(spark, ordered, HOURLY), 3))
+        for ordered in (rows, rows[::-1])
     )
     assert sum(distance**2 for *_, distance in forward) <= 1.3 * least
     assert_same_rows(forward, backward)

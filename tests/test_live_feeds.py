@@ -25,7 +25,8 @@ FOUR_POLLS = [
 def test_skipped_entries_keep_their_place_in_the_numbering(spark, tmp_path):
     mixed = entity("t", "A", [("", 1), (None, 1), ("s", None)])
     mixed["trip_update"]["stop_time_update"] += [None, {"stop_id": "s", "departure": {"time": 5}}]
-    polls = [message(1, None, None, {"id": "alert"}, entity("t", "", [("s", 1)]), mixed), message(2, 5) | {"entity": None}]
+    skipped = [None, {"id": "alert"}, entity("t", "", [("s", 1)])]
+    polls = [message(1, None, *skipped, mixed), message(2, 5) | {"entity": None}]
     found = live.flatten_predictions(spark, write_tables(tmp_path, feed_messages=polls))
     assert_same_rows(found, [(1, 4, 3, "t", "A", "s", 0, 0, "19700101")])
 
@@ -58,7 +59,8 @@ def test_encoded_messages_decode_to_the_same_predictions(spark, tables, tmp_path
 
 def test_decoding_tells_zero_from_absent_and_skips_unknown_fields(spark):
     described = entity("t", "A", []) | {"id": "e", "extension": "skipped"}
-    described["trip_update"]["stop_time_update"] = [{"stop_id": "駅", "arrival": {}, "departure": {"time": 0, "delay": -30}}]
+    update = {"stop_id": "駅", "arrival": {}, "departure": {"time": 0, "delay": -30}}
+    described["trip_update"]["stop_time_update"] = [update]
     poll = message(1, 5, described)
     decoded = decode_payloads(frame(spark, "feed_payloads", [as_payload(poll)]))
     assert_same_rows(decoded.drop("decode_error", "payload"), frame(spark, "feed_messages", [poll]))

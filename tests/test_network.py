@@ -22,7 +22,7 @@ def run_along(trip_id: str, stops, first: int = SEVEN, **more) -> list[dict]:
 def test_nearby_stops_are_found_at_the_poles_and_across_the_date_line(spark, tmp_path):
     chance = random.Random(0)
     places = [(90 - chance.uniform(0, 0.005), chance.uniform(-180, 180)) for _ in range(40)]
-    places += [(chance.uniform(-0.004, 0.004), chance.choice([-1, 1]) * chance.uniform(179.996, 180)) for _ in range(60)]
+    places += [(chance.uniform(-0.004, 0.004), side * chance.uniform(179.996, 180)) for side in [-1, 1] * 30]
     places += [(0, 0)] * 5 + [(91, 0), (0, "0,0")]
     stops = [stop(f"s{number}", chance.choice([None, "", "P"]), *place) for number, place in enumerate(places)]
     stops += [stop("s1", None, 0, 0.001), stop("hall", None, 0, 0, location_type="1")]
@@ -30,10 +30,10 @@ def test_nearby_stops_are_found_at_the_poles_and_across_the_date_line(spark, tmp
 
 
 def test_complexes_ignore_forbidden_transfers_and_unlisted_stops(spark, tmp_path):
-    stops = [stop("a", "ghost"), stop("b", "ghost"), stop("c", "c"), stop("￿", "\U0001f68c"), stop("\U0001f68c")]
+    stops = [stop("a", "ghost"), stop("b", "ghost"), stop("c", "c"), stop("\uffff", "\U0001f68c"), stop("\U0001f68c")]
     rules = [rule("a", "b", 3), rule("c", "b"), rule("b", "c", 3), rule("a", None)]
     found = network.transfer_complexes(spark, write_tables(tmp_path, stops=stops, transfers=rules))
-    by_code_point = [("￿", "￿", 2), ("\U0001f68c", "￿", 2)]
+    by_code_point = [("\uffff", "\uffff", 2), ("\U0001f68c", "\uffff", 2)]
     assert_same_rows(found, [("a", "a", 1), ("b", "b", 2), ("c", "b", 2), *by_code_point])
 
 
@@ -46,8 +46,8 @@ def test_a_long_chain_that_no_task_has_shortened_becomes_one_star(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_rides_only_go_forward_and_stay_within_a_feed(spark, tmp_path):
-    calls = run_along("1", "uHaH") * 2 + run_along("2", "abc") + run_along("3", "cd") + run_along("2", "xy", feed_id="g")
-    calls += [call("tied", "d", SEVEN), call("tied", "t", SEVEN)]
+    calls = run_along("1", "uHaH") * 2 + run_along("2", "abc") + run_along("3", "cd")
+    calls += run_along("2", "xy", feed_id="g") + [call("tied", "d", SEVEN), call("tied", "t", SEVEN)]
     found = network.rides_from_hub(spark, write_tables(tmp_path, stop_times=calls))
     assert dict(rows_of(found)) == {"H": 0, "a": 1, "b": 2, "c": 2, "d": 3} | dict.fromkeys("uxyt")
 
@@ -62,7 +62,8 @@ def test_earliest_arrivals_allow_for_changes_and_times_that_run_backwards(spark,
         *(call("odd", stop_id, SEVEN + time, n) for n, (stop_id, time) in enumerate(zip("adbe", (900, 800, 400, 500)))),
     ]
     found = network.earliest_arrivals_from_hub(spark, write_tables(tmp_path, stop_times=calls))
-    assert {station: time - SEVEN for station, time in rows_of(found)} == {"H": 0, "a": 60, "b": 120, "c": 300, "e": 500}
+    travel_times = {station: time - SEVEN for station, time in rows_of(found)}
+    assert travel_times == {"H": 0, "a": 60, "b": 120, "c": 300, "e": 500}
 
 
 def assert_centrality_is_the_fixed_point(spark, data: str) -> None:
@@ -91,7 +92,8 @@ def test_centrality_with_dead_ends_loops_and_tied_sequences(spark, tmp_path):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_no_similar_pair_is_missed(spark, tmp_path):
     chance = random.Random(0)
-    served = [["hub", *chance.sample("abcdefghij", chance.randrange(7))] for _ in range(70)] + [["k"], ["k"], ["k", "l"]]
+    served = [["hub", *chance.sample("abcdefghij", chance.randrange(7))] for _ in range(70)]
+    served += [["k"], ["k"], ["k", "l"]]
     calls = [row for number, stops in enumerate(served) for row in run_along(f"{number}", stops)]
     trips = [trip(f"{number}", f"R{number}") for number in range(len(served))]
     assert_matches_sql(network.approx_similar_routes, spark, write_tables(tmp_path, stop_times=calls, trips=trips))

@@ -1,21 +1,34 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ridegauge.queries.catalog import all_queries
 from ridegauge.queries.definitions import defined_names
 from tests.compare import assert_matches_sql
 
-STATED = [query for name, query in all_queries().items() if name in defined_names()]
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, rough_tables) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, several at a time: on so little data one query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(assert_matches_sql, QUERIES[name], spark, rough_tables) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, rough_tables, query):
-    assert_matches_sql(query, spark, rough_tables)
+class TestOnRoughTables:
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
+    def test_query_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["service_date_frequency", "feed_health", "hourly_drift_rollup", "route_punctuality"])
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, small_tables, setting, name):
     setting("spark.sql.session.timeZone", "Pacific/Marquesas")
     setting("spark.sql.ansi.enabled", "false")
-    assert_matches_sql(all_queries()[name], spark, small_tables)
+    assert_matches_sql(QUERIES[name], spark, small_tables)

@@ -16,7 +16,8 @@ from tests.samples import call, rule, stop, trip, write_tables
 
 def test_all_calls_tied_for_the_lowest_sequence_are_starts(spark, tmp_path):
     calls = [call("t", "s", 7 * 3600, 9), call("t", "s", 25 * 3600, 9), call("t", "s", 0, 10), call("t", "s", 0, None)]
-    data = write_tables(tmp_path, stop_times=[*calls, call("u", "s", None)], trips=[trip("t", "A")] * 2 + [trip("u", "A")])
+    trips = [trip("t", "A"), trip("t", "A"), trip("u", "A")]
+    data = write_tables(tmp_path, stop_times=[*calls, call("u", "s", None)], trips=trips)
     assert_same_rows(timetable.route_hourly_frequency(spark, data), [("A", 7, 2), ("A", 25, 2), ("A", None, 1)])
     assert_same_rows(timetable.route_frequency_summary(spark, data), [("A", 5 / 3, 2, 1)])
 
@@ -46,9 +47,10 @@ def test_transfer_risk_bands_follow_whole_seconds_of_slack(spark, tmp_path):
 
 
 def test_each_rule_of_a_stop_pair_gives_a_row_unless_it_forbids(spark, tmp_path):
+    departures = [call("b2", "q", 122), call("b1", "q", 122), call("b0", "q", 200), call("b0", "r", 9)]
     data = write_tables(
         tmp_path,
-        stop_times=[call("in", "p", 0), call("b2", "q", 122), call("b1", "q", 122), call("b0", "q", 200), call("b0", "r", 9)],
+        stop_times=[call("in", "p", 0), *departures],
         trips=[trip("in", "A"), trip("b0", "B"), trip("b1", "B"), trip("b2", "B")],
         stops=[stop(name, "station") for name in "pqr"],
         transfers=[rule("p", "q", 2, 2), rule("p", "q", 2, 2), rule("p", "q"), rule("p", "q", 3), rule("p", "r", 3)],
@@ -74,17 +76,18 @@ def test_score_defaults_and_strict_label_thresholds(spark):
 def tangled_timetable() -> dict[str, list[dict]]:
     """Two feeds that share ids, with trips under several routes, stops in several stations and one busy stop."""
     chance = random.Random(3)
+    pick = chance.choice
     trip_ids, stop_ids = [None, *(f"t{n}" for n in range(40))], [None, "", *["hub"] * 5, *"abcdef"]
 
     def some(count, make):
         return [make() | {"feed_id": chance.choice(["x", "y:%"])} for _ in range(count)]
 
-    def time():
-        return chance.choice([None] + [chance.randrange(5400, 16_000, 30)] * 30)
+    def any_call():
+        time = pick([None] + [chance.randrange(5400, 16_000, 30)] * 30)
+        return call(pick(trip_ids), pick(stop_ids), time, pick([None, 1, 2, 3]), pick([0, 30]))
 
-    pick = chance.choice
     return {
-        "stop_times": some(900, lambda: call(pick(trip_ids), pick(stop_ids), time(), pick([None, 1, 2, 3]), pick([0, 30]))),
+        "stop_times": some(900, any_call),
         "trips": some(70, lambda: trip(pick(trip_ids), pick([None, *"ABCD"]))),
         "stops": some(14, lambda: stop(pick(stop_ids), pick([None, "", "P", "Q"]))),
         "transfers": some(40, lambda: rule(pick(stop_ids), pick(stop_ids), pick([None, 2, 3]), pick([None, 0, 240]))),

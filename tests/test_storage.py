@@ -53,15 +53,28 @@ def test_a_change_whose_marks_were_reached_is_not_published_again(table, rows):
     assert texts(table) == "abcdxyz"
 
 
-def test_writers_conflict_only_on_the_same_partitions(table, rows):
-    def upper_case_while_appending(row):
-        return lambda stored: table.append(rows(row)) and stored.withColumn("text", F.upper("text"))
+def test_writers_conflict_only_when_they_rewrite_the_same_partition(table, rows):
+    def change_case_during(other_change, case):
+        def change(stored):
+            other_change()
+            return stored.withColumn("text", case("text"))
 
-    table.rewrite(upper_case_while_appending((12, "e")), {0})
+        table.rewrite(change, {0})
+
+    change_case_during(lambda: table.append(rows((3, "e"))), F.upper)
     assert texts(table) == "ABcde"
+    change_case_during(lambda: table.upsert(rows((12, "f")), ["id"]), F.lower)
+    assert texts(table) == "abcdef"
     with pytest.raises(FileExistsError):
-        table.rewrite(upper_case_while_appending((13, "f")), {1})
-    assert texts(table) == "ABcdef"
+        change_case_during(lambda: table.upsert(rows((4, "g")), ["id"]), F.upper)
+    assert texts(table) == "abcdefg"
+
+
+def test_merging_files_keeps_the_rows_and_the_marks(table, rows):
+    for _ in range(2):
+        table.append(rows((3, "e")), {"stream": 0})
+        table.merge_files()
+    assert texts(table) == "abcde" and len(table.read().inputFiles()) == 3
 
 
 def test_rows_of_another_schema_cannot_be_added(table, rows):

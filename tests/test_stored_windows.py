@@ -26,8 +26,8 @@ def test_retention_keeps_rows_on_the_limit_and_without_an_end(spark, warehouse):
     rows = [route_window("A", 0, 1.0, window_end=end) for end in ends]
     warehouse.table(STOP_WINDOWS).append(frame(spark, "stored_stop_windows", rows))
     warehouse.table(ROUTE_WINDOWS).append(frame(spark, "stored_route_windows", rows[:1]))
-    for stops_deleted, routes_deleted in ((2, 1), (0, 0)):
-        expected = [("stored_stop_windows", stops_deleted, 4, at(5400)), ("stored_route_windows", routes_deleted, 0, None)]
+    for stop_rows, route_rows in ((2, 1), (0, 0)):
+        expected = [("stored_stop_windows", stop_rows, 4, at(5400)), ("stored_route_windows", route_rows, 0, None)]
         assert_same_rows(live_tables.clean_up(warehouse, at(86400 + 5400)), expected)
 
 
@@ -76,6 +76,6 @@ def test_episodes_join_windows_that_touch_or_overlap_across_hours(spark):
 
 
 def test_drift_over_time_can_show_either_end_of_the_table(spark):
-    windows = frame(spark, "stored_stop_windows", [route_window("A", 120 * number, float(number)) for number in range(3)])
+    windows = frame(spark, "stored_stop_windows", [route_window("A", 120 * n, float(n)) for n in range(3)])
     assert_same_rows(stored_windows.drift_over_time(windows, 1), [(at(120), 0.0)])
     assert_same_rows(stored_windows.drift_over_time(windows, 1, newest=True), [(at(360), 2.0)])

@@ -134,7 +134,7 @@ def test_a_fresh_run_over_the_whole_stream_changes_nothing(spark, warehouse, sto
         (feed_tables.serve_schedule_delay, names.DELAY_WINDOWS, "stream_schedule_delay", "window_sums"),
     ],
 )
-def test_a_repeated_micro_batch_doubles_nothing(spark, warehouse, feeder, stored, expected, job, table, sql, stop_after):
+def test_a_repeated_batch_doubles_nothing(spark, warehouse, feeder, stored, expected, job, table, sql, stop_after):
     publish_staged(warehouse, frame(spark, "stop_times", CALLS), "stop_times")
     feeder.run(job, THREE_BATCHES, stop_after=stop_after)
     assert_same_rows(stored(table), expected(sql))
@@ -175,7 +175,17 @@ def test_allowed_lateness_keeps_a_window_open(feeder, stored):
 
 def test_a_late_prediction_joins_two_sessions_across_hours(feeder, stored):
     feeder.run(feed_tables.track_trip_sessions, [polls_at(3100, 4300, 4901), polls_at(3700, first_id=3)])
-    assert_same_rows(stored(names.TRIP_SESSIONS), [("t", at(3100), at(4300), 3, 1, 1), ("t", at(4901), at(4901), 1, 1, 1)])
+    expected = [("t", at(3100), at(4300), 3, 1, 1), ("t", at(4901), at(4901), 1, 1, 1)]
+    assert_same_rows(stored(names.TRIP_SESSIONS), expected)
+
+
+def test_feed_activity_is_revised_until_the_watermark_has_passed(feeder, stored):
+    def received(*moments: int) -> list[dict]:
+        return [message(moment, 1) for moment in moments]
+
+    feeder.run(partial(feed_tables.monitor_feeds, delay="10 minutes"), [received(10, 610, 1000), received(20, 620)])
+    found = stored(names.FEED_ACTIVITY).select("window_start", "message_count", "max_lag_seconds")
+    assert_same_rows(found, [(at(0), 1, 9), (at(600), 2, 619), (at(960), 1, 999)])
 
 
 def test_a_clock_beyond_any_calendar_does_not_stop_the_stream(feeder, stored):
@@ -193,7 +203,8 @@ def test_limited_memory_forgets_old_predictions_and_windows(feeder, stored):
 def test_every_request_is_logged_once_against_the_published_scores(spark, warehouse, feeder, stored):
     scores = literal_frame(spark, [("A", 80.0, "")], "route_id string, reliability_score double, explanation string")
     warehouse.table(names.ROUTE_EXPLANATIONS).replace(scores)
-    batches = [[request(2)], [request(1, itinerary(60, ride("Z")), itinerary(120, ride("A"))), request(3, response="?")]]
+    offers = itinerary(60, ride("Z")), itinerary(120, ride("A"))
+    batches = [[request(2)], [request(1, *offers), request(3, response="?")]]
     feeder.run(requests.log_outcomes, batches, "journey_requests", stop_after=names.JOURNEY_OUTCOMES)
     nothing = (0, None, None, None, None, None)
     expected = [(1, "ok", 2, 2, 2, 80.0, False, None), (2, "no_routes", *nothing), (3, "router_error", *nothing)]
