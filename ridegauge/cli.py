@@ -35,7 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
-    elif (result := options.run(build_session(options.master), options)) is not None:
+        return
+    try:
+        result = options.run(build_session(options.master), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"ridegauge: {missing}") from None
+    if result is not None:
         result.show(options.show, truncate=60)
 
 

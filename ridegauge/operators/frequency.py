@@ -9,8 +9,7 @@ from ridegauge.functions.clock import HOUR, floor_to, midnight
 from ridegauge.functions.text import parse_date
 from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.visits import join_trips
-
-WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+from ridegauge.schemas import WEEKDAYS
 
 
 def hourly_frequency(visits: DataFrame) -> DataFrame:

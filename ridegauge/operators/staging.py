@@ -97,15 +97,16 @@ def stage_timetable(raw: Timetable, keep: tuple[str, ...] = ()) -> Timetable:
     return Timetable(*(stage(rows, table, keep) for table, rows in raw._asdict().items()))
 
 
-def with_failing_columns(raw: DataFrame, table: str) -> DataFrame:
-    """Add ``failing_columns``: the names of the cells whose content staging would silently lose."""
-    failing = [F.lit(None).cast("string")]
+def split_by_readability(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that staging can read in full, and the others with the names of their ``failing_columns``."""
+    failing = []
     for name in raw.columns:
         if table == "stop_times" and name in TIME_COLUMNS:
             failing.append(F.when(has_unreadable_piece(name), name))
         elif parse := RAW_COLUMNS[table].get(name):
             failing.append(F.when((F.col(name) != "") & parse(name).isNull(), name))
-    return raw.withColumn("failing_columns", F.array_compact(F.array(*failing)))
+    names = F.concat_ws(",", *failing)
+    return raw.filter(names == ""), raw.filter(names != "").withColumn("failing_columns", F.split(names, ","))
 
 
 def _with_all_columns(raw: DataFrame, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.operators import connectivity, frequency, headways, route_scores, transfers, visits
-from ridegauge.operators.staging import RAW_COLUMNS, Timetable, stage, with_failing_columns
+from ridegauge.operators.staging import RAW_COLUMNS, Timetable, split_by_readability, stage
 from ridegauge.session import concurrently
 from ridegauge.storage.scratch import materialized
 from ridegauge.storage.warehouse import ROUTE_EXPLANATIONS, ROUTE_RELIABILITY, Warehouse
@@ -71,19 +71,20 @@ def stage_strictly(warehouse: Warehouse, raw: Timetable) -> DataFrame:
 
     The other rows go unchanged to ``quarantine/<table>``, with the names of their failing columns.
     """
-    checked = {table: with_failing_columns(rows, table) for table, rows in raw._asdict().items()}
 
-    def set_aside(table: str) -> DataFrame:
-        held = warehouse.table(f"quarantine/{table}").replace(checked[table].filter("size(failing_columns) > 0"))
+    def stage_table(table: str, rows: DataFrame) -> DataFrame:
+        readable, unreadable = split_by_readability(rows, table)
+        held, _ = concurrently(
+            warehouse.spark,
+            partial(warehouse.table(f"quarantine/{table}").replace, unreadable),
+            partial(publish_staged, warehouse, readable, table),
+        )
         names = [name for name in RAW_COLUMNS[table] if name in held.columns]
-        cell = F.coalesce(*(F.expr(f"if(column_name = '{name}', {name}, NULL)") for name in names), F.lit(""))
+        cell = F.concat_ws("", *(F.expr(f"if(column_name = '{name}', {name}, NULL)") for name in names))
         return held.withColumn("column_name", F.explode("failing_columns")).select(
             F.lit(table).alias("table_name"), "column_name", cell.alias("bad_value")
         )
 
-    def stage_rest(table: str) -> DataFrame:
-        return publish_staged(warehouse, checked[table].filter("size(failing_columns) = 0"), table)
-
-    steps = [partial(step, table) for step in (stage_rest, set_aside) for table in checked]
-    bad_cells = reduce(DataFrame.unionByName, concurrently(warehouse.spark, *steps)[len(checked) :])
+    steps = (partial(stage_table, table, rows) for table, rows in raw._asdict().items())
+    bad_cells = reduce(DataFrame.unionByName, concurrently(warehouse.spark, *steps))
     return bad_cells.groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators import archive_changes
 from ridegauge.plans import raw_tables
+from ridegauge.plans.incremental import IncrementalTable
 from ridegauge.plans.schedule_refresh import refresh_schedule
 from ridegauge.sources import archives
 from ridegauge.sources.tables import read_table
@@ -56,7 +57,7 @@ def trip_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_changed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips after applying all runs in turn, with the run that last replaced each feed."""
-    trips = raw_tables.IncrementalTable(Warehouse.scratch(spark), "trips")
+    trips = IncrementalTable(Warehouse.scratch(spark), "trips")
     trips.merge_runs(_downloads(spark, data_dir))
     return trips.read().select("file_name", "loaded_run_id", "trip_id", "route_id", "service_id")
 

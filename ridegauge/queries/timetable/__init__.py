@@ -111,8 +111,7 @@ def route_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static score on a 0 to 100 scale, on which very frequent routes do not dwarf the rest."""
-    reliability = route_scores.score_timetable(read_timetable(spark, data_dir))
-    return route_scores.normalized_scores(materialize(reliability, "route-scores"))
+    return route_scores.normalized_scores(route_scores.score_timetable(read_timetable(spark, data_dir)))
 
 
 def namespaced_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:

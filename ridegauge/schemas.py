@@ -1,4 +1,8 @@
-"""Schemas of the live feed and of the serving tables, as DDL."""
+"""Schemas of the inputs and of the serving tables, as DDL."""
+
+
+def all_text(*columns: str) -> str:
+    return ", ".join(f"{name} string" for name in columns)
 
 
 def _entity_list(stop_update_fields: str) -> str:
@@ -7,6 +11,10 @@ def _entity_list(stop_update_fields: str) -> str:
     return f"array<struct<id:string,trip_update:struct<trip:{trip},stop_time_update:{updates}>>>"
 
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+CALENDAR = all_text("service_id", *WEEKDAYS, "start_date", "end_date")
+SCHEDULE_ARCHIVE = "archive_id bigint, run_id string, file_name string, content binary"
+
 _POLL = "message_id bigint, feed string, received_at timestamp"
 _STOP_EVENT = "struct<time:bigint,delay:int>"
 

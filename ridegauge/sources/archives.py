@@ -95,12 +95,18 @@ def read_blocks(archives: DataFrame, tables: Collection[str] | None = None) -> D
     return archives.mapInArrow(unpack, schema)
 
 
+def outcomes(blocks: DataFrame) -> DataFrame:
+    """One row per archive, with its ``error`` if it is unreadable."""
+    member_columns = ("member_name", "table_name", "column_names", "records_before", "records")
+    return blocks.filter("member_name IS NULL").drop(*member_columns)
+
+
 def readable_archives(blocks: DataFrame) -> DataFrame:
-    return _archive_rows(blocks).filter("error IS NULL").drop("error")
+    return outcomes(blocks).filter("error IS NULL").drop("error")
 
 
 def unreadable_archives(blocks: DataFrame) -> DataFrame:
-    return _archive_rows(blocks).filter("error IS NOT NULL")
+    return outcomes(blocks).filter("error IS NOT NULL")
 
 
 def header_columns(blocks: DataFrame) -> DataFrame:
@@ -129,11 +135,6 @@ def table_rows(blocks: DataFrame, table: str, columns: Sequence[str], keep: Sequ
     )
 
 
-def _archive_rows(blocks: DataFrame) -> DataFrame:
-    member_columns = ("member_name", "table_name", "column_names", "records_before", "records")
-    return blocks.filter("member_name IS NULL").drop(*member_columns)
-
-
 def _archive_blocks(content: bytes, tables: Collection[str] | None) -> Iterable[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ridegauge.functions.text import percent_decode, unless_missing
 from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.staging import Timetable
+from ridegauge.schemas import all_text
 from ridegauge.session import literal_frame
 from ridegauge.storage.scratch import materialize
 
@@ -28,8 +29,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     names = sorted(name for name, _ in last_places if name != "feed_id")
     cells = [f"cell_{place}" for place in range(1 + max(place for _, place in last_places))]
 
-    by_position = ", ".join(f"{cell} string" for cell in cells)
-    rows = spark.read.csv(files, by_position, header=True, multiLine=True, escape='"').select(
+    rows = spark.read.csv(files, all_text(*cells), header=True, multiLine=True, escape='"').select(
         "_metadata.file_path", F.array(*cells).alias("cells")
     )
     # The path is a URI, and the feed's folder name within it is percent-encoded in turn.

@@ -1,29 +1,50 @@
 """Input tables kept as ``<data_dir>/<name>.parquet``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-
-from ridegauge.operators.staging import Timetable, stage, stage_timetable
-from ridegauge.schemas import ARRIVAL_MESSAGE
-from ridegauge.session import concurrently, estimated_bytes
-
-# Tables whose rows take long to parse, unpack or decode.
-COSTLY_TABLES = ("stop_times", "schedule_archives", "feed_payloads", "journey_requests")
+from pyspark.sql import functions as F
+
+from ridegauge import schemas
+from ridegauge.operators.staging import RAW_COLUMNS, Timetable, stage, stage_timetable
+from ridegauge.session import estimated_bytes
+
+INPUT_SCHEMAS = {
+    **{name: schemas.all_text(*columns, "feed_id") for name, columns in RAW_COLUMNS.items()},
+    "calendars": schemas.CALENDAR,
+    "schedule_archives": schemas.SCHEDULE_ARCHIVE,
+    "feed_messages": schemas.FEED_MESSAGE,
+    "feed_payloads": schemas.FEED_PAYLOAD,
+    "stored_stop_windows": schemas.STOP_WINDOW,
+    "stored_route_windows": schemas.ROUTE_WINDOW,
+    "journey_requests": schemas.JOURNEY_REQUEST,
+}
+
+# Tables whose rows take long to parse, unpack or decode, and how many neighbouring rows are best kept together.
+COSTLY_TABLES = {
+    "stop_times": 1024,
+    "schedule_archives": 1,
+    "feed_messages": 64,
+    "feed_payloads": 1,
+    "journey_requests": 1,
+}
 
 # Spark does not cut files below 4 MiB, so a scan of up to this size leaves half of the cores idle.
 UNSPLIT_BYTES_PER_CORE = 2 << 20
 NEGLIGIBLE_BYTES = 256 << 10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return use_all_cores(rows) if name in COSTLY_TABLES else rows
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """One input table. A costly one that is too small to be split is dealt out to all cores."""
+    rows = spark.read.schema(schema or INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in COSTLY_TABLES and NEGLIGIBLE_BYTES < estimated_bytes(rows) <= cores * UNSPLIT_BYTES_PER_CORE:
+        run = F.expr(f"hash(_metadata.file_size, _metadata.row_index div {COSTLY_TABLES[name]})")
+        return rows.withColumn("_run", run).repartition(cores, "_run").drop("_run")
+    return rows
 
 
-def read_messages(spark: SparkSession, data_dir: str, schema: str = ARRIVAL_MESSAGE) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, schema: str = schemas.ARRIVAL_MESSAGE) -> DataFrame:
     """Decoded feed snapshots. The schema picks the nested fields to read, which Spark cannot prune itself."""
-    return use_all_cores(spark.read.schema(schema).parquet(f"{data_dir}/feed_messages.parquet"))
+    return read_table(spark, data_dir, "feed_messages", schema)
 
 
 def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,17 +53,9 @@ def read_staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_timetable(spark: SparkSession, data_dir: str) -> Timetable:
-    return Timetable(*concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in Timetable._fields)))
+    return Timetable(*(read_table(spark, data_dir, name) for name in Timetable._fields))
 
 
 def read_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     """All four timetable tables, typed, with their ``feed_id``."""
     return stage_timetable(read_raw_timetable(spark, data_dir), keep=("feed_id",))
-
-
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to be split before costly work per row. A large one is left as it is."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if NEGLIGIBLE_BYTES < estimated_bytes(scanned) <= cores * UNSPLIT_BYTES_PER_CORE:
-        return scanned.repartition(cores)
-    return scanned

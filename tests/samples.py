@@ -15,18 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridegauge import schemas
 from ridegauge.operators.staging import RAW_COLUMNS
+from ridegauge.sources.tables import INPUT_SCHEMAS
 
-SCHEMAS = {
-    **{table: ", ".join(f"{name} string" for name in (*names, "feed_id")) for table, names in RAW_COLUMNS.items()},
-    "schedule_archives": "archive_id bigint, run_id string, file_name string, content binary",
-    "feed_messages": schemas.FEED_MESSAGE,
-    "feed_payloads": schemas.FEED_PAYLOAD,
-    "stored_stop_windows": schemas.STOP_WINDOW,
-    "stored_route_windows": schemas.ROUTE_WINDOW,
-    "journey_requests": schemas.JOURNEY_REQUEST,
-}
 # Per input table, the columns that are never null and whether rows may repeat.
 GUARANTEES = {
     **dict.fromkeys(RAW_COLUMNS, ({"feed_id"}, True)),
@@ -41,13 +32,13 @@ GUARANTEES = {
 def write_tables(folder: Path, **rows_by_table: Sequence[dict]) -> str:
     """A folder of input tables. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(name, rows_by_table.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name])))
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import io
 import zipfile
 from collections import defaultdict
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from pathlib import Path
 
 import pandas as pd
@@ -12,6 +12,7 @@ import pytest
 
 from ridegauge.operators.staging import RAW_COLUMNS
 from ridegauge.plans import marts, raw_tables
+from ridegauge.plans.incremental import IncrementalTable
 from ridegauge.plans.schedule_refresh import refresh_schedule
 from ridegauge.queries import archives as queries
 from ridegauge.queries.definitions import definition
@@ -218,21 +219,37 @@ def test_a_merge_that_stops_leaves_no_feed_half_replaced(spark, warehouse, monke
     def loaded():
         return table.read().select("file_name", "loaded_run_id", "trip_id")
 
-    table = raw_tables.IncrementalTable(warehouse)
-    table.merge_run(run("1", same="s", changed="old", emptied="e"))
+    table = IncrementalTable(warehouse)
+    table.merge(run("1", same="s", changed="old", emptied="e"))
     second = run("2", same="s", changed="new", emptied="")
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(Table, "upsert", lambda *_: 1 / 0)
-        table.merge_run(second)
+        table.merge(second)
     assert_same_rows(loaded(), [("same", "1", "s"), ("changed", "1", "old"), ("emptied", "1", "e")])
 
-    table.merge_run(second)
-    table.merge_run(second)
+    table.merge(second)
+    table.merge(second)
     table.compact()
     assert_same_rows(loaded(), [("same", "1", "s"), ("changed", "2", "new")])
     assert table.rows.read().count() == 2
 
 
+def test_merging_several_runs_at_once_equals_merging_each_in_turn(spark, warehouse):
+    contents = {trip_id: zipped({"trips.txt": f"trip_id\n{trip_id}"}) for trip_id in "ab"} | {"x": b"cut off"}
+    feeds = ["".join(history) for history in product("abx-", repeat=4)]
+    listed = [(f"{run}", feed, contents[kind]) for feed in feeds for run, kind in enumerate(feed) if kind != "-"]
+    table = IncrementalTable(warehouse)
+    for runs in ("run_id = '0'", "run_id > '0'"):
+        table.merge(frame(spark, "schedule_archives", downloads(*listed)).filter(runs))
+
+    expected = {}
+    for feed in feeds:
+        for run, kind in enumerate(feed):
+            if kind in "ab" and (feed not in expected or expected[feed][2] != kind):
+                expected[feed] = feed, f"{run}", kind
+    assert_same_rows(table.read().select("file_name", "loaded_run_id", "trip_id"), list(expected.values()))
+
+
 def test_feed_folders_are_matched_by_column_name(spark, tmp_path):
     files = {"one": '\ufeffA,"B"\r\n007,"x,""y""\nz"\r\n', "two words": "c,a\n sp ,NA\n,\nback\\slash,#1\n"}
     for feed, text in files.items():

@@ -21,6 +21,11 @@ def test_an_unknown_query_is_refused():
         main(["query", "nothing", "--tables", "anywhere"])
 
 
+def test_a_missing_input_is_named_without_a_traceback(warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        main(["refresh-schedule", "--archives", f"{tmp_path}/nowhere", "--warehouse", warehouse.root])
+
+
 def test_a_query_result_can_be_written(spark, small_tables, tmp_path):
     main(["query", "latest_route_risk", "--tables", small_tables, "--output", f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(definition("latest_route_risk"), small_tables))

@@ -13,13 +13,14 @@ from ridegauge.queries import streams
 from ridegauge.queries.definitions import definition
 from ridegauge.session import literal_frame
 from ridegauge.sources.streams import folder_stream
+from ridegauge.sources.tables import INPUT_SCHEMAS
 from ridegauge.storage import warehouse as names
 from ridegauge.storage.table import Table
 from ridegauge.streaming import feed_tables, final_windows, reliability, requests
+from ridegauge.streaming.batches import for_each_batch
 from ridegauge.streaming.replay import replay
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.samples import (
-    SCHEMAS,
     arrow_table,
     at,
     call,
@@ -59,7 +60,7 @@ class Feeder:
             self._start(job, table)
 
     def _start(self, job, table: str) -> None:
-        stream = folder_stream(self.warehouse.spark, self.landing, SCHEMAS[table])
+        stream = folder_stream(self.warehouse.spark, self.landing, INPUT_SCHEMAS[table])
         job(self.warehouse, stream, self.checkpoint).trigger(availableNow=True).start().awaitTermination()
 
     @staticmethod
@@ -89,6 +90,19 @@ def stored(warehouse):
     return lambda name: warehouse.read(name).drop("ingestion_time")
 
 
+def test_micro_batches_of_a_stateful_query_run_with_adaptive_execution(feeder):
+    seen = []
+
+    def job(_, messages, checkpoint):
+        def apply(batch, _):
+            seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+        return for_each_batch(messages.dropDuplicates(["feed"]), checkpoint, apply)
+
+    feeder.run(job, THREE_BATCHES[:1])
+    assert seen == ["true"]
+
+
 def test_serving_tables_survive_a_stop_before_they_were_written(feeder, stored, expected):
     feeder.run(reliability.serve_drift, THREE_BATCHES, stop_after="window_sums")
     assert_same_rows(stored(names.STOP_WINDOWS), expected("stream_stop_windows"))
