@@ -102,7 +102,7 @@ def backfill_route_windows(warehouse: Warehouse, messages: DataFrame, minutes: i
 
 def decode_predictions(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """The predictions in recorded payloads. Those that cannot be decoded are set aside by message id."""
-    decoded = materialize(decode_payloads(payloads), "decoded")
+    decoded = materialize(decode_payloads(payloads, arrivals_only=True), "decoded")
     warehouse.table(UNDECODABLE_PAYLOADS).upsert(undecodable_payloads(decoded), ["message_id"])
     return flatten(decoded)
 

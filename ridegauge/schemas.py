@@ -20,11 +20,12 @@ _STOP_EVENT = "struct<time:bigint,delay:int>"
 
 FEED_HEADER = "struct<timestamp:bigint>"
 FEED_ENTITIES = _entity_list(f"arrival:{_STOP_EVENT},departure:{_STOP_EVENT}")
+ARRIVAL_ENTITIES = _entity_list("arrival:struct<time:bigint>")
 
 # One poll of a GTFS-Realtime feed: as bytes, decoded, and decoded as far as predicted arrivals need.
 FEED_PAYLOAD = f"{_POLL}, payload binary"
 FEED_MESSAGE = f"{_POLL}, header {FEED_HEADER}, entity {FEED_ENTITIES}"
-ARRIVAL_MESSAGE = f"{_POLL}, header {FEED_HEADER}, entity {_entity_list('arrival:struct<time:bigint>')}"
+ARRIVAL_MESSAGE = f"{_POLL}, header {FEED_HEADER}, entity {ARRIVAL_ENTITIES}"
 
 _WINDOW_FIGURES = (
     "window_start timestamp, window_end timestamp, avg_abs_prediction_drift_seconds double, "

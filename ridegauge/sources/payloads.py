@@ -1,6 +1,6 @@
 """GTFS-Realtime protobuf payloads, decoded inside tasks into nested feed messages."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ridegauge.schemas import FEED_ENTITIES, FEED_HEADER
+from ridegauge.schemas import ARRIVAL_ENTITIES, FEED_ENTITIES, FEED_HEADER
 
 try:
     from google.protobuf import descriptor_pb2, message, message_factory
@@ -27,16 +27,18 @@ WIRE_FIELDS = {
 }
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, arrivals_only: bool = False) -> DataFrame:
     """Decode ``payload`` into ``header`` and ``entity``, for a batch or a stream. Other columns pass.
 
     Absent fields and empty texts are null. A payload that is not well formed has no entities at all;
-    it keeps its bytes and gets a ``decode_error``, so that it can be set aside.
+    it keeps its bytes and gets a ``decode_error``, so that it can be set aside. ``arrivals_only`` leaves
+    out departures and delays, which take most of the time and which drift does not need.
     """
     if descriptor_pb2 is None:
         raise ImportError("decoding payloads needs the protobuf package: install ridegauge[realtime]")
+    entities, read_stop = (ARRIVAL_ENTITIES, _arrival_only) if arrivals_only else (FEED_ENTITIES, _stop_update)
     passed = payloads.drop("payload").schema
-    added = StructType.fromDDL(f"header {FEED_HEADER}, entity {FEED_ENTITIES}, decode_error string, payload binary")
+    added = StructType.fromDDL(f"header {FEED_HEADER}, entity {entities}, decode_error string, payload binary")
     schema = StructType(passed.fields + added.fields)
     row_type = to_arrow_type(added[:3])
 
@@ -44,7 +46,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         snapshot_type = _snapshot_type()
         for batch in batches:
             raw = batch.column("payload")
-            rows = [_decode(snapshot_type, payload or b"") for payload in raw.to_pylist()]
+            rows = [_decode(snapshot_type, payload or b"", read_stop) for payload in raw.to_pylist()]
             header, entity, error = pa.array(rows, row_type).flatten()
             undecodable = pc.if_else(error.is_valid(), raw, None)
             columns = [*batch.select(passed.names).columns, header, entity, error, undecodable]
@@ -76,28 +78,32 @@ def _snapshot_type() -> type:
     return message_factory.GetMessages([proto_file])["Snapshot"]
 
 
-def _decode(snapshot_type: type, payload: bytes) -> tuple:
+def _decode(snapshot_type: type, payload: bytes, read_stop: Callable) -> tuple:
     try:
         snapshot = snapshot_type.FromString(payload)
     except message.DecodeError as error:
         return None, None, str(error)
     header = (_number(snapshot.header, "timestamp"),) if snapshot.HasField("header") else None
     entities = [
-        (entity.id or None, _trip_update(entity.trip_update) if entity.HasField("trip_update") else None)
+        (entity.id or None, _trip_update(entity.trip_update, read_stop) if entity.HasField("trip_update") else None)
         for entity in snapshot.entity
     ]
     return header, entities, None
 
 
-def _trip_update(update) -> tuple:
-    trip = update.trip
-    stops = [
-        (stop.stop_id or None, _stop_event(stop, "arrival"), _stop_event(stop, "departure"))
-        for stop in update.stop_time_update
-    ]
+def _trip_update(update, read_stop: Callable) -> tuple:
+    trip, stops = update.trip, list(map(read_stop, update.stop_time_update))
     return (trip.trip_id or None, trip.route_id or None, trip.start_date or None), stops
 
 
+def _stop_update(stop) -> tuple:
+    return stop.stop_id or None, _stop_event(stop, "arrival"), _stop_event(stop, "departure")
+
+
+def _arrival_only(stop) -> tuple:
+    return stop.stop_id or None, (_number(stop.arrival, "time"),) if stop.HasField("arrival") else None
+
+
 def _stop_event(stop, name: str) -> tuple | None:
     if not stop.HasField(name):
         return None

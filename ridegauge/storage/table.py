@@ -114,7 +114,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, columns included, and return them as stored."""
         base, added = self._current(), self._write(rows)
-        return self._read(self._commit(base, rows.schema, added, {*base.folders.values(), *added.values()}))
+        return self._read(self._commit(base, rows.schema, added, set(base.folders.values())))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> set[Partition]:
         """Add ``rows`` and return the partitions that they fall in."""
@@ -136,9 +136,8 @@ class Table:
         """Replace the stored rows, or those of some partitions, with what ``change`` makes of them."""
         base = self._current()
         rows = change(self._read(base, partitions))
-        added = self._write(rows)
-        replaced = {*(base.folders.values() if partitions is None else partitions), *added.values()}
-        self._commit(base, rows.schema, added, replaced, marks)
+        replaced = set(base.folders.values() if partitions is None else partitions)
+        self._commit(base, rows.schema, self._write(rows), replaced, marks)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None) -> None:
         """Replace the stored rows that have the key of one of ``rows`` and insert the others.
@@ -212,8 +211,9 @@ class Table:
         latest, marks = self._current(), dict(marks or {})
         if latest.has_reached(marks):
             return latest
-        outdated, there_now = base.folders_in(replaced), latest.folders_in(replaced)
-        if outdated - there_now or any(name.startswith(REWRITTEN) for name in there_now - outdated):
+        rewritten = {*replaced, *(partition for name, partition in added.items() if name.startswith(REWRITTEN))}
+        before, now, outdated = base.folders_in(rewritten), latest.folders_in(rewritten), base.folders_in(replaced)
+        if before - now or any(name.startswith(REWRITTEN) for name in now - before):
             raise FileExistsError(f"another writer has rewritten the same partitions of {self.path}")
         kept = {name: partition for name, partition in latest.folders.items() if name not in outdated}
         if kept and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():

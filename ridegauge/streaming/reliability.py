@@ -44,7 +44,7 @@ def live_reliability(
 
     ``memory_hours`` limits what a job that runs for ever holds on to; by default nothing is forgotten.
     """
-    decoded = decode_payloads(payloads)
+    decoded = decode_payloads(payloads, arrivals_only=True)
     rejects = warehouse.table(UNDECODABLE_PAYLOADS).create_if_absent(undecodable_payloads(decoded).schema)
     serving = _ServingTables(warehouse, (STOP_WINDOWS, ROUTE_WINDOWS), checkpoint, minutes, memory_hours)
 

@@ -47,6 +47,11 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["tens=0"]
 
 
+def test_a_rewrite_that_moves_rows_keeps_what_it_did_not_read(table):
+    table.rewrite(lambda stored: stored.withColumn("id", F.col("id") + 12), {0})
+    assert texts(table) == "abcd" and table.partitions() == {1, None}
+
+
 def test_a_change_whose_marks_were_reached_is_not_published_again(table, rows):
     for text, marks in [("x", {"one": 0}), ("x", {"one": 0}), ("y", {"one": 1}), ("z", {"other": 0})]:
         assert table.append(rows((31, text)), marks) == {3}
