@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, stopping_patterns
-from ridegauge.operators.joins import fits_broadcast, lookup_join
-from ridegauge.operators.visits import TRIP_SALTS
+from ridegauge.operators.joins import FEW_SALTS, fits_broadcast, lookup_join
 from ridegauge.storage.scratch import materialized, repeat_until
 
 DAMPING = 0.85
@@ -27,10 +26,10 @@ def hops(calls: DataFrame) -> DataFrame:
     """The number of ``trips`` that go from ``station_id`` straight to another station, the ``target``."""
     following = F.lead("stop_sequence").over(Window.partitionBy(*TRIP).orderBy("stop_sequence"))
     steps = calls.select(*TRIP, "stop_sequence").distinct().withColumn("next_sequence", following)
-    leaving = lookup_join(calls, steps, [*TRIP, "stop_sequence"], ["station_id"], salts=TRIP_SALTS)
+    leaving = lookup_join(calls, steps, [*TRIP, "stop_sequence"], ["station_id"], salts=FEW_SALTS)
     arriving = calls.selectExpr(*TRIP, "stop_sequence AS next_sequence", "station_id AS target")
     return (
-        lookup_join(leaving, arriving, [*TRIP, "next_sequence"], ["station_id"], salts=TRIP_SALTS)
+        lookup_join(leaving, arriving, [*TRIP, "next_sequence"], ["station_id"], salts=FEW_SALTS)
         .filter("station_id != target")
         .select(*TRIP, "trip_count", "station_id", "target")
         .distinct()
@@ -61,7 +60,7 @@ def page_rank(stations: DataFrame, edges: DataFrame, error: float = RELATIVE_ERR
                 if small:
                     flowing = ranks.join(F.broadcast(flows), "station_id")
                 else:
-                    flowing = lookup_join(flows, ranks, ["station_id"], ["target"], salts=TRIP_SALTS)
+                    flowing = lookup_join(flows, ranks, ["station_id"], ["target"], salts=FEW_SALTS)
                 ranks = flowing.groupBy(F.col("target").alias("station_id")).agg(received, rank_before)
             return ranks
 

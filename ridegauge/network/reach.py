@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, busiest_station, placed_calls, stopping_patterns, with_station
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.transfers import DEFAULT_CHANGE_SECONDS
-from ridegauge.operators.visits import TRIP_SALTS
 from ridegauge.storage.scratch import materialize, materialized, repeat_until
 
 MORNING_START_SECONDS = 7 * 3600
@@ -29,7 +28,7 @@ def fewest_rides(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
             .groupBy(*TRIP)
             .agg(F.min("stop_sequence").alias("boarded_at"), F.min("cost").alias("cost"))
         )
-        aboard = lookup_join(calls, boarded, TRIP, ["station_id"], salts=TRIP_SALTS)
+        aboard = lookup_join(calls, boarded, TRIP, ["station_id"], salts=FEW_SALTS)
         return aboard.filter("stop_sequence > boarded_at").selectExpr("station_id", "cost + 1 AS cost")
 
     reached = _lowest_costs(busiest_station(calls, "sum(trip_count)").withColumn("cost", F.lit(0)), ride_on)
@@ -63,7 +62,7 @@ def earliest_arrivals(
             )
             worth_leaving = known.filter(f"cost IS NULL OR arrival_seconds + {change_seconds} < cost")
             return (
-                lookup_join(worth_leaving, boarded, TRIP, ["station_id"], salts=TRIP_SALTS)
+                lookup_join(worth_leaving, boarded, TRIP, ["station_id"], salts=FEW_SALTS)
                 .filter("stop_sequence > boarded_at AND arrival_seconds >= left_at")
                 .selectExpr("station_id", f"arrival_seconds + {change_seconds} AS cost")
             )

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.fingerprints import fingerprint
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.ordering import with_order_blocks, with_running
-from ridegauge.operators.visits import TRIP_SALTS
 from ridegauge.storage.scratch import materialize
 
 LEAST_SIMILARITY = 0.5
@@ -62,16 +61,16 @@ def _similar_sets(members: DataFrame, least: Fraction) -> DataFrame:
 
     larger, smaller = _as_other(leading(least)), leading(2 * least / (1 + least))
     proposed = (
-        lookup_join(larger, smaller, ["station_id"], ["other_set_id"], salts=TRIP_SALTS)
+        lookup_join(larger, smaller, ["station_id"], ["other_set_id"], salts=FEW_SALTS)
         .filter("size < other_size OR size = other_size AND set_id < other_set_id")
         .filter(f"size * {least.denominator} >= other_size * {least.numerator}")
         .select(*PAIR)
         .distinct()
     )
     stations = members.select("set_id", "station_id")
-    of_smaller = lookup_join(proposed, stations, ["set_id"], ["other_set_id"], salts=TRIP_SALTS)
+    of_smaller = lookup_join(proposed, stations, ["set_id"], ["other_set_id"], salts=FEW_SALTS)
     return (
-        lookup_join(of_smaller, _as_other(stations), ["other_set_id", "station_id"], ["set_id"], salts=TRIP_SALTS)
+        lookup_join(of_smaller, _as_other(stations), ["other_set_id", "station_id"], ["set_id"], salts=FEW_SALTS)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("shared_stations"))
         .withColumn("similarity", F.expr("shared_stations / (size + other_size - shared_stations)"))

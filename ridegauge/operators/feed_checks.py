@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import MICROS, MINUTE, midnight, utc_date
 from ridegauge.functions.text import parse_date
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.observed import scheduled_arrivals, with_nearest_scheduled
 from ridegauge.operators.ordering import BLOCK, with_order_blocks, with_previous, with_running
 from ridegauge.operators.predictions import feed_timestamp
-from ridegauge.operators.visits import TRIP_SALTS
 from ridegauge.storage.scratch import materialize
 
 
@@ -73,7 +72,7 @@ def schedule_coverage(predictions: DataFrame, trips: DataFrame) -> DataFrame:
     )
     known_trips = scheduled.selectExpr("trip_id", "true AS known").distinct()
     return (
-        lookup_join(pairs, known_trips, ["trip_id"], ["route_id"], "left", TRIP_SALTS)
+        lookup_join(pairs, known_trips, ["trip_id"], ["route_id"], "left", FEW_SALTS)
         .groupBy("route_id")
         .agg(
             F.expr("count_if(scheduled) AS scheduled_trips"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ridegauge.session import estimated_bytes
 
+# Copies of a lookup that is far smaller than its facts, and of one that is not, such as trips beside calls.
 DEFAULT_SALTS = 8
+FEW_SALTS = 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

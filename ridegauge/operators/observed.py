@@ -8,13 +8,13 @@ from ridegauge.functions.moments import exact
 from ridegauge.functions.text import parse_date
 from ridegauge.operators.drift import ROUTE_WINDOW_KEY
 from ridegauge.operators.headways import LONGEST_HEADWAY_SECONDS, SHORTEST_HEADWAY_SECONDS
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.ordering import BLOCK, with_previous
 from ridegauge.operators.predictions import ARRIVAL_ORDER
 from ridegauge.operators.staging import Timetable
 from ridegauge.operators.timelines import timeline, with_passed
 from ridegauge.operators.transfers import connections
-from ridegauge.operators.visits import TRIP_SALTS, station_visits
+from ridegauge.operators.visits import station_visits
 from ridegauge.storage.scratch import materialize
 
 # A last prediction that looked further ahead than this says that the trip left the feed, not that it arrived.
@@ -36,7 +36,7 @@ CALL = ("trip_id", "stop_id")
 def scheduled_arrivals(stop_times: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per trip and stop, for the trips that appear in ``wanted``, the timeline of ``scheduled`` arrivals."""
     trips = wanted.select("trip_id").distinct()
-    calls = lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", TRIP_SALTS)
+    calls = lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", FEW_SALTS)
     return calls.groupBy(*CALL).agg(timeline("arrival_seconds").alias("scheduled")).filter("size(scheduled) > 0")
 
 
@@ -45,7 +45,7 @@ def with_nearest_scheduled(rows: DataFrame, scheduled: DataFrame) -> DataFrame:
 
     Rows without either are left out.
     """
-    met = lookup_join(rows.filter("day_seconds IS NOT NULL"), scheduled, CALL, ["day_seconds"], salts=TRIP_SALTS)
+    met = lookup_join(rows.filter("day_seconds IS NOT NULL"), scheduled, CALL, ["day_seconds"], salts=FEW_SALTS)
     earlier, later = "get(scheduled, greatest(passed - 1, 0))", "get(scheduled, passed)"
     nearest = f"if(day_seconds > ({earlier} + {later}) / 2, {later}, {earlier}) AS scheduled_seconds"
     return with_passed(met, "scheduled", "day_seconds").selectExpr(*rows.columns, nearest)
@@ -199,7 +199,7 @@ def transfer_cases(staged: Timetable, observed: DataFrame) -> DataFrame:
     live_stops = observed.select("stop_id").distinct()
     watched = lookup_join(staged.stop_times, live_stops, ["stop_id"], ["trip_id"], "left_semi")
     visits = materialize(station_visits(watched, staged.trips, staged.stops), "visits")
-    seen = lookup_join(visits, observed.select(*CALL).distinct(), CALL, ["arrival_seconds"], "left_semi", TRIP_SALTS)
+    seen = lookup_join(visits, observed.select(*CALL).distinct(), CALL, ["arrival_seconds"], "left_semi", FEW_SALTS)
 
     def delays(end: str) -> DataFrame:
         renamed = (f"{name} AS {end}_{name}" for name in (*CALL, "delay_seconds"))

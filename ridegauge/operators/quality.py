@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.operators.joins import DEFAULT_SALTS, lookup_join
+from ridegauge.operators.joins import DEFAULT_SALTS, FEW_SALTS, lookup_join
 from ridegauge.operators.staging import Timetable
-from ridegauge.operators.visits import TRIP_SALTS
 from ridegauge.storage.scratch import materialize
 
 
@@ -18,7 +17,7 @@ def rule_violations(staged: Timetable) -> DataFrame:
 
     calls_per_trip = stop_times.groupBy("feed_id", "trip_id").count()
     calls_per_stop = stop_times.groupBy("feed_id", "stop_id").count()
-    trips_checked = _mark_found(trips, "trip_id", calls_per_trip.select("trip_id"), "route_id", TRIP_SALTS)
+    trips_checked = _mark_found(trips, "trip_id", calls_per_trip.select("trip_id"), "route_id", FEW_SALTS)
     stop_ids = stops.select("stop_id")
     transfers_checked = _mark_found(
         _mark_found(transfers, "from_stop_id", stop_ids, "to_stop_id"), "to_stop_id", stop_ids, "from_stop_id"
@@ -27,7 +26,7 @@ def rule_violations(staged: Timetable) -> DataFrame:
     findings = [
         _call_order_findings(stop_times),
         _findings(
-            _mark_found(calls_per_trip, "trip_id", trips.select("trip_id"), "feed_id", TRIP_SALTS),
+            _mark_found(calls_per_trip, "trip_id", trips.select("trip_id"), "feed_id", FEW_SALTS),
             unknown_trip=F.when(F.isnull("trip_id_found"), rows),
         ),
         _findings(
@@ -95,7 +94,7 @@ def _call_order_findings(stop_times: DataFrame) -> DataFrame:
         departs_before_arrival=F.col("leaving_early"),
         repeated_sequence=F.col("repeated"),
     )
-    suspects = lookup_join(stop_times, faulty.filter("first_arrival < left_at"), place, ["stop_id"], salts=TRIP_SALTS)
+    suspects = lookup_join(stop_times, faulty.filter("first_arrival < left_at"), place, ["stop_id"], salts=FEW_SALTS)
     return counted.union(_findings(suspects, runs_backwards=F.expr("arrival_seconds < left_at")))
 
 

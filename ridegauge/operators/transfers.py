@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import HOUR
 from ridegauge.functions.scoring import transfer_risk_percent
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.timelines import timeline, with_passed
-from ridegauge.operators.visits import TRIP_SALTS
 
 # The longest wait that counts as a connection, the time a change takes unless a rule says otherwise,
 # and the transfer_type of a rule that forbids the change.
@@ -142,7 +141,7 @@ def _period(seconds: str) -> str:
 
 
 def _match(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFrame:
-    met = lookup_join(arrivals, departures, ["station_id", "period"], ["from_trip_id"], salts=TRIP_SALTS)
+    met = lookup_join(arrivals, departures, ["station_id", "period"], ["from_trip_id"], salts=FEW_SALTS)
     caught = ["get(times, passed) - arrival_seconds AS wait_seconds"]
     if "trips" in departures.columns:
         caught.append("get(trips, passed) AS to_trip_id")

@@ -8,14 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.operators.joins import lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.timelines import timeline
 
 CALL_COLUMNS = ("trip_id", "stop_id", "arrival_seconds", "departure_seconds")
 
-# Trips are a sizeable fraction of the calls, so they are repeated less often than other lookups.
-TRIP_SALTS = 2
-
 
 def station_of_stop() -> Column:
     """A stop's parent station, or the stop itself if it has none."""
@@ -23,7 +20,7 @@ def station_of_stop() -> Column:
 
 
 def join_trips(calls: DataFrame, trips: DataFrame, spread_by: Sequence[str] = ("stop_id",)) -> DataFrame:
-    return lookup_join(calls, trips, ["trip_id"], spread_by, salts=TRIP_SALTS)
+    return lookup_join(calls, trips, ["trip_id"], spread_by, salts=FEW_SALTS)
 
 
 def trip_routes(trips: DataFrame) -> DataFrame:

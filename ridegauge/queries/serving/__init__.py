@@ -1,5 +1,6 @@
 """Queries on the stored drift windows that the live job serves."""
 
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import partial
 
@@ -71,7 +72,6 @@ def sync_serving_database(spark: SparkSession, data_dir: str) -> DataFrame:
     Without an address in the session's settings, the database is an embedded one.
     """
     url = spark.conf.get(DATABASE_SETTING, None)
-    database = Database(spark, url) if url else embedded_database(spark)
     reliability = score_timetable(read_timetable(spark, data_dir))
     served = {
         tables.ROUTE_RELIABILITY: reliability,
@@ -79,8 +79,9 @@ def sync_serving_database(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.STOP_WINDOWS: _stop_windows(spark, data_dir),
         tables.ROUTE_WINDOWS: _route_windows(spark, data_dir),
     }
-    serving_database.sync_tables(served, database)
-    return materialize(serving_database.served_routes(database), "served-routes")
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        serving_database.sync_tables(served, database)
+        return materialize(serving_database.served_routes(database), "served-routes")
 
 
 def _stop_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ridegauge.session import build_session, overridden
+from ridegauge.storage.database import Database, embedded_database
 from ridegauge.storage.warehouse import Warehouse
 from tests.samples import roughen
 
@@ -55,6 +56,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with embedded_database(spark) as empty:
+        yield empty
+
+
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, str], None]]:
     """Change a setting of the session for one test."""

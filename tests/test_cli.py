@@ -7,7 +7,6 @@ from ridegauge.plans.serving_database import served_routes
 from ridegauge.queries.catalog import all_queries
 from ridegauge.queries.definitions import definition
 from ridegauge.storage import warehouse as names
-from ridegauge.storage.database import embedded_database
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -31,7 +30,7 @@ def test_a_query_result_can_be_written(spark, small_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(definition("latest_route_risk"), small_tables))
 
 
-def test_the_jobs_work_together_on_one_warehouse(spark, small_tables, warehouse, tmp_path, capsys):
+def test_the_jobs_work_together_on_one_warehouse(small_tables, warehouse, database, tmp_path, capsys):
     def run(*arguments) -> str:
         main([*map(str, arguments), "--warehouse", warehouse.root])
         return capsys.readouterr().out
@@ -48,7 +47,6 @@ def test_the_jobs_work_together_on_one_warehouse(spark, small_tables, warehouse,
     for answers in (names.RANKED_JOURNEYS, names.PLANNED_JOURNEYS):
         assert not warehouse.read(answers).filter("recommended AND reliability_score > 0").isEmpty()
 
-    database = embedded_database(spark, "jobs")
     run("publish-scores")
     run("sync", "--url", database.url)
     scores = warehouse.read(names.ROUTE_SCORES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.session import literal_frame
 from ridegauge.storage import scratch
-from ridegauge.storage.database import Database, embedded_database
+from ridegauge.storage.database import Database
 from ridegauge.storage.table import Layout, Table
 from tests.compare import assert_same_rows
 
@@ -109,23 +109,21 @@ def test_scratch_copies_lie_in_the_shared_folder_and_only_the_last_state_stays(s
     assert len(list(shared.glob("counter-*"))) == 1
 
 
-def test_database_returns_exactly_what_was_last_written(spark, rows):
-    database = embedded_database(spark, "replaced")
+def test_database_returns_exactly_what_was_last_written(database, rows):
     values = [(1, "Ünï 駅 'q' "), (1, "Ünï 駅 'q' "), (None, ""), (2, None), (3, "x" * 40_000)]
     database.replace({"notes": rows((9, "old"))})
     database.replace({"notes": rows(*values)})
     assert_same_rows(database.read("notes"), values)
 
 
-def test_database_tables_change_together_or_not_at_all(spark, rows):
-    database = embedded_database(spark, "together")
+def test_database_tables_change_together_or_not_at_all(database, rows):
     database.replace({"one": rows((1, "old")), "two": rows((1, "old"))})
     with pytest.raises(Exception, match="number of values"):
         database.replace({"one": rows((1, "new")), "two": rows((1, "new")).drop("text")})
     assert_same_rows(database.read("one").union(database.read("two")), [(1, "old")] * 2)
 
 
-def test_database_load_is_repeated_when_a_task_inserted_twice(spark, rows, monkeypatch):
+def test_database_load_is_repeated_when_a_task_inserted_twice(database, rows, monkeypatch):
     write, doubled = Database._write, []
 
     def write_twice_once(database, frame, name, mode):
@@ -134,7 +132,6 @@ def test_database_load_is_repeated_when_a_task_inserted_twice(spark, rows, monke
             doubled.append(write(database, frame, name, "append"))
 
     monkeypatch.setattr(Database, "_write", write_twice_once)
-    database = embedded_database(spark, "retried")
     database.replace({"notes": rows((1, "a"))})
     assert doubled
     assert_same_rows(database.read("notes"), [(1, "a")])
