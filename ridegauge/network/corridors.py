@@ -1,0 +1,89 @@
+"""Corridors: for each journey request, the few lines of the network that it could use.
+
+A corridor grows from both ends of the request, one ride at a time and always at the end with fewer lines.
+The many lines of a hub are thus not listed for a request that merely starts, ends or changes there: those
+that matter are found from their other stops. No usable line is left out.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ridegauge.network.lines import Lines
+from ridegauge.operators.joins import lookup_join
+from ridegauge.session import parallelism
+from ridegauge.storage.scratch import materialize
+
+FRONTIER = ("request_id", "asked_at", "at_origin", "station_id")
+
+
+def boarding_places(walks: DataFrame, lines: Lines, rides: int, seconds: int) -> DataFrame:
+    """Where each request might board on a journey of up to ``rides`` rides, and the ``exits`` to leave at.
+
+    ``walks`` are the stations within walking distance of either end. An exit has ``walk_seconds`` if the
+    destination can be reached from it on foot, and is otherwise a place to change at.
+    """
+    frontier, followed = walks.select(*FRONTIER), []
+    for ride in range(1, rides + 1):
+        chosen = _with_choice(frontier, lines, closing=ride == rides)
+        followed.append(materialize(lines.follow(chosen.filter("grows"), seconds), "corridor"))
+        # Nobody rides to a station that they could have walked to, or changes at one from which they can walk.
+        reached = followed[-1].filter("far").join(walks, ["request_id", "station_id"], "left_anti")
+        frontier = reached.select(*FRONTIER).distinct().union(chosen.filter("NOT grows").select(*FRONTIER))
+    return _with_exits(reduce(DataFrame.union, followed), walks)
+
+
+def _with_choice(frontier: DataFrame, lines: Lines, closing: bool) -> DataFrame:
+    """Add ``grows``: whether the station's lines are followed next.
+
+    The ``closing`` ride links two different stations of the frontier, so it can also be found from all
+    stations but the busiest. That is cheaper when both ends have reached the same hub.
+    """
+    request = Window.partitionBy("request_id")
+
+    def lines_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, line_count, 0))").over(request)
+
+    # Following lines puts out far more than it reads, which adaptive execution cannot foresee.
+    counted = lookup_join(frontier, lines.line_counts, ["station_id"], ["request_id"])
+    counted = counted.repartition(parallelism(frontier.sparkSession), "request_id")
+    outward, inward = lines_where("at_origin"), lines_where("NOT at_origin")
+    grows = F.col("at_origin") == (outward <= inward)
+    if closing:
+        busiest = F.max(F.struct("line_count", "station_id")).over(request)["station_id"]
+        counted = counted.withColumn("lesser", F.col("station_id") != busiest)
+        grows = F.when(lines_where("lesser") < F.least(outward, inward), F.col("lesser")).otherwise(grows)
+    return counted.select(*FRONTIER, grows.alias("grows"))
+
+
+def _with_exits(followed: DataFrame, walks: DataFrame) -> DataFrame:
+    """Keep the stops at which a rider can come from somewhere or go on, and give each boarding its line's exits."""
+    stops = followed.selectExpr(
+        "* EXCEPT (asked_at, at_origin, near, far)",
+        "if(at_origin, near, far) AS boards",
+        "if(at_origin, far, near) AS alights",
+    )
+    ends = walks.selectExpr(
+        "request_id", "station_id", "at_origin AS starts", "if(at_origin, NULL, walk_seconds) AS last_walk"
+    )
+    station, line = Window.partitionBy("request_id", "station_id"), Window.partitionBy("request_id", "line")
+    exit_here = F.expr("struct(place AS to_place, stop_id AS to_stop_id, station_id AS to_station, walk_seconds)")
+    # At a station within walking distance ``starts`` is not null, and decides alone.
+    return (
+        stops.unionByName(ends, allowMissingColumns=True)
+        .repartition("request_id")
+        .withColumns(
+            {
+                "walk_seconds": F.min("last_walk").over(station),
+                "reachable": F.coalesce(F.max("starts").over(station), F.max("alights").over(station)),
+                "change": F.max("starts").over(station).isNull() & F.max("boards").over(station),
+            }
+        )
+        .withColumn("boards", F.expr("boards AND reachable"))
+        .withColumn("alights", F.expr("alights AND (change OR walk_seconds IS NOT NULL)"))
+        .filter("boards OR alights")
+        .withColumn("exits", F.collect_set(F.when(F.col("alights"), exit_here)).over(line))
+        .filter("boards AND place < array_max(exits.to_place)")
+        .select("request_id", "station_id", "stop_id", "route_id", "line", "place", "exits")
+    )
