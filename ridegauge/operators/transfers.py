@@ -6,6 +6,8 @@ it meets one *timeline* per route and platform that is served around that time,
 thus follows the size of the result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ PERIOD_SECONDS = 2 * HOUR
 
 STOP_PAIR = ("from_stop_id", "to_stop_id")
 MEAN_RISK = "sum(weight * risk_percent) / (100 * sum(weight)) AS avg_transfer_risk"
-TIMELINE_KEY = ("station_id", "period", "to_route_id", "to_stop_id")
+STATION_PERIOD = ("station_id", "period")
+TIMELINE_KEY = (*STATION_PERIOD, "to_route_id", "to_stop_id")
 
 
 def connections(
@@ -42,15 +45,9 @@ def connections(
     ``to_trip_id``, which saves a shuffle of all calls. Given ``arriving``, only the connections from
     these visits are found.
     """
-    arrivals = _arrivals(visits if arriving is None else arriving)
-    departures = _departure_timelines(visits, max_wait, name_trips)
-    plain, ambiguous = (_match(arrivals.filter(kind), departures, max_wait) for kind in ("NOT ambiguous", "ambiguous"))
-
-    # An arrival listed under several routes or stations meets the same departure more than once and keeps
-    # the lowest route and station. Only these few matches are shuffled again.
-    rivals = Window.partitionBy("from_trip_id", "from_stop_id", "arrival_seconds", "to_route_id", "to_stop_id")
-    settled = ambiguous.withColumn("choice", F.row_number().over(rivals.orderBy("route_id", "station_id")))
-    return _graded(plain.union(settled.filter("choice = 1").drop("choice")), rules, default_change)
+    arrivals = distinct_arrivals(visits if arriving is None else arriving)
+    departures = departure_timelines(visits, max_wait, name_trips)
+    return grade(match_arrivals(arrivals, departures, max_wait), rules, default_change)
 
 
 def transfer_risk(graded: DataFrame) -> DataFrame:
@@ -100,7 +97,8 @@ def transfer_hotspots(graded: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(visits: DataFrame) -> DataFrame:
+def distinct_arrivals(visits: DataFrame) -> DataFrame:
+    """One row per trip, stop and arrival time under each of its routes and stations, with its ``period``."""
     return (
         visits.filter("route_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_seconds IS NOT NULL")
         .withColumnsRenamed({"stop_id": "from_stop_id", "trip_id": "from_trip_id"})
@@ -110,7 +108,7 @@ def _arrivals(visits: DataFrame) -> DataFrame:
     )
 
 
-def _departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) -> DataFrame:
+def departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) -> DataFrame:
     """Per route, platform and period, the ``times`` of the departures that its arrivals might catch.
 
     Of ``trips`` that leave in the same second, riders take the one with the lowest id.
@@ -136,12 +134,23 @@ def _departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) ->
     )
 
 
-def _period(seconds: str) -> str:
-    return f"floor(({seconds}) / {PERIOD_SECONDS})"
+def match_arrivals(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFrame:
+    """Pair each arrival with the next departure of every other route and platform of its station."""
+    plain, ambiguous = (
+        next_departures(arrivals.filter(kind), departures, max_wait) for kind in ("NOT ambiguous", "ambiguous")
+    )
+    # An arrival listed under several routes or stations meets the same departure more than once and keeps
+    # the lowest route and station. Only these few matches are shuffled again.
+    rivals = Window.partitionBy("from_trip_id", "from_stop_id", "arrival_seconds", "to_route_id", "to_stop_id")
+    settled = ambiguous.withColumn("choice", F.row_number().over(rivals.orderBy("route_id", "station_id")))
+    return plain.union(settled.filter("choice = 1").drop("choice"))
 
 
-def _match(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFrame:
-    met = lookup_join(arrivals, departures, ["station_id", "period"], ["from_trip_id"], salts=FEW_SALTS)
+def next_departures(
+    arrivals: DataFrame, departures: DataFrame, max_wait: int, on: Sequence[str] = STATION_PERIOD
+) -> DataFrame:
+    """Search the timelines of other routes that agree with an arrival in ``on``, and add the ``wait_seconds``."""
+    met = lookup_join(arrivals, departures, on, ["from_trip_id"], salts=FEW_SALTS)
     caught = ["get(times, passed) - arrival_seconds AS wait_seconds"]
     if "trips" in departures.columns:
         caught.append("get(trips, passed) AS to_trip_id")
@@ -153,7 +162,8 @@ def _match(arrivals: DataFrame, departures: DataFrame, max_wait: int) -> DataFra
     )
 
 
-def _graded(matched: DataFrame, rules: DataFrame, default_change: int) -> DataFrame:
+def grade(matched: DataFrame, rules: DataFrame, default_change: int) -> DataFrame:
+    """Add to matched arrivals their slack and risk under each kind of rule that permits the change."""
     forbidden = F.expr(f"transfer_type <=> {FORBIDDEN} AS forbidden")
     kinds = rules.groupBy(*STOP_PAIR, "min_transfer_time", forbidden).count()
     required = f"coalesce(min_transfer_time, {default_change})"
@@ -168,3 +178,7 @@ def _graded(matched: DataFrame, rules: DataFrame, default_change: int) -> DataFr
         )
         .withColumn("risk_percent", transfer_risk_percent("slack_seconds"))
     )
+
+
+def _period(seconds: str) -> str:
+    return f"floor(({seconds}) / {PERIOD_SECONDS})"

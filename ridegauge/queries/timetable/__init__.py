@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.operators import connectivity, frequency, headways, quality, route_scores, transfers, visits
+from ridegauge.operators.transfer_totals import mean_transfer_risk
 from ridegauge.plans import marts
 from ridegauge.sources.tables import read_raw_timetable, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
@@ -84,18 +85,18 @@ def transfer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's next connection to every other route and platform of its station, graded by slack."""
-    graded = _connections(spark, data_dir, name_trips=True)
+    graded = transfers.connections(*_visits_and_rules(spark, data_dir))
     return marts.publish_feature(Warehouse.scratch(spark), "transfer_risk", transfers.transfer_risk(graded))
 
 
 def route_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk of the connections that riders make from each route."""
-    return transfers.route_transfer_risk(_connections(spark, data_dir, name_trips=False))
+    return mean_transfer_risk(*_visits_and_rules(spark, data_dir))
 
 
 def station_transfer_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route-to-route connections of each station, ranked by how many leave too little time."""
-    return transfers.transfer_hotspots(_connections(spark, data_dir, name_trips=False))
+    return transfers.transfer_hotspots(transfers.connections(*_visits_and_rules(spark, data_dir), name_trips=False))
 
 
 def build_reliability_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,6 @@ def _route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.route_visits(*_calls_and_trips(spark, data_dir))
 
 
-def _connections(spark: SparkSession, data_dir: str, name_trips: bool) -> DataFrame:
+def _visits_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     staged = read_timetable(spark, data_dir)
-    stored = materialize(visits.station_visits(staged.stop_times, staged.trips, staged.stops), "visits")
-    return transfers.connections(stored, staged.transfers, name_trips=name_trips)
+    return materialize(visits.station_visits(staged.stop_times, staged.trips, staged.stops), "visits"), staged.transfers

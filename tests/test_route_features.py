@@ -5,11 +5,14 @@ import random
 import pytest
 
 from ridegauge.operators import route_scores
+from ridegauge.operators.transfer_totals import mean_transfer_risk
+from ridegauge.operators.visits import station_visits
 from ridegauge.plans.marts import build_marts
 from ridegauge.queries import timetable
 from ridegauge.queries.definitions import definition
 from ridegauge.session import literal_frame
-from ridegauge.sources.tables import read_raw_timetable
+from ridegauge.sources.tables import read_raw_timetable, read_timetable
+from ridegauge.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import call, rule, stop, trip, write_tables
 
@@ -114,6 +117,30 @@ def test_queries_match_sql_when_nothing_is_broadcast(spark, tmp_path, query):
     assert_matches_sql(query, spark, write_tables(tmp_path, **tangled_timetable()))
 
 
+def summed_transfer_risk(spark, data: str, crowded_above: int):
+    stop_times, trips, stops, rules = read_timetable(spark, data)
+    visits = materialize(station_visits(stop_times, trips, stops), "visits")
+    return mean_transfer_risk(visits, rules, crowded_above=crowded_above)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_summing_crowded_stations_gives_the_risk_that_listing_them_would(spark, tmp_path):
+    data = write_tables(tmp_path, **tangled_timetable())
+    assert_same_rows(summed_transfer_risk(spark, data, 0), run_sql(definition("route_transfer_risk"), data))
+
+
+def test_summed_and_listed_stations_add_up(spark, rough_tables):
+    expected = run_sql(definition("route_transfer_risk"), rough_tables)
+    assert_same_rows(summed_transfer_risk(spark, rough_tables, 3), expected)
+
+
+def test_a_station_of_twenty_thousand_routes_is_summed_in_full(spark, tmp_path):
+    names = [f"r{number}" for number in range(20_000)]
+    calls = [call(name, "hub", 1000 + 200 * (number % 2)) for number, name in enumerate(names)]
+    data = write_tables(tmp_path, stop_times=calls, trips=[trip(name, name) for name in names])
+    assert_same_rows(timetable.route_transfer_risk(spark, data), [(name, 0.7, 10_000) for name in names[::2]])
+
+
 def test_namespaced_scores_are_those_of_each_feed_alone(spark, tmp_path):
     both, expected = tangled_timetable(), []
     for number, feed in enumerate(["x", "y:%"]):
