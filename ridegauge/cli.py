@@ -1,5 +1,6 @@
 """Reliability analytics for public transport: run a job on a warehouse, or a query on input tables."""
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -19,7 +20,8 @@ from ridegauge.sources.feed_folders import read_feed_timetable
 from ridegauge.sources.streams import folder_stream, kafka_payloads
 from ridegauge.sources.tables import read_raw_timetable, read_timetable
 from ridegauge.storage.database import Database
-from ridegauge.storage.warehouse import ROUTE_RELIABILITY, ROUTE_WINDOWS, STOP_WINDOWS, Warehouse
+from ridegauge.storage.scratch import disposable_scratch
+from ridegauge.storage.warehouse import ROUTE_EXPLANATIONS, ROUTE_RELIABILITY, ROUTE_WINDOWS, STOP_WINDOWS, Warehouse
 from ridegauge.streaming.reliability import live_reliability
 
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -35,13 +37,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
-        return
-    try:
-        result = options.run(build_session(options.master), options)
-    except FileNotFoundError as missing:
-        raise SystemExit(f"ridegauge: {missing}") from None
-    if result is not None:
-        result.show(options.show, truncate=60)
+    elif options.command == "describe":
+        print(inspect.getdoc(all_queries()[options.name]))
+    else:
+        _run(build_session(options.master), options)
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    with disposable_scratch(spark):
+        try:
+            result = options.run(spark, options)
+        except FileNotFoundError as missing:
+            raise SystemExit(f"ridegauge: {missing}") from None
+        if result is not None:
+            result.show(options.show, truncate=60)
 
 
 def _refresh_schedule(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -110,6 +119,14 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     serving_database.sync_warehouse(Warehouse(spark, options.warehouse), Database(spark, options.url, login))
 
 
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """List the published tables, and fail if requests cannot be ranked yet."""
+    published = Warehouse(spark, options.warehouse).all_tables()
+    print(*published, sep="\n")
+    if ROUTE_EXPLANATIONS not in published:
+        raise FileNotFoundError("no route scores are published; run refresh-schedule or build-marts")
+
+
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Print the first rows of a published table."""
     return Warehouse(spark, options.warehouse).read(options.table)
@@ -177,6 +194,7 @@ def _parser() -> ArgumentParser:
     rank.add_argument("--plan-from", metavar="FOLDER", help="find the itineraries in these timetable tables")
 
     command("sync", _sync).add_argument("--url", required=True, help="JDBC address")
+    command("status", _status)
     command("show", _show).add_argument("table", help="such as marts/route_reliability")
     command("obsolete", _obsolete).add_argument("table", help="such as serving/stop_windows")
 
@@ -184,4 +202,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
     commands.add_parser("list", help="List the queries.")
+    describe = commands.add_parser("describe", help="Say what one query returns and what it is for.")
+    describe.add_argument("name", choices=all_queries(), metavar="NAME")
     return parser

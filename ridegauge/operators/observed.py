@@ -158,6 +158,24 @@ def bunching(observed: DataFrame) -> DataFrame:
     )
 
 
+def segment_losses(observed: DataFrame) -> DataFrame:
+    """Per route and pair of successive observed stops of a trip, the delay that vehicles pick up between them."""
+    blocked = observed.withColumn(BLOCK, F.floor(F.col("scheduled_time") / (10 * MINUTE)))
+    before = {"from_stop_id": "stop_id", "scheduled_before": "scheduled_time", "delay_before": "delay_seconds"}
+    lost = F.try_subtract("delay_seconds", "delay_before")
+    return (
+        with_previous(blocked, ["service_date", "trip_id"], ["scheduled_time", "stop_id"], before)
+        .filter("from_stop_id IS NOT NULL")
+        .groupBy("route_id", "from_stop_id", F.col("stop_id").alias("to_stop_id"))
+        .agg(
+            F.count("*").alias("run_count"),
+            F.avg(F.col("scheduled_time") - F.col("scheduled_before")).alias("avg_scheduled_seconds"),
+            F.avg(lost).alias("avg_lost_seconds"),
+            F.max(lost).alias("max_lost_seconds"),
+        )
+    )
+
+
 def prediction_errors(predictions: DataFrame, observed: DataFrame) -> DataFrame:
     """The predictions made before the last one for an observed arrival, with their ``error_seconds``.
 

@@ -17,26 +17,44 @@ ANY_NAME = "*"
 
 
 def schedule_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weekly job on each feed's newest archive and return the explained route scores."""
+    """Run the weekly job on each feed's newest archive and return the explained route scores.
+
+    The archives go through raw, staged and feature tables to the two marts. One row per route; ids that two
+    feeds share count as one route. A run that was stopped can simply be started again.
+    """
     folder = new_folder(spark, "downloads")
     (latest_run,) = _check_out_newest(spark, data_dir, folder).agg(F.max("run_id")).first()
     return refresh_schedule(spark, folder, new_folder(spark, "warehouse"), latest_run, ANY_NAME)
 
 
 def load_schedule_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each feed's newest archive into raw tables and count what every column holds."""
+    """Load each feed's newest archive into raw tables and count what every column holds.
+
+    Members of the same name form one all-text table with every column that any feed has. One row per table and
+    column, with its rows, filled cells and distinct values: a quick check that a load is complete. A feed whose
+    newest archive is unreadable is reported and left out.
+    """
     folder, warehouse = new_folder(spark, "downloads"), Warehouse.scratch(spark)
     _check_out_newest(spark, data_dir, folder)
     return raw_tables.column_profile(warehouse, raw_tables.load_archive_folder(warehouse, folder, ANY_NAME))
 
 
 def snapshot_schedule_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every archive under its run id and list each with its size, hash and whether it changed."""
+    """Keep every archive under its run id and list each with its size, hash and whether it changed.
+
+    Operators overwrite their downloads, so this is the only way to rebuild an earlier week. One row per run and
+    file, measured on the stored copy. Damaged zip files are kept too.
+    """
     return raw_tables.snapshot_archives(Warehouse.scratch(spark), _downloads(spark, data_dir))
 
 
 def read_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV record of every readable archive, as text beside its member's header."""
+    """Every CSV record of every readable archive, as text beside its member's header.
+
+    For looking into feeds before any table is chosen or typed. One row per archive, member and record. Empty
+    cells and spellings such as ``NA`` are null. An archive that is damaged anywhere gives no rows and is
+    reported.
+    """
     blocks = materialize(archives.read_blocks(_downloads(spark, data_dir)), "archive-blocks")
     raw_tables.report_unreadable(Warehouse.scratch(spark), blocks)
     rows = archives.records(blocks)
@@ -44,19 +62,31 @@ def read_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that appeared in or vanished from a feed between two downloads."""
+    """Columns that appeared in or vanished from a feed between two downloads.
+
+    An early warning that a model is about to lose an input. Each readable archive is compared with the feed's
+    readable one before it; the order and case of headers do not matter.
+    """
     headers = archives.read_blocks(_downloads(spark, data_dir), tables=())
     return archive_changes.schema_changes(materialize(headers, "archive-headers"))
 
 
 def trip_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that were added, removed, rescheduled or reassigned between two downloads of a feed."""
+    """Trips that were added, removed, rescheduled or reassigned between two downloads of a feed.
+
+    Explains why a route's score moved from one week to the next. A trip is rescheduled if its calls differ, and
+    otherwise reassigned if its route or service does. One row per feed, newer run and changed trip.
+    """
     blocks = archives.read_blocks(_downloads(spark, data_dir), list(archive_changes.TRIP_FACTS))
     return archive_changes.trip_changes(materialize(blocks, "archive-blocks"))
 
 
 def merge_changed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips after applying all runs in turn, with the run that last replaced each feed."""
+    """The raw trips after applying all runs in turn, with the run that last replaced each feed.
+
+    Most feeds stay the same from week to week, so only those whose bytes changed are unpacked and replaced. A
+    feed that is missing from a run, or unreadable in it, keeps its rows.
+    """
     trips = IncrementalTable(Warehouse.scratch(spark), "trips")
     trips.merge_runs(_downloads(spark, data_dir))
     return trips.read().select("file_name", "loaded_run_id", "trip_id", "route_id", "service_id")

@@ -12,50 +12,81 @@ from ridegauge.storage.warehouse import Warehouse
 
 
 def journey_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request can be answered and, if not, why."""
+    """Whether each request can be answered and, if not, why.
+
+    The status is ``bad_request`` without coordinates, ``router_error`` for an unreadable answer, ``no_routes``
+    for an empty one, ``malformed`` if an itinerary lacks what ranking needs, and otherwise ``ok``.
+    """
     outcomes = materialize(router_answers.outcomes(_answers(spark, data_dir)), "outcomes")
     set_failures_aside(Warehouse.scratch(spark), outcomes)
     return outcomes
 
 
 def read_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The itineraries of the usable answers, with their route ids and transit legs."""
+    """The itineraries of the usable answers, with their route ids and transit legs.
+
+    One row per request and position in the router's order. Route ids lose the router's prefix, so that they
+    match the timetable's.
+    """
     return _itineraries(spark, data_dir).drop("requested_at")
 
 
 def lookup_static_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Static score and explanation of the routes that the requested journeys use."""
+    """Static score and explanation of the routes that the requested journeys use.
+
+    The part of the marts that a cache in front of them would need. Routes without a score have no row.
+    """
     used = journeys.route_entries(_itineraries(spark, data_dir))
     return route_scores.for_routes(explained_scores(spark, data_dir), used)
 
 
 def score_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score and explanation per itinerary, from its routes' static scores and live risk."""
+    """One score and explanation per itinerary, from its routes' static scores and live risk.
+
+    The score is the mean over the rides, and the explanation joins their notes in order. A route without a
+    static score counts as 0, and so does an itinerary without rides.
+    """
     scored = journeys.score_itineraries(_itineraries(spark, data_dir), current_route_worth(spark, data_dir))
     return scored.select("request_id", "position", "score", "explanation")
 
 
 def rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every request: its different itineraries, the most reliable first."""
+    """The answer to every request: its different itineraries, the most reliable first.
+
+    Of itineraries with the same rides only the best stays. The first is marked as recommended, and those of the
+    shortest duration as fastest. Failed requests are set aside with their status.
+    """
     routes = current_route_worth(spark, data_dir)
     return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), routes)
 
 
 def recommended_vs_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the travel time that following the recommendation costs against the fastest option."""
+    """Per hour, the travel time that following the recommendation costs against the fastest option.
+
+    Shows whether the ranking asks too much of riders. It also counts the recommendations that use a route
+    without a static score.
+    """
     ranked = ranked_itineraries(_answers(spark, data_dir), current_route_worth(spark, data_dir))
     return journeys.cost_of_reliability(ranked)
 
 
 def journey_risk_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every requested ride with the live risk that was known when the request was made."""
+    """Every requested ride with the live risk that was known when the request was made.
+
+    For judging past answers without hindsight. The risk is that of the route's newest window that had ended by
+    then, and null if there was none in the 24 hours before.
+    """
     rides = materialize(journeys.route_entries(_itineraries(spark, data_dir)), "rides")
     windows = read_table(spark, data_dir, "stored_route_windows")
     return stored_windows.with_risk_as_of(rides, "requested_at", windows).drop("requested_at")
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry half a percent or more of the requested rides, with estimated counts."""
+    """The routes that carry half a percent or more of the requested rides, with estimated counts.
+
+    Their scores decide the most answers, so they are the ones to check first. A route just below the limit may
+    appear too.
+    """
     return sketches.busiest_routes(_itineraries(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ from ridegauge.storage.warehouse import ARRIVAL_MODEL, DRIFT_MODEL, TRANSFER_MOD
 
 
 def learn_arrival_correction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The true and the estimated error of later days' predictions, by a model of the first day's."""
+    """The true and the estimated error of later days' predictions, by a model of the first day's.
+
+    The model is the rate at which each route loses time that its feed does not foresee. Adding the estimate to
+    a prediction corrects it. The model is saved in ``warehouse``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     errors = observed.prediction_errors(flatten_predictions(spark, data_dir), observed_arrival_delays(spark, data_dir))
     errors = materialize(errors, "prediction-errors")
@@ -29,7 +33,11 @@ def learn_arrival_correction(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def learn_transfer_miss_risk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Later days' transfers with their outcome, hand-set risk, and the probability learned from the first day."""
+    """Later days' transfers with their outcome, hand-set risk, and the probability learned from the first day.
+
+    The probability depends on the scheduled slack and on how late the two routes usually run, so it can be
+    given for any scheduled transfer. The model is saved in ``warehouse``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     arrivals = materialize(observed_arrival_delays(spark, data_dir), "observed")
     cases = materialize(observed.transfer_cases(read_timetable(spark, data_dir), arrivals), "transfer-cases")
@@ -56,7 +64,11 @@ def forecast_route_drift(
     train_until: datetime = datetime(2026, 5, 12, tzinfo=UTC),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The previous, actual and forecast drift of the windows from ``train_until`` on, by a model of earlier ones."""
+    """The previous, actual and forecast drift of the windows from ``train_until`` on, by a model of earlier ones.
+
+    Live risk assumes that the last window still holds; the forecast allows for spikes fading. One row per
+    window that directly follows another of its route. The model is saved in ``warehouse``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     examples = materialize(drift_forecast.examples(read_table(spark, data_dir, "stored_route_windows")), "examples")
     earlier = F.col("window_start") < train_until
@@ -67,7 +79,11 @@ def forecast_route_drift(
 
 
 def cluster_service_profiles(spark: SparkSession, data_dir: str, k: int = service_profiles.CLUSTERS) -> DataFrame:
-    """Routes grouped by when in the day they run, so that like can be compared with like."""
+    """Routes grouped by when in the day they run, so that like can be compared with like.
+
+    A route's profile is the share of its starts in each hour of the clock. One row per route, with its cluster
+    out of ``k`` and its distance from that cluster's mean.
+    """
     return service_profiles.cluster_routes(route_hourly_frequency(spark, data_dir), k)
 
 

@@ -12,66 +12,116 @@ from ridegauge.storage.warehouse import Warehouse
 
 
 def decode_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One predicted arrival per trip and stop of every protobuf payload that can be decoded."""
+    """One predicted arrival per trip and stop of every protobuf payload that can be decoded.
+
+    The rows are those of ``flatten_predictions``, from the bytes as they were polled. A payload that is cut off
+    or is no feed at all gives none, and is set aside with its message id.
+    """
     payloads = read_table(spark, data_dir, "feed_payloads")
     return live_tables.decode_predictions(Warehouse.scratch(spark), payloads).drop("start_date")
 
 
 def flatten_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One predicted arrival per trip and stop of every decoded snapshot."""
+    """One predicted arrival per trip and stop of every decoded snapshot.
+
+    The base of all live queries. Updates without a trip, route, stop or arrival are skipped, and an absent time
+    is 0. ``message_id``, ``entity_no`` and ``update_no`` identify a prediction and give its place in the
+    stream.
+    """
     return flatten(read_messages(spark, data_dir))
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each predicted arrival moved since the previous prediction for its trip and stop."""
+    """How far each predicted arrival moved since the previous prediction for its trip and stop.
+
+    One row, called a signal, for every prediction but the first of its trip and stop, in the order of the
+    stream. Nothing is cleaned: a repeated poll drifts by 0 and a trip id that returns next day by about a day.
+    """
     return drift.recorded_signals(read_messages(spark, data_dir)).select(*drift.SIGNAL_COLUMNS)
 
 
 def backfill_route_windows(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
-    """Route drift windows recomputed in one batch, at another size than the live job's."""
+    """Route drift windows recomputed in one batch, at another size than the live job's.
+
+    For filling a gap after an outage or trying a window size. One row per route and window of feed time, with
+    the mean and deviation of absolute drift and exact counts. A rerun replaces its windows.
+    """
     return live_tables.backfill_route_windows(Warehouse.scratch(spark), read_messages(spark, data_dir), minutes)
 
 
 def cleaned_route_windows(spark: SparkSession, data_dir: str, minutes: int = drift.WINDOW_MINUTES) -> DataFrame:
-    """Route drift windows without the false drift of repeated, stale, untimed and next-day predictions."""
+    """Route drift windows without the false drift of repeated, stale, untimed and next-day predictions.
+
+    Predictions are compared in the order of the feed's own clock, within one service day, and each snapshot
+    counts once. Set beside the live job's windows, this shows how much of their drift comes from the feed's
+    faults.
+    """
     signals = drift.cleaned_signals(flatten_predictions(spark, data_dir))
     return drift.route_windows(drift.window_sums(signals, minutes))
 
 
 def late_signal_audit(spark: SparkSession, data_dir: str, minutes: int = drift.WINDOW_MINUTES) -> DataFrame:
-    """Per feed, the signals that arrive after their window has ended: a guide to the lateness to allow."""
+    """Per feed, the signals that arrive after their window has ended: a guide to the lateness to allow.
+
+    A signal is late if an earlier message of any feed gave a signal from the end of its window or beyond. The
+    counts are what ``stream_on_time_route_windows`` would drop with no lateness allowed, and with two minutes.
+    """
     messages = drift.signals_per_message(drift.recorded_signals(read_messages(spark, data_dir)))
     return drift.late_signals_per_feed(drift.with_lateness(materialize(messages, "messages"), minutes))
 
 
 def approx_drift_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of absolute drift, per route and for the network."""
+    """Estimated median, 90th and 99th percentile of absolute drift, per route and for the network.
+
+    A few faulty times dominate the mean drift but hardly move these. Each is a value that occurred, within a
+    thousandth of the right rank. The network's row has no route id.
+    """
     return sketches.drift_percentiles(drift.recorded_signals(read_messages(spark, data_dir)))
 
 
 def approx_distinct_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of distinct live trips and stops per route and hour, per route, and overall."""
+    """Estimated numbers of distinct live trips and stops per route and hour, per route, and overall.
+
+    Counts of windows cannot be added, since a trip is seen in many. Sketches can be merged, at an error of
+    about 1%. A null hour or route marks a total.
+    """
     return sketches.distinct_trips_and_stops(flatten_predictions(spark, data_dir))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages, lag and odd snapshots of each feed per day."""
+    """Outages, lag and odd snapshots of each feed per day.
+
+    Drift means little while a feed is down or frozen. One row per feed and UTC day, with its empty, unstamped,
+    repeated and out-of-order messages, its mean lag and its longest silence.
+    """
     return feed_checks.feed_health(read_messages(spark, data_dir))
 
 
 def live_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route, how many trips are scheduled, how many are live, and how well their ids match."""
+    """Per route, how many trips are scheduled, how many are live, and how well their ids match.
+
+    A route without live data has no live risk, which is not the same as being steady. Each live trip is counted
+    as scheduled for its route, scheduled only for others, or unknown.
+    """
     return feed_checks.schedule_coverage(flatten_predictions(spark, data_dir), read_table(spark, data_dir, "trips"))
 
 
 def delay_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, whether its delay fields are filled in and agree with the timetable."""
+    """Per feed, whether its delay fields are filled in and agree with the timetable.
+
+    To be checked before anything relies on the delay that a feed claims. A prediction agrees if its time less
+    that delay is exactly a scheduled arrival of its trip and stop.
+    """
     predictions = flatten(read_messages(spark, data_dir, FEED_MESSAGE), ["feed", *CLAIMED_DELAYS])
     return feed_checks.delay_field_validation(predictions, read_staged(spark, data_dir, "stop_times"))
 
 
 def observed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arrival's delay against the timetable, judged by the last prediction made before it."""
+    """Each arrival's delay against the timetable, judged by the last prediction made before it.
+
+    Feeds do not report arrivals, so a last prediction that looked at most two minutes ahead stands in for one.
+    It is set against the nearest scheduled time. One row per service date, trip and stop.
+    """
     stop_times = read_staged(spark, data_dir, "stop_times")
     return observed.observed_arrivals(flatten_predictions(spark, data_dir), stop_times)
 
@@ -79,22 +129,48 @@ def observed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_punctuality(
     spark: SparkSession, data_dir: str, early: int = observed.EARLY_SECONDS, late: int = observed.LATE_SECONDS
 ) -> DataFrame:
-    """On-time share, mean and median delay per route and service date."""
+    """On-time share, mean and median delay per route and service date.
+
+    An observed arrival is on time if its delay lies from ``early`` to ``late`` seconds, by default from one
+    minute early to five minutes late.
+    """
     return observed.punctuality(observed_arrival_delays(spark, data_dir), early, late)
 
 
 def observed_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route, observed against scheduled spacing of vehicles, and how often they ran together."""
+    """Per route, observed against scheduled spacing of vehicles, and how often they ran together.
+
+    Two successive arrivals at a stop are bunched if they come within a quarter of their scheduled gap, which
+    leaves a long wait behind them. Scheduled gaps under a minute or over two hours are left out.
+    """
     return observed.bunching(observed_arrival_delays(spark, data_dir))
 
 
+def segment_time_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along each route its vehicles lose time against the timetable, and where they make it up.
+
+    One row per route and pair of stops at which a trip was observed one after the other. The loss is the growth
+    of its delay between them. A steady loss points to a timetable that is too tight there, and a rare large one
+    to disruptions.
+    """
+    return observed.segment_losses(observed_arrival_delays(spark, data_dir))
+
+
 def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How wrong predictions turned out, per route and by how far ahead they looked."""
+    """How wrong predictions turned out, per route and by how far ahead they looked.
+
+    Each earlier prediction is set against the observed arrival; a positive error means that the vehicle came
+    later. The bands start at 0, 2, 5 and 10 minutes ahead.
+    """
     arrivals = observed_arrival_delays(spark, data_dir)
     return observed.errors_by_horizon(observed.prediction_errors(flatten_predictions(spark, data_dir), arrivals))
 
 
 def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of scheduled connections that were really missed, per route and risk band."""
+    """The share of scheduled connections that were really missed, per route and risk band.
+
+    The test of whether the hand-set bands hold. A connection counts on each date when both of its trips were
+    observed, and is missed if their delays use up its slack.
+    """
     arrivals = materialize(observed_arrival_delays(spark, data_dir), "observed")
     return observed.missed_transfers(observed.transfer_cases(read_timetable(spark, data_dir), arrivals))

@@ -2,49 +2,87 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.network import centrality, complexes, planning, proximity, reach, similarity
+from ridegauge.network import centrality, complexes, places, planning, proximity, reach, similarity
 from ridegauge.operators.visits import station_visits
 from ridegauge.sources.tables import read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 
 
 def nearby_stop_pairs(spark: SparkSession, data_dir: str, radius_m: float = proximity.TRANSFER_WALK_M) -> DataFrame:
-    """Stops of different stations within walking distance: changes that matching by station misses."""
+    """Stops of different stations within walking distance: changes that matching by station misses.
+
+    One row per pair within ``radius_m`` as the crow flies, also across feeds. Stations themselves and stops
+    without valid coordinates are left out.
+    """
     located = materialize(proximity.located_stops(read_staged(spark, data_dir, "stops")), "located-stops")
     return proximity.nearby_stop_pairs(located, radius_m)
 
 
 def transfer_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stop with the complex that parent stations and permitted transfers link it into."""
+    """Each stop with the complex that parent stations and permitted transfers link it into.
+
+    A large interchange is often listed as several stations. Links count both ways and through any number of
+    stops, and a complex is named after its lowest stop id.
+    """
     stops, rules = read_staged(spark, data_dir, "stops"), read_staged(spark, data_dir, "transfers")
     return complexes.transfer_complexes(stops, rules)
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest rides from the busiest station to every other; each change is a risk."""
+    """The fewest rides from the busiest station to every other; each change is a risk.
+
+    Times play no part, and there is no walking between stations. A station that cannot be reached has null
+    rides.
+    """
     return reach.fewest_rides(*_calls_and_stops(spark, data_dir))
 
 
 def earliest_arrivals_from_hub(
     spark: SparkSession, data_dir: str, start: int = reach.MORNING_START_SECONDS
 ) -> DataFrame:
-    """The earliest scheduled arrival at every station when setting out from the busiest one."""
+    """The earliest scheduled arrival at every station when setting out from the busiest one.
+
+    ``start`` and the arrivals are seconds of the service day. Every change takes three minutes, and any number
+    of them is allowed. Stations that cannot be reached that day have no row.
+    """
     return reach.earliest_arrivals(*_calls_and_stops(spark, data_dir), start)
 
 
 def station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's share of the scheduled service that flows through the network."""
+    """Each station's share of the scheduled service that flows through the network.
+
+    PageRank over the hops between successive stations, weighted by their trips and accurate to 1%. Trouble at a
+    central station spreads the furthest.
+    """
     return centrality.station_centrality(*_calls_and_stops(spark, data_dir))
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str, least: float = similarity.LEAST_SIMILARITY) -> DataFrame:
-    """Pairs of routes that share so many stations that one can stand in for the other."""
+    """Pairs of routes that share so many stations that one can stand in for the other.
+
+    Similarity is the number of shared stations over the number that either route serves. Every pair from
+    ``least`` up is found, with exact figures.
+    """
     staged = read_timetable(spark, data_dir)
     return similarity.similar_routes(station_visits(staged.stop_times, staged.trips, staged.stops), least)
 
 
+def locate_request_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop that each typed origin or destination names, so that a request needs no outside geocoder.
+
+    One row per request and typed place, with null for a name that no stop has. Where the request also has
+    coordinates, ``offset_m`` shows how far they are from that stop.
+    """
+    return places.locate_places(read_table(spark, data_dir, "journey_requests"), read_staged(spark, data_dir, "stops"))
+
+
 def plan_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five door-to-door itineraries per request, found in the timetable itself."""
+    """Up to five door-to-door itineraries per request, found in the timetable itself.
+
+    They are the earliest to arrive among those that take different routes, with the trip, stops and times of
+    each leg. One change is allowed, and a second if there is no other way. Requests without coordinates or
+    without a connection within three hours give no rows.
+    """
     return planning.plan_journeys(read_table(spark, data_dir, "journey_requests"), read_timetable(spark, data_dir))
 
 

@@ -21,33 +21,56 @@ DATABASE_SETTING = "spark.ridegauge.database.url"
 
 
 def latest_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's live risk, from 0 to 1, and warning from its newest window."""
+    """Each route's live risk, from 0 to 1, and warning from its newest window.
+
+    Half of the risk comes from the mean drift and half from its deviation, each at its worst from five minutes
+    on. Riders are warned above 0.5. The newest window is used however old it is.
+    """
     return stored_windows.latest_risk(_route_windows(spark, data_dir))
 
 
 def live_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One serving row per route: its static score, lowered by its latest live risk."""
+    """One serving row per route: its static score, lowered by its latest live risk.
+
+    The highest risk takes a fifth off. A route without live data keeps its static score, and one without a
+    static score gets 0.
+    """
     reliability = score_timetable(read_timetable(spark, data_dir))
     return live_tables.publish_live_scores(Warehouse.scratch(spark), reliability, _route_windows(spark, data_dir))
 
 
 def instability_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken spells in which a route's predictions were unstable."""
+    """The unbroken spells in which a route's predictions were unstable.
+
+    Windows that would warn riders are joined where they touch or overlap. One row per spell, with its length in
+    windows and its peak risk, to set beside incident reports.
+    """
     return stored_windows.instability_episodes(_route_windows(spark, data_dir))
 
 
 def hourly_drift_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift per hour for each route and the network: the history that outlives retention."""
+    """Drift per hour for each route and the network: the history that outlives retention.
+
+    Windows are pooled by their number of signals, so mean and deviation are those of the signals themselves.
+    The network's rows have no route id. A rerun replaces the hours that it covers.
+    """
     return live_tables.roll_up_hours(Warehouse.scratch(spark), _route_windows(spark, data_dir))
 
 
 def reconcile_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows on which the stop table and the route table disagree."""
+    """Windows on which the stop table and the route table disagree.
+
+    Both come from the same signals, so a difference means that a write was lost or repeated. One row per route
+    and window that only one table has or whose counts differ, after replayed stop rows are dropped.
+    """
     return stored_windows.disagreements(_stop_windows(spark, data_dir), _route_windows(spark, data_dir))
 
 
 def dashboard_drift_over_time(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """Dashboard tile: network-wide drift at each of the first stored window ends."""
+    """Dashboard tile: network-wide drift at each of the first stored window ends.
+
+    The plain mean of the stop rows' mean drift, so that a quiet stop counts as much as a busy one.
+    """
     return stored_windows.drift_over_time(_stop_windows(spark, data_dir), points)
 
 
@@ -57,12 +80,20 @@ def cleanup_live_windows(
     now: datetime = datetime(2026, 5, 12, 8, tzinfo=UTC),
     retention_hours: float = stored_windows.RETENTION_HOURS,
 ) -> DataFrame:
-    """Apply retention to copies of both serving tables, and count the deleted and the kept rows."""
+    """Apply retention to copies of both serving tables, and count the deleted and the kept rows.
+
+    A row goes if its window ended more than ``retention_hours`` before ``now``; one without an end stays. One
+    row per table.
+    """
     return live_tables.clean_up(_copy_of(spark, data_dir, *live_tables.RETAINED_TABLES), now, retention_hours)
 
 
 def compact_stop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rid a copy of the stop table of the rows that replays wrote again, and return what remains."""
+    """Rid a copy of the stop table of the rows that replays wrote again, and return what remains.
+
+    Of the rows for one route, stop and window, the last written stays whole. ``copies`` says how many there
+    were.
+    """
     return live_tables.compact_stop_windows(_copy_of(spark, data_dir, "stored_stop_windows"))
 
 

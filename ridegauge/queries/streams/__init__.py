@@ -22,7 +22,12 @@ type Job = Callable[..., DataStreamWriter]
 
 
 def live_reliability_job(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """The stop and the route windows that the live job makes of raw feed payloads."""
+    """The stop and the route windows that the live job makes of raw feed payloads.
+
+    Payloads are decoded, each prediction is compared with the last one for its trip and stop, and the drift is
+    summed up per window of feed time. Late signals count and open windows are included. ``level`` tells the two
+    tables apart.
+    """
     warehouse = Warehouse.scratch(spark)
     payloads = read_table(spark, data_dir, "feed_payloads")
     _run(reliability.live_reliability, warehouse, payloads, minutes=minutes)
@@ -34,31 +39,51 @@ def live_reliability_job(spark: SparkSession, data_dir: str, minutes: int = WIND
 def stream_prediction_drift(
     spark: SparkSession, data_dir: str, expiry_seconds: int = reliability.EXPIRY_SECONDS
 ) -> DataFrame:
-    """Drift signals as messages arrive. A remembered prediction expires, so next-day trips start afresh."""
+    """Drift signals as messages arrive. A remembered prediction expires, so next-day trips start afresh.
+
+    The rows are those of ``prediction_drift``, without the ones whose predecessor is more than
+    ``expiry_seconds`` older by the feed's clock.
+    """
     warehouse = Warehouse.scratch(spark)
     _run(reliability.log_signals, warehouse, read_messages(spark, data_dir), expiry_seconds=expiry_seconds)
     return warehouse.read(tables.DRIFT_SIGNALS)
 
 
 def stream_stop_windows(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Drift per route, stop and window, streamed into an empty stop table."""
+    """Drift per route, stop and window, streamed into an empty stop table.
+
+    Shows where on a route predictions are unsteady. A window is served from its first signal on and revised as
+    more arrive, however late.
+    """
     return _serve(Warehouse.scratch(spark), data_dir, tables.STOP_WINDOWS, minutes)
 
 
 def upsert_route_windows(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """A copy of the stored route table after the stream has replaced and added its windows."""
+    """A copy of the stored route table after the stream has replaced and added its windows.
+
+    How the live job takes over an existing table: a streamed window replaces the stored row of its route and
+    time, and all other rows stay as they are.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.table(tables.ROUTE_WINDOWS).append(read_table(spark, data_dir, "stored_route_windows"))
     return _serve(warehouse, data_dir, tables.ROUTE_WINDOWS, minutes)
 
 
 def stream_latest_route_risk(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Each route's risk and warning from its newest window, open or not."""
+    """Each route's risk and warning from its newest window, open or not.
+
+    A table of one row per route spares every request the search for the newest window. A late message never
+    moves a route back to an older one.
+    """
     return _serve(Warehouse.scratch(spark), data_dir, tables.ROUTE_RISK, minutes)
 
 
 def stream_on_time_route_windows(spark: SparkSession, data_dir: str, lateness_seconds: int = 0) -> DataFrame:
-    """Route windows that are final once closed, without the signals that came after that."""
+    """Route windows that are final once closed, without the signals that came after that.
+
+    For readers that cannot take revisions. A window closes once a signal of any feed is ``lateness_seconds``
+    past its end. Dropped signals are counted in a table of their own.
+    """
     warehouse, messages = Warehouse.scratch(spark), read_messages(spark, data_dir)
     _run(final_windows.final_route_windows, warehouse, messages, lateness_seconds=lateness_seconds)
     final_windows.close_open_windows(warehouse, _checkpoint(warehouse))
@@ -66,7 +91,11 @@ def stream_on_time_route_windows(spark: SparkSession, data_dir: str, lateness_se
 
 
 def stream_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that were landed because they did not repeat an earlier snapshot of their feed."""
+    """The messages that were landed because they did not repeat an earlier snapshot of their feed.
+
+    Feeds are polled more often than they change. The first message of each feed and feed time is kept whole, as
+    is every message without a feed time.
+    """
     warehouse = Warehouse.scratch(spark)
     _run(feed_tables.land_new_snapshots, warehouse, read_messages(spark, data_dir, FEED_MESSAGE))
     return warehouse.read(tables.SNAPSHOTS).selectExpr(
@@ -75,28 +104,43 @@ def stream_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, entities and worst lag per feed and window, for noticing a failing feed at once."""
+    """Messages, entities and worst lag per feed and window, for noticing a failing feed at once.
+
+    Windows follow the poller's clock. A missing window is an outage, and a growing lag a feed that has frozen.
+    """
     warehouse = Warehouse.scratch(spark)
     _run(feed_tables.monitor_feeds, warehouse, read_messages(spark, data_dir))
     return warehouse.read(tables.FEED_ACTIVITY)
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each trip's stretches of presence in the feed: when it appeared, dropped out and came back."""
+    """Each trip's stretches of presence in the feed: when it appeared, dropped out and came back.
+
+    A silence of more than ``gap_seconds`` ends a stretch, and a late prediction can join two. One row per trip
+    and stretch, with its predictions, stops and routes.
+    """
     warehouse = Warehouse.scratch(spark)
     _run(feed_tables.track_trip_sessions, warehouse, read_messages(spark, data_dir), gap_seconds=gap_seconds)
     return warehouse.read(tables.TRIP_SESSIONS)
 
 
 def stream_schedule_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted delay against the timetable per route and window."""
+    """Predicted delay against the timetable per route and window.
+
+    A route can be steadily late without any drift. Each dated prediction is set against the nearest scheduled
+    arrival of its trip and stop, and counts as late above five minutes.
+    """
     warehouse, stop_times = Warehouse.scratch(spark), read_staged(spark, data_dir, "stop_times")
     _run(feed_tables.serve_schedule_delay, warehouse, read_messages(spark, data_dir), stop_times=stop_times)
     return warehouse.read(tables.DELAY_WINDOWS)
 
 
 def stream_rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One logged outcome per streamed request, with the recommended itinerary where there is one."""
+    """One logged outcome per streamed request, with the recommended itinerary where there is one.
+
+    The streaming form of ``rank_journeys``. A request that fails is logged with its status and never holds up
+    the others.
+    """
     warehouse, routes = Warehouse.scratch(spark), materialize(current_route_worth(spark, data_dir), "route-worth")
     _run(requests.log_outcomes, warehouse, read_requests(spark, data_dir), "request_id", routes=routes)
     return warehouse.read(tables.JOURNEY_OUTCOMES)

@@ -14,124 +14,215 @@ from ridegauge.storage.warehouse import ROUTE_EXPLANATIONS, Warehouse
 
 
 def stage_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed calls, with times as seconds and hours of the service day, stored by arrival hour."""
+    """Typed calls, with times as seconds and hours of the service day, stored by arrival hour.
+
+    One row per raw row. A service day runs past midnight, so ``25:03:09`` is hour 25. Numbers and times that
+    cannot be read become null; ``quarantine_bad_numbers`` sets such rows aside instead.
+    """
     return _stage(spark, data_dir, "stop_times")
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with their direction and accessibility codes as numbers."""
+    """Trips with their direction and accessibility codes as numbers.
+
+    One row per raw row, repeats and null ids included. A code that is not an integer becomes null.
+    """
     return _stage(spark, data_dir, "trips")
 
 
 def stage_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops with numeric coordinates and codes."""
+    """Stops with numeric coordinates and codes.
+
+    One row per raw row, whether station, platform or street stop. Decimal commas and other unreadable numbers
+    become null, and no range is checked.
+    """
     return _stage(spark, data_dir, "stops")
 
 
 def stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer rules with their type and minimum time as numbers."""
+    """Transfer rules with their type and minimum time as numbers.
+
+    One row per raw row; a pair of stops may have several rules. Unreadable numbers become null, and no default
+    is filled in.
+    """
     return _stage(spark, data_dir, "transfers")
 
 
 def quarantine_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unreadable numbers and times that strict staging sets aside, counted by table, column and value."""
+    """The unreadable numbers and times that strict staging sets aside, counted by table, column and value.
+
+    Ordinary staging turns them into nulls without a word. Here each raw row is either staged or kept unchanged
+    in a quarantine table, and the counts show what to report to the operator.
+    """
     return marts.stage_strictly(Warehouse.scratch(spark), read_raw_timetable(spark, data_dir))
 
 
 def route_hourly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip starts per route and hour of the service day, all service days together."""
+    """Trip starts per route and hour of the service day, all service days together.
+
+    A trip starts at its call with the lowest sequence number, and tied calls all count. Hours without a start
+    have no row, and hours after midnight count on from 24.
+    """
     return frequency.hourly_frequency(_route_visits(spark, data_dir))
 
 
 def route_frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, peak and minimum hourly starts of each route."""
+    """Mean, peak and minimum hourly starts of each route.
+
+    Only the hours in which the route runs count. The mean and the minimum go into the static score, since a
+    rider who misses a frequent route loses little.
+    """
     return frequency.frequency_summary(route_hourly_frequency(spark, data_dir))
 
 
 def service_date_frequency(
     spark: SparkSession, data_dir: str, first: date = date(2026, 5, 11), last: date = date(2026, 5, 17)
 ) -> DataFrame:
-    """Trip starts per route and clock hour, on the dates when the calendar says that they run."""
+    """Trip starts per route and clock hour, on the dates when the calendar says that they run.
+
+    Keeps weekday and weekend service apart, which ``route_hourly_frequency`` adds up. A trip counts once per
+    service date from ``first`` to ``last``, and one that starts after 24:00 falls on the next day.
+    """
     calendars = read_table(spark, data_dir, "calendars")
     return frequency.dated_frequency(*_calls_and_trips(spark, data_dir), calendars, first, last)
 
 
 def stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different routes that call at each stop."""
+    """The number of different routes that call at each stop.
+
+    Each further route is an alternative when one fails. One row per stop that a known trip calls at; the
+    platforms of a station are counted separately.
+    """
     return connectivity.stop_connectivity(visits.route_stops(_route_visits(spark, data_dir)))
 
 
 def route_stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many routes a rider finds at the average call of each route."""
+    """How many routes a rider finds at the average call of each route.
+
+    The mean of ``stop_connectivity`` over the route's calls, so busy stops weigh more. One row per route, and
+    one of the five signals of the static score.
+    """
     served = materialize(visits.route_stops(_route_visits(spark, data_dir)).drop("arrivals"), "route-stops")
     return connectivity.route_connectivity(served)
 
 
 def route_headway_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and spread of the time between a route's vehicles."""
+    """Mean and spread of the time between a route's vehicles.
+
+    Gaps between successive arrivals are pooled over the route's stops, leaving out those under a minute or over
+    two hours. The ratio of spread to mean goes into the static score: the lower, the more even the service.
+    """
     return headways.route_headways(visits.route_stops(_route_visits(spark, data_dir)))
 
 
 def stop_direction_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time between vehicles per route, direction, service and stop."""
+    """The time between vehicles per route, direction, service and stop.
+
+    A route's pooled headways mix directions and service days, and can hide one badly served stop. The same gaps
+    are used here, and the longest is shown as well.
+    """
     return headways.stop_direction_headways(*_calls_and_trips(spark, data_dir))
 
 
 def transfer_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call with its route and station, stored by hour and station."""
+    """Every call with its route and station, stored by hour and station.
+
+    The table to look transfers up in by hand. A stop's station is its parent, or else the stop itself. Nothing
+    is deduplicated, so a trip or stop that is listed twice doubles its calls.
+    """
     events = visits.transfer_events(*_calls_and_trips(spark, data_dir), read_staged(spark, data_dir, "stops"))
     return marts.publish_feature(Warehouse.scratch(spark), "transfer_events", events)
 
 
 def transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arrival's next connection to every other route and platform of its station, graded by slack."""
+    """Each arrival's next connection to every other route and platform of its station, graded by slack.
+
+    A connection leaves within 15 minutes. Its slack is the wait less the time to change, which is 3 minutes
+    unless a rule gives another, and its risk runs from 0.9 for negative slack to 0.1 from 5 minutes on. One row
+    per connection and rule that permits it.
+    """
     graded = transfers.connections(*_visits_and_rules(spark, data_dir))
     return marts.publish_feature(Warehouse.scratch(spark), "transfer_risk", transfers.transfer_risk(graded))
 
 
 def route_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean risk of the connections that riders make from each route."""
+    """Mean risk of the connections that riders make from each route.
+
+    The mean and the number of the ``transfer_risk`` rows per arriving route, found without storing them. A
+    route without connections has no row.
+    """
     return mean_transfer_risk(*_visits_and_rules(spark, data_dir))
 
 
 def station_transfer_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route-to-route connections of each station, ranked by how many leave too little time."""
+    """The route-to-route connections of each station, ranked by how many leave too little time.
+
+    Shows planners where moving a departure by a minute or two would help most. One row per station, arriving
+    route and departing route.
+    """
     return transfers.transfer_hotspots(transfers.connections(*_visits_and_rules(spark, data_dir), name_trips=False))
 
 
 def build_reliability_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every staged, feature and mart table, and return each route's signals and static score."""
+    """Build every staged, feature and mart table, and return each route's signals and static score.
+
+    The score blends connectivity, mean and minimum frequency, transfer risk and evenness of headways. It
+    compares routes and has no upper limit. A route without transfers or headways is scored on middling
+    assumptions.
+    """
     return marts.build_marts(Warehouse.scratch(spark), read_raw_timetable(spark, data_dir))
 
 
 def route_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's static score with the reasons to show to riders."""
+    """Each route's static score with the reasons to show to riders.
+
+    Every signal that passes its threshold adds a short label. A route that earns none has an empty explanation.
+    """
     reliability = route_scores.score_timetable(read_timetable(spark, data_dir))
     return Warehouse.scratch(spark).table(ROUTE_EXPLANATIONS).replace(route_scores.route_explanations(reliability))
 
 
 def normalized_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The static score on a 0 to 100 scale, on which very frequent routes do not dwarf the rest."""
+    """The static score on a 0 to 100 scale, on which very frequent routes do not dwarf the rest.
+
+    Connectivity and the two frequencies are replaced by the share of other routes that do worse; the weights
+    stay the same. One row per scored route, with the plain score beside it.
+    """
     return route_scores.normalized_scores(route_scores.score_timetable(read_timetable(spark, data_dir)))
 
 
 def namespaced_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Static scores per feed and route, for operators that use the same ids for different things."""
+    """Static scores per feed and route, for operators that use the same ids for different things.
+
+    Each feed is scored as if it were the only one, so there are no transfers between feeds.
+    ``feed_id_collisions`` shows whether this matters.
+    """
     return route_scores.score_each_feed(read_timetable(spark, data_dir))
 
 
 def schedule_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each feed break each assumption of the timetable models."""
+    """How many rows of each feed break each assumption of the timetable models.
+
+    The rules cover unknown trips, stops and parents, trips without route or calls, unreadable times, repeated
+    sequence numbers and times that run backwards. One row per feed and broken rule.
+    """
     return quality.rule_violations(read_timetable(spark, data_dir))
 
 
 def feed_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route, trip and stop ids that more than one feed uses."""
+    """Route, trip and stop ids that more than one feed uses.
+
+    The models merge equal ids, which is right for a shared station and wrong for two towns' route 1. One row
+    per kind and id, with the feeds that use it.
+    """
     return quality.id_collisions(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "stops"))
 
 
 def dashboard_trips_per_route(spark: SparkSession, data_dir: str, routes: int = 50) -> DataFrame:
-    """Dashboard tile: the routes with the most scheduled trips."""
+    """Dashboard tile: the routes with the most scheduled trips.
+
+    Every row of the trips table counts. Ties go to the lower route id.
+    """
     counted = read_table(spark, data_dir, "trips").groupBy("route_id").agg(F.count("*").alias("trips"))
     return counted.orderBy(F.desc("trips"), F.asc_nulls_last("route_id")).limit(routes)
 

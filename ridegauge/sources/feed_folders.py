@@ -13,8 +13,13 @@ from ridegauge.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Files above this size are checked for line breaks inside cells, and split over tasks if they have none.
+LARGE_FILE_BYTES = 128 << 20
+_CELL = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
-def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+
+def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """All ``<folder>/<feed>/<table>.txt`` files as one all-text table with a leading ``feed_id``.
 
     The table has every column that any file has, matched by lower-cased name and null where a file
@@ -22,16 +27,24 @@ def read_feed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     however many layouts there are, and each row picks them by its own file's header.
     """
     files = f"{folder}/*/{table}.txt"
-    headers = materialize(_headers(spark, files), "headers")
+    lines = _lines(spark, files)
+    headers = materialize(_headers(lines), "headers")
     last_places = headers.select(F.posexplode("names")).groupBy("col").agg(F.max("pos")).collect()
     if not last_places:
         raise FileNotFoundError(f"no feed has a header in {files}")
     names = sorted(name for name, _ in last_places if name != "feed_id")
     cells = [f"cell_{place}" for place in range(1 + max(place for _, place in last_places))]
 
-    rows = spark.read.csv(files, all_text(*cells), header=True, multiLine=True, escape='"').select(
-        "_metadata.file_path", F.array(*cells).alias("cells")
-    )
+    def scan(wanted: Column, whole_files: bool) -> DataFrame:
+        records = spark.read.csv(files, all_text(*cells), header=True, multiLine=whole_files, escape='"')
+        return records.filter(wanted).select("_metadata.file_path", F.array(*cells).alias("cells"))
+
+    splittable = _splittable_files(lines, large_bytes)
+    is_splittable = F.col("_metadata.file_path").isin(splittable)
+    rows = scan(~is_splittable, whole_files=True)
+    if splittable:
+        rows = rows.union(scan(is_splittable, whole_files=False))
+
     # The path is a URI, and the feed's folder name within it is percent-encoded in turn.
     feed_folder = percent_decode(F.element_at(F.split("file_path", "/"), -2))
     layouts = headers.select(
@@ -52,14 +65,26 @@ def read_feed_timetable(spark: SparkSession, folder: str) -> Timetable:
         return Timetable(*required, literal_frame(spark, [], "feed_id string"))
 
 
-def _headers(spark: SparkSession, files: str) -> DataFrame:
-    """The lower-cased ``names`` in the first line of each file, of which only the first split is read."""
+def _lines(spark: SparkSession, files: str) -> DataFrame:
     try:
-        lines = spark.read.text(files)
+        return spark.read.text(files)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no feed file matches {files}") from None
+
+
+def _splittable_files(lines: DataFrame, large_bytes: int) -> list[str]:
+    """The large files in which every line is empty or a whole record."""
+    line = F.col("value")
+    stands_alone = (line == "") | (line.rlike(r"[^\x00- ]") & (~line.contains('"') | line.rlike(WHOLE_RECORD)))
+    large = lines.filter(F.col("_metadata.file_size") > large_bytes)
+    checked = large.groupBy("_metadata.file_path").agg(F.bool_and(stands_alone).alias("splittable"))
+    return [path for path, _ in checked.filter("splittable").collect()]
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """The lower-cased ``names`` in the first line of each file, of which only the first split is read."""
     first_lines = (
         lines.filter("_metadata.file_block_start = 0 AND value != ''")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))

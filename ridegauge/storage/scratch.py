@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.session import overridden
 from ridegauge.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Set only inside :func:`disposable_scratch`, to a folder that it has made within the shared one.
+_SCOPE_SETTING = "spark.ridegauge.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,6 +42,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
         own.filesystem.delete(own.location, True)
 
 
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the ``with`` block, all scratch tables that the session wrote inside it.
+
+    DataFrames made inside the block may rest on those tables, so publish or print them before it ends.
+    """
+    with temporary_folder(spark, "run") as folder, overridden(spark, _SCOPE_SETTING, folder.path):
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut.
 

@@ -81,6 +81,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def all_tables(self) -> list[str]:
+        """The full names of the tables now published in any zone."""
+        return [f"{zone}/{name}" for zone in Folder(self.spark, self.root).subfolders() for name in self.tables(zone)]
+
     def tables(self, zone: str) -> list[str]:
         """Names, without the zone, of the tables now published in it."""
         names = map(unquote, Folder(self.spark, f"{self.root}/{zone}").subfolders())

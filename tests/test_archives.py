@@ -265,3 +265,15 @@ def test_feed_folders_are_matched_by_column_name(spark, tmp_path):
     for folder, table in ((tmp_path, "other"), (tmp_path / "missing", "t")):
         with pytest.raises(FileNotFoundError):
             read_feed_table(spark, folder, table)
+
+
+def test_a_large_feed_file_is_split_over_tasks_unless_its_cells_hold_line_breaks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2k")
+    cells = {"plain": 'a, "b"', "wrapped": "a\nb"}
+    for feed, cell in cells.items():
+        (tmp_path / feed).mkdir()
+        pd.DataFrame({"id": range(1000), "text": cell}).to_csv(tmp_path / feed / "t.txt", index=False)
+    rows = read_feed_table(spark, tmp_path, "t", large_bytes=2048)
+    assert_same_rows(rows, [(feed, f"{number}", cell) for feed, cell in cells.items() for number in range(1000)])
+    tasks = dict(rows_of(rows.selectExpr("feed_id", "spark_partition_id()").distinct().groupBy("feed_id").count()))
+    assert tasks["plain"] > 4 and tasks["wrapped"] == 1

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,7 @@ from ridegauge.plans.serving_database import served_routes
 from ridegauge.queries.catalog import all_queries
 from ridegauge.queries.definitions import definition
 from ridegauge.storage import warehouse as names
+from ridegauge.storage.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -15,6 +17,25 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_every_query_has_more_to_say_than_its_line_in_the_list(capsys):
+    for name in all_queries():
+        main(["describe", name])
+        assert len(capsys.readouterr().out.splitlines()) > 2, name
+
+
+def test_status_fails_until_scores_are_published(warehouse):
+    with pytest.raises(SystemExit, match="no route scores"):
+        main(["status", "--warehouse", warehouse.root])
+
+
+def test_a_command_removes_its_scratch_tables_and_no_others(spark, small_tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(spark.range(3), "kept")
+    before = set(shared.iterdir())
+    main(["query", "route_stop_connectivity", "--tables", small_tables])
+    assert set(shared.iterdir()) == before and kept.count() == 3
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "nothing", "--tables", "anywhere"])
@@ -39,6 +60,7 @@ def test_the_jobs_work_together_on_one_warehouse(small_tables, warehouse, databa
     shutil.copy(f"{small_tables}/feed_payloads.parquet", tmp_path / "landing")
     run("build-marts", "--tables", small_tables)
     run("live", "--folder", tmp_path / "landing", "--checkpoint", tmp_path / "live", "--once", "--window-minutes", 5)
+    assert {names.ROUTE_RELIABILITY, names.ROUTE_WINDOWS} < set(run("status").split())
     windows = warehouse.read(names.ROUTE_WINDOWS)
     assert_same_rows(windows.selectExpr("unix_seconds(window_end) - unix_seconds(window_start)").distinct(), [(300,)])
 

@@ -51,3 +51,16 @@ def test_vehicles_bunch_below_a_quarter_of_their_scheduled_gap(spark, tmp_path):
 def test_a_transfer_is_missed_when_delays_use_up_its_slack(spark, tmp_path):
     data = observed_day(tmp_path, ("A", 1000, 80), ("B", 1200, 60), ("A", 5000, 81), ("B", 5200, 60))
     assert_same_rows(live.missed_transfers(spark, data), [("A", 70, 2, 1, 0.5)])
+
+
+def test_time_is_lost_between_the_stops_where_the_delay_grows(spark, tmp_path):
+    due = {"a": 1000, "b": 1300, "c": 5000}
+    delays = {"t1": (0, 100, 70), "t2": (50, 70, None)}
+    seen = [(name, *visit) for name, lags in delays.items() for visit in zip(due, lags) if visit[1] is not None]
+    polls = [
+        message(number, due[stop_id] + delay, entity(name, "A", [(stop_id, due[stop_id] + delay)]))
+        for number, (name, stop_id, delay) in enumerate(seen)
+    ]
+    calls = [call(name, *visit) for name in delays for visit in due.items()]
+    found = live.segment_time_losses(spark, write_tables(tmp_path, stop_times=calls, feed_messages=polls))
+    assert_same_rows(found, [("A", "a", "b", 2, 300, 60, 100), ("A", "b", "c", 1, 3700, -30, -30)])
