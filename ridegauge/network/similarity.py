@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.fingerprints import fingerprint
 from ridegauge.operators.joins import FEW_SALTS, lookup_join
-from ridegauge.operators.ordering import with_order_blocks, with_running
+from ridegauge.operators.ordering import with_order_blocks, with_row_number
 from ridegauge.storage.scratch import materialize
 
 LEAST_SIMILARITY = 0.5
@@ -51,12 +51,11 @@ def _similar_sets(members: DataFrame, least: Fraction) -> DataFrame:
     # The hash fraction spreads stations that are equally rare over the order blocks.
     rarity = members.groupBy("station_id").agg(F.expr("count(*) + pmod(hash(station_id), 65536) / 65536 AS rarity"))
     members = materialize(lookup_join(members, rarity, ["station_id"], ["set_id"]), "set-members")
-    counted = with_order_blocks(members, "rarity").withColumn("one", F.lit(1))
-    placed = with_running(counted, ["set_id"], ["rarity", "station_id"], "rarer", F.sum, "one")
+    placed = with_row_number(with_order_blocks(members, "rarity"), ["set_id"], ["rarity", "station_id"], "place")
 
     def leading(overlap: Fraction) -> DataFrame:
         """The stations from which on a set can still share ``overlap`` of itself."""
-        enough = f"(size - coalesce(rarer, 0)) * {overlap.denominator} >= size * {overlap.numerator}"
+        enough = f"(size - place + 1) * {overlap.denominator} >= size * {overlap.numerator}"
         return placed.filter(enough).select("station_id", "set_id", "size")
 
     larger, smaller = _as_other(leading(least)), leading(2 * least / (1 + least))

@@ -79,3 +79,9 @@ def with_running(
         .filter("_own_row")
         .drop("_own_row")
     )
+
+
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's place in its group, from 1, by ``order_block`` and then ``order``."""
+    counted = with_running(rows.withColumn("_one", F.lit(1)), keys, order, name, F.sum, "_one")
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_one")

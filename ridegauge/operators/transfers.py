@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ridegauge.functions.clock import HOUR
 from ridegauge.functions.scoring import transfer_risk_percent
 from ridegauge.operators.joins import FEW_SALTS, lookup_join
+from ridegauge.operators.ordering import BLOCK, with_row_number
 from ridegauge.operators.timelines import timeline, with_passed
+from ridegauge.storage.scratch import materialize
 
 # The longest wait that counts as a connection, the time a change takes unless a rule says otherwise,
 # and the transfer_type of a rule that forbids the change.
@@ -84,17 +86,17 @@ def route_transfer_risk(graded: DataFrame) -> DataFrame:
 
 def transfer_hotspots(graded: DataFrame) -> DataFrame:
     """Each station's route-to-route connections, those with the most impossible changes first."""
-    tightest_first = Window.partitionBy("station_id").orderBy(F.desc("too_tight_count"), "route_id", "to_route_id")
-    return (
-        graded.groupBy("station_id", "route_id", "to_route_id")
-        .agg(
-            F.expr("sum(weight) AS transfer_count"),
-            F.expr("sum(if(slack_seconds < 0, weight, 0)) AS too_tight_count"),
-            F.expr(MEAN_RISK),
-            F.expr("sum(weight * wait_seconds) / (60 * sum(weight)) AS avg_buffer_minutes"),
-        )
-        .withColumn("station_rank", F.row_number().over(tightest_first))
+    pairs = graded.groupBy("station_id", "route_id", "to_route_id").agg(
+        F.expr("sum(weight) AS transfer_count"),
+        F.expr("sum(if(slack_seconds < 0, weight, 0)) AS too_tight_count"),
+        F.expr(MEAN_RISK),
+        F.expr("sum(weight * wait_seconds) / (60 * sum(weight)) AS avg_buffer_minutes"),
     )
+    # A station's rows grow with the square of its routes, so they are numbered in blocks.
+    tightest_first = F.struct((-F.col("too_tight_count")).alias("ease"), "route_id")
+    blocked = materialize(pairs, "route-pairs").withColumn(BLOCK, tightest_first)
+    ranked = with_row_number(blocked, ["station_id"], ["to_route_id"], "station_rank")
+    return ranked.select(*pairs.columns, F.col("station_rank").cast("int"))
 
 
 def distinct_arrivals(visits: DataFrame) -> DataFrame:

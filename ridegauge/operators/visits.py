@@ -54,12 +54,13 @@ def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
     """:func:`route_visits` once for each station of the stop.
 
     A call at a stop with several stations is ``ambiguous`` too, and has its weight at the first only,
-    so the result can stand in for the route visits.
+    so the result can stand in for the route visits. ``listings`` is the number of trips rows times the
+    number of stops rows that give the call this route and station.
     """
     stations = (
         stops.filter("stop_id IS NOT NULL")
-        .select("stop_id", station_of_stop().alias("station_id"))
-        .distinct()
+        .groupBy("stop_id", station_of_stop().alias("station_id"))
+        .agg(F.count("*").alias("stop_rows"))
         .selectExpr(
             "*",
             "row_number() OVER (PARTITION BY stop_id ORDER BY station_id) AS station_no",
@@ -71,6 +72,7 @@ def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         "route_id",
         "coalesce(station_id, stop_id) AS station_id",
         "if(station_no > 1, 0, weight) AS weight",
+        "weight * coalesce(stop_rows, 1) AS listings",
         "ambiguous OR coalesce(station_count, 1) > 1 AS ambiguous",
         "starts",
         "start_hour",
@@ -84,15 +86,7 @@ def route_stops(visits: DataFrame) -> DataFrame:
     )
 
 
-def transfer_events(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """Every call with its route and station, once per matching trips row and stops row."""
-    visits = join_trips(stop_times.select(*CALL_COLUMNS), trips.select("trip_id", "route_id"))
-    located = lookup_join(visits, stops.select("stop_id", "parent_station"), ["stop_id"], ["trip_id"], "left")
-    return located.select(
-        "route_id",
-        "trip_id",
-        "stop_id",
-        station_of_stop().alias("station_id"),
-        "arrival_seconds",
-        "departure_seconds",
-    )
+def transfer_events(visits: DataFrame) -> DataFrame:
+    """The :func:`station_visits` written out: every call once per matching trips row and stops row."""
+    repeated = visits.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
+    return repeated.select("route_id", "trip_id", "stop_id", "station_id", "arrival_seconds", "departure_seconds")

@@ -55,7 +55,7 @@ def build_marts(warehouse: Warehouse, raw: Timetable) -> DataFrame:
         risk, _, (_, connected, spacing), frequent = concurrently(
             spark,
             build_transfer_risk,
-            lambda: publish("transfer_events", visits.transfer_events(stop_times, trips, stops)),
+            lambda: publish("transfer_events", visits.transfer_events(calls)),
             build_stop_features,
             build_frequency,
         )

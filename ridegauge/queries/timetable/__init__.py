@@ -130,7 +130,7 @@ def transfer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     The table to look transfers up in by hand. A stop's station is its parent, or else the stop itself. Nothing
     is deduplicated, so a trip or stop that is listed twice doubles its calls.
     """
-    events = visits.transfer_events(*_calls_and_trips(spark, data_dir), read_staged(spark, data_dir, "stops"))
+    events = visits.transfer_events(_station_visits(spark, data_dir))
     return marts.publish_feature(Warehouse.scratch(spark), "transfer_events", events)
 
 
@@ -239,6 +239,9 @@ def _route_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.route_visits(*_calls_and_trips(spark, data_dir))
 
 
+def _station_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.station_visits(*_calls_and_trips(spark, data_dir), read_staged(spark, data_dir, "stops"))
+
+
 def _visits_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staged = read_timetable(spark, data_dir)
-    return materialize(visits.station_visits(staged.stop_times, staged.trips, staged.stops), "visits"), staged.transfers
+    return materialize(_station_visits(spark, data_dir), "visits"), read_staged(spark, data_dir, "transfers")

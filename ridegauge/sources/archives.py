@@ -48,8 +48,8 @@ def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip"
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"the archive folder {folder} does not exist")
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    uris = literal_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    if uris.isEmpty():
+    listed = files.inputFiles()
+    if not listed:
         raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
 
     def names(path: Column) -> list[Column]:
@@ -57,7 +57,10 @@ def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip"
         return [percent_decode(run_id).alias("run_id"), percent_decode(file_name).alias("file_name")]
 
     found = files.select(*names(F.col("path")), "content")
+    if files.count() == len(listed):
+        return found
     # Spark lists files of no bytes but gives no row for them. They are failed downloads, to be reported.
+    uris = literal_frame(spark, [(uri,) for uri in listed], "uri string")
     empty = uris.select(names(percent_decode(F.col("uri")))).join(found, ["run_id", "file_name"], "left_anti")
     return found.union(empty.withColumn("content", F.lit(b"")))
 
