@@ -18,8 +18,11 @@ PASSES_PER_JOB = 8
 
 def station_centrality(stop_times: DataFrame, stops: DataFrame, error: float = RELATIVE_ERROR) -> DataFrame:
     """The ``centrality`` of every station with a call. Values sum to 1 and are each within the relative ``error``."""
-    with materialized(stopping_patterns(stop_times, stops).distinct(), "patterns") as calls:
-        return page_rank(calls.select("station_id").distinct(), hops(calls), error)
+    with (
+        materialized(stopping_patterns(stop_times, stops).distinct(), "patterns") as calls,
+        materialized(hops(calls), "hops") as edges,
+    ):
+        return page_rank(calls.select("station_id").distinct(), edges, error)
 
 
 def hops(calls: DataFrame) -> DataFrame:

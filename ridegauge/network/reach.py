@@ -49,9 +49,10 @@ def earliest_arrivals(
 
     # The cost of a station is the time from which one can board there: the change counts as part of a ride.
     with materialized(timed, "calls") as calls:
+        still_to_come = calls.filter(f"arrival_seconds >= {start} OR departure_seconds >= {start}")
 
         def ride_on(reached: DataFrame) -> DataFrame:
-            known = lookup_join(calls, reached, ["station_id"], TRIP, "left")
+            known = lookup_join(still_to_come, reached, ["station_id"], TRIP, "left")
             # Where a trip's times run backwards, boarding further on can be the earlier departure.
             boarded = (
                 known.filter("improved AND departure_seconds >= cost")

@@ -22,15 +22,19 @@ def publish_feature(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFra
     return warehouse.table(f"features/{name}").replace(rows)
 
 
-def build_marts(warehouse: Warehouse, raw: Timetable) -> DataFrame:
+def build_marts(warehouse: Warehouse, raw: Timetable, strict: bool = False) -> DataFrame:
     """Replace the four staged tables, the eight feature tables and both marts; return the score mart.
 
     Each table is published whole and only after those it is built from. Tables that do not depend
-    on each other are built at the same time.
+    on each other are built at the same time. With ``strict``, staging is done by :func:`stage_strictly`.
     """
     spark = warehouse.spark
-    staging = (partial(publish_staged, warehouse, rows, table) for table, rows in raw._asdict().items())
-    stop_times, trips, stops, rules = concurrently(spark, *staging)
+    if strict:
+        stage_strictly(warehouse, raw)
+        stop_times, trips, stops, rules = (warehouse.read(f"staged/{table}") for table in raw._fields)
+    else:
+        staging = (partial(publish_staged, warehouse, rows, table) for table, rows in raw._asdict().items())
+        stop_times, trips, stops, rules = concurrently(spark, *staging)
     publish = partial(publish_feature, warehouse)
 
     with materialized(visits.station_visits(stop_times, trips, stops), "visits") as calls:

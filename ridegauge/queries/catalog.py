@@ -17,3 +17,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, inspect.Parameter]:
+    """What can be chosen about a query beside its session and input folder. Each has a default."""
+    return dict(list(inspect.signature(query).parameters.items())[2:])

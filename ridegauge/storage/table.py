@@ -12,6 +12,7 @@ storage's lifecycle policy may reclaim.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -24,11 +25,14 @@ from pyspark.sql.types import LongType, StructType
 from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 type Partition = int | None
 type Marks = Mapping[str, int]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 APPENDED, REWRITTEN = "write=append-", "write=rewrite-"
+COMMIT_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,10 @@ class _Version:
     def folders_in(self, partitions: Collection[Partition]) -> set[str]:
         return {name for name, partition in self.folders.items() if partition in partitions}
 
+    def has_rewritten(self, partitions: Collection[Partition], since: "_Version") -> bool:
+        before, now = since.folders_in(partitions), self.folders_in(partitions)
+        return bool(before - now) or any(name.startswith(REWRITTEN) for name in now - before)
+
     def has_reached(self, marks: Marks) -> bool:
         return any(name in self.marks and self.marks[name] >= mark for name, mark in marks.items())
 
@@ -208,17 +216,24 @@ class Table:
         replaced: Collection[Partition],
         marks: Marks | None = None,
     ) -> _Version:
-        latest, marks = self._current(), dict(marks or {})
-        if latest.has_reached(marks):
-            return latest
+        marks, outdated = dict(marks or {}), base.folders_in(replaced)
         rewritten = {*replaced, *(partition for name, partition in added.items() if name.startswith(REWRITTEN))}
-        before, now, outdated = base.folders_in(rewritten), latest.folders_in(rewritten), base.folders_in(replaced)
-        if before - now or any(name.startswith(REWRITTEN) for name in now - before):
-            raise FileExistsError(f"another writer has rewritten the same partitions of {self.path}")
-        kept = {name: partition for name, partition in latest.folders.items() if name not in outdated}
-        if kept and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():
-            raise ValueError(f"{schema.simpleString()} does not match the rows stored at {self.path}")
-        return self._publish(_Version(latest.number + 1, schema.jsonValue(), kept | added, latest.marks | marks))
+        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
+            latest = self._current()
+            if latest.has_reached(marks):
+                return latest
+            if latest.has_rewritten(rewritten, since=base):
+                raise FileExistsError(f"another writer has rewritten the same partitions of {self.path}")
+            kept = {name: partition for name, partition in latest.folders.items() if name not in outdated}
+            if kept and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():
+                raise ValueError(f"{schema.simpleString()} does not match the rows stored at {self.path}")
+            following = _Version(latest.number + 1, schema.jsonValue(), kept | added, latest.marks | marks)
+            try:
+                return self._publish(following)
+            except FileExistsError:
+                # Another writer took the version number, perhaps with a change to quite different partitions.
+                if not attempts_left:
+                    raise
 
     def _folders_of(self, write: str) -> dict[str, Partition]:
         if not self.layout.partition_by:
@@ -229,6 +244,7 @@ class Table:
 
     def _publish(self, version: _Version) -> _Version:
         self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.path)
         return version
 
     def _current(self) -> _Version:

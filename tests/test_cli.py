@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 
 from ridegauge.cli import main
+from ridegauge.plans.incremental import IncrementalTable
 from ridegauge.plans.serving_database import served_routes
 from ridegauge.queries.catalog import all_queries
 from ridegauge.queries.definitions import definition
 from ridegauge.storage import warehouse as names
 from ridegauge.storage.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
+from tests.samples import zipped
 
 
 def test_list_describes_every_query(capsys):
@@ -51,6 +53,34 @@ def test_a_query_result_can_be_written(spark, small_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(definition("latest_route_risk"), small_tables))
 
 
+def test_query_parameters_can_be_set(spark, small_tables, tmp_path):
+    command = ["query", "service_date_frequency", "--tables", small_tables, "--output", f"{tmp_path}/out"]
+    for mistake in ("first=soon", "days=1"):
+        with pytest.raises(SystemExit, match=mistake):
+            main([*command, "--set", mistake])
+    main([*command, "--set", "first=2026-05-13", "--set", "last=2026-05-13"])
+    first_day = spark.read.parquet(f"{tmp_path}/out").selectExpr("string(date(min(hour_start)))")
+    assert_same_rows(first_day, [("2026-05-13",)])
+
+
+def test_a_named_stream_runs_over_what_has_landed(small_tables, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{small_tables}/feed_messages.parquet", tmp_path / "landing")
+    folders = ["--folder", f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress", "--warehouse", warehouse.root]
+    main(["stream", "trip-sessions", "--once", *folders])
+    assert_same_rows(warehouse.read(names.TRIP_SESSIONS), run_sql(definition("stream_trip_sessions"), small_tables))
+
+
+def test_feeds_are_merged_from_a_folder_of_runs(warehouse, tmp_path):
+    for run_id, feed, trip_id in [("1", "a", "old"), ("1", "b", "same"), ("2", "a", "new"), ("2", "b", "same")]:
+        run = tmp_path / "downloads" / f"run_id={run_id}"
+        run.mkdir(parents=True, exist_ok=True)
+        (run / f"{feed}.zip").write_bytes(zipped({"trips.txt": f"trip_id\n{trip_id}\n"}))
+    main(["merge-feeds", "--archives", f"{tmp_path}/downloads", "--warehouse", warehouse.root])
+    merged = IncrementalTable(warehouse).read()
+    assert_same_rows(merged.select("trip_id", "loaded_run_id"), [("new", "2"), ("same", "1")])
+
+
 def test_the_jobs_work_together_on_one_warehouse(small_tables, warehouse, database, tmp_path, capsys):
     def run(*arguments) -> str:
         main([*map(str, arguments), "--warehouse", warehouse.root])
@@ -58,7 +88,8 @@ def test_the_jobs_work_together_on_one_warehouse(small_tables, warehouse, databa
 
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{small_tables}/feed_payloads.parquet", tmp_path / "landing")
-    run("build-marts", "--tables", small_tables)
+    run("build-marts", "--tables", small_tables, "--strict")
+    assert not warehouse.read("quarantine/stop_times").isEmpty()
     run("live", "--folder", tmp_path / "landing", "--checkpoint", tmp_path / "live", "--once", "--window-minutes", 5)
     assert {names.ROUTE_RELIABILITY, names.ROUTE_WINDOWS} < set(run("status").split())
     windows = warehouse.read(names.ROUTE_WINDOWS)

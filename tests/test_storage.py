@@ -75,6 +75,19 @@ def test_writers_conflict_only_when_they_rewrite_the_same_partition(table, rows)
     assert texts(table) == "abcdefg"
 
 
+def test_a_writer_that_loses_its_version_number_takes_the_next(table, rows, monkeypatch):
+    publish = Table._publish
+
+    def publish_after_another_writer(own, version):
+        monkeypatch.undo()
+        table.drop_partitions({1})
+        return publish(own, version)
+
+    monkeypatch.setattr(Table, "_publish", publish_after_another_writer)
+    table.upsert(rows((2, "B")), ["id"])
+    assert texts(table) == "Bad"
+
+
 def test_merging_files_keeps_the_rows_and_the_marks(table, rows):
     for _ in range(2):
         table.append(rows((3, "e")), {"stream": 0})
