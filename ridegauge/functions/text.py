@@ -56,9 +56,8 @@ def service_seconds(column: str) -> Column:
 
 def has_unreadable_piece(column: str) -> Column:
     """Whether the hours, minutes or seconds of a time are written, but not as an integer."""
-    pieces = (f"split_part({column}, ':', {place})" for place in (1, 2, 3))
-    unreadable = " OR ".join(f"{piece} != '' AND {_integer(piece)} IS NULL" for piece in pieces)
-    return F.expr(f"NOT {_is_all(column, PLAIN_TIME_TEXT)} AND ({unreadable})")
+    unreadable = f"exists(slice(split({column}, ':', 4), 1, 3), piece -> piece != '' AND {_integer('piece')} IS NULL)"
+    return F.expr(f"NOT {_is_all(column, PLAIN_TIME_TEXT)} AND {unreadable}")
 
 
 def percent_decode(text: Column) -> Column:

@@ -68,9 +68,9 @@ def with_delay(dated: DataFrame, scheduled: DataFrame) -> DataFrame:
     return matched.withColumn("delay_seconds", F.try_subtract("day_seconds", "scheduled_seconds"))
 
 
-def delay_sums(predictions: DataFrame, stop_times: DataFrame, minutes: int, late: int = LATE_SECONDS) -> DataFrame:
-    """Predicted delay against the timetable per route and window, in a form that :func:`delay_windows` pools."""
-    delayed = with_delay(with_service_day(timed(predictions)), scheduled_arrivals(stop_times, predictions))
+def delay_sums(predictions: DataFrame, scheduled: DataFrame, minutes: int, late: int = LATE_SECONDS) -> DataFrame:
+    """Delay against :func:`scheduled_arrivals` per route and window, in a form that :func:`delay_windows` pools."""
+    delayed = with_delay(with_service_day(timed(predictions)), scheduled)
     return (
         delayed.withColumns(window_bounds(F.col("feed_timestamp"), minutes))
         .groupBy(*ROUTE_WINDOW_KEY)
@@ -179,7 +179,8 @@ def segment_losses(observed: DataFrame) -> DataFrame:
 def prediction_errors(predictions: DataFrame, observed: DataFrame) -> DataFrame:
     """The predictions made before the last one for an observed arrival, with their ``error_seconds``.
 
-    The error is positive if the vehicle came later than predicted.
+    The error is positive if the vehicle came later than predicted. If ``observed`` is a stored table, its true
+    size can spare the predictions a shuffle.
     """
     outcomes = observed.selectExpr(
         "replace(string(service_date), '-') AS start_date", *CALL, "feed_timestamp AS observed_at", "observed_time"

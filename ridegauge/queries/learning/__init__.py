@@ -23,8 +23,8 @@ def learn_arrival_correction(spark: SparkSession, data_dir: str, warehouse: Ware
     a prediction corrects it. The model is saved in ``warehouse``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    errors = observed.prediction_errors(flatten_predictions(spark, data_dir), observed_arrival_delays(spark, data_dir))
-    errors = materialize(errors, "prediction-errors")
+    arrivals = materialize(observed_arrival_delays(spark, data_dir), "observed")
+    errors = materialize(observed.prediction_errors(flatten_predictions(spark, data_dir), arrivals), "errors")
     first_day = _is_earliest(errors, "start_date")
     model = arrival_correction.train(errors.filter(first_day)).save(warehouse.table(ARRIVAL_MODEL))
     return arrival_correction.with_predicted_error(errors.filter(~first_day), model).select(

@@ -8,7 +8,7 @@ from ridegauge.functions.text import percent_decode, unless_missing
 from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.staging import Timetable
 from ridegauge.schemas import all_text
-from ridegauge.session import literal_frame
+from ridegauge.session import literal_frame, overridden, parallelism
 from ridegauge.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -27,7 +27,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: i
     however many layouts there are, and each row picks them by its own file's header.
     """
     files = f"{folder}/*/{table}.txt"
-    lines = _lines(spark, files)
+    lines = _open(spark, files, "text")
     headers = materialize(_headers(lines), "headers")
     last_places = headers.select(F.posexplode("names")).groupBy("col").agg(F.max("pos")).collect()
     if not last_places:
@@ -36,7 +36,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: i
     cells = [f"cell_{place}" for place in range(1 + max(place for _, place in last_places))]
 
     def scan(wanted: Column, whole_files: bool) -> DataFrame:
-        records = spark.read.csv(files, all_text(*cells), header=True, multiLine=whole_files, escape='"')
+        records = _open(spark, files, "csv", all_text(*cells), header=True, multiLine=whole_files, escape='"')
         return records.filter(wanted).select("_metadata.file_path", F.array(*cells).alias("cells"))
 
     splittable = _splittable_files(lines, large_bytes)
@@ -65,9 +65,11 @@ def read_feed_timetable(spark: SparkSession, folder: str) -> Timetable:
         return Timetable(*required, literal_frame(spark, [], "feed_id string"))
 
 
-def _lines(spark: SparkSession, files: str) -> DataFrame:
+def _open(spark: SparkSession, files: str, file_format: str, schema: str | None = None, **options) -> DataFrame:
     try:
-        return spark.read.text(files)
+        # By default Spark lists files with one task for each.
+        with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(parallelism(spark))):
+            return spark.read.load(files, file_format, schema, **options)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

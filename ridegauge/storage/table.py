@@ -16,7 +16,7 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,14 @@ class Layout:
 
     ``partition_by`` names an integer column with one folder per value. If ``derived_as`` is given,
     the column is computed by that SQL expression and hidden from readers. ``cluster_by`` sorts the
-    files by those columns, so that filters on them skip most of the data.
+    files by those columns, so that filters on them skip most of the data. A ``log`` gets its rows roughly
+    in the order of its partitions, so each task writes its own without a shuffle.
     """
 
     partition_by: str | None = None
     derived_as: str | None = None
     cluster_by: tuple[str, ...] = ()
+    log: bool = False
 
     def partition_value(self) -> Column:
         return F.expr(self.derived_as or self.partition_by)
@@ -55,6 +57,8 @@ class Layout:
         """Bring the rows of a partition or cluster together. One that is too large for a file is split."""
         if self.derived_as:
             rows = rows.withColumn(self.partition_by, self.partition_value())
+        if self.log:
+            return rows
         if self.partition_by:
             return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
         if self.cluster_by:
@@ -170,7 +174,8 @@ class Table:
         """Rewrite the partitions that appends have scattered over several folders."""
         folder_counts = Counter(self._current().folders.values())
         if scattered := {partition for partition, count in folder_counts.items() if count > 1}:
-            self.rewrite(lambda stored: stored.hint("rebalance"), scattered)
+            gathering = Table(self.spark, self.path, replace(self.layout, log=False))
+            gathering.rewrite(lambda stored: stored.hint("rebalance"), scattered)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         base = self._current()

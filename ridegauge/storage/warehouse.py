@@ -33,9 +33,9 @@ UNDECODABLE_PAYLOADS = "rejects/payloads"
 UNREADABLE_ARCHIVES = "rejects/archives"
 
 
-def hourly(epoch_seconds: str) -> Layout:
+def hourly(epoch_seconds: str, log: bool = False) -> Layout:
     """One partition per hour since 1970 of the given SQL expression."""
-    return Layout("epoch_hour", f"floor({epoch_seconds} / 3600)")
+    return Layout("epoch_hour", f"floor({epoch_seconds} / 3600)", log=log)
 
 
 BY_WINDOW_END = hourly("unix_seconds(window_end)")
@@ -55,8 +55,8 @@ LAYOUTS = {
     FEED_ACTIVITY: BY_WINDOW_END,
     "backfill": BY_WINDOW_END,
     HOURLY_DRIFT: hourly("unix_seconds(hour_start)"),
-    SNAPSHOTS: hourly("feed_timestamp"),
-    DRIFT_SIGNALS: hourly("feed_timestamp"),
+    SNAPSHOTS: hourly("feed_timestamp", log=True),
+    DRIFT_SIGNALS: hourly("feed_timestamp", log=True),
     TRIP_SESSIONS: hourly("unix_seconds(last_seen)"),
 }
 

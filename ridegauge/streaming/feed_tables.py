@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from ridegauge.functions.clock import HOUR
 from ridegauge.operators import feed_checks, observed, sessions
 from ridegauge.operators.drift import ROUTE_WINDOW_KEY, WINDOW_MINUTES
-from ridegauge.operators.predictions import feed_timestamp, flatten
+from ridegauge.operators.predictions import ARRIVAL_ORDER, feed_timestamp, flatten
 from ridegauge.operators.stored_windows import RETENTION_HOURS
 from ridegauge.schemas import DELAY_WINDOW, TRIP_SESSION
+from ridegauge.storage.scratch import materialized
 from ridegauge.storage.table import Marks, Partition, Table
 from ridegauge.storage.warehouse import DELAY_WINDOWS, FEED_ACTIVITY, SNAPSHOTS, TRIP_SESSIONS, Warehouse, hourly
 from ridegauge.streaming.batches import WindowSums, for_each_batch
@@ -96,8 +97,10 @@ def serve_schedule_delay(
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         timetable = warehouse.read("staged/stop_times") if stop_times is None else stop_times
-        touched = sums.add(observed.delay_sums(batch, timetable, minutes), marks)
+        # Written out, the live trips' part of the timetable has its true size, which is far below the batch's.
+        with materialized(observed.scheduled_arrivals(timetable, batch), "scheduled") as scheduled:
+            touched = sums.add(observed.delay_sums(batch, scheduled, minutes), marks)
         if touched.hours:
             windows.upsert(observed.delay_windows(touched.sums), ROUTE_WINDOW_KEY, touched.hours)
 
-    return for_each_batch(flatten(messages), checkpoint, apply)
+    return for_each_batch(flatten(messages).drop(*ARRIVAL_ORDER), checkpoint, apply)

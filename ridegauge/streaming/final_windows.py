@@ -23,6 +23,7 @@ from ridegauge.streaming.reliability import stamped
 # The table's mark for the epoch second up to which windows have been written.
 CLOSED_THROUGH = "closed_through"
 DROP_REPORT = "message_id bigint, feed string, feed_timestamp bigint, lateness_seconds bigint, signal_count bigint"
+UNUSED_COLUMNS = ("entity_no", "update_no", "arrival_time", "previous_arrival_time")
 
 
 def final_route_windows(
@@ -43,7 +44,7 @@ def final_route_windows(
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         closed = final.marks().get(CLOSED_THROUGH)
-        with materialized(signals_of(batch), "signals") as signals:
+        with materialized(signals_of(batch).drop(*UNUSED_COLUMNS), "signals") as signals:
             clock = None if closed is None else closed + lateness_seconds
             timed = drift.with_lateness(drift.signals_per_message(signals), minutes, clock)
             too_late = timed.filter(F.col("lateness_seconds") >= lateness_seconds).to(StructType.fromDDL(DROP_REPORT))

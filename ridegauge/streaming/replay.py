@@ -22,9 +22,13 @@ def replay(recorded: DataFrame, order: str, job: Callable[[DataFrame], DataStrea
     while the job is stopped, so that its files make one micro-batch, and the job then resumes.
     """
     spark = recorded.sparkSession
-    needed = math.ceil(estimated_bytes(recorded) / BATCH_BYTES_PER_CORE / spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    batches = max(batches, math.ceil(estimated_bytes(recorded) / BATCH_BYTES_PER_CORE / cores))
+    # A recording is stored in order, so a range would otherwise lie in too few files to keep all cores busy.
+    rows_per_file = math.ceil(recorded.count() / batches / cores)
     with temporary_folder(spark, "replay") as folder:
-        with_order_blocks(recorded, order, max(batches, needed)).write.parquet(folder.path, partitionBy=BLOCK)
+        ranges = with_order_blocks(recorded, order, batches)
+        ranges.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, partitionBy=BLOCK)
         waiting = {int(float(name.partition("=")[2])): name for name in folder.subfolders() if name.startswith(BLOCK)}
         writer = job(folder_stream(spark, f"{folder.path}/landed-*", recorded.schema)).trigger(availableNow=True)
         for number in sorted(waiting):

@@ -95,6 +95,15 @@ def test_merging_files_keeps_the_rows_and_the_marks(table, rows):
     assert texts(table) == "abcde" and len(table.read().inputFiles()) == 3
 
 
+def test_a_log_is_written_by_the_tasks_that_hold_its_rows_and_can_be_merged_later(spark, tmp_path):
+    log = Table(spark, tmp_path / "log", Layout("hundreds", "id div 100", log=True))
+    for _ in range(2):
+        log.append(spark.range(0, 40, numPartitions=4))
+    assert len(log.read().inputFiles()) == 8
+    log.merge_files()
+    assert len(log.read().inputFiles()) == 1 and log.read().count() == 80
+
+
 def test_rows_of_another_schema_cannot_be_added(table, rows):
     with pytest.raises(ValueError):
         table.append(rows((1, "a")).drop("text"))
