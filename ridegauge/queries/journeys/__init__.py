@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.operators import journeys, route_scores, sketches, stored_windows
-from ridegauge.plans.journeys import answer_requests, ranked_itineraries, set_failures_aside
+from ridegauge.plans.journeys import answer_requests, plan_and_rank, ranked_itineraries, set_failures_aside
 from ridegauge.queries.journeys.inputs import current_route_worth, explained_scores, read_requests
 from ridegauge.sources import router_answers
-from ridegauge.sources.tables import read_table
+from ridegauge.sources.tables import read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
 
@@ -60,6 +60,16 @@ def rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), routes)
 
 
+def rank_planned_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request from the timetable alone, without an outside geocoder or router.
+
+    Place names stand in for missing coordinates, ``plan_journeys`` finds the itineraries, and they are ranked
+    as in ``rank_journeys``. Each leg also names its trip, stops and times.
+    """
+    requests, routes = read_requests(spark, data_dir), current_route_worth(spark, data_dir)
+    return plan_and_rank(Warehouse.scratch(spark), requests, read_timetable(spark, data_dir), routes)
+
+
 def recommended_vs_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the travel time that following the recommendation costs against the fastest option.
 
