@@ -43,9 +43,14 @@ def drift_signals(predictions: DataFrame, expiry_seconds: int | None = None) ->
     return _with_drift(signals.drop("previous_feed_timestamp"))
 
 
+def recorded_predictions(messages: DataFrame) -> DataFrame:
+    """The predictions of a table of messages, with their ``feed`` and order blocks over ``message_id``."""
+    return flatten(with_order_blocks(messages, "message_id"), ["feed", BLOCK])
+
+
 def recorded_signals(messages: DataFrame, expiry_seconds: int | None = None) -> DataFrame:
     """The :func:`drift_signals` of a table of messages, with their ``feed``."""
-    return drift_signals(flatten(with_order_blocks(messages, "message_id"), ["feed", BLOCK]), expiry_seconds)
+    return drift_signals(recorded_predictions(messages), expiry_seconds)
 
 
 def cleaned_signals(predictions: DataFrame) -> DataFrame:
@@ -106,8 +111,25 @@ def route_windows(sums: DataFrame) -> DataFrame:
     return _windows(sums, ROUTE_WINDOW_KEY, {"trip_count": "trip_id", "stop_count": "stop_id"})
 
 
-def signals_per_message(signals: DataFrame) -> DataFrame:
-    return signals.groupBy("message_id", "feed", "feed_timestamp", BLOCK).agg(F.count("*").alias("signal_count"))
+def signals_per_message(predictions: DataFrame) -> DataFrame:
+    """The ``signal_count`` of each message that has signals. ``predictions`` need order blocks and are read twice.
+
+    Every prediction but the first of its trip and stop is a signal, so they can be counted without being linked.
+    """
+    firsts = (
+        predictions.groupBy("trip_id", "stop_id")
+        .agg(F.min("message_id").alias("message_id"))
+        .groupBy("message_id")
+        .agg(F.count("*").alias("first_count"))
+    )
+    message = ["message_id", "feed", "feed_timestamp", BLOCK]
+    return (
+        predictions.groupBy(message)
+        .count()
+        .join(firsts, "message_id", "left")
+        .selectExpr(*message, "count - coalesce(first_count, 0) AS signal_count")
+        .filter("signal_count > 0")
+    )
 
 
 def with_lateness(messages: DataFrame, minutes: int = WINDOW_MINUTES, clock: int | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def late_signal_audit(spark: SparkSession, data_dir: str, minutes: int = drift.W
     A signal is late if an earlier message of any feed gave a signal from the end of its window or beyond. The
     counts are what ``stream_on_time_route_windows`` would drop with no lateness allowed, and with two minutes.
     """
-    messages = drift.signals_per_message(drift.recorded_signals(read_messages(spark, data_dir)))
+    messages = drift.signals_per_message(drift.recorded_predictions(read_messages(spark, data_dir)))
     return drift.late_signals_per_feed(drift.with_lateness(materialize(messages, "messages"), minutes))
 
 

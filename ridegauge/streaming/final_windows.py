@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ridegauge.operators import drift
+from ridegauge.operators.ordering import with_order_blocks
 from ridegauge.operators.predictions import flatten
 from ridegauge.schemas import ROUTE_WINDOW
 from ridegauge.session import concurrently
@@ -17,13 +18,12 @@ from ridegauge.storage.scratch import materialized
 from ridegauge.storage.table import Marks, Table
 from ridegauge.storage.warehouse import DROPPED_SIGNALS, FINAL_ROUTE_WINDOWS, Warehouse
 from ridegauge.streaming.batches import WindowSums, for_each_batch
-from ridegauge.streaming.memory import signals_of, with_remembered
+from ridegauge.streaming.memory import with_remembered
 from ridegauge.streaming.reliability import stamped
 
 # The table's mark for the epoch second up to which windows have been written.
 CLOSED_THROUGH = "closed_through"
 DROP_REPORT = "message_id bigint, feed string, feed_timestamp bigint, lateness_seconds bigint, signal_count bigint"
-UNUSED_COLUMNS = ("entity_no", "update_no", "arrival_time", "previous_arrival_time")
 
 
 def final_route_windows(
@@ -44,17 +44,18 @@ def final_route_windows(
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         closed = final.marks().get(CLOSED_THROUGH)
-        with materialized(signals_of(batch).drop(*UNUSED_COLUMNS), "signals") as signals:
+        blocked = with_order_blocks(batch, "message_id")
+        with materialized(drift.signals_per_message(blocked), "messages") as counted:
             clock = None if closed is None else closed + lateness_seconds
-            timed = drift.with_lateness(drift.signals_per_message(signals), minutes, clock)
+            timed = drift.with_lateness(counted, minutes, clock)
             too_late = timed.filter(F.col("lateness_seconds") >= lateness_seconds).to(StructType.fromDDL(DROP_REPORT))
             with materialized(too_late, "late-messages") as late:
-                in_time = signals.join(late, "message_id", "left_anti")
+                in_time = drift.drift_signals(blocked).join(late, "message_id", "left_anti")
                 *_, (clock,) = concurrently(
                     warehouse.spark,
                     lambda: sums.add(drift.window_sums(in_time, minutes), marks),
                     lambda: dropped.append(late, marks),
-                    signals.agg(F.max("feed_timestamp")).first,
+                    counted.agg(F.max("feed_timestamp")).first,
                 )
         # Closing comes last, so a micro-batch that is repeated before it finds the clock unchanged.
         if clock is not None:
