@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.session import estimated_bytes
+from ridegauge.session import ADAPTIVE_EXECUTION, estimated_bytes
+
+SKEW_JOINS = "spark.sql.adaptive.skewJoin.enabled"
 
 # Copies of a lookup that is far smaller than its facts, and of one that is not, such as trips beside calls.
 DEFAULT_SALTS = 8
@@ -28,13 +30,18 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``facts`` is left to a single task.
 
-    A lookup that is small enough is broadcast. A larger one is repeated ``salts`` times, and each
-    fact goes to the copy chosen by a hash of its ``spread_by`` columns, which a retried task
-    reproduces. The salt also makes both sides plain shuffles, the only shape in which adaptive
-    execution can split a partition that is still too large.
+    A lookup that is small enough is broadcast. With a larger one, adaptive execution measures the
+    shuffled partitions and splits those that are too large, so only hot keys have their lookup rows
+    read twice. It can do that only if both sides are plain shuffles, which one more join column ensures.
+
+    Where it is switched off, that column is a salt: the lookup is repeated ``salts`` times, and each fact
+    goes to the copy chosen by a hash of its ``spread_by`` columns, which a retried task reproduces.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {salts})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    if all(facts.sparkSession.conf.get(setting).lower() == "true" for setting in (ADAPTIVE_EXECUTION, SKEW_JOINS)):
+        own = every = f"hash(try_cast({on[0]} AS {facts.schema[on[0]].dataType.simpleString()})) & 1"
+    else:
+        own, every = f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))", f"explode(sequence(0, {salts - 1}))"
+    salted, copies = facts.selectExpr("*", f"{own} AS _salt"), lookup.selectExpr("*", f"{every} AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
