@@ -201,11 +201,13 @@ def decoded_texts(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
 
 def _chunk_offsets(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Cut texts before the last space or line feed of some white space, and between a letter and its punctuation."""
-    is_border = np.zeros((256, 256), bool)
-    is_border[np.ix_(list(b" \n"), [byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS])] = True
-    is_border[np.ix_(list(string.ascii_letters.encode()), list(b".,:;!?"))] = True
-    borders = np.flatnonzero(is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
-    return np.sort(np.concatenate([borders, offsets]))
+    # For each two bytes, whether to cut before the first of them (0), before the second (1) or not at all.
+    cut_at = np.full((256, 256), -1, np.int8)
+    cut_at[np.ix_(list(b" \n"), [byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS])] = 0
+    cut_at[np.ix_(list(string.ascii_letters.encode()), list(b".,:;!?"))] = 1
+    steps = cut_at.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    pairs = np.flatnonzero(steps >= 0)
+    return np.sort(np.concatenate([pairs + steps[pairs], offsets]))
 
 
 def _word_splitter(word_rules: str) -> Callable[[str], list[str]]:
