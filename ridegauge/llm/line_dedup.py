@@ -44,9 +44,8 @@ def _cleaned(docs: DataFrame, window: int) -> DataFrame:
         filled.alias("filled"),
     )
     later = gaps(F.col("firsts"), F.lit(0), F.array_size("filled") - window + 1)
-    covered = F.transform(
-        later, lambda run: span(F.get("filled", run["start"]), F.get("filled", run["stop"] + window - 2) + 1)
-    )
+    numbers = F.flatten(F.transform(later, lambda run: F.sequence(run["start"], run["stop"] - 1)))
+    covered = F.transform(numbers, lambda at: span(F.get("filled", at), F.get("filled", at + window - 1) + 1))
     free = gaps(covered, F.lit(0), F.array_size("lines"))
     kept = F.flatten(F.transform(free, lambda run: F.slice("lines", run["start"] + 1, run["stop"] - run["start"])))
     return (
