@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ridegauge.llm.arrays import as_matrix, places_in_runs
@@ -21,9 +21,10 @@ from ridegauge.llm.corpus import all_finite, dealt_out, stored
 
 HIT = "query_id long, vec_id long, score long, copies long"
 
-# Below these squared lengths, every score and every difference of two is exact in a long, or even in a double.
-LONG_MASS = 2**61
-DOUBLE_MASS = 2**51
+# While scores stay below these, they and their differences are exact in a double, or in a long.
+EXACT_IN_DOUBLE = 2**51
+EXACT_IN_LONG = 2**61
+HIGHEST_SCORE = 2**63 - 1
 
 DIMENSIONS_PER_STEP = 8
 QUERIES_PER_TILE = 32
@@ -46,7 +47,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_componen
 
     A query never finds its own id. Queries of one id share one ranking, whereas a repeated candidate is ranked
     each time. Shorter vectors count as padded with zeros. A row takes no part if its id, its vector or a
-    component is null, or if its squared length reaches 2^61, which a long could not score.
+    component is null. A score that no long can hold counts as 2^63 - 1, with its sign.
     """
     queries, query_count, query_width = _distinct_vectors(queries, "queries")
     candidates, candidate_count, candidate_width = _distinct_vectors(candidates, "candidates")
@@ -71,11 +72,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_componen
 
 def _distinct_vectors(rows: DataFrame, label: str) -> tuple[DataFrame, int, int]:
     """The different usable rows with their ``copies``, their number, and the size of the longest vector."""
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     counted = rows.groupBy(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).count()
     # Stored first, so that the optimizer cannot copy the expression behind a vector into this filter.
-    counted = stored(counted.toDF("vec_id", "vector", "copies").withColumn("mass", mass), label)
-    usable = counted.filter(F.col("vec_id").isNotNull() & (F.col("mass") < LONG_MASS)).drop("mass")
+    counted = stored(counted.toDF("vec_id", "vector", "copies"), label)
+    usable = counted.filter(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     count, width = usable.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     return usable, count, width or 0
 
@@ -88,7 +88,7 @@ def _every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _in_grid(rows: DataFrame, query_block: Column, candidate_block: Column):
+def _in_grid(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
     cells = rows.select("*", query_block.alias("query_block"), candidate_block.alias("candidate_block"))
     return dealt_out(cells, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
 
@@ -105,7 +105,7 @@ class _Columns(NamedTuple):
 
 
 def _as_columns(ids: np.ndarray, values: np.ndarray) -> _Columns:
-    masses = np.add.reduceat(np.square(values, dtype=float), np.arange(0, len(values), DIMENSIONS_PER_STEP))
+    masses = np.add.reduceat(np.square(values.astype(float)), np.arange(0, len(values), DIMENSIONS_PER_STEP))
     remaining = np.zeros_like(masses)
     # A little is added so that rounding cannot make a bound too tight.
     remaining[:-1] = np.sqrt(np.cumsum(masses[:0:-1], axis=0)[::-1]) * (1 + 1e-9)
@@ -113,10 +113,11 @@ def _as_columns(ids: np.ndarray, values: np.ndarray) -> _Columns:
 
 
 def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, width: int, k: int) -> pa.Table:
-    asking, offered = (as_matrix(block["vector"], width).astype(float) for block in (query_block, candidate_block))
-    heaviest_first = np.argsort(-np.square(asking).sum(axis=0) * np.square(offered).sum(axis=0))
-    mass = max(np.square(matrix).sum(axis=1).max(initial=0) for matrix in (asking, offered))
-    exact = np.float64 if mass < DOUBLE_MASS else np.int64
+    asking, offered = (as_matrix(block["vector"], width) for block in (query_block, candidate_block))
+    masses = [np.square(matrix, dtype=float) for matrix in (asking, offered)]
+    heaviest_first = np.argsort(-math.prod(mass.sum(axis=0) for mass in masses))
+    largest_score = math.prod(math.sqrt(mass.sum(axis=1).max(initial=1)) for mass in masses)
+    exact = np.float64 if largest_score < EXACT_IN_DOUBLE else np.int64 if largest_score < EXACT_IN_LONG else object
     queries = _as_columns(query_block["vec_id"].to_numpy(), asking.T[heaviest_first].astype(exact, order="C"))
     candidates = _as_columns(candidate_block["vec_id"].to_numpy(), offered.T[heaviest_first].astype(exact, order="C"))
 
@@ -131,7 +132,8 @@ def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, width: int,
 def _best(queries: _Columns, candidates: _Columns, k: int) -> np.ndarray:
     """Three rows, the query, candidate and score of each hit. Small tiles come first, to find a bar early."""
     best = np.zeros((3, 0), np.int64)
-    bar = np.full(len(queries.ids), -2 * LONG_MASS, queries.values.dtype)
+    exact = queries.values.dtype
+    bar = np.full(len(queries.ids), -2 * EXACT_IN_LONG if exact == np.int64 else -math.inf, exact)
     start, size = 0, FIRST_TILE
     while start < len(candidates.ids):
         best = np.concatenate([best, _reaching(queries, candidates.part(start, size), bar) + [[0], [start], [0]]], 1)
@@ -139,7 +141,7 @@ def _best(queries: _Columns, candidates: _Columns, k: int) -> np.ndarray:
         places = places_in_runs(best[0])
         asker, _, score = best[:, places == k - 1]
         # Ids ascend, so a later candidate has to beat the k-th score, not only equal it.
-        bar[asker] = score + 1
+        bar[asker] = score.astype(exact) + 1
         best = best[:, places < k]
         start, size = start + size, min(2 * size, LARGEST_TILE)
     return best
@@ -159,7 +161,7 @@ def _reaching(queries: _Columns, tile: _Columns, bar: np.ndarray) -> np.ndarray:
     asker, hit = np.divmod(np.flatnonzero(alive), len(tile.ids))
     scores = scores[asker, hit]
     for step, dimensions in steps:
-        scores += np.einsum("dp,dp->p", queries.values[dimensions, asker], tile.values[dimensions, hit])
+        scores += (queries.values[dimensions, asker] * tile.values[dimensions, hit]).sum(axis=0)
         alive = queries.remaining[step, asker] * tile.remaining[step, hit] >= bar[asker] - scores
         asker, hit, scores = asker[alive], hit[alive], scores[alive]
-    return np.stack([asker, hit, scores.astype(np.int64)])
+    return np.stack([asker, hit, scores.clip(-HIGHEST_SCORE, HIGHEST_SCORE).astype(np.int64)])

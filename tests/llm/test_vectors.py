@@ -21,13 +21,15 @@ EMBEDDING = "vec_id long, embedding array<double>, label int"
 def best_by_all_pairs(asking: list[tuple], offered: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in asking:
-        scores = [(-sum(map(math.prod, zip(query, vector))), other) for other, vector in offered if other != query_id]
+        exact = [(sum(map(math.prod, zip(query, vector))), other) for other, vector in offered if other != query_id]
+        scores = [(-max(min(score, 2**63 - 1), 1 - 2**63), other) for score, other in exact]
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return found
 
 
 @pytest.mark.parametrize(
-    ("width", "largest", "block_components"), [(3, 2, 1 << 20), (37, 1000, 20_000), (20, 2**28, 1 << 20)]
+    ("width", "largest", "block_components"),
+    [(3, 2, 1 << 20), (37, 1000, 20_000), (20, 2**28, 1 << 20), (20, 2**30, 1 << 20)],
 )
 def test_top_k_equals_all_pairs(spark, width, largest, block_components):
     fading = np.linspace(1, 0.2, width) if largest > 2 else 1
@@ -40,7 +42,8 @@ def test_top_k_equals_all_pairs(spark, width, largest, block_components):
 
 def test_top_k_of_odd_rows_in_many_blocks(spark):
     usable = [(1, [2, 1]), (2, [3]), (2, [3]), (3, []), (4, [-1, 0, 9]), (5, [1, 4])]
-    rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9]), (8, [2**40, 0])]
+    usable += [(8, [2**60 + 1, 0]), (9, [-(2**40)] * 20), (10, [2**40])]
+    rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9])]
     table = with_clashing_columns(literal_frame(spark, rows, VECTOR), unless=["vector"])
     assert_same_rows(top_k(table, table, block_components=6), best_by_all_pairs(dict(usable).items(), usable, 10))
 
@@ -53,7 +56,7 @@ def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize(("width", "cell_rows", "block_components"), [(3, 12, 90), (4, 40, 1 << 18), (32, 10_000, 2000)])
+@pytest.mark.parametrize(("width", "cell_rows", "block_components"), [(3, 12, 90), (4, 40, 1 << 18), (32, 5000, 2000)])
 def test_groups_equal_all_pairs(spark, width, cell_rows, block_components):
     chance = np.random.default_rng(width)
     vectors, labels = chance.normal(size=(600, width)), chance.integers(0, 2, 600).tolist()
