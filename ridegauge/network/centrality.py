@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, stopping_patterns
-from ridegauge.operators.joins import FEW_SALTS, fits_broadcast, lookup_join
+from ridegauge.operators.joins import FEW_SALTS, fits_broadcast, lookup_join, pair_join
 from ridegauge.storage.scratch import materialized, repeat_until
 
 DAMPING = 0.85
@@ -32,7 +32,7 @@ def hops(calls: DataFrame) -> DataFrame:
     leaving = lookup_join(calls, steps, [*TRIP, "stop_sequence"], ["station_id"], salts=FEW_SALTS)
     arriving = calls.selectExpr(*TRIP, "stop_sequence AS next_sequence", "station_id AS target")
     return (
-        lookup_join(leaving, arriving, [*TRIP, "next_sequence"], ["station_id"], salts=FEW_SALTS)
+        pair_join(leaving, arriving, [*TRIP, "next_sequence"], ["station_id"])
         .filter("station_id != target")
         .select(*TRIP, "trip_count", "station_id", "target")
         .distinct()

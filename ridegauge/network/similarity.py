@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.fingerprints import fingerprint
-from ridegauge.operators.joins import FEW_SALTS, lookup_join
+from ridegauge.operators.joins import FEW_SALTS, lookup_join, pair_join
 from ridegauge.operators.ordering import with_order_blocks, with_row_number
 from ridegauge.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def similar_routes(visits: DataFrame, least: float = LEAST_SIMILARITY) -> DataFr
     routes = sets.select("set_id", "route_id")
     named = lookup_join(pairs, routes, ["set_id"], ["other_set_id"])
     return (
-        lookup_join(named, _as_other(routes), ["other_set_id"], ["route_id"])
+        pair_join(named, _as_other(routes), ["other_set_id"], ["route_id"])
         .filter("set_id != other_set_id OR route_id < other_route_id")
         .selectExpr(
             "least(route_id, other_route_id) AS route_id",

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.session import ADAPTIVE_EXECUTION, estimated_bytes
+from ridegauge.session import ADAPTIVE_EXECUTION, estimated_bytes, parallelism
+from ridegauge.storage.scratch import materialize
 
 SKEW_JOINS = "spark.sql.adaptive.skewJoin.enabled"
 
@@ -13,6 +14,8 @@ SKEW_JOINS = "spark.sql.adaptive.skewJoin.enabled"
 DEFAULT_SALTS = 8
 FEW_SALTS = 2
 
+PAIRS_PER_BLOCK = 1 << 18
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -40,8 +43,32 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     if all(facts.sparkSession.conf.get(setting).lower() == "true" for setting in (ADAPTIVE_EXECUTION, SKEW_JOINS)):
-        own = every = f"hash(try_cast({on[0]} AS {facts.schema[on[0]].dataType.simpleString()})) & 1"
+        # Always zero, but not a constant that the optimizer could take out of the join.
+        own = every = f"hash({on[0]}) & 0"
     else:
         own, every = f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))", f"explode(sequence(0, {salts - 1}))"
     salted, copies = facts.selectExpr("*", f"{own} AS _salt"), lookup.selectExpr("*", f"{every} AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], block_pairs: int = PAIRS_PER_BLOCK
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so put out far more than it reads.
+
+    Adaptive execution only sees what a join reads. Here each key's pairs are counted first, and a key with more
+    than ``block_pairs`` is cut, by a hash of the left rows' ``spread_by``, into as many blocks as it needs.
+    """
+    counts = [rows.groupBy(*on).agg(F.count("*").alias(name)) for rows, name in ((left, "lefts"), (right, "rights"))]
+    needed = F.expr(f"least(lefts, ceil(double(lefts) * rights / {block_pairs})) AS _blocks")
+    hot = materialize(counts[0].join(counts[1], list(on)).select(*on, needed).filter("_blocks > 1"), "hot-keys")
+    if hot.isEmpty():
+        return lookup_join(left, right, on, spread_by)
+
+    def in_blocks(rows: DataFrame, block: str) -> DataFrame:
+        marked = lookup_join(rows, hot, on, rows.columns, "left").fillna({"_blocks": 1})
+        dealt = marked.selectExpr("* EXCEPT (_blocks)", f"{block} AS _block")
+        return dealt.repartition(parallelism(rows.sparkSession), *on, "_block")
+
+    own, every = f"pmod(xxhash64({', '.join(spread_by)}), _blocks)", "explode(sequence(0L, _blocks - 1))"
+    return in_blocks(left, own).join(in_blocks(right, every), [*on, "_block"]).drop("_block")

@@ -8,8 +8,7 @@ on the key and a binary search, where a range join would compare every moment wi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The seconds of twelve days, far more than one service day can spill over into.
-LONGEST_TIMELINE = 2**20 - 1
+LONGEST_ARRAY = 2**31 - 1
 
 
 def timeline(seconds: str) -> Column:
@@ -17,11 +16,12 @@ def timeline(seconds: str) -> Column:
     return F.expr(f"sort_array(collect_set({seconds}))")
 
 
-def with_passed(rows: DataFrame, times: str, moment: str, longest: int = LONGEST_TIMELINE) -> DataFrame:
+def with_passed(rows: DataFrame, times: str, moment: str, longest: int = LONGEST_ARRAY) -> DataFrame:
     """Add ``passed``: how many of the sorted ``times`` are at or before ``moment``, and so the index of the next.
 
     The search is written out step by step, because Spark generates no code for higher-order functions
-    and would then copy the array into every joined row. Drop ``times`` before the next shuffle.
+    and would then copy the array into every joined row. Drop ``times`` before the next shuffle. A caller
+    that knows the ``longest`` that a timeline can be saves steps by saying so.
     """
     steps = longest.bit_length()
     too_long = f"raise_error('a timeline has more than {longest} entries')"
