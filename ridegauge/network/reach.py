@@ -52,18 +52,19 @@ def earliest_arrivals(
         still_to_come = calls.filter(f"arrival_seconds >= {start} OR departure_seconds >= {start}")
 
         def ride_on(reached: DataFrame) -> DataFrame:
-            known = lookup_join(still_to_come, reached, ["station_id"], TRIP, "left")
             # Where a trip's times run backwards, boarding further on can be the earlier departure.
             boarded = (
-                known.filter("improved AND departure_seconds >= cost")
+                lookup_join(still_to_come, materialize(reached.filter("improved"), "improved"), ["station_id"], TRIP)
+                .filter("departure_seconds >= cost")
                 .groupBy(*TRIP, F.col("stop_sequence").alias("boarded_at"))
                 .agg(F.min("departure_seconds").alias("left_at"))
                 .withColumn("left_before", F.min("left_at").over(earlier_stops))
                 .filter("left_before IS NULL OR left_at < left_before")
+                .drop("left_before")
             )
-            worth_leaving = known.filter(f"cost IS NULL OR arrival_seconds + {change_seconds} < cost")
+            # Written out, a step's few stations and trips have their true size, and the calls are not shuffled.
             return (
-                lookup_join(worth_leaving, boarded, TRIP, ["station_id"], salts=FEW_SALTS)
+                lookup_join(still_to_come, materialize(boarded, "boarded"), TRIP, ["station_id"], salts=FEW_SALTS)
                 .filter("stop_sequence > boarded_at AND arrival_seconds >= left_at")
                 .selectExpr("station_id", f"arrival_seconds + {change_seconds} AS cost")
             )
