@@ -8,40 +8,35 @@ network and for each route.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.learning.model import Model, trusted
+from ridegauge.learning.model import Model, held_to, outlier_limit, trusted
 from ridegauge.operators.observed import horizon_seconds
 from ridegauge.storage.scratch import materialize
 
-# Beyond these limits an error is a disruption and a horizon is a faulty time; neither says more about habits.
-LARGEST_ERROR_SECONDS = 600
-LONGEST_HORIZON_SECONDS = 3600
 LOSS_RATE = "seconds_lost_per_second_ahead"
+HORIZON_LIMIT = "longest_usual_horizon_seconds"
 
 
 def train(errors: DataFrame) -> Model:
-    """Fit on predictions with their ``error_seconds``."""
-    ahead, error = _horizon(), _clamp(F.col("error_seconds"), -LARGEST_ERROR_SECONDS, LARGEST_ERROR_SECONDS)
+    """Fit on predictions with their ``error_seconds``. These also show what is an outlier among errors and horizons."""
+    longest, largest = errors.agg(outlier_limit(horizon_seconds()), outlier_limit(F.col("error_seconds"))).first()
+    ahead = _horizon(longest)
     routes = errors.groupBy("route_id").agg(
-        F.sum((ahead * error).cast("double")).alias("products"),
-        F.sum((ahead * ahead).cast("double")).alias("squares"),
+        F.sum(ahead * held_to(F.col("error_seconds"), largest)).alias("products"),
+        F.sum(ahead * ahead).alias("squares"),
         F.count_distinct("trip_id").alias("trips"),
     )
     routes = materialize(routes.filter("squares > 0"), "route-losses")
     (rate,) = routes.selectExpr("coalesce(sum(products) / sum(squares), 0)").first()
     own_rate = trusted(F.expr("products / squares") - rate, F.col("trips"))
-    return Model({LOSS_RATE: rate}, routes.select("route_id", own_rate.alias("value")))
+    return Model({LOSS_RATE: rate, HORIZON_LIMIT: longest}, routes.select("route_id", own_rate.alias("value")))
 
 
 def with_predicted_error(predictions: DataFrame, model: Model) -> DataFrame:
     """Add ``predicted_error_seconds``, to be added to ``arrival_time``. Works on batches and streams."""
     rated = model.with_route_effect(predictions, "route_id", "own_rate", "message_id")
-    rate = F.col("own_rate") + model.coefficients[LOSS_RATE]
-    return rated.select(*predictions.columns, (rate * _horizon()).alias("predicted_error_seconds"))
+    lost = (F.col("own_rate") + model.coefficients[LOSS_RATE]) * _horizon(model.coefficients[HORIZON_LIMIT])
+    return rated.select(*predictions.columns, lost.alias("predicted_error_seconds"))
 
 
-def _horizon() -> Column:
-    return _clamp(horizon_seconds(), 0, LONGEST_HORIZON_SECONDS)
-
-
-def _clamp(value: Column, low: int, high: int) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _horizon(limit: float) -> Column:
+    return F.greatest(held_to(horizon_seconds(), limit), F.lit(0.0))

@@ -1,39 +1,42 @@
-"""Forecasting a route's drift one window ahead, by linear regression on its last two windows.
+"""Forecasting a route's drift one window ahead, by a linear regression of its change from the last window.
 
-Spikes fade and calm does not last, so the forecast lies between the recent windows and the usual level.
+Spikes fade and calm does not last, so drift moves back towards the window before the last and towards the
+route's own usual level. A route that is steady, at whatever height, is forecast to stay there.
 """
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegauge.functions.clock import utc_date
 from ridegauge.learning.model import INTERCEPT, Model, fit_coefficients
 from ridegauge.operators.drift import MEAN_DRIFT, ROUTE_WINDOW_KEY
 
-# Mean drift above this comes from faulty times. It is not learned from, and is held to this limit as input.
-LARGEST_DRIFT_SECONDS = 3600
 FEATURES = {
-    name: f"least(greatest({drift}, 0), {LARGEST_DRIFT_SECONDS})"
-    for name, drift in (("last", "previous_drift"), ("last_but_one", "coalesce(earlier_drift, previous_drift)"))
+    "towards_earlier": "coalesce(earlier_drift - previous_drift, 0)",
+    "towards_usual": "coalesce(usual_drift - previous_drift, 0)",
 }
-NO_CHANGE = {"last": 1.0, "last_but_one": 0.0, INTERCEPT: 0.0}
+NO_CHANGE = dict.fromkeys([*FEATURES, INTERCEPT], 0.0)
 RIDGE_PENALTY = 0.01
 
 
 def recent_drift(route_windows: DataFrame) -> DataFrame:
     """What is known of a route when a window is about to start at ``window_start``.
 
-    ``previous_drift`` is that of the window that ends then, and ``earlier_drift`` that of the one before.
-    Of windows that end together, the one that starts last counts.
+    ``previous_drift`` is that of the window that ends then, ``earlier_drift`` that of the one before, and
+    ``usual_drift`` the mean of the day so far. Of windows that end together, the one that starts last counts.
     """
+    day_so_far = Window.partitionBy("route_id", utc_date(F.col("window_end"))).orderBy("window_end")
     ended = (
         _measured(route_windows)
         .groupBy("route_id", "window_end")
         .agg(F.max("window_start").alias("since"), F.max_by("actual_drift", "window_start").alias("drift"))
     )
     earlier = ended.selectExpr("route_id", "window_end AS since", "drift AS earlier_drift")
-    return ended.join(earlier, ["route_id", "since"], "left").selectExpr(
-        "route_id", "window_end AS window_start", "drift AS previous_drift", "earlier_drift"
+    return (
+        ended.join(earlier, ["route_id", "since"], "left")
+        .withColumn("usual_drift", F.avg(_if_finite(F.col("drift"))).over(day_so_far))
+        .selectExpr("route_id", "window_end AS window_start", "drift AS previous_drift", "earlier_drift", "usual_drift")
     )
 
 
@@ -43,17 +46,25 @@ def examples(route_windows: DataFrame) -> DataFrame:
 
 
 def train(known: DataFrame) -> Model:
-    """Fit on :func:`examples`. With too few of them the model says that the last window will hold."""
-    usable = known.filter(F.col("actual_drift").between(0, LARGEST_DRIFT_SECONDS))
-    if usable.count() <= len(NO_CHANGE):
+    """Fit on all :func:`examples` whose figures are numbers. Without movement to learn from, the last window holds."""
+    changes = known.withColumn("change", F.expr("actual_drift - previous_drift"))
+    movement = sum(F.expr(feature) ** 2 for feature in FEATURES.values())
+    usable = changes.filter(_if_finite(movement + F.col("change") ** 2).isNotNull())
+    if usable.filter(movement > 0).count() <= len(FEATURES):
         return Model(NO_CHANGE)
-    estimator = LinearRegression(labelCol="actual_drift", solver="normal", regParam=RIDGE_PENALTY)
+    estimator = LinearRegression(labelCol="change", solver="normal", regParam=RIDGE_PENALTY, fitIntercept=False)
     return Model(fit_coefficients(estimator, usable, FEATURES))
 
 
 def with_forecast(recent: DataFrame, model: Model) -> DataFrame:
-    """Add ``forecast_drift`` to rows of :func:`recent_drift` or :func:`examples`."""
-    return recent.withColumn("forecast_drift", F.greatest(model.weighted_sum(FEATURES), F.lit(0.0)))
+    """Add ``forecast_drift``, which is finite and not negative, to rows of :func:`recent_drift` or :func:`examples`."""
+    previous = F.col("previous_drift")
+    forecast = F.coalesce(*map(_if_finite, (previous + model.weighted_sum(FEATURES), previous, F.col("usual_drift"))))
+    return recent.withColumn("forecast_drift", F.greatest(forecast, F.lit(0.0)))
+
+
+def _if_finite(value: Column) -> Column:
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _measured(route_windows: DataFrame) -> DataFrame:

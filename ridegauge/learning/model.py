@@ -22,6 +22,9 @@ HALF_TRUST_TRIPS = 3
 # Fitted values are cut to this many digits, beyond which they depend on the order of summing.
 DIGITS = 8
 
+# A value is an outlier if it is this many times the size that nine in ten stay within.
+OUTLIER_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Model:
@@ -62,6 +65,16 @@ def fit_coefficients(estimator: Estimator, examples: DataFrame, features: Mappin
     return {name: float(f"{value:.{DIGITS}g}") for name, value in found}
 
 
+def outlier_limit(value: Column) -> Column:
+    """An aggregate: the size beyond which whole numbers like these are disruptions or faults rather than habits."""
+    return F.greatest(F.rint(OUTLIER_FACTOR * F.percentile(F.abs(value.cast("double")), 0.9)), F.lit(1.0))
+
+
+def held_to(value: Column, limit: float) -> Column:
+    """An outlier counts as much as a value on the limit, and no more."""
+    return F.least(F.greatest(value.cast("double"), F.lit(-limit)), F.lit(limit))
+
+
 def trusted(difference: Column, trips: Column) -> Column:
     """A route's difference from the network, shrunk the more the fewer trips it rests on."""
     return F.bround(difference * trips / (trips + HALF_TRUST_TRIPS), DIGITS)

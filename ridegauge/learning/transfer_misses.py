@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.scoring import transfer_risk_percent
-from ridegauge.learning.model import Model, fit_coefficients, trusted
+from ridegauge.learning.model import Model, fit_coefficients, held_to, outlier_limit, trusted
 from ridegauge.session import literal_frame
 from ridegauge.storage.scratch import materialize, materialized
 
 FEATURES = {
-    "slack_minutes": "greatest(least(slack_seconds, 1800), -1800) / 60",
+    "slack_minutes": "slack_seconds / 60",
     "usual_gain_minutes": "(to_usual_delay - from_usual_delay) / 60",
 }
-# Delays beyond this are disruptions rather than a route's habit.
-LARGEST_DELAY_SECONDS = 300
 
 # One slack in each hand-set risk band. Each counts as a single case, so that with little or one-sided
 # evidence the model stays near the bands.
@@ -29,7 +27,9 @@ def train(cases: DataFrame, arrivals: DataFrame) -> Model:
     """Fit on weighted transfer cases, and on the observed arrivals of the same dates."""
     habits = Model({}, _usual_delays(arrivals))
     situation = ["slack_seconds", "from_usual_delay", "to_usual_delay", "missed"]
-    evidence = _with_usual_delays(cases, habits).groupBy(situation).agg(F.sum("weight").alias("weight"))
+    (limit,) = cases.agg(outlier_limit(F.col("slack_seconds"))).first()
+    tempered = cases.withColumn("slack_seconds", held_to(F.col("slack_seconds"), limit))
+    evidence = _with_usual_delays(tempered, habits).groupBy(situation).agg(F.sum("weight").alias("weight"))
     prior = (
         literal_frame(cases.sparkSession, [(slack,) for slack in PRIOR_SLACKS], "slack_seconds bigint")
         .withColumn("risk", transfer_risk_percent("slack_seconds") / 100)
@@ -48,7 +48,8 @@ def with_miss_probability(connections: DataFrame, model: Model) -> DataFrame:
 
 
 def _usual_delays(arrivals: DataFrame) -> DataFrame:
-    delay = F.expr(f"avg(greatest(least(delay_seconds, {LARGEST_DELAY_SECONDS}), -{LARGEST_DELAY_SECONDS}))")
+    (limit,) = arrivals.agg(outlier_limit(F.col("delay_seconds"))).first()
+    delay = F.avg(held_to(F.col("delay_seconds"), limit))
     (network,) = arrivals.agg(delay).first()
     routes = arrivals.groupBy("route_id").agg(trusted(delay - network, F.count_distinct("trip_id")).alias("value"))
     return materialize(routes, "usual-delays")

@@ -60,11 +60,33 @@ def test_drift_forecast_beats_the_previous_window(spark, tables, warehouse):
     errors = scored[["forecast_drift", "previous_drift"]].sub(scored.actual_drift, axis=0)
     assert mean_square(errors.forecast_drift) < mean_square(errors.previous_drift)
 
-    recent = drift_forecast.recent_drift(frame(spark, "stored_route_windows", [route_window("new", 0, 500.0)]))
+    spike = [route_window("new", 120 * number, drift) for number, drift in enumerate([20.0, 20.0, 500.0])]
+    recent = drift_forecast.recent_drift(frame(spark, "stored_route_windows", spike)).filter("previous_drift = 500")
     ahead = drift_forecast.with_forecast(recent, Model.load(warehouse.table(DRIFT_MODEL)))
     assert 100 < ahead.first().forecast_drift < 500
 
 
+@pytest.mark.parametrize("high_since", [0, 30])
+def test_a_route_that_drifts_by_hours_does_not_spoil_the_forecast(spark, tmp_path, high_since):
+    noise = np.random.default_rng(0).normal(40, 10, (60, 60))
+    windows = [route_window(f"{route}", 120 * number, drift) for (route, number), drift in np.ndenumerate(noise)]
+    windows += [route_window("high", 120 * number, 5000.0) for number in range(high_since, 60)]
+    data = write_tables(tmp_path, stored_route_windows=windows)
+    scored = learning.forecast_route_drift(spark, data, at(120 * 30)).toPandas()
+    errors = scored[["forecast_drift", "previous_drift"]].sub(scored.actual_drift, axis=0)
+    assert mean_square(errors.forecast_drift) < 0.6 * mean_square(errors.previous_drift)
+
+
+def test_what_counts_as_an_outlier_follows_the_training_data(spark):
+    # A ferry whose predictions look hours ahead and lose a tenth of that time, and one faulty clock.
+    rows = [(1, "A", f"t{number}", 1 + 10_000 * number, 1, 1000 * number) for number in range(1, 201)]
+    times = "arrival_time long, feed_timestamp long, error_seconds long"
+    schema = f"message_id long, route_id string, trip_id string, {times}"
+    model = arrival_correction.train(literal_frame(spark, [*rows, (1, "A", "t0", 2**50, 1, -(2**50))], schema))
+    first = arrival_correction.with_predicted_error(literal_frame(spark, rows[:1], schema), model).first()
+    assert 600 < first.predicted_error_seconds <= 1000
+
+
 def test_a_forecast_does_not_depend_on_its_own_or_later_windows(spark, tmp_path):
     def forecasts(last_drift: float) -> list[tuple]:
         drifts = [float(number * 37 % 50) for number in range(30)] + [last_drift]
@@ -79,7 +101,7 @@ def test_without_history_the_last_window_is_the_forecast(spark, tmp_path):
     drifts = [7.0, -1.0, np.inf, 2.0, None, 3.0]
     windows = [route_window("A", 120 * number, drift) for number, drift in enumerate(drifts)]
     found = learning.forecast_route_drift(spark, write_tables(tmp_path, stored_route_windows=windows), at(0))
-    assert_same_rows(found.select("forecast_drift"), [(7.0,), (0.0,), (3600.0,)])
+    assert_same_rows(found.select("forecast_drift"), [(7.0,), (0.0,), ((7.0 - 1.0) / 2,)])
 
 
 def test_every_route_is_nearest_to_the_mean_of_its_cluster(spark, tables):
