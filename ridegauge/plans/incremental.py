@@ -1,8 +1,6 @@
 """Keeping a raw timetable table current run by run, at the cost of the changed feeds only."""
 
-import math
 import uuid
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +12,6 @@ from ridegauge.sources import archives
 from ridegauge.storage.scratch import materialized
 from ridegauge.storage.warehouse import Warehouse
 
-# A backlog of more runs than this is merged several runs at a time, with the same result.
-MAX_MERGES = 4
-
 
 class IncrementalTable:
     """A table of rows and a ledger of the archive that is loaded for each feed.
@@ -39,9 +34,8 @@ class IncrementalTable:
 
     def merge_runs(self, downloads: DataFrame) -> None:
         """Merge the runs among ``downloads`` one after the other, oldest first."""
-        run_ids = sorted(run_id for (run_id,) in downloads.select("run_id").distinct().collect())
-        for together in batched(run_ids, math.ceil(len(run_ids) / MAX_MERGES) or 1):
-            self.merge(downloads.filter(F.col("run_id").between(together[0], together[-1])))
+        for (run_id,) in sorted(downloads.select("run_id").distinct().collect()):
+            self.merge(downloads.filter(F.col("run_id") == run_id))
 
     def merge(self, downloads: DataFrame) -> None:
         """Apply archives in the order of their runs, except those that are unreadable, unchanged or outdated."""

@@ -11,11 +11,11 @@ from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.staging import Timetable
 from ridegauge.session import concurrently, literal_frame
 from ridegauge.sources import archives
-from ridegauge.storage.archive_store import RECEIPT, store_archives
+from ridegauge.storage.archive_store import RECEIPT, manifest_of, store_archives
 from ridegauge.storage.scratch import materialized
 from ridegauge.storage.warehouse import UNREADABLE_ARCHIVES, Warehouse
 
-# The column that records which archive a raw row came from.
+# A raw table's first column names the archive that each row came from. It gets more underscores if the name is taken.
 SOURCE_COLUMN = "_file_name"
 
 
@@ -29,7 +29,7 @@ def snapshot_archives(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     Storing a run again replaces its entries and leaves those of other runs alone.
     """
     receipts = store_archives(downloads, archive_folder(warehouse))
-    manifest = warehouse.table("history/archive_manifest").create_if_absent(RECEIPT)
+    manifest = manifest_of(warehouse.spark, archive_folder(warehouse)).create_if_absent(RECEIPT)
     stored_runs = receipts.select("run_id").distinct()
     other_runs = lookup_join(manifest.read(), stored_runs, ["run_id"], ["file_name"], "left_anti")
     return with_changed_flag(manifest.replace(other_runs.unionByName(receipts)))
@@ -56,8 +56,10 @@ def load_raw_tables(warehouse: Warehouse, downloads: DataFrame) -> dict[str, Dat
             columns.setdefault(table, []).append(name)
 
         def load(table: str) -> DataFrame:
-            rows = archives.table_rows(blocks, table, columns[table], keep=["file_name"])
-            return warehouse.table(f"raw/{table}").replace(rows.toDF(SOURCE_COLUMN, *columns[table]))
+            rows, source = archives.table_rows(blocks, table, columns[table], keep=["file_name"]), SOURCE_COLUMN
+            while source in columns[table]:
+                source = f"_{source}"
+            return warehouse.table(f"raw/{table}").replace(rows.toDF(source, *columns[table]))
 
         loads = [partial(load, table) for table in columns]
         *loaded, _ = concurrently(warehouse.spark, *loads, partial(report_unreadable, warehouse, blocks))
@@ -81,7 +83,7 @@ def raw_timetable(warehouse: Warehouse) -> Timetable:
 
 def column_profile(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, filled cells and distinct values of every column of the given raw tables."""
-    tables = {table: rows.drop(SOURCE_COLUMN) for table, rows in tables.items()}
+    tables = {table: rows.drop(rows.columns[0]) for table, rows in tables.items()}
     # A weightless cell per column keeps the columns of tables without rows in the report.
     listed = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
     parts = [literal_frame(warehouse.spark, listed, "table_name string, column_name string, value string, cells int")]

@@ -8,6 +8,7 @@ large archive can be spread over tasks before they are exploded.
 import csv
 import io
 import lzma
+import marshal
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from ridegauge.functions.text import percent_decode, unless_missing
 from ridegauge.session import literal_frame
+from ridegauge.storage.archive_store import manifest_of
 from ridegauge.storage.folder import Folder
 from ridegauge.storage.scratch import materialize
 
@@ -32,8 +34,8 @@ BLOCK_COLUMNS = (
 BLOCK_RECORDS = 5_000
 LONGEST_CELL = 2**31 - 1
 
-# An archive gives no records unless all of it is readable. Up to this unpacked size its blocks are
-# held until that is known; a larger one is read twice instead.
+# An archive gives no records unless all of it is readable, so its blocks are held until that is known.
+# Above this unpacked size they are held compressed, in a small multiple of the archive's own bytes.
 HELD_BYTES = 8 << 20
 
 # What the zip, decompression, UTF-8 and CSV readers raise on damaged or unsupported input.
@@ -43,8 +45,14 @@ READ_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, EOFErr
 def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
     """The archives in or below a folder, as ``run_id``, ``file_name`` and ``content``.
 
-    ``run_id`` comes from an enclosing ``run_id=<id>`` folder and is empty without one.
+    ``run_id`` comes from an enclosing ``run_id=<id>`` folder and is empty without one. Of a folder with a
+    manifest, only the files that it lists are read.
     """
+    found, manifest = _files_in(spark, folder, pattern), manifest_of(spark, folder)
+    return found.join(manifest.read(), ["run_id", "file_name"], "left_semi") if manifest.exists() else found
+
+
+def _files_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"the archive folder {folder} does not exist")
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -141,20 +149,22 @@ def table_rows(blocks: DataFrame, table: str, columns: Sequence[str], keep: Sequ
 def _archive_blocks(content: bytes, tables: Collection[str] | None) -> Iterable[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := archive.testzip():
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
         if sum(member.file_size for member in archive.infolist()) <= HELD_BYTES:
             return list(_blocks(archive, tables))
-        list(_blocks(archive, tables=()))
+        packed = [zlib.compress(marshal.dumps(block), 1) for block in _blocks(archive, tables)]
     except READ_ERRORS as error:
         return [{"error": f"{type(error).__name__}: {error}"}]
-    return _blocks(archive, tables)
+    return (marshal.loads(zlib.decompress(block)) for block in packed)
 
 
 def _blocks(archive: zipfile.ZipFile, tables: Collection[str] | None) -> Iterator[dict]:
     yield {"error": None}
     for name in dict.fromkeys(archive.namelist()):
         if not name.endswith(MEMBER_ENDING):
+            # Reading a member to its end checks its checksum.
+            with archive.open(name) as other:
+                while other.read(1 << 20):
+                    pass
             continue
         table = name.rpartition("/")[2].removesuffix(MEMBER_ENDING).lower()
         with io.TextIOWrapper(archive.open(name), "utf-8-sig", newline="") as text:

@@ -1,5 +1,10 @@
 """Unpacked timetable feeds: one folder per feed, named ``<feed>`` or ``feed_id=<feed>``, with a CSV file per table."""
 
+import csv
+import io
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +16,6 @@ from ridegauge.schemas import all_text
 from ridegauge.session import literal_frame, overridden, parallelism
 from ridegauge.storage.scratch import materialize
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # Files above this size are checked for line breaks inside cells, and split over tasks if they have none.
 LARGE_FILE_BYTES = 128 << 20
 _CELL = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -27,8 +30,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: i
     however many layouts there are, and each row picks them by its own file's header.
     """
     files = f"{folder}/*/{table}.txt"
-    lines = _open(spark, files, "text")
-    headers = materialize(_headers(lines), "headers")
+    headers = materialize(_headers(_open(spark, files, "binaryFile")), "headers")
     last_places = headers.select(F.posexplode("names")).groupBy("col").agg(F.max("pos")).collect()
     if not last_places:
         raise FileNotFoundError(f"no feed has a header in {files}")
@@ -39,7 +41,7 @@ def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: i
         records = _open(spark, files, "csv", all_text(*cells), header=True, multiLine=whole_files, escape='"')
         return records.filter(wanted).select("_metadata.file_path", F.array(*cells).alias("cells"))
 
-    splittable = _splittable_files(lines, large_bytes)
+    splittable = _splittable_files(_open(spark, files, "text"), large_bytes)
     is_splittable = F.col("_metadata.file_path").isin(splittable)
     rows = scan(~is_splittable, whole_files=True)
     if splittable:
@@ -85,18 +87,18 @@ def _splittable_files(lines: DataFrame, large_bytes: int) -> list[str]:
     return [path for path, _ in checked.filter("splittable").collect()]
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """The lower-cased ``names`` in the first line of each file, of which only the first split is read."""
-    first_lines = (
-        lines.filter("_metadata.file_block_start = 0 AND value != ''")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line_no").alias("line"))
-    )
-    header = F.lower(F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
-    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit('("[^"]*(?:""[^"]*)*"|[^,]*),'))
-    return first_lines.select("file_path", F.transform(fields, _unquoted).alias("names"))
+def _headers(files: DataFrame) -> DataFrame:
+    """The lower-cased ``names`` in the first line of each file that has one. No more of a file is read."""
+
+    @F.arrow_udf("array<string>")
+    def names_in(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_header, uris.to_pylist()), pa.list_(pa.string()))
+
+    paths = files.select("_metadata.file_path")
+    return paths.withColumn("names", names_in(F.regexp_replace("file_path", "^s3[an]:", "s3:")))
 
 
-def _unquoted(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+def _header(uri: str) -> list[str]:
+    filesystem, path = FileSystem.from_uri(uri)
+    with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
+        return [name.lower() for name in next(filter(None, csv.reader(text)), ())]

@@ -1,19 +1,28 @@
 """Keeping downloaded archives as plain files, written by the tasks that hold their bytes."""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.storage.folder import Folder
 from ridegauge.storage.scratch import materialize
-from ridegauge.storage.warehouse import safe_name
+from ridegauge.storage.table import Table
 
 RECEIPT = "run_id string, file_name string, size_bytes bigint, sha256 string"
 
+# What a Hadoop path cannot hold, and the first characters that would hide a file from Spark.
+UNFIT_FOR_A_PATH = r"[/:\x00-\x1f]|^[._]"
+
+
+def manifest_of(spark: SparkSession, folder: str) -> Table:
+    """The list of the files that count in a folder of runs. Others are left over from a run that was repeated."""
+    return Table(spark, f"{re.sub('/run_id=[^/]*/*$', '', str(folder))}/_manifest")
+
 
 def store_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write each ``content`` to ``<folder>/run_id=<run_id>/<file_name>``; return size and hash as read back.
@@ -35,8 +44,8 @@ def store_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _store(filesystem: FileSystem, root: str, run_id: str, file_name: str, content: bytes) -> tuple[int, str]:
-    run_folder = f"{root}/run_id={safe_name(run_id)}"
-    draft, path = f"{run_folder}/.{uuid.uuid4().hex}", f"{run_folder}/{safe_name(file_name)}"
+    run_folder = f"{root}/run_id={_path_component(run_id)}"
+    draft, path = f"{run_folder}/.{uuid.uuid4().hex}", f"{run_folder}/{_path_component(file_name)}"
     filesystem.create_dir(run_folder)
     with filesystem.open_output_stream(draft, compression=None) as file:
         file.write(content)
@@ -44,3 +53,10 @@ def _store(filesystem: FileSystem, root: str, run_id: str, file_name: str, conte
     with filesystem.open_input_stream(path, compression=None) as file:
         stored = file.read()
     return len(stored), hashlib.sha256(stored).hexdigest()
+
+
+def _path_component(name: str) -> str:
+    """The name itself if it can be one, and could not be taken for an encoded name. Otherwise it is percent-encoded."""
+    if not re.search(f"{UNFIT_FOR_A_PATH}|%[0-9A-Fa-f]{{2}}", name):
+        return name
+    return re.sub(f"{UNFIT_FOR_A_PATH}|%", lambda found: f"%{ord(found[0]):02X}", name)

@@ -211,6 +211,33 @@ def test_storing_a_run_again_leaves_the_others_alone(spark, warehouse):
     assert_same_rows(kept, [tuple(row.values())[1:] for row in listed])
 
 
+def test_a_repeated_run_withdraws_the_files_that_it_lacks_and_names_stay_plain(spark, warehouse):
+    plain, awkward = ["a b.zip", "Zürich+1 100%.zip"], ["a%20b.zip", "../up.zip", "_a:b.zip"]
+    for names in ([*plain, "gone.zip"], plain + awkward):
+        listed = downloads(*(("1", name, b"x") for name in names))
+        raw_tables.snapshot_archives(warehouse, frame(spark, "schedule_archives", listed))
+    store = raw_tables.archive_folder(warehouse)
+    assert all(Path(store, "run_id=1", name).read_bytes() == b"x" for name in plain)
+    for folder in (store, f"{store}/run_id=1"):
+        assert_same_rows(archives.read_archive_folder(spark, folder), [("1", name, b"x") for name in names])
+
+
+def test_a_member_may_have_a_column_named_like_that_of_its_source(warehouse, tmp_path):
+    folder = archive_folder(tmp_path / "in", one=zipped({"t.txt": "_FILE_NAME,__file_name\n1,2\n"}))
+    loaded = raw_tables.load_archive_folder(warehouse, folder)
+    assert_same_rows(loaded["t"], [("one.zip", "2", "1")])
+    profile = raw_tables.column_profile(warehouse, loaded)
+    assert_same_rows(profile, [("t", name, 1, 1, 1) for name in ("_file_name", "__file_name")])
+
+
+def test_every_run_of_a_backlog_is_merged_by_itself(spark, warehouse, monkeypatch):
+    merged = []
+    monkeypatch.setattr(IncrementalTable, "merge", lambda _, run: merged.append(rows_of(run.select("run_id"))))
+    listed = downloads(*((run_id, "feed", b"") for run_id in "315264"))
+    IncrementalTable(warehouse).merge_runs(frame(spark, "schedule_archives", listed))
+    assert merged == [[(run_id,)] for run_id in "123456"]
+
+
 def test_a_merge_that_stops_leaves_no_feed_half_replaced(spark, warehouse, monkeypatch):
     def run(run_id, **trips):
         listed = downloads(*((run_id, feed, zipped({"trips.txt": f"trip_id\n{ids}"})) for feed, ids in trips.items()))
