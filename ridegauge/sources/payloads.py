@@ -16,13 +16,14 @@ except ImportError:
     descriptor_pb2 = message = message_factory = None
 
 # The GTFS-Realtime fields that are read, per message type: (field number, name, type). Others are skipped.
+# Texts are read as bytes, because the format does not insist that they are UTF-8.
 WIRE_FIELDS = {
     "Snapshot": [(1, "header", "Header"), (2, "entity", "repeated Entity")],
     "Header": [(3, "timestamp", "int64")],
-    "Entity": [(1, "id", "string"), (3, "trip_update", "TripUpdate")],
+    "Entity": [(1, "id", "bytes"), (3, "trip_update", "TripUpdate")],
     "TripUpdate": [(1, "trip", "Trip"), (2, "stop_time_update", "repeated StopUpdate")],
-    "Trip": [(1, "trip_id", "string"), (3, "start_date", "string"), (5, "route_id", "string")],
-    "StopUpdate": [(2, "arrival", "StopEvent"), (3, "departure", "StopEvent"), (4, "stop_id", "string")],
+    "Trip": [(1, "trip_id", "bytes"), (3, "start_date", "bytes"), (5, "route_id", "bytes")],
+    "StopUpdate": [(2, "arrival", "StopEvent"), (3, "departure", "StopEvent"), (4, "stop_id", "bytes")],
     "StopEvent": [(1, "delay", "int32"), (2, "time", "int64")],
 }
 
@@ -30,9 +31,10 @@ WIRE_FIELDS = {
 def decode_payloads(payloads: DataFrame, arrivals_only: bool = False) -> DataFrame:
     """Decode ``payload`` into ``header`` and ``entity``, for a batch or a stream. Other columns pass.
 
-    Absent fields and empty texts are null. A payload that is not well formed has no entities at all;
-    it keeps its bytes and gets a ``decode_error``, so that it can be set aside. ``arrivals_only`` leaves
-    out departures and delays, which take most of the time and which drift does not need.
+    Absent fields and empty texts are null, and bytes of a text that are not UTF-8 are written as escapes.
+    A payload that is not well formed has no entities at all; it keeps its bytes and gets a ``decode_error``,
+    so that it can be set aside. ``arrivals_only`` leaves out departures and delays, which take most of the
+    time and which drift does not need.
     """
     if descriptor_pb2 is None:
         raise ImportError("decoding payloads needs the protobuf package: install ridegauge[realtime]")
@@ -61,7 +63,7 @@ def undecodable_payloads(decoded: DataFrame) -> DataFrame:
 
 def _snapshot_type() -> type:
     kinds = descriptor_pb2.FieldDescriptorProto
-    proto_file = descriptor_pb2.FileDescriptorProto(name="snapshot.proto", syntax="proto3")
+    proto_file = descriptor_pb2.FileDescriptorProto(name="snapshot.proto", syntax="proto2")
     for type_name, fields in WIRE_FIELDS.items():
         message_type = proto_file.message_type.add(name=type_name)
         for number, name, declared in fields:
@@ -72,9 +74,6 @@ def _snapshot_type() -> type:
                 field.type, field.type_name = kinds.TYPE_MESSAGE, f".{kind}"
             else:
                 field.type = kinds.Type.Value(f"TYPE_{kind.upper()}")
-                # Only as the member of a oneof can a scalar tell a value of 0 from an absent one.
-                field.oneof_index = len(message_type.oneof_decl)
-                message_type.oneof_decl.add(name=f"has_{name}")
     return message_factory.GetMessages([proto_file])["Snapshot"]
 
 
@@ -85,7 +84,7 @@ def _decode(snapshot_type: type, payload: bytes, read_stop: Callable) -> tuple:
         return None, None, str(error)
     header = (_number(snapshot.header, "timestamp"),) if snapshot.HasField("header") else None
     entities = [
-        (entity.id or None, _trip_update(entity.trip_update, read_stop) if entity.HasField("trip_update") else None)
+        (_text(entity.id), _trip_update(entity.trip_update, read_stop) if entity.HasField("trip_update") else None)
         for entity in snapshot.entity
     ]
     return header, entities, None
@@ -93,15 +92,15 @@ def _decode(snapshot_type: type, payload: bytes, read_stop: Callable) -> tuple:
 
 def _trip_update(update, read_stop: Callable) -> tuple:
     trip, stops = update.trip, list(map(read_stop, update.stop_time_update))
-    return (trip.trip_id or None, trip.route_id or None, trip.start_date or None), stops
+    return (_text(trip.trip_id), _text(trip.route_id), _text(trip.start_date)), stops
 
 
 def _stop_update(stop) -> tuple:
-    return stop.stop_id or None, _stop_event(stop, "arrival"), _stop_event(stop, "departure")
+    return _text(stop.stop_id), _stop_event(stop, "arrival"), _stop_event(stop, "departure")
 
 
 def _arrival_only(stop) -> tuple:
-    return stop.stop_id or None, (_number(stop.arrival, "time"),) if stop.HasField("arrival") else None
+    return _text(stop.stop_id), (_number(stop.arrival, "time"),) if stop.HasField("arrival") else None
 
 
 def _stop_event(stop, name: str) -> tuple | None:
@@ -111,5 +110,9 @@ def _stop_event(stop, name: str) -> tuple | None:
     return _number(event, "time"), _number(event, "delay")
 
 
+def _text(raw: bytes) -> str | None:
+    return raw.decode("utf-8", "backslashreplace") or None
+
+
 def _number(part, name: str) -> int | None:
     return getattr(part, name) or (0 if part.HasField(name) else None)

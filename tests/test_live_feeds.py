@@ -14,7 +14,7 @@ from ridegauge.sources.streams import payloads_of_records
 from ridegauge.storage.warehouse import UNDECODABLE_PAYLOADS
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import at, entity, frame, message, unruly_messages, write_tables
-from tests.wire import as_payload
+from tests.wire import as_payload, values_of
 
 FOUR_POLLS = [
     message(number, stamp, entity("t", "A", [("s", arrival)]))
@@ -57,6 +57,38 @@ def test_encoded_messages_decode_to_the_same_predictions(spark, tables, tmp_path
     assert_same_rows(decoded, run_sql(definition("flatten_predictions"), tables).drop_columns("start_date"))
 
 
+def test_recorded_payloads_give_the_arrivals_that_are_on_the_wire(spark, warehouse, tables):
+    def last(data: bytes, *path: str):
+        for name in path:
+            data = [None, *values_of(data or b"", name)][-1]
+        return data
+
+    found = live_tables.decode_predictions(warehouse, spark.read.parquet(f"{tables}/feed_payloads.parquet"))
+    rejected = {message_id for message_id, *_ in rows_of(warehouse.read(UNDECODABLE_PAYLOADS))}
+    polls = rows_of(pq.read_table(f"{tables}/feed_payloads.parquet", columns=["message_id", "payload"]))
+    expected = [
+        (message_id, *(text.decode() for text in ids), last(stop, "arrival", "time") or 0, stamp or 0)
+        for message_id, payload in polls
+        if message_id not in rejected
+        for stamp in [last(payload, "header", "timestamp")]
+        for update in (last(entry, "trip_update") or b"" for entry in values_of(payload, "entity"))
+        for stop in values_of(update, "stop_time_update")
+        for ids in [(last(update, "trip", "trip_id"), last(update, "trip", "route_id"), last(stop, "stop_id"))]
+        if all(ids) and last(stop, "arrival") is not None
+    ]
+    assert len(rejected) < len(polls) / 10
+    columns = "message_id", "trip_id", "route_id", "stop_id", "arrival_time", "feed_timestamp"
+    assert_same_rows(found.select(*columns), expected)
+
+
+def test_a_byte_that_is_not_utf8_does_not_cost_the_snapshot(spark, tmp_path):
+    # Made up: a feed that writes its texts in Latin-1.
+    latin = "é".encode("latin1").decode(errors="surrogateescape")
+    poll = message(1, 5, entity("t", "A", [("s", 7), (latin, 8)]) | {"id": latin})
+    found = live.decode_feed_payloads(spark, write_tables(tmp_path, feed_payloads=[as_payload(poll)]))
+    assert_same_rows(found.select("stop_id", "arrival_time"), [("s", 7), (r"\xe9", 8)])
+
+
 def test_decoding_tells_zero_from_absent_and_skips_unknown_fields(spark):
     described = entity("t", "A", []) | {"id": "e", "extension": "skipped"}
     update = {"stop_id": "駅", "arrival": {}, "departure": {"time": 0, "delay": -30}}

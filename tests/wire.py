@@ -1,4 +1,6 @@
-"""A minimal protobuf encoder, to make payloads from decoded messages."""
+"""A minimal protobuf encoder and decoder, to go between payloads and decoded messages."""
+
+from io import BytesIO
 
 # GTFS-Realtime field numbers by field name.
 FIELD_NUMBERS = {
@@ -16,7 +18,7 @@ def encode(fields: dict) -> bytes:
             if isinstance(value, int):
                 parts.append(_varint(FIELD_NUMBERS[name] << 3) + _varint(value % 2**64))
             elif value is not None:
-                body = value.encode() if isinstance(value, str) else encode(value)
+                body = value.encode(errors="surrogateescape") if isinstance(value, str) else encode(value)
                 parts.append(_varint(FIELD_NUMBERS[name] << 3 | 2) + _varint(len(body)) + body)
     return b"".join(parts)
 
@@ -25,5 +27,20 @@ def as_payload(message: dict) -> dict:
     return message | {"payload": encode({"header": message["header"], "entity": message["entity"]})}
 
 
+def values_of(data: bytes, name: str) -> list[int | bytes]:
+    """Every value of one field in a well-formed message: numbers unsigned, anything else as its bytes."""
+    stream, found = BytesIO(data), []
+    while stream.tell() < len(data):
+        number, kind = divmod(_read_varint(stream), 8)
+        value = _read_varint(stream) if kind == 0 else stream.read({1: 8, 5: 4}.get(kind) or _read_varint(stream))
+        found += [value] if number == FIELD_NUMBERS[name] else []
+    return found
+
+
+def _read_varint(stream: BytesIO) -> int:
+    (byte,) = stream.read(1)
+    return byte if byte < 128 else byte - 128 + (_read_varint(stream) << 7)
+
+
 def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
