@@ -16,6 +16,7 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from pyspark.sql.types import LongType, StructType
 
 from ridegauge.session import literal_frame
 from ridegauge.storage.folder import Folder
+from ridegauge.storage.scratch import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +64,7 @@ class Layout:
         if self.partition_by:
             return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
         if self.cluster_by:
-            return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+            return rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         return rows
 
 
@@ -210,7 +212,10 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str = REWRITTEN) -> dict[str, Partition]:
         write = kind + uuid.uuid4().hex
-        self.layout.arrange(rows).write.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
+        # Finding the borders of ranges reads the rows once more, so they are not left to be computed twice.
+        in_ranges = self.layout.cluster_by and not self.layout.partition_by
+        with materialized(rows, "unclustered") if in_ranges else nullcontext(rows) as ready:
+            self.layout.arrange(ready).write.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
         return self._folders_of(write)
 
     def _commit(
