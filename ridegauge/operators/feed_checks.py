@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import MICROS, MINUTE, midnight, utc_date
+from ridegauge.functions.clock import MICROS, MINUTE, midnight, utc_date, window_bounds
 from ridegauge.functions.text import parse_date
 from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.observed import scheduled_arrivals, with_nearest_scheduled
@@ -47,17 +47,24 @@ def feed_health(messages: DataFrame) -> DataFrame:
     return counts.join(gaps, feed_day).withColumn("max_gap_seconds", F.coalesce("max_gap_seconds", all_at_once))
 
 
-def feed_activity(messages: DataFrame, minutes: int) -> DataFrame:
-    """Per feed and window of ``received_at``: its messages, their entities and their worst lag; batch or stream."""
-    lag = F.try_subtract(F.unix_seconds("received_at"), F.nullif(feed_timestamp(), F.lit(0)))
-    return (
-        messages.groupBy("feed", F.window("received_at", f"{minutes} minutes"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.expr("sum(coalesce(array_size(entity), 0)) AS entity_count"),
-            F.max(lag).alias("max_lag_seconds"),
-        )
-        .selectExpr("feed", "window.start AS window_start", "window.end AS window_end", "* EXCEPT (feed, window)")
+def poll_activity(messages: DataFrame, minutes: int) -> DataFrame:
+    """What each message adds to its feed's window of ``received_at``; batch or stream."""
+    received = F.floor(F.unix_micros("received_at") / MICROS)
+    return messages.select(
+        "feed",
+        *(bound.alias(name) for name, bound in window_bounds(received, minutes).items()),
+        F.expr("1L AS message_count"),
+        F.expr("coalesce(array_size(entity), 0L) AS entity_count"),
+        F.try_subtract(received, F.nullif(feed_timestamp(), F.lit(0))).alias("max_lag_seconds"),
+    )
+
+
+def feed_activity(parts: DataFrame) -> DataFrame:
+    """Messages, entities and worst lag per feed and window, from :func:`poll_activity` or from earlier results."""
+    return parts.groupBy("feed", "window_start", "window_end").agg(
+        F.sum("message_count").alias("message_count"),
+        F.sum("entity_count").alias("entity_count"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"),
     )
 
 

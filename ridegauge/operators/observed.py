@@ -33,11 +33,15 @@ HORIZON_BANDS = (0, 120, 300, 600)
 CALL = ("trip_id", "stop_id")
 
 
+def arrival_timelines(stop_times: DataFrame) -> DataFrame:
+    """Per trip and stop, the timeline of ``scheduled`` arrivals."""
+    return stop_times.groupBy(*CALL).agg(timeline("arrival_seconds").alias("scheduled")).filter("size(scheduled) > 0")
+
+
 def scheduled_arrivals(stop_times: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per trip and stop, for the trips that appear in ``wanted``, the timeline of ``scheduled`` arrivals."""
+    """The :func:`arrival_timelines` of the trips that appear in ``wanted``."""
     trips = wanted.select("trip_id").distinct()
-    calls = lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", FEW_SALTS)
-    return calls.groupBy(*CALL).agg(timeline("arrival_seconds").alias("scheduled")).filter("size(scheduled) > 0")
+    return arrival_timelines(lookup_join(stop_times, trips, ["trip_id"], ["stop_id"], "left_semi", FEW_SALTS))
 
 
 def with_nearest_scheduled(rows: DataFrame, scheduled: DataFrame) -> DataFrame:

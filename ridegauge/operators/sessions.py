@@ -31,6 +31,24 @@ def sightings(predictions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFra
     )
 
 
+def reach(predictions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per trip, the time from ``reach_start`` to ``reach_end`` in which its predictions can touch a session."""
+    return (
+        predictions.filter("feed_timestamp != 0")
+        .groupBy("trip_id")
+        .agg(
+            F.expr(f"coalesce(try_subtract(min(feed_timestamp), {gap}), min(feed_timestamp)) AS reach_start"),
+            F.expr(f"coalesce(try_add(max(feed_timestamp), {gap}), max(feed_timestamp)) AS reach_end"),
+        )
+    )
+
+
+def within_reach(joined: DataFrame, reaches: DataFrame, inside: bool = True) -> DataFrame:
+    """The sightings of the sessions that meet their trip's :func:`reach`, or without ``inside`` all others."""
+    meets = F.expr("(span_end >= reach_start AND span_start <= reach_end) IS TRUE")
+    return lookup_join(joined, reaches, ["trip_id"], ["stop_id"], "left").filter(meets == inside).select(joined.columns)
+
+
 def join_up(seen: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Stretch sightings, new or joined up before, to the span of their whole session."""
     slotted = seen.select("*", _slot("span_end", gap))

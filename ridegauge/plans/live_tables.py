@@ -13,7 +13,7 @@ from ridegauge.operators.predictions import flatten
 from ridegauge.session import concurrently
 from ridegauge.sources.payloads import decode_payloads, undecodable_payloads
 from ridegauge.storage.scratch import materialize, materialized
-from ridegauge.storage.table import Table
+from ridegauge.storage.time_partitions import WindowTable, hour_of
 from ridegauge.storage.warehouse import (
     HOURLY_DRIFT,
     ROUTE_SCORES,
@@ -29,13 +29,13 @@ logger = logging.getLogger(__name__)
 RETAINED_TABLES = {"stored_stop_windows": STOP_WINDOWS, "stored_route_windows": ROUTE_WINDOWS}
 
 
-def expire_windows(table: Table, cutoff: datetime) -> int:
+def expire_windows(table: WindowTable, cutoff: datetime) -> int:
     """Withdraw the rows whose window ended before ``cutoff``, and return their number.
 
     Later hours keep their files, and of the earlier ones only the hour of the cutoff has rows to write.
     """
     cutoff_hour = int(cutoff.timestamp() // HOUR)
-    hours = {hour for hour in table.partitions() if hour is not None and hour <= cutoff_hour}
+    hours = {part for part in table.partitions() if part is not None and hour_of(part) <= cutoff_hour}
     expired = F.col("window_end") < cutoff
     deleted = table.read(hours).filter(expired).count()
     if deleted:

@@ -90,6 +90,17 @@ def stream_on_time_route_windows(spark: SparkSession, data_dir: str, lateness_se
     return warehouse.read(tables.FINAL_ROUTE_WINDOWS).drop("ingestion_time")
 
 
+def stream_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole messages that a stream of raw payloads is decoded into, as the input of all other live jobs.
+
+    One row per payload, with the columns of ``feed_messages``. One that cannot be decoded has a ``decode_error``
+    in place of header and entities, so it shows as an empty poll.
+    """
+    warehouse = Warehouse.scratch(spark)
+    _run(feed_tables.land_messages, warehouse, read_table(spark, data_dir, "feed_payloads"))
+    return read_messages(spark, warehouse.landed(), f"{FEED_MESSAGE}, decode_error string")
+
+
 def stream_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were landed because they did not repeat an earlier snapshot of their feed.
 

@@ -25,10 +25,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
+}
+
+KEYED_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # State that expires would otherwise keep a stream busy with empty micro-batches for ever.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.storage.folder import Folder
 from ridegauge.storage.scratch import new_folder
 from ridegauge.storage.table import Layout, Table
+from ridegauge.storage.time_partitions import WindowTable, by_hour_and_bucket
 
 ROUTE_RELIABILITY = "marts/route_reliability"
 ROUTE_EXPLANATIONS = "marts/route_explanations"
@@ -48,17 +49,15 @@ LAYOUTS = {
     ),
     "features/transfer_risk": Layout(cluster_by=("route_id", "station_id", "to_route_id")),
     ROUTE_RELIABILITY: Layout(cluster_by=("route_id",)),
-    STOP_WINDOWS: BY_WINDOW_END,
-    ROUTE_WINDOWS: BY_WINDOW_END,
     FINAL_ROUTE_WINDOWS: BY_WINDOW_END,
-    DELAY_WINDOWS: BY_WINDOW_END,
-    FEED_ACTIVITY: BY_WINDOW_END,
     "backfill": BY_WINDOW_END,
     HOURLY_DRIFT: hourly("unix_seconds(hour_start)"),
     SNAPSHOTS: hourly("feed_timestamp", log=True),
     DRIFT_SIGNALS: hourly("feed_timestamp", log=True),
-    TRIP_SESSIONS: hourly("unix_seconds(last_seen)"),
+    TRIP_SESSIONS: by_hour_and_bucket("unix_seconds(last_seen)", "trip_id"),
 }
+# The tables whose windows a stream revises, each with the column that says whose window a row is.
+REVISED_WINDOWS = dict.fromkeys((STOP_WINDOWS, ROUTE_WINDOWS, DELAY_WINDOWS), "route_id") | {FEED_ACTIVITY: "feed"}
 
 
 class Warehouse:
@@ -75,8 +74,14 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         zone, _, table = name.partition("/")
-        layout = LAYOUTS.get(name) or LAYOUTS.get(zone) or Layout()
-        return Table(self.spark, f"{self.root}/{zone}/{safe_name(table)}", layout)
+        path = f"{self.root}/{zone}/{safe_name(table)}"
+        if name in REVISED_WINDOWS:
+            return WindowTable(self.spark, path, REVISED_WINDOWS[name])
+        return Table(self.spark, path, LAYOUTS.get(name) or LAYOUTS.get(zone) or Layout())
+
+    def landed(self) -> str:
+        """The folder of input tables that streams have landed, as plain Parquet."""
+        return f"{self.root}/landed"
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -2,7 +2,6 @@
 
 import time
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from ridegauge.session import ADAPTIVE_EXECUTION, overridden
 from ridegauge.storage.scratch import materialized
 from ridegauge.storage.table import Layout, Marks, Partition, Table
 
-SLOT_SECONDS = 600
+SLOT_SECONDS = 120
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Marks], None]) -> DataStreamWriter:
@@ -32,15 +31,8 @@ def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFram
     return stream.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(run)
 
 
-class Touched(NamedTuple):
-    """All sums so far of the windows that a micro-batch may have changed, and the hours they end in."""
-
-    sums: DataFrame
-    hours: set[Partition]
-
-
 class WindowSums:
-    """Partial sums per window, stored beside a job's checkpoint by the ten minutes in which they end.
+    """Partial sums per window, stored beside a job's checkpoint by the two minutes in which they end.
 
     A streaming aggregate would have to choose between a watermark, which drops late signals, and keeping
     every window's sets of trips and stops in its state for ever. Stored sums cost nothing until a late
@@ -52,13 +44,20 @@ class WindowSums:
         self.table = Table(spark, f"{checkpoint}/window_sums", layout)
         self.memory_hours = memory_hours
 
-    def add(self, sums: DataFrame, marks: Marks) -> Touched:
+    def add(self, sums: DataFrame, marks: Marks, owner: str = "route_id") -> DataFrame | None:
+        """Store a micro-batch's sums. Returns all sums so far of each ``owner`` and window among them, if any."""
         if self.memory_hours is not None:
             oldest = time.time() - self.memory_hours * HOUR
             self.table.drop_partitions(self._slots(until=oldest - SLOT_SECONDS))
             sums = sums.filter(F.unix_seconds("window_end") >= oldest)
-        slots = self.table.append(sums, marks)
-        return Touched(self.table.read(slots), {None if slot is None else slot // HOUR for slot in slots})
+        (batch_id,) = marks.values()
+        slots = self.table.append(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), marks)
+        if not slots:
+            return None
+        # Unlike its fields, a struct equals itself when one of them is null.
+        stored = self.table.read(slots).withColumn("window", F.struct(owner, "window_end"))
+        touched = stored.filter(F.col("batch_id") == batch_id).select("window").distinct()
+        return stored.join(touched, "window", "left_semi").select(sums.columns)
 
     def ending(self, after: int | None, until: int) -> DataFrame:
         """The sums of the windows that end in ``(after, until]``, in epoch seconds."""

@@ -1,21 +1,33 @@
-"""Further tables kept from the stream of feed messages: snapshots, feed activity, trip sessions and predicted delay."""
+"""Further tables kept from the live feeds: messages, snapshots, feed activity, trip sessions and predicted delay."""
+
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridegauge.functions.clock import HOUR
 from ridegauge.operators import feed_checks, observed, sessions
 from ridegauge.operators.drift import ROUTE_WINDOW_KEY, WINDOW_MINUTES
+from ridegauge.operators.joins import lookup_join
 from ridegauge.operators.predictions import ARRIVAL_ORDER, feed_timestamp, flatten
-from ridegauge.operators.stored_windows import RETENTION_HOURS
 from ridegauge.schemas import DELAY_WINDOW, TRIP_SESSION
+from ridegauge.sources.payloads import decode_payloads
 from ridegauge.storage.scratch import materialized
-from ridegauge.storage.table import Marks, Partition, Table
-from ridegauge.storage.warehouse import DELAY_WINDOWS, FEED_ACTIVITY, SNAPSHOTS, TRIP_SESSIONS, Warehouse, hourly
+from ridegauge.storage.table import Layout, Marks, Partition, Table
+from ridegauge.storage.time_partitions import bucket_of, by_hour_and_bucket
+from ridegauge.storage.warehouse import DELAY_WINDOWS, FEED_ACTIVITY, SNAPSHOTS, TRIP_SESSIONS, Warehouse
 from ridegauge.streaming.batches import WindowSums, for_each_batch
 
 
+def land_messages(warehouse: Warehouse, payloads: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """Decode every payload, whole, into the warehouse's landed ``feed_messages``, for streams and queries to read.
+
+    A payload that cannot be decoded lands without header or entities, but with its bytes and a ``decode_error``.
+    """
+    writer = decode_payloads(payloads).writeStream.option("checkpointLocation", f"{checkpoint}/progress")
+    return writer.format("parquet").option("path", f"{warehouse.landed()}/feed_messages.parquet")
+
+
 def land_new_snapshots(warehouse: Warehouse, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Append, whole, the first message of every feed and feed time, and all messages without a feed time.
 
@@ -40,17 +52,21 @@ def monitor_feeds(
     messages: DataFrame,
     checkpoint: str,
     minutes: int = WINDOW_MINUTES,
-    delay: str = f"{RETENTION_HOURS} hours",
+    memory_hours: float | None = None,
 ) -> DataStreamWriter:
     """Keep each feed's activity per window, so that an outage or a frozen clock shows while it lasts.
 
-    Windows follow the poller's clock, which unlike a feed's own can be trusted with a watermark. Those
-    that lie more than ``delay`` behind it leave the state and are not revised.
+    Windows follow the poller's clock. Every message counts, however far that clock jumps in either direction.
     """
-    activity = feed_checks.feed_activity(messages.withWatermark("received_at", delay), minutes)
-    table = warehouse.table(FEED_ACTIVITY).create_if_absent(activity.schema)
-    writer = for_each_batch(activity, checkpoint, lambda changed, _: table.upsert(changed, ["feed", "window_end"]))
-    return writer.outputMode("update")
+    polls = feed_checks.poll_activity(messages, minutes)
+    table = warehouse.table(FEED_ACTIVITY).create_if_absent(polls.schema)
+    sums = WindowSums(warehouse.spark, checkpoint, memory_hours)
+
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        if (touched := sums.add(feed_checks.feed_activity(batch), marks, "feed")) is not None:
+            table.upsert(feed_checks.feed_activity(touched), ["feed", "window_end"], table.partitions_of(touched))
+
+    return for_each_batch(polls, checkpoint, apply)
 
 
 def track_trip_sessions(
@@ -58,28 +74,38 @@ def track_trip_sessions(
 ) -> DataStreamWriter:
     """Keep one row per stretch in which a trip is in the feed, open stretches included.
 
-    Spark's session windows emit a session only after a watermark has ended it. Here a micro-batch
-    reworks the hours whose sessions its oldest prediction can still reach, and leaves earlier ones alone.
+    Spark's session windows emit a session only after a watermark has ended it. Here a micro-batch reworks
+    the sessions that each of its trips can reach with its own predictions, and rewrites only their partitions.
     """
     published = warehouse.table(TRIP_SESSIONS).create_if_absent(TRIP_SESSION)
-    seen = Table(warehouse.spark, f"{checkpoint}/sightings", hourly("span_end")).create_if_absent(sessions.SIGHTING)
+    seen = Table(warehouse.spark, f"{checkpoint}/sightings", by_hour_and_bucket("span_end", "trip_id"))
+    seen.create_if_absent(sessions.SIGHTING)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        (oldest,) = batch.filter("feed_timestamp != 0").agg(F.min("feed_timestamp")).first()
-        if oldest is None:
-            return
-
-        def within_reach(table: Table) -> set[Partition]:
-            return {hour for hour in table.partitions() if hour is None or hour >= (oldest - gap_seconds) // HOUR}
-
-        new = sessions.sightings(batch, gap_seconds)
-        seen.rewrite(lambda stored: sessions.join_up(stored.unionByName(new), gap_seconds), within_reach(seen), marks)
-        published.rewrite(lambda _: sessions.trip_sessions(seen.read(within_reach(seen))), within_reach(published))
+        with materialized(sessions.reach(batch, gap_seconds), "reach") as reach:
+            nearby = seen.read(_partitions_from(seen, reach.withColumnRenamed("reach_start", "span_end")))
+            reached = sessions.within_reach(nearby, reach)
+            joined = sessions.join_up(reached.unionByName(sessions.sightings(batch, gap_seconds)), gap_seconds)
+            with materialized(joined, "sightings") as joined:
+                parts = seen.partitions_of(reached.unionByName(joined))
+                current = sessions.within_reach(seen.read(parts), reach, inside=False).unionByName(joined)
+                # The sightings come last, so a micro-batch that is repeated before them starts from the same ones.
+                published.rewrite(lambda _: sessions.trip_sessions(current), parts, marks)
+                seen.rewrite(lambda _: current, parts, marks)
 
     predictions = flatten(messages).select("trip_id", "stop_id", "route_id", "feed_timestamp")
     return for_each_batch(predictions, checkpoint, apply)
 
 
+def _partitions_from(table: Table, earliest: DataFrame) -> set[Partition]:
+    """The partitions in the buckets of the ``earliest`` rows, from their hours on, and that of unusable times."""
+    starts, stored = table.partitions_of(earliest), table.partitions()
+    if None in starts:
+        return stored
+    first = {bucket_of(start): start for start in sorted(starts, reverse=True)}
+    return {part for part in stored if part is None or part >= first.get(bucket_of(part), part + 1)}
+
+
 def serve_schedule_delay(
     warehouse: Warehouse,
     messages: DataFrame,
@@ -96,11 +122,21 @@ def serve_schedule_delay(
     sums = WindowSums(warehouse.spark, checkpoint, memory_hours)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        timetable = warehouse.read("staged/stop_times") if stop_times is None else stop_times
-        # Written out, the live trips' part of the timetable has its true size, which is far below the batch's.
-        with materialized(observed.scheduled_arrivals(timetable, batch), "scheduled") as scheduled:
-            touched = sums.add(observed.delay_sums(batch, scheduled, minutes), marks)
-        if touched.hours:
-            windows.upsert(observed.delay_windows(touched.sums), ROUTE_WINDOW_KEY, touched.hours)
+        timetable = _timelines(warehouse.read("staged/stop_times") if stop_times is None else stop_times, checkpoint)
+        # Written out, the live trips and their timelines have their true size, which is far below the batch's.
+        with materialized(batch.select("trip_id").distinct(), "live-trips") as trips:
+            lowest, highest = trips.agg(F.min("trip_id"), F.max("trip_id")).first()
+            in_range = timetable.filter(F.col("trip_id").between(lowest, highest))
+            with materialized(lookup_join(in_range, trips, ["trip_id"], ["stop_id"], "left_semi"), "due") as scheduled:
+                touched = sums.add(observed.delay_sums(batch, scheduled, minutes), marks)
+        if touched is not None:
+            windows.upsert(observed.delay_windows(touched), ROUTE_WINDOW_KEY, windows.partitions_of(touched))
 
     return for_each_batch(flatten(messages).drop(*ARRIVAL_ORDER), checkpoint, apply)
+
+
+def _timelines(stop_times: DataFrame, checkpoint: str) -> DataFrame:
+    """The scheduled arrivals, clustered by trip. They are worked out once for each version of the timetable."""
+    version = hashlib.sha256(repr(sorted(stop_times.inputFiles()) or stop_times.semanticHash()).encode()).hexdigest()
+    table = Table(stop_times.sparkSession, f"{checkpoint}/timelines/{version}", Layout(cluster_by=("trip_id",)))
+    return table.read() if table.exists() else table.replace(observed.arrival_timelines(stop_times))

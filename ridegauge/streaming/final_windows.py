@@ -61,7 +61,7 @@ def final_route_windows(
         if clock is not None:
             _close(final, sums, clock - lateness_seconds)
 
-    predictions = with_remembered(flatten(messages, ["feed"]).drop("start_date"), checkpoint, memory_hours)
+    predictions = with_remembered(flatten(messages, ["feed"]).drop("start_date"), memory_hours)
     return for_each_batch(predictions, checkpoint, apply)
 
 

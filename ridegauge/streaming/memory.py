@@ -1,73 +1,54 @@
-"""The last prediction for every trip and stop, kept in Spark's state store.
+"""The last prediction for every trip and stop, each under its own key in Spark's state store.
 
 The stateful step only *recalls*: for each trip and stop in a micro-batch it emits the prediction that
-came before the batch. Linking predictions in order is left to the batch operator, which splits a busy
-trip and stop over many tasks; a stateful function would have to sort all of its rows in one.
+came before the batch, and no other key is read or written. Linking predictions in order is left to the batch
+operator, which splits a busy trip and stop over many tasks; a stateful function would have to sort all of its
+rows in one.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import batched
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import feather
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from ridegauge.functions.clock import HOUR
 from ridegauge.operators.drift import drift_signals
 from ridegauge.operators.ordering import with_order_blocks
 from ridegauge.operators.predictions import ARRIVAL_ORDER
-from ridegauge.session import parallelism
-from ridegauge.storage.folder import Folder
+from ridegauge.session import KEYED_STATE_SETTINGS
 
 SERIES = ["trip_id", "stop_id"]
 REMEMBERED = [*SERIES, "arrival_time", "feed_timestamp"]
 BEFORE_ALL_MESSAGES = -(2**63)
 
-# A poll brings about one row per trip and stop, so a state key for each would mean a Python call per row.
-# They are hashed into shards instead, which no busy id can unbalance.
-SHARDS_PER_CORE = 8
-
 # Arrow batches that a task reduces together before the shuffle.
 COMBINED_BATCHES = 32
 
 
-def with_remembered(predictions: DataFrame, checkpoint: str, memory_hours: float | None = None) -> DataFrame:
+def with_remembered(predictions: DataFrame, memory_hours: float | None = None) -> DataFrame:
     """Add to each micro-batch the last earlier prediction of every trip and stop that appears in it.
 
-    Nothing is forgotten, unless its feed time lies more than ``memory_hours`` in the past.
+    Nothing is forgotten, unless its feed time lies more than ``memory_hours`` in the past. The session is
+    given the ``KEYED_STATE_SETTINGS``, without which the stream could not run.
     """
+    for name, value in KEYED_STATE_SETTINGS.items():
+        predictions.sparkSession.conf.set(name, value)
     schema = predictions.select(*REMEMBERED, *ARRIVAL_ORDER).schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, COMBINED_BATCHES):
             rows = pa.Table.from_batches(chunk).select(schema.names).drop_null()
             yield from _newest(rows).to_batches()
 
-    def recall(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pa.concat_tables(pa.Table.from_pandas(frame, arrow_schema) for frame in frames)
-        memory = _newest(arrived).select(REMEMBERED)
-        if state.exists:
-            known = feather.read_table(pa.BufferReader(state.get[0]), use_threads=False)
-            if memory_hours is not None:
-                oldest = int(state.getCurrentProcessingTimeMs() / 1000 - memory_hours * HOUR)
-                known = known.filter(pc.field("feed_timestamp") >= oldest)
-            yield known.join(memory, SERIES, join_type="left semi", use_threads=False).to_pandas()
-            memory = pa.concat_tables([memory, known.join(memory, SERIES, join_type="left anti", use_threads=False)])
-        state.update((_packed(memory),))
-
+    time_mode = "None" if memory_hours is None else "ProcessingTime"
     recalled = (
         predictions.mapInArrow(combine, schema)
-        .withColumn("shard", F.pmod(F.xxhash64(*SERIES), F.lit(_shard_count(predictions.sparkSession, checkpoint))))
-        .groupBy("shard")
-        .applyInPandasWithState(
-            recall, schema[: len(REMEMBERED)], "predictions binary", "append", GroupStateTimeout.NoTimeout
-        )
+        .groupBy(*SERIES)
+        .transformWithState(_LastPrediction(memory_hours), schema[: len(REMEMBERED)], "Append", time_mode)
     )
     first_in_order = recalled.withColumn("message_id", F.lit(BEFORE_ALL_MESSAGES))
     return predictions.unionByName(first_in_order, allowMissingColumns=True)
@@ -78,21 +59,23 @@ def signals_of(batch: DataFrame, expiry_seconds: int | None = None) -> DataFrame
     return drift_signals(with_order_blocks(batch, "message_id"), expiry_seconds)
 
 
-def _shard_count(spark: SparkSession, checkpoint: str) -> int:
-    """Settled at a job's first start, like Spark's own number of state partitions."""
-    folder = Folder(spark, checkpoint)
-    if not folder.has("shards"):
-        folder.create_text("shards", str(SHARDS_PER_CORE * parallelism(spark)))
-    return int(folder.read_text("shards"))
+class _LastPrediction(StatefulProcessor):
+    def __init__(self, memory_hours: float | None):
+        self.memory_ms = None if memory_hours is None else max(1, round(memory_hours * HOUR * 1000))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "arrival_time bigint, feed_timestamp bigint", self.memory_ms)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        known, newest = self.last.get(), max(rows, key=itemgetter(*ARRIVAL_ORDER))
+        self.last.update((newest.arrival_time, newest.feed_timestamp))
+        if known is None:
+            return
+        if self.memory_ms is None or known[1] * 1000 >= timerValues.getCurrentProcessingTimeInMs() - self.memory_ms:
+            yield Row(**dict(zip(REMEMBERED, (*key, *known))))
 
 
 def _newest(predictions: pa.Table) -> pa.Table:
     in_order = predictions.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
     lasts = [(name, "last") for name in predictions.column_names[len(SERIES) :]]
     return in_order.group_by(SERIES, use_threads=False).aggregate(lasts).rename_columns(predictions.column_names)
-
-
-def _packed(memory: pa.Table) -> bytes:
-    buffer = pa.BufferOutputStream()
-    feather.write_feather(memory, buffer, compression="uncompressed")
-    return buffer.getvalue().to_pybytes()

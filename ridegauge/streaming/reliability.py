@@ -18,6 +18,7 @@ from ridegauge.schemas import DRIFT_SIGNAL, ROUTE_RISK_ROW, ROUTE_WINDOW, STOP_W
 from ridegauge.session import concurrently
 from ridegauge.sources.payloads import decode_payloads, undecodable_payloads
 from ridegauge.storage.table import Marks, Table
+from ridegauge.storage.time_partitions import WindowTable
 from ridegauge.storage.warehouse import (
     DRIFT_SIGNALS,
     ROUTE_RISK,
@@ -26,7 +27,7 @@ from ridegauge.storage.warehouse import (
     UNDECODABLE_PAYLOADS,
     Warehouse,
 )
-from ridegauge.streaming.batches import Touched, WindowSums, for_each_batch
+from ridegauge.streaming.batches import WindowSums, for_each_batch
 from ridegauge.streaming.memory import signals_of, with_remembered
 
 # Long enough for any trip, and short enough for the next day's run of it to start afresh.
@@ -56,7 +57,7 @@ def live_reliability(
     rows = flatten(decoded, ["feed", "decode_error", "payload"], blank_row_if="decode_error IS NOT NULL")
     # The micro-batch and the memory both read this one shuffle, so payloads are fetched and decoded once.
     shared = rows.drop("start_date").repartition("message_id")
-    return for_each_batch(with_remembered(shared, checkpoint, memory_hours), checkpoint, apply)
+    return for_each_batch(with_remembered(shared, memory_hours), checkpoint, apply)
 
 
 def serve_drift(
@@ -69,7 +70,7 @@ def serve_drift(
 ) -> DataStreamWriter:
     """Keep any of the stop windows, the route windows and the current risk per route from decoded messages."""
     serving = _ServingTables(warehouse, tables, checkpoint, minutes, memory_hours)
-    predictions = with_remembered(flatten(messages).drop("start_date"), checkpoint, memory_hours)
+    predictions = with_remembered(flatten(messages).drop("start_date"), memory_hours)
     return for_each_batch(predictions, checkpoint, lambda batch, marks: serving.update(signals_of(batch), marks))
 
 
@@ -86,7 +87,7 @@ def log_signals(
     def apply(batch: DataFrame, marks: Marks) -> None:
         log.append(signals_of(batch, expiry_seconds).select(*drift.SIGNAL_COLUMNS), marks)
 
-    predictions = with_remembered(flatten(messages).drop("start_date"), checkpoint, memory_hours)
+    predictions = with_remembered(flatten(messages).drop("start_date"), memory_hours)
     return for_each_batch(predictions, checkpoint, apply)
 
 
@@ -94,17 +95,17 @@ def stamped(windows: DataFrame) -> DataFrame:
     return windows.withColumn("ingestion_time", F.current_timestamp())
 
 
-def _upsert_stop_windows(table: Table, touched: Touched) -> None:
-    table.upsert(stamped(drift.stop_windows(touched.sums)), drift.STOP_WINDOW_KEY, touched.hours)
+def _upsert_stop_windows(table: WindowTable, sums: DataFrame) -> None:
+    table.upsert(stamped(drift.stop_windows(sums)), drift.STOP_WINDOW_KEY, table.partitions_of(sums))
 
 
-def _upsert_route_windows(table: Table, touched: Touched) -> None:
-    table.upsert(stamped(drift.route_windows(touched.sums)), drift.ROUTE_WINDOW_KEY, touched.hours)
+def _upsert_route_windows(table: WindowTable, sums: DataFrame) -> None:
+    table.upsert(stamped(drift.route_windows(sums)), drift.ROUTE_WINDOW_KEY, table.partitions_of(sums))
 
 
-def _advance_route_risk(table: Table, touched: Touched) -> None:
+def _advance_route_risk(table: Table, sums: DataFrame) -> None:
     """A route's row gives way to a newer window or to more signals of the same one, never to an older one."""
-    readings = drift.route_windows(touched.sums).select("route_id", "window_end", "update_count", *risk_and_warning())
+    readings = drift.route_windows(sums).select("route_id", "window_end", "update_count", *risk_and_warning())
     newest = F.max(F.struct(*readings.columns[1:])).alias("newest")
     table.rewrite(lambda stored: stored.union(readings).groupBy("route_id").agg(newest).select("route_id", "newest.*"))
 
@@ -131,5 +132,5 @@ class _ServingTables:
 
     def update(self, signals: DataFrame, marks: Marks) -> None:
         touched = self.sums.add(drift.window_sums(signals, self.minutes), marks)
-        if touched.hours:
+        if touched is not None:
             concurrently(self.spark, *(partial(write, touched) for write in self.writers))

@@ -110,4 +110,4 @@ def test_the_jobs_work_together_on_one_warehouse(small_tables, warehouse, databa
     assert warehouse.read(names.ROUTE_WINDOWS).isEmpty() and warehouse.read(names.STOP_WINDOWS).isEmpty()
     history = warehouse.read(names.HOURLY_DRIFT).filter("route_id IS NULL")
     assert_same_rows(history.selectExpr("sum(window_count)"), [(windows.count(),)])
-    assert "epoch_hour=" in run("obsolete", names.ROUTE_WINDOWS)
+    assert "hour_part=" in run("obsolete", names.ROUTE_WINDOWS)

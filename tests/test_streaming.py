@@ -3,13 +3,14 @@
 import time
 from functools import partial
 from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridegauge.plans.marts import publish_staged
-from ridegauge.queries import streams
+from ridegauge.queries import live, streams
 from ridegauge.queries.definitions import definition
 from ridegauge.session import literal_frame
 from ridegauge.sources.streams import folder_stream
@@ -193,13 +194,79 @@ def test_a_late_prediction_joins_two_sessions_across_hours(feeder, stored):
     assert_same_rows(stored(names.TRIP_SESSIONS), expected)
 
 
-def test_feed_activity_is_revised_until_the_watermark_has_passed(feeder, stored):
+def test_feed_activity_counts_every_message_after_a_clock_far_ahead(feeder, stored):
     def received(*moments: int) -> list[dict]:
         return [message(moment, 1) for moment in moments]
 
-    feeder.run(partial(feed_tables.monitor_feeds, delay="10 minutes"), [received(10, 610, 1000), received(20, 620)])
+    days_ahead = 3 * 86400
+    feeder.run(feed_tables.monitor_feeds, [received(10, 610, days_ahead), received(20, 620)], stop_after="window_sums")
     found = stored(names.FEED_ACTIVITY).select("window_start", "message_count", "max_lag_seconds")
-    assert_same_rows(found, [(at(0), 1, 9), (at(600), 2, 619), (at(960), 1, 999)])
+    assert_same_rows(found, [(at(0), 2, 19), (at(600), 2, 619), (at(days_ahead), 1, days_ahead - 1)])
+
+
+def test_the_state_that_a_small_batch_writes_does_not_grow_with_what_is_stored(feeder):
+    crowd = message(0, 10, *(entity(f"t{number}", "A", [("s", 50), ("p", 60)]) for number in range(1000)))
+    feeder.run(reliability.log_signals, [[crowd], [message(1, 20, entity("t7", "A", [("s", 55)]))]])
+    first, second = (
+        sum(file.stat().st_size for file in Path(feeder.checkpoint).rglob(f"{version}.changelog")) for version in (1, 2)
+    )
+    assert 0 < second < first / 50
+
+
+def test_a_batch_for_one_route_leaves_other_routes_and_windows_alone(feeder, warehouse):
+    def poll(number: int, stamp: int, routes: str) -> dict:
+        return message(number, stamp, *(entity(route_id, route_id, [("s", stamp)]) for route_id in routes))
+
+    job = partial(reliability.serve_drift, tables=[names.ROUTE_WINDOWS])
+    feeder.run(job, [[poll(number, stamp, "ABCDEFGHIJKL") for number, stamp in enumerate((10, 20, 130))]])
+    before = warehouse.read(names.ROUTE_WINDOWS)
+    feeder.run(job, [[poll(3, 140, "A")]])
+    after = warehouse.read(names.ROUTE_WINDOWS)
+
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 < len(before.inputFiles()) / 2
+    assert_same_rows(after.exceptAll(before).select("route_id", "window_end", "update_count"), [("A", at(240), 2)])
+    warehouse.table(names.ROUTE_WINDOWS).merge_files()
+    assert len(warehouse.read(names.ROUTE_WINDOWS).inputFiles()) == 1
+    assert_same_rows(warehouse.read(names.ROUTE_WINDOWS), after)
+
+
+def test_a_stale_message_reworks_only_the_sessions_that_it_reaches(feeder, warehouse):
+    hours = range(3000, 20_000, 3600)
+    polls = [message(stamp, stamp, *(entity(name, "A", [("s", 1)]) for name in "tuvwxyz")) for stamp in hours]
+    feeder.run(feed_tables.track_trip_sessions, [polls])
+    before = warehouse.read(names.TRIP_SESSIONS)
+    feeder.run(feed_tables.track_trip_sessions, [polls_at(3100, first_id=30_000)])
+    after = warehouse.read(names.TRIP_SESSIONS)
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 and after.count() == before.count()
+    assert_same_rows(after.exceptAll(before), [("t", at(3000), at(3100), 2, 1, 1)])
+
+
+def test_the_timetable_is_prepared_once_for_each_of_its_versions(spark, warehouse, feeder, stored):
+    for due, batches in ((0, [polls_at(10), polls_at(130, first_id=1)]), (50, [polls_at(250, first_id=2)])):
+        publish_staged(warehouse, frame(spark, "stop_times", [call("t", "s", due)]), "stop_times")
+        feeder.run(feed_tables.serve_schedule_delay, batches)
+    assert len(list(Path(feeder.checkpoint).glob("timelines/*/data/*"))) == 2
+    assert_same_rows(stored(names.DELAY_WINDOWS).select("max_delay_seconds"), [(10,), (130,), (200,)])
+
+
+def test_landed_payloads_feed_the_queries_and_the_other_streams(spark, warehouse, feeder, stored, expected):
+    feeder.run(feed_tables.land_messages, [list(map(as_payload, polls)) for polls in THREE_BATCHES], "feed_payloads")
+    assert_same_rows(live.feed_health(spark, warehouse.landed()), expected("feed_health"))
+    assert_same_rows(live.backfill_route_windows(spark, warehouse.landed()), expected("backfill_route_windows"))
+
+    landed = folder_stream(spark, f"{warehouse.landed()}/feed_messages.parquet", INPUT_SCHEMAS["feed_messages"])
+    job = feed_tables.monitor_feeds(warehouse, landed, f"{feeder.checkpoint}-activity")
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(stored(names.FEED_ACTIVITY), expected("stream_feed_activity"))
+
+
+def test_an_undecodable_payload_lands_as_an_empty_poll(spark, tmp_path):
+    first, second = map(as_payload, polls_at(10, 20))
+    # A made-up error page in place of a feed.
+    data = write_tables(tmp_path, feed_payloads=[first, second | {"payload": b"<html>503</html>"}])
+    landed = streams.stream_decoded_messages(spark, data)
+    found = landed.selectExpr("header.timestamp", "array_size(entity)", "decode_error IS NULL")
+    assert_same_rows(found, [(10, 1, True), (None, None, False)])
 
 
 def test_a_clock_beyond_any_calendar_does_not_stop_the_stream(feeder, stored):
