@@ -2,22 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import HOUR, floor_to, midnight
-from ridegauge.functions.text import parse_date
 from ridegauge.operators.joins import lookup_join
-from ridegauge.operators.visits import join_trips
-from ridegauge.schemas import WEEKDAYS
+from ridegauge.operators.service_days import date_range, regular_dates
+from ridegauge.operators.visits import join_trips, trip_routes
 
 
-def hourly_frequency(visits: DataFrame) -> DataFrame:
+def hourly_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Trip starts per route and departure hour. All calls tied for a trip's lowest sequence are starts."""
+    starts = (
+        stop_times.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+        .groupBy("trip_id", "stop_sequence", "departure_hour")
+        .count()
+        .withColumn("place", F.rank().over(Window.partitionBy("trip_id").orderBy("stop_sequence")))
+        .filter("place = 1")
+    )
     return (
-        visits.filter("starts")
-        .groupBy("route_id", F.col("start_hour").alias("hour_of_day"))
-        .agg(F.sum("weight").alias("trips_per_hour"))
+        starts.join(trip_routes(trips), "trip_id")
+        .groupBy("route_id", F.col("departure_hour").alias("hour_of_day"))
+        .agg(F.expr("sum(count * weight) AS trips_per_hour"))
     )
 
 
@@ -30,20 +36,6 @@ def frequency_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
-def service_dates(calendars: DataFrame, first: date, last: date) -> DataFrame:
-    """The distinct ``(service_id, service_date)`` pairs that run from ``first`` to ``last`` inclusive."""
-    if last < first:
-        raise ValueError(f"the last date {last} lies before the first date {first}")
-    day = F.col("service_date")
-    in_force = day.between(parse_date("start_date"), parse_date("end_date"))
-    return (
-        calendars.withColumn("service_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .filter(in_force & (F.get(F.array(*WEEKDAYS), F.weekday(day)) == "1"))
-        .select("service_id", "service_date")
-        .distinct()
-    )
-
-
 def dated_frequency(
     stop_times: DataFrame, trips: DataFrame, calendars: DataFrame, first: date, last: date
 ) -> DataFrame:
@@ -57,7 +49,8 @@ def dated_frequency(
     )
     runs = trips.filter("route_id IS NOT NULL").select("trip_id", "route_id", "service_id").distinct()
     timed = join_trips(runs, starts, ["route_id", "service_id"])
-    departures = lookup_join(timed, service_dates(calendars, first, last), ["service_id"], ["trip_id"])
+    running = regular_dates(calendars, date_range(calendars.sparkSession, first, last)).distinct()
+    departures = lookup_join(timed, running, ["service_id"], ["trip_id"])
     hour = floor_to(midnight(F.col("service_date")) + F.col("start_seconds"), HOUR)
     return departures.groupBy("route_id", F.timestamp_seconds(hour).alias("hour_start")).agg(
         F.count_distinct("trip_id").alias("trip_starts")

@@ -32,22 +32,10 @@ def route_visits(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per call and route of its trip.
 
     Repeated trips rows raise ``weight`` instead of multiplying the calls. ``ambiguous`` marks calls that
-    appear under more than one route, and ``starts`` those tied for their trip's lowest sequence.
+    appear under more than one route.
     """
-    first_calls = stop_times.groupBy("trip_id").agg(F.min("stop_sequence").alias("first_sequence"))
-    routes = (
-        trip_routes(trips)
-        .join(first_calls.hint("merge"), "trip_id", "left")
-        .selectExpr("*", "count(*) OVER (PARTITION BY trip_id) > 1 AS ambiguous")
-    )
-    return join_trips(stop_times, routes).selectExpr(
-        *CALL_COLUMNS,
-        "route_id",
-        "weight",
-        "ambiguous",
-        "stop_sequence = first_sequence AS starts",
-        "if(stop_sequence = first_sequence, departure_hour, NULL) AS start_hour",
-    )
+    routes = trip_routes(trips).selectExpr("*", "count(*) OVER (PARTITION BY trip_id) > 1 AS ambiguous")
+    return join_trips(stop_times, routes).select(*CALL_COLUMNS, "route_id", "weight", "ambiguous")
 
 
 def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
@@ -74,8 +62,6 @@ def station_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) ->
         "if(station_no > 1, 0, weight) AS weight",
         "weight * coalesce(stop_rows, 1) AS listings",
         "ambiguous OR coalesce(station_count, 1) > 1 AS ambiguous",
-        "starts",
-        "start_hour",
     )
 
 

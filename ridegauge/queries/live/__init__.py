@@ -1,10 +1,13 @@
 """Batch queries on recorded live feeds: drift, feed quality and observed performance."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.operators import drift, feed_checks, observed, sketches
+from ridegauge.operators import delivery, drift, feed_checks, observed, sketches
 from ridegauge.operators.predictions import CLAIMED_DELAYS, flatten
 from ridegauge.plans import live_tables
+from ridegauge.queries.timetable import dated_trips
 from ridegauge.schemas import FEED_MESSAGE
 from ridegauge.sources.tables import read_messages, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
@@ -106,6 +109,18 @@ def live_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.schedule_coverage(flatten_predictions(spark, data_dir), read_table(spark, data_dir, "trips"))
 
 
+def undelivered_trips(
+    spark: SparkSession, data_dir: str, first: date = date(2026, 5, 10), last: date = date(2026, 5, 16)
+) -> DataFrame:
+    """Scheduled trips that no prediction names, although a feed of their route was polled while they should have run.
+
+    These may be cancellations, which neither drift nor delay can show. One row per feed, trip and service date
+    from ``first`` to ``last``, with its scheduled span in epoch seconds and the number of polls that missed it.
+    """
+    dated = materialize(dated_trips(spark, data_dir, first, last), "dated-trips")
+    return delivery.undelivered_trips(dated, read_staged(spark, data_dir, "stop_times"), read_messages(spark, data_dir))
+
+
 def delay_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, whether its delay fields are filled in and agree with the timetable.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.operators import connectivity, frequency, headways, quality, route_scores, transfers, visits
+from ridegauge.operators.service_days import trips_on_dates
 from ridegauge.operators.transfer_totals import mean_transfer_risk
 from ridegauge.plans import marts
-from ridegauge.sources.tables import read_raw_timetable, read_staged, read_table, read_timetable
+from ridegauge.sources.tables import read_raw_timetable, read_services, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import ROUTE_EXPLANATIONS, Warehouse
 
@@ -63,7 +64,7 @@ def route_hourly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     A trip starts at its call with the lowest sequence number, and tied calls all count. Hours without a start
     have no row, and hours after midnight count on from 24.
     """
-    return frequency.hourly_frequency(_route_visits(spark, data_dir))
+    return frequency.hourly_frequency(*_calls_and_trips(spark, data_dir))
 
 
 def route_frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,17 @@ def service_date_frequency(
     return frequency.dated_frequency(*_calls_and_trips(spark, data_dir), calendars, first, last)
 
 
+def dated_trips(
+    spark: SparkSession, data_dir: str, first: date = date(2026, 5, 10), last: date = date(2026, 5, 16)
+) -> DataFrame:
+    """Every trip on each date from ``first`` to ``last`` on which it runs, with its line name and mode.
+
+    The timetable as riders meet it: weekdays by the calendar, plus added days, less holidays. One row per feed,
+    trip and service date. ``line`` and ``mode`` are null where the feed does not list the route with them.
+    """
+    return trips_on_dates(read_table(spark, data_dir, "trips"), read_services(spark, data_dir), first, last)
+
+
 def stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different routes that call at each stop.
 
@@ -244,4 +256,5 @@ def _station_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _visits_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return materialize(_station_visits(spark, data_dir), "visits"), read_staged(spark, data_dir, "transfers")
+    calls = _station_visits(spark, data_dir).drop("weight", "listings")
+    return materialize(calls, "visits"), read_staged(spark, data_dir, "transfers")

@@ -13,6 +13,8 @@ def _entity_list(stop_update_fields: str) -> str:
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 CALENDAR = all_text("service_id", *WEEKDAYS, "start_date", "end_date")
+CALENDAR_DATE = all_text("service_id", "date", "exception_type")
+ROUTE = all_text("route_id", "route_short_name", "route_type", "feed_id")
 SCHEDULE_ARCHIVE = "archive_id bigint, run_id string, file_name string, content binary"
 
 _POLL = "message_id bigint, feed string, received_at timestamp"

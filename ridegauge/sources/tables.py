@@ -1,15 +1,18 @@
 """Input tables kept as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegauge import schemas
+from ridegauge.operators.service_days import Services
 from ridegauge.operators.staging import RAW_COLUMNS, Timetable, stage, stage_timetable
-from ridegauge.session import estimated_bytes
+from ridegauge.session import literal_frame
+from ridegauge.storage.folder import Folder
 
 INPUT_SCHEMAS = {
     **{name: schemas.all_text(*columns, "feed_id") for name, columns in RAW_COLUMNS.items()},
     "calendars": schemas.CALENDAR,
+    "calendar_dates": schemas.CALENDAR_DATE,
+    "routes": schemas.ROUTE,
     "schedule_archives": schemas.SCHEDULE_ARCHIVE,
     "feed_messages": schemas.FEED_MESSAGE,
     "feed_payloads": schemas.FEED_PAYLOAD,
@@ -18,28 +21,9 @@ INPUT_SCHEMAS = {
     "journey_requests": schemas.JOURNEY_REQUEST,
 }
 
-# Tables whose rows take long to parse, unpack or decode, and how many neighbouring rows are best kept together.
-COSTLY_TABLES = {
-    "stop_times": 1024,
-    "schedule_archives": 1,
-    "feed_messages": 64,
-    "feed_payloads": 1,
-    "journey_requests": 1,
-}
-
-# Spark does not cut files below 4 MiB, so a scan of up to this size leaves half of the cores idle.
-UNSPLIT_BYTES_PER_CORE = 2 << 20
-NEGLIGIBLE_BYTES = 256 << 10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """One input table. A costly one that is too small to be split is dealt out to all cores."""
-    rows = spark.read.schema(schema or INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in COSTLY_TABLES and NEGLIGIBLE_BYTES < estimated_bytes(rows) <= cores * UNSPLIT_BYTES_PER_CORE:
-        run = F.expr(f"hash(_metadata.file_size, _metadata.row_index div {COSTLY_TABLES[name]})")
-        return rows.withColumn("_run", run).repartition(cores, "_run").drop("_run")
-    return rows
+    return spark.read.schema(schema or INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_messages(spark: SparkSession, data_dir: str, schema: str = schemas.ARRIVAL_MESSAGE) -> DataFrame:
@@ -59,3 +43,14 @@ def read_raw_timetable(spark: SparkSession, data_dir: str) -> Timetable:
 def read_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     """All four timetable tables, typed, with their ``feed_id``."""
     return stage_timetable(read_raw_timetable(spark, data_dir), keep=("feed_id",))
+
+
+def read_services(spark: SparkSession, data_dir: str) -> Services:
+    """The calendars and routes. Not every feed has them, so a table that is missing is empty."""
+
+    def read_if_there(name: str) -> DataFrame:
+        if Folder(spark, data_dir).has(f"{name}.parquet"):
+            return read_table(spark, data_dir, name)
+        return literal_frame(spark, [], INPUT_SCHEMAS[name])
+
+    return Services(*map(read_if_there, Services._fields))

@@ -16,12 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridegauge.operators.staging import RAW_COLUMNS
+from ridegauge.schemas import WEEKDAYS
 from ridegauge.sources.tables import INPUT_SCHEMAS
 
 # Per input table, the columns that are never null and whether rows may repeat.
 GUARANTEES = {
     **dict.fromkeys(RAW_COLUMNS, ({"feed_id"}, True)),
     "calendars": (set(), True),
+    "calendar_dates": (set(), True),
+    "routes": ({"feed_id"}, True),
     "stored_stop_windows": (set(), True),
     "stored_route_windows": ({"route_id", "window_start", "window_end"}, False),
     "feed_messages": ({"message_id", "feed", "received_at"}, False),
@@ -93,6 +96,11 @@ def rule(from_stop, to_stop, kind=None, seconds=None, **more) -> dict:
     return ends | {"transfer_type": f"{kind}", "min_transfer_time": f"{seconds}"} | more
 
 
+def calendar(service_id: str, weekdays: str) -> dict:
+    """A service of 1970 that runs on the days, from Monday, for which ``weekdays`` has a 1."""
+    return {"service_id": service_id, "start_date": "19700101", "end_date": "19701231"} | dict(zip(WEEKDAYS, weekdays))
+
+
 def entity(trip_id, route_id, arrivals: Sequence[tuple], start_date="19700101") -> dict:
     """``arrivals`` are pairs of a stop and its predicted time."""
     updates = [{"stop_id": stop_id, "arrival": {"time": time}} for stop_id, time in arrivals]
