@@ -4,6 +4,7 @@ from argparse import ArgumentParser
 from datetime import UTC, datetime
 
 from ridegauge.cli import commands
+from ridegauge.network.planning import Preferences
 from ridegauge.operators.drift import WINDOW_MINUTES
 from ridegauge.operators.staging import RAW_COLUMNS
 from ridegauge.operators.stored_windows import RETENTION_HOURS
@@ -40,12 +41,13 @@ def _timetable_commands(menu) -> None:
 
 
 def _streaming_commands(menu) -> None:
-    live = _command(menu, commands.live)
-    source = live.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", help="where Parquet files of payloads land")
-    source.add_argument("--kafka", metavar="SERVERS")
-    live.add_argument("--topic", default="trip-updates")
-    live.add_argument("--group-id")
+    live, land = _command(menu, commands.live), _command(menu, commands.land)
+    for job in (live, land):
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--folder", help="where Parquet files of payloads land")
+        source.add_argument("--kafka", metavar="SERVERS")
+        job.add_argument("--topic", default="trip-updates")
+        job.add_argument("--group-id")
     live.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
 
     stream = _command(menu, commands.stream)
@@ -53,8 +55,9 @@ def _streaming_commands(menu) -> None:
     stream.add_argument("--folder", required=True, help="where Parquet files of messages or requests land")
 
     for job in (live, stream):
-        job.add_argument("--checkpoint", required=True, metavar="FOLDER")
         job.add_argument("--memory-hours", type=float, help="forget predictions and windows older than this")
+    for job in (live, land, stream):
+        job.add_argument("--checkpoint", required=True, metavar="FOLDER")
         job.add_argument("--every", type=int, default=60, metavar="SECONDS", help="time between micro-batches")
         job.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
 
@@ -75,6 +78,8 @@ def _serving_commands(menu) -> None:
     rank.add_argument("--requests", required=True, metavar="PATH")
     rank.add_argument("--format", choices=("parquet", "json"), default="parquet")
     rank.add_argument("--plan-from", metavar="FOLDER", help="find the itineraries in these timetable tables")
+    rank.add_argument("--max-changes", type=int, help="in a planned itinerary; by default any number")
+    rank.add_argument("--horizon-days", type=int, default=Preferences.horizon_days, help="how far to plan ahead")
 
     _command(menu, commands.sync).add_argument("--url", required=True, help="JDBC address")
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridegauge.network.planning import Preferences
 from ridegauge.plans import journeys, live_tables, marts, schedule_refresh, serving_database
 from ridegauge.plans.incremental import IncrementalTable
 from ridegauge.queries.catalog import all_queries, parameters_of
@@ -17,7 +18,7 @@ from ridegauge.schemas import ARRIVAL_MESSAGE, FEED_MESSAGE, FEED_PAYLOAD, JOURN
 from ridegauge.sources.archives import read_archive_folder
 from ridegauge.sources.feed_folders import read_feed_timetable
 from ridegauge.sources.streams import folder_stream, kafka_payloads
-from ridegauge.sources.tables import read_raw_timetable, read_timetable
+from ridegauge.sources.tables import read_raw_timetable, read_services, read_timetable
 from ridegauge.storage.database import Database
 from ridegauge.storage.warehouse import ROUTE_EXPLANATIONS, ROUTE_RELIABILITY, ROUTE_WINDOWS, STOP_WINDOWS, Warehouse
 from ridegauge.streaming import feed_tables, final_windows, reliability
@@ -61,16 +62,19 @@ def build_marts(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def live(spark: SparkSession, options: Namespace) -> None:
     """Stream feed payloads into the stop and route drift windows."""
-    if options.kafka:
-        payloads = kafka_payloads(spark, options.kafka, options.topic, options.group_id)
-    else:
-        payloads = folder_stream(spark, options.folder, FEED_PAYLOAD)
+    payloads = _payloads(spark, options)
     job = reliability.live_reliability(
         Warehouse(spark, options.warehouse), payloads, options.checkpoint, options.window_minutes, options.memory_hours
     )
     _run_stream(job, options)
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Stream feed payloads into whole decoded messages, for the other streams, backfills and queries to read."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _run_stream(feed_tables.land_messages(warehouse, _payloads(spark, options), options.checkpoint), options)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the other streaming jobs on decoded messages or on journey requests."""
     job, schema = STREAM_JOBS[options.job]
@@ -115,7 +119,9 @@ def rank(spark: SparkSession, options: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     requests = spark.read.load(options.requests, options.format, JOURNEY_REQUEST)
     if options.plan_from:
-        return journeys.plan_and_rank(warehouse, requests, read_timetable(spark, options.plan_from))
+        timetable, services = read_timetable(spark, options.plan_from), read_services(spark, options.plan_from)
+        wish = Preferences(max_changes=options.max_changes, horizon_days=options.horizon_days)
+        return journeys.rank_planned(warehouse, journeys.plan_requests(warehouse, requests, timetable, services, wish))
     return journeys.answer_requests(warehouse, requests)
 
 
@@ -148,7 +154,7 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run one of the listed queries on a folder of input tables."""
     chosen = all_queries()[options.name]
     declared, given = parameters_of(chosen), {}
-    readers = {date: date.fromisoformat, datetime: moment, Warehouse | None: partial(Warehouse, spark)}
+    readers = {date: date.fromisoformat, datetime: moment, int | None: int, Warehouse | None: partial(Warehouse, spark)}
     for assignment in options.set:
         name, _, text = assignment.partition("=")
         try:
@@ -166,6 +172,12 @@ def moment(text: str) -> datetime:
     return parsed.replace(tzinfo=parsed.tzinfo or UTC)
 
 
+def _payloads(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.kafka:
+        return kafka_payloads(spark, options.kafka, options.topic, options.group_id)
+    return folder_stream(spark, options.folder, FEED_PAYLOAD)
+
+
 def _run_stream(job: DataStreamWriter, options: Namespace) -> None:
     trigger = {"availableNow": True} if options.once else {"processingTime": f"{options.every} seconds"}
     job.trigger(**trigger).start().awaitTermination()

@@ -34,7 +34,7 @@ def transfer_complexes(stops: DataFrame, rules: DataFrame) -> DataFrame:
         links = lookup_join(links, nodes.toDF(end), [end], ["one", "other"], "left_semi")
     # Most complexes lie within one feed, so tasks that hold a feed's links together leave few steps to take.
     by_feed = links.hint("rebalance", "feed_id").sortWithinPartitions("feed_id")
-    stars = lowest_linked(by_feed.select("one", "other").mapInArrow(_shortened, LINK))
+    stars = components(by_feed.select("one", "other"))
 
     followers = stars.groupBy(F.col("low").alias("complex_id")).count()
     members = nodes.join(stars.toDF("stop_id", "low"), "stop_id", "left").selectExpr(
@@ -45,6 +45,11 @@ def transfer_complexes(stops: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def components(pairs: DataFrame) -> DataFrame:
+    """:func:`lowest_linked` for any pairs of text ids. It is quickest if a task holds related pairs together."""
+    return lowest_linked(pairs.mapInArrow(_shortened, LINK))
+
+
 def lowest_linked(links: DataFrame) -> DataFrame:
     """From links of a ``high`` to a ``low`` id, one link from every id to the lowest of its component."""
     return repeat_until(links, lambda current: _small_star(_large_star(current)), _are_stars, "links")

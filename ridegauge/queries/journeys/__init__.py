@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.network.planning import Preferences
 from ridegauge.operators import journeys, route_scores, sketches, stored_windows
-from ridegauge.plans.journeys import answer_requests, plan_and_rank, ranked_itineraries, set_failures_aside
+from ridegauge.plans.journeys import (
+    Planned,
+    plan_requests,
+    publish_answers,
+    rank_planned,
+    ranked_itineraries,
+    set_failures_aside,
+)
 from ridegauge.queries.journeys.inputs import current_route_worth, explained_scores, read_requests
+from ridegauge.session import concurrently
 from ridegauge.sources import router_answers
-from ridegauge.sources.tables import read_table, read_timetable
+from ridegauge.sources.tables import read_services, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 from ridegauge.storage.warehouse import Warehouse
 
@@ -56,18 +65,39 @@ def rank_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     Of itineraries with the same rides only the best stays. The first is marked as recommended, and those of the
     shortest duration as fastest. Failed requests are set aside with their status.
     """
-    routes = current_route_worth(spark, data_dir)
-    return answer_requests(Warehouse.scratch(spark), read_requests(spark, data_dir), routes)
+    answers, routes = concurrently(
+        spark, lambda: materialize(_answers(spark, data_dir), "answers"), lambda: current_route_worth(spark, data_dir)
+    )
+    return publish_answers(Warehouse.scratch(spark), answers, routes)
 
 
-def rank_planned_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_request_outcomes(
+    spark: SparkSession, data_dir: str, max_changes: int | None = None, horizon_days: int = Preferences.horizon_days
+) -> DataFrame:
+    """Whether each request can be answered from the timetable alone and, if not, why.
+
+    A typed place stands for the stop of that name, and of namesakes for those that bring the two ends closest
+    together. The status is ``unknown_origin`` or ``unknown_destination`` for a name that no stop has,
+    ``bad_request`` for an end with neither name nor coordinates, ``no_routes`` if ``plan_journeys`` finds
+    nothing, and otherwise ``ok``, with the number of itineraries and the earliest arrival in epoch seconds.
+    """
+    wish = Preferences(max_changes=max_changes, horizon_days=horizon_days)
+    return _planned(Warehouse.scratch(spark), data_dir, wish).outcomes
+
+
+def rank_planned_journeys(
+    spark: SparkSession, data_dir: str, max_changes: int | None = None, horizon_days: int = Preferences.horizon_days
+) -> DataFrame:
     """The answer to every request from the timetable alone, without an outside geocoder or router.
 
-    Place names stand in for missing coordinates, ``plan_journeys`` finds the itineraries, and they are ranked
-    as in ``rank_journeys``. Each leg also names its trip, stops and times.
+    The requests that are ``ok`` in ``planned_request_outcomes`` have their itineraries ranked as in
+    ``rank_journeys``, and the others are set aside. Each leg also names its trip, stops and times.
     """
-    requests, routes = read_requests(spark, data_dir), current_route_worth(spark, data_dir)
-    return plan_and_rank(Warehouse.scratch(spark), requests, read_timetable(spark, data_dir), routes)
+    warehouse, wish = Warehouse.scratch(spark), Preferences(max_changes=max_changes, horizon_days=horizon_days)
+    planned, routes = concurrently(
+        spark, lambda: _planned(warehouse, data_dir, wish), lambda: current_route_worth(spark, data_dir)
+    )
+    return rank_planned(warehouse, planned, routes)
 
 
 def recommended_vs_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +130,12 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_routes(_itineraries(spark, data_dir))
 
 
+def _planned(warehouse: Warehouse, data_dir: str, wish: Preferences) -> Planned:
+    spark = warehouse.spark
+    timetable, services = read_timetable(spark, data_dir), read_services(spark, data_dir)
+    return plan_requests(warehouse, read_requests(spark, data_dir), timetable, services, wish)
+
+
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return router_answers.read_answers(read_requests(spark, data_dir))
 

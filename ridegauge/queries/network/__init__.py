@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.network import centrality, complexes, places, planning, proximity, reach, similarity
+from ridegauge.network import centrality, complexes, footpaths, places, planning, proximity, reach, similarity
+from ridegauge.network.planning import Preferences
 from ridegauge.operators.visits import station_visits
-from ridegauge.sources.tables import read_staged, read_table, read_timetable
+from ridegauge.sources.tables import read_services, read_staged, read_table, read_timetable
 from ridegauge.storage.scratch import materialize
 
 
@@ -67,23 +68,52 @@ def approx_similar_routes(spark: SparkSession, data_dir: str, least: float = sim
     return similarity.similar_routes(station_visits(staged.stop_times, staged.trips, staged.stops), least)
 
 
+def transfer_footpaths(
+    spark: SparkSession,
+    data_dir: str,
+    radius_m: float = proximity.TRANSFER_WALK_M,
+    speed_m_per_s: float = footpaths.CHANGE_SPEED_M_PER_S,
+) -> DataFrame:
+    """Every change that a rider can make from one served stop to another, or at the same, with the seconds it takes.
+
+    A change is possible within a station, on foot within ``radius_m``, and wherever a transfer rule for the two
+    stops or else for their stations says so, unless such a rule forbids it. It takes the time that the rules
+    give, or else that of the walk and at least three minutes. The journey planner changes along these.
+    """
+    staged = read_timetable(spark, data_dir)
+    served = materialize(footpaths.served_stops(staged.stop_times, staged.stops), "served-stops")
+    return footpaths.footpaths(served, staged.transfers, radius_m, speed_m_per_s)
+
+
 def locate_request_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop that each typed origin or destination names, so that a request needs no outside geocoder.
+    """The stop that each typed origin or destination names, whatever its case, accents and spacing.
 
-    One row per request and typed place, with null for a name that no stop has. Where the request also has
-    coordinates, ``offset_m`` shows how far they are from that stop.
+    One row per request and typed place, with null for a name that no stop has. Of namesakes, that nearest to the
+    place's recorded coordinates is meant, and ``offset_m`` shows how far off they are; without any, that nearest
+    to the journey's other end.
     """
     return places.locate_places(read_table(spark, data_dir, "journey_requests"), read_staged(spark, data_dir, "stops"))
 
 
-def plan_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five door-to-door itineraries per request, found in the timetable itself.
+def plan_journeys(
+    spark: SparkSession,
+    data_dir: str,
+    options: int = Preferences.options,
+    max_changes: int | None = Preferences.max_changes,
+    horizon_days: int = Preferences.horizon_days,
+    patience_seconds: int = Preferences.patience_seconds,
+    walk_radius_m: float = Preferences.walk_radius_m,
+) -> DataFrame:
+    """Up to five door-to-door itineraries between each request's coordinates, found in the timetable itself.
 
-    They are the earliest to arrive among those that take different routes, with the trip, stops and times of
-    each leg. One change is allowed, and a second if there is no other way. Requests without coordinates or
-    without a connection within three hours give no rows.
+    The first is the earliest to arrive, however many changes it takes, on the trips that run in the week ahead.
+    The others are the earliest that end on another route or take another number of rides, and arrive at most
+    ``patience_seconds`` later. Each leg has its trip, stops and times. For the requests that get no itinerary,
+    ``planned_request_outcomes`` has the reason.
     """
-    return planning.plan_journeys(read_table(spark, data_dir, "journey_requests"), read_timetable(spark, data_dir))
+    wish = Preferences(options, max_changes, horizon_days, patience_seconds, walk_radius_m)
+    requests = read_table(spark, data_dir, "journey_requests")
+    return planning.plan_journeys(requests, read_timetable(spark, data_dir), read_services(spark, data_dir), wish)
 
 
 def _calls_and_stops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -29,6 +29,20 @@ def test_nearby_stops_are_found_at_the_poles_and_across_the_date_line(spark, tmp
     assert_matches_sql(network.nearby_stop_pairs, spark, write_tables(tmp_path, stops=stops))
 
 
+def test_footpaths_follow_stop_rules_then_station_rules_then_the_walk(spark, tmp_path):
+    stops = [stop("a1", "A", 0, 0), stop("a2", "A"), stop("b", "B", 0.0025, 0), stop("c", None, 0.01, 0)]
+    stops.append(stop("without calls", "A"))
+    rules = [
+        *(rule("A", "A", 2, 60), rule("a1", "a2", 0), rule("a2", "a1", 2, 30), rule("a2", "a1", 3)),
+        *(rule("b", "c", 1, -5), rule("c", "A", 2, 10), rule("c", "A", 2, 20), rule("b", "a1", 3, from_route_id="R")),
+    ]
+    calls = [call("t", stop_id, 0) for stop_id in ("a1", "a2", "b", "c")]
+    found = network.transfer_footpaths(spark, write_tables(tmp_path, stops=stops, transfers=rules, stop_times=calls))
+    within = [("a1", "a1", 60), ("a2", "a2", 60), ("a1", "a2", 180), ("b", "b", 180), ("c", "c", 180)]
+    between = [("a1", "b", 209), ("b", "a1", 209), ("b", "c", 627), ("c", "a1", 20), ("c", "a2", 20)]
+    assert_same_rows(found, within + between)
+
+
 def test_complexes_ignore_forbidden_transfers_and_unlisted_stops(spark, tmp_path):
     stops = [stop("a", "ghost"), stop("b", "ghost"), stop("c", "c"), stop("\uffff", "\U0001f68c"), stop("\U0001f68c")]
     rules = [rule("a", "b", 3), rule("c", "b"), rule("b", "c", 3), rule("a", None)]
