@@ -35,14 +35,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
