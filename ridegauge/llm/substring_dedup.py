@@ -7,7 +7,8 @@ form a *piece*. Equal windows have equal anchors, so all pieces of an anchor go
 array then decides by their bytes. Hashes only route; they never declare two windows equal.
 
 * A piece that is alone with its anchor has nothing to be compared with, and its bytes are never moved.
-* Equal pieces enter a shard once, with their number of copies.
+* Equal pieces enter a shard once, with their number of copies. They are there for the other pieces to match,
+  so an anchor whose pieces all have copies is not indexed.
 * The pieces of an anchor that would overfill a shard are dealt out again by longer anchors, in the end by
   the whole window.
 
@@ -198,7 +199,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes:
     """Cut pieces, sorted by anchor, into shards of whole anchors, and search each."""
     shard = None
     for batch in batches:
-        pieces = batch if shard is None else pa.concat_batches([shard, batch])
+        pieces = _in_doubt(batch if shard is None else pa.concat_batches([shard, batch]))
         firsts, counts = equal_runs(pieces["anchor"].to_numpy())
         anchor_bytes = np.add.reduceat(byte_lengths(pieces["data"]), firsts)
         *full, shard = (
@@ -210,6 +211,14 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes:
         yield _unique_in_shard(shard, window)
 
 
+def _in_doubt(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The anchors that have a piece without copies, and the last one, which may get such a piece yet."""
+    firsts, counts = equal_runs(pieces["anchor"].to_numpy())
+    may_be_unique = np.minimum.reduceat(pieces["copies"].to_numpy(), firsts) == 1
+    may_be_unique[-1] = True
+    return pieces.filter(may_be_unique.repeat(counts))
+
+
 def _unique_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     offsets, data = flat_bytes(pieces["data"])
     order = suffix_array(data)
