@@ -6,9 +6,9 @@ place that the window's own bytes choose (a minimizer), and neighbouring windows
 form a *piece*. Equal windows have equal anchors, so all pieces of an anchor go to one shard, whose suffix
 array then decides by their bytes. Hashes only route; they never declare two windows equal.
 
-* A piece that is alone with its anchor has nothing to be compared with, and its bytes are never moved.
-* Equal pieces enter a shard once, with their number of copies. They are there for the other pieces to match,
-  so an anchor whose pieces all have copies is not indexed.
+* A piece that is alone with its anchor has nothing to be compared with, and its bytes are never moved. Within
+  a shard, longer anchors tell the same of more pieces, and those are not indexed.
+* Equal pieces enter a shard once, with their number of copies.
 * The pieces of an anchor that would overfill a shard are dealt out again by longer anchors, in the end by
   the whole window.
 
@@ -49,6 +49,8 @@ PIECE = "id long, version long, origin int, copies long, anchor long, start int,
 RUN = "id long, version long, start int, stop int"
 
 SHORTEST_ANCHOR = 8
+# Longer anchors leave a window this many times fewer places to choose from.
+REFINEMENT = 16
 WINDOWS_IN_CACHE = 1 << 15
 
 
@@ -102,14 +104,14 @@ def _unique_windows(stretches: DataFrame, window: int, choices: int, shard_bytes
     crowded = census.filter("NOT alone").select("anchor")
     pieces = stored(_distinct_pieces(_without(stretches, alone, window), window, choices), "pieces")
 
-    unique = alone.select(*KEY, F.inline("runs"))
+    unique, fewer_choices = alone.select(*KEY, F.inline("runs")), max(1, choices // REFINEMENT)
     if choices > 1 and not crowded.isEmpty():
         again = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_semi").drop("anchor")
-        unique = unique.unionByName(_unique_windows(stored(again, "crowd"), window, choices // 16 or 1, shard_bytes))
+        unique = unique.unionByName(_unique_windows(stored(again, "crowd"), window, fewer_choices, shard_bytes))
         pieces = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_anti")
     by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    found = by_anchor.mapInArrow(partial(_search_shards, window=window, shard_bytes=shard_bytes), RUN)
-    return unique.unionByName(stored(found, "unique-windows"))
+    search = partial(_search_shards, window=window, choices=fewer_choices, shard_bytes=shard_bytes)
+    return unique.unionByName(stored(by_anchor.mapInArrow(search, RUN), "unique-windows"))
 
 
 def _runs_by(runs: DataFrame, key: list[str]) -> DataFrame:
@@ -195,28 +197,33 @@ def _minimizers(words: np.ndarray, windows: int, choices: int) -> tuple[np.ndarr
     return np.concatenate(changes), np.concatenate(places).astype(np.int64)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut pieces, sorted by anchor, into shards of whole anchors, and search each."""
-    shard = None
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], window: int, choices: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for shard in _shards(batches, shard_bytes):
+        rows, _, _, anchors = _cut(*flat_bytes(shard["data"]), window, choices)
+        _, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+        has_partner = np.bincount(rows, counts[numbers] > 1) > 0
+        alone = shard.filter(~has_partner & (shard["copies"].to_numpy() == 1))
+        origins = alone["origin"].to_numpy()
+        yield _with_runs(alone.select(KEY), origins, origins + byte_lengths(alone["data"]) - window + 1)
+        if has_partner.any():
+            yield _unique_in_shard(shard.filter(has_partner), window)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut pieces, sorted by anchor, into shards of whole anchors."""
+    last = None
     for batch in batches:
-        pieces = _in_doubt(batch if shard is None else pa.concat_batches([shard, batch]))
+        pieces = batch if last is None else pa.concat_batches([last, batch])
         firsts, counts = equal_runs(pieces["anchor"].to_numpy())
         anchor_bytes = np.add.reduceat(byte_lengths(pieces["data"]), firsts)
-        *full, shard = (
+        *full, last = (
             pieces.slice(firsts[anchors.start], counts[anchors].sum()) for anchors in slices(anchor_bytes, shard_bytes)
         )
-        for complete in full:
-            yield _unique_in_shard(complete, window)
-    if shard is not None:
-        yield _unique_in_shard(shard, window)
-
-
-def _in_doubt(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    """The anchors that have a piece without copies, and the last one, which may get such a piece yet."""
-    firsts, counts = equal_runs(pieces["anchor"].to_numpy())
-    may_be_unique = np.minimum.reduceat(pieces["copies"].to_numpy(), firsts) == 1
-    may_be_unique[-1] = True
-    return pieces.filter(may_be_unique.repeat(counts))
+        yield from full
+    if last is not None:
+        yield last
 
 
 def _unique_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
