@@ -1,10 +1,13 @@
 """What the operators share on the Spark side: telling documents apart, carrying their columns, storing results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.session import SHUFFLE_PARTITIONS, overridden
-from ridegauge.storage.scratch import materialize
+from ridegauge.storage.scratch import materialize, materialized
 
 # Ids may be null or repeat, so a document is known by its id, with null last, and a hash of its text.
 KEY = ["id", "version"]
@@ -66,3 +69,10 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder. Spark frees the shuffles that made it, as no retry can need them."""
     with overridden(rows.sparkSession, RELEASE_SHUFFLES, "true"):
         return materialize(rows, label)
+
+
+@contextmanager
+def briefly_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a table that is removed at the end of the ``with`` block."""
+    with overridden(rows.sparkSession, RELEASE_SHUFFLES, "true"), materialized(rows, label) as table:
+        yield table

@@ -38,7 +38,7 @@ from ridegauge.llm.arrays import (
     sliding_minimum,
 )
 from ridegauge.llm.batches import SLICE_BYTES, sliced
-from ridegauge.llm.corpus import KEY, gaps, key_columns, span, stored
+from ridegauge.llm.corpus import KEY, briefly_stored, gaps, key_columns, span, stored
 from ridegauge.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ridegauge.operators.joins import lookup_join
 
@@ -69,8 +69,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, shard_byte
     texts = docs.select(*key_columns(), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     size = F.octet_length("data")
     whole = texts.filter(size >= min_bytes).selectExpr(*KEY, "0 AS origin", "1L AS copies", "data")
-    anchor_bytes = max(SHORTEST_ANCHOR, min_bytes // 3)
-    unique = _unique_windows(whole, min_bytes, min_bytes - anchor_bytes + 1, shard_bytes)
+    choices = min_bytes - max(SHORTEST_ANCHOR, min_bytes // 3) + 1
+    unique = _unique_windows(whole, min_bytes, choices, shard_bytes // (min_bytes + choices), shard_bytes)
 
     repeated = gaps(F.col("runs"), F.lit(0), size - min_bytes + 1)
     covered = F.transform(repeated, lambda run: span(run["start"], run["stop"] + min_bytes - 1))
@@ -86,32 +86,42 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, shard_byte
     ).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _unique_windows(stretches: DataFrame, window: int, choices: int, shard_bytes: int) -> DataFrame:
-    """Disjoint runs of the windows that occur once in ``stretches``, with ``choices`` places for each anchor."""
-    census = (
+def _unique_windows(stretches: DataFrame, window: int, choices: int, crowd: int, shard_bytes: int) -> DataFrame:
+    """Disjoint runs of the windows that occur once in ``stretches``.
+
+    A window has ``choices`` places for its anchor, and an anchor with more pieces than ``crowd`` is cut again.
+    """
+    with briefly_stored(_census(stretches, window, choices, crowd), "anchors") as census:
+        alone = stored(_merged(census.filter("alone")), "lone-windows")
+        crowded = stored(census.filter("NOT alone").select("anchor").hint("rebalance"), "crowded-anchors")
+    unique, fewer_choices = alone.select(*KEY, F.inline("runs")), max(1, choices // REFINEMENT)
+
+    with briefly_stored(_distinct_pieces(_without(stretches, alone, window), window, choices), "pieces") as pieces:
+        if choices > 1 and not crowded.isEmpty():
+            again = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_semi").drop("anchor")
+            # Pieces of fewer windows are that much cheaper to cut yet again, so smaller crowds of them are.
+            with briefly_stored(again, "crowd") as again:
+                unique = unique.union(_unique_windows(again, window, fewer_choices, crowd // REFINEMENT, shard_bytes))
+            pieces = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_anti")
+        by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
+        search = partial(_search_shards, window=window, choices=fewer_choices, shard_bytes=shard_bytes)
+        return unique.union(stored(by_anchor.mapInArrow(search, RUN), "unique-windows"))
+
+
+def _census(stretches: DataFrame, window: int, choices: int, crowd: int) -> DataFrame:
+    """The pieces that are ``alone`` with their anchor, and a row for each ``anchor`` that is crowded."""
+    return (
         stretches.mapInArrow(partial(_pieces, window=window, choices=choices, with_data=False), PIECE)
         .groupBy("anchor")
         .agg(
             (F.sum("copies") == 1).alias("alone"),
-            (F.count("*") * (window + choices) > shard_bytes).alias("crowded"),
+            (F.count("*") > crowd).alias("crowded"),
             *(F.min(name).alias(name) for name in (*STRETCH_KEY, "start", "stop")),
         )
+        .filter("alone OR crowded")
+        # The anchors of lone pieces are not needed again, and would be most of this table.
+        .withColumn("anchor", F.when(~F.col("alone"), F.col("anchor")))
     )
-    # Only a crowded anchor is needed again, and hashes would be most of this table.
-    crowded_anchor = F.when(~F.col("alone"), F.col("anchor"))
-    census = stored(census.filter("alone OR crowded").withColumn("anchor", crowded_anchor), "anchors")
-    alone = stored(_merged(census.filter("alone")), "lone-windows")
-    crowded = census.filter("NOT alone").select("anchor")
-    pieces = stored(_distinct_pieces(_without(stretches, alone, window), window, choices), "pieces")
-
-    unique, fewer_choices = alone.select(*KEY, F.inline("runs")), max(1, choices // REFINEMENT)
-    if choices > 1 and not crowded.isEmpty():
-        again = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_semi").drop("anchor")
-        unique = unique.unionByName(_unique_windows(stored(again, "crowd"), window, fewer_choices, shard_bytes))
-        pieces = lookup_join(pieces, crowded, ["anchor"], ["id", "origin"], "left_anti")
-    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    search = partial(_search_shards, window=window, choices=fewer_choices, shard_bytes=shard_bytes)
-    return unique.unionByName(stored(by_anchor.mapInArrow(search, RUN), "unique-windows"))
 
 
 def _runs_by(runs: DataFrame, key: list[str]) -> DataFrame:
