@@ -10,7 +10,6 @@ only counts and a spanning forest, so the pairs of a dense cluster are never lis
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +75,8 @@ def embedding_groups(
 def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, block_components: int) -> DataFrame:
     """For every tile in which a node has neighbours: their number, and one node that all of them reach."""
     count, width = points.agg(F.count("*"), F.coalesce(F.max(F.array_size("vector")), F.lit(1))).first()
-    drawn = points.orderBy(*CONTENT).limit(min(count // cell_rows, PIVOT_COMPONENTS // width))
+    one_in = max(cell_rows, math.ceil(count * width / PIVOT_COMPONENTS))
+    drawn = points.filter(F.col("hash") % one_in == 0).orderBy(*CONTENT).limit(PIVOT_COMPONENTS // width)
     pivots = drawn.select(F.xxhash64("label").alias("label"), "vector").toArrow()
     pivot_labels, pivot_vectors = pivots["label"].to_numpy(), _unit_vectors(pivots["vector"], width)
     radius = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + MARGIN
@@ -95,8 +95,7 @@ def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, block_comp
             "* EXCEPT (blocks, partner)", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
         )
     )
-    join_tile = partial(_join_tile, width=width, min_cosine=min_cosine)
-    return dealt_out(tiled, *TILE).groupBy(*TILE).applyInArrow(lambda tile: join_tile(tile), LINKED)
+    return dealt_out(tiled, *TILE).groupBy(*TILE).applyInArrow(lambda tile: _join_tile(tile, width, min_cosine), LINKED)
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
