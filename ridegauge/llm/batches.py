@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +23,15 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 def over_texts(
     compute: Callable[[pa.Array], pa.Array], texts: Column, result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """The column that ``compute`` makes of ``texts``, which it gets whole and about ``slice_bytes`` at a time."""
+    """The column that ``compute`` makes of ``texts``, which it gets whole and about ``slice_bytes`` at a time.
+
+    Texts may also be lists of token ids, each of which then counts as a byte.
+    """
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(byte_lengths(batch), slice_bytes):
+            sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
+            for rows in slices(sizes.fill_null(0).to_numpy(), slice_bytes):
                 yield compute(batch[rows])
 
     return F.arrow_udf(in_slices, result_type)(texts)

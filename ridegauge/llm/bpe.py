@@ -14,6 +14,7 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -120,12 +121,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     A vocabulary without a decoder gives its tokens as they are spelled, with spaces between.
     """
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return decoded_texts(lists, vocabulary)
-
-    return decoded(ids)
+    return over_texts(partial(decoded_texts, vocabulary=vocabulary), ids, "string")
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
