@@ -194,7 +194,7 @@ def _pair_counts(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> pa.MapArray:
-    """For each text, a map from the numbers of the ``terms`` that it uses to how densely it uses them."""
+    """For each text, a map from the numbers of the ``terms`` that it uses to their count per hundred words or so."""
     rows, numbers, words = _words(texts)
     users, used = [], []
     for forms in _forms(words):
