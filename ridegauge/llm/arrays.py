@@ -31,7 +31,8 @@ def ragged_range(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the size of every run of equal values."""
-    differs = np.ones(len(values) + 1, bool)
+    differs = np.empty(len(values) + 1, bool)
+    differs[0] = differs[-1] = True
     np.not_equal(values[1:], values[:-1], out=differs[1:-1])
     borders = differs.nonzero()[0]
     return borders[:-1], borders[1:] - borders[:-1]

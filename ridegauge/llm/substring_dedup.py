@@ -210,6 +210,8 @@ def _minimizers(words: np.ndarray, windows: int, choices: int) -> tuple[np.ndarr
 def _search_shards(
     batches: Iterator[pa.RecordBatch], window: int, choices: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Report pieces without a partner at once, and index the others whenever they have filled a shard again."""
+    waiting = []
     for shard in _shards(batches, shard_bytes):
         rows, _, _, anchors = _cut(*flat_bytes(shard["data"]), window, choices)
         _, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
@@ -217,8 +219,15 @@ def _search_shards(
         alone = shard.filter(~has_partner & (shard["copies"].to_numpy() == 1))
         origins = alone["origin"].to_numpy()
         yield _with_runs(alone.select(KEY), origins, origins + byte_lengths(alone["data"]) - window + 1)
-        if has_partner.any():
-            yield _unique_in_shard(shard.filter(has_partner), window)
+        if not has_partner.any():
+            continue
+        partnered = shard.filter(has_partner)
+        if waiting and sum(pieces["data"].nbytes for pieces in (*waiting, partnered)) > shard_bytes:
+            yield _unique_in_shard(pa.concat_batches(waiting), window)
+            waiting = []
+        waiting.append(partnered)
+    if waiting:
+        yield _unique_in_shard(pa.concat_batches(waiting), window)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:

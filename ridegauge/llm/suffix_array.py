@@ -2,14 +2,17 @@
 
 Sorting follows Nong, Zhang and Chan, "Two Efficient Algorithms for Linear Time Suffix Array Construction"
 (2011). Its two sweeps go slot by slot; here each step takes the whole stretch of slots that is already
-filled, so that NumPy does the work. Prefixes follow Kärkkäinen, Manzini and Puglisi, "Permuted
-Longest-Common-Prefix Array" (2009).
+filled, so that NumPy does the work, unless that stretch is short. Prefixes follow Kärkkäinen, Manzini and
+Puglisi, "Permuted Longest-Common-Prefix Array" (2009).
 """
 
 import numpy as np
 
 from ridegauge.llm.arrays import eight_bytes_at, equal_runs, offsets_of, ragged_range
 
+# Walking this many slots one by one costs about as much as the calls of one vectorized step.
+SHORT_STRETCH = 64
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The start of every suffix of some bytes, in lexicographic order."""
@@ -103,12 +106,22 @@ def _sweep(order: np.ndarray, heads: np.ndarray, to_fill: np.ndarray, wanted: np
     induces = np.append(False, wanted[:-1])
     searchable = bytearray(np.append(to_fill, True))
     is_open = np.frombuffer(searchable, bool)
+    suffix_in, head_of, symbol_at, is_inducing = map(memoryview, (order, heads, text, induces))
     done = 0
     while done < len(order):
         first_open = searchable.find(1, done)
-        filled = order[done:first_open]
-        is_open[_enqueue(order, heads, filled[induces.take(filled)] - 1, text)] = False
-        done = first_open
+        if first_open - done >= SHORT_STRETCH:
+            filled = order[done:first_open]
+            is_open[_enqueue(order, heads, filled.compress(induces.take(filled)) - 1, text)] = False
+            done = first_open
+            continue
+        # This view is live, and an open slot is always filled before the walk gets to it.
+        for suffix in suffix_in[done : done + SHORT_STRETCH]:
+            if is_inducing[suffix]:
+                symbol = symbol_at[suffix - 1]
+                slot = head_of[symbol]
+                suffix_in[slot], head_of[symbol], searchable[slot] = suffix - 1, slot + 1, False
+        done += SHORT_STRETCH
 
 
 def _enqueue(order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, text: np.ndarray) -> np.ndarray:

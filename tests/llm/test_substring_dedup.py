@@ -49,6 +49,15 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(text):
     assert permuted_common_prefixes(data, order)[order].tolist() == expected
 
 
+@pytest.mark.parametrize("short_stretch", [1, 7, 10**6])
+@pytest.mark.parametrize("alphabet", [1, 2, 256])
+def test_sweeps_agree_whether_they_go_by_slot_by_stretch_or_by_both(monkeypatch, short_stretch, alphabet):
+    monkeypatch.setattr("ridegauge.llm.suffix_array.SHORT_STRETCH", short_stretch)
+    data = np.tile(np.random.default_rng(0).integers(0, alphabet, 1000, np.uint8), 3)[:-300]
+    text = data.tobytes()
+    assert suffix_array(data).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
 def test_recursion_copes_with_more_names_than_sixteen_bits_hold():
     half = np.random.default_rng(0).integers(0, 256, 240_000, np.uint8)
     data = np.concatenate([half, half[:500], half[::-1]])
