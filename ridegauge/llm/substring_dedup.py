@@ -26,13 +26,10 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.arrays import (
     GOLDEN,
-    binary_array,
     byte_lengths,
     eight_bytes_at,
     equal_runs,
     flat_bytes,
-    offsets_of,
-    ragged_range,
     scrambled,
     slices,
     sliding_minimum,
@@ -153,13 +150,10 @@ def _without(stretches: DataFrame, settled: DataFrame, window: int) -> DataFrame
 def _distinct_pieces(stretches: DataFrame, window: int, choices: int) -> DataFrame:
     """Each different piece as a stretch, with its ``anchor`` and the place of one of its copies."""
     cut = partial(_pieces, window=window, choices=choices, with_data=True)
-    place = F.struct(*KEY, F.col("start").alias("origin"))
-    return (
-        stretches.mapInArrow(cut, f"{PIECE}, data binary")
-        .groupBy("anchor", "data")
-        .agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
-        .select("anchor", "place.*", "copies", "data")
-    )
+    # Only pieces with one copy are ever reported, so any copy's place will do; choosing one would need a sort.
+    place = [*(F.first(name).alias(name) for name in KEY), F.first("start").alias("origin")]
+    pieces = stretches.mapInArrow(cut, f"{PIECE}, data binary")
+    return pieces.groupBy("anchor", "data").agg(F.sum("copies").alias("copies"), *place)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], window: int, choices: int, with_data: bool) -> Iterator[pa.RecordBatch]:
@@ -172,10 +166,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int, choices: int, with_d
         if not with_data:
             yield pieces
             continue
-        sizes = stops - starts + window - 1
-        for part in slices(sizes, SLICE_BYTES):
-            content = data[ragged_range(starts[part], sizes[part])]
-            yield pieces[part].append_column("data", binary_array(offsets_of(sizes[part]), content))
+        text, ends = data.tobytes(), stops + window - 1
+        for part in slices(ends - starts, SLICE_BYTES):
+            contents = [text[start:end] for start, end in zip(starts[part].tolist(), ends[part].tolist())]
+            yield pieces[part].append_column("data", pa.array(contents, pa.binary()))
 
 
 def _cut(offsets: np.ndarray, data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
@@ -197,14 +191,16 @@ def _cut(offsets: np.ndarray, data: np.ndarray, window: int, choices: int) -> tu
 def _minimizers(words: np.ndarray, windows: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows that choose anew, and what they choose: the first place whose eight bytes have the lowest hash."""
     changes, places = [], []
+    # A hash and its place share 32 bits, so that one minimum finds both.
+    place_mask = np.uint32(2 ** (WINDOWS_IN_CACHE + choices).bit_length() - 1)
     for low in range(0, windows, WINDOWS_IN_CACHE):
         high = min(low + WINDOWS_IN_CACHE, windows) + choices - 1
-        hash_and_place = (words[low:high] * GOLDEN) >> 32 << 32 | np.arange(low, high, dtype=np.uint64)
-        lowest = sliding_minimum(hash_and_place, choices)
+        hashes = (words[low:high] * GOLDEN >> 32).astype(np.uint32)
+        lowest = sliding_minimum(hashes & ~place_mask | np.arange(high - low, dtype=np.uint32), choices)
         firsts, _ = equal_runs(lowest)
         changes.append(firsts + low)
-        places.append(lowest[firsts].astype(np.uint32))
-    return np.concatenate(changes), np.concatenate(places).astype(np.int64)
+        places.append((lowest[firsts] & place_mask).astype(np.int64) + low)
+    return np.concatenate(changes), np.concatenate(places)
 
 
 def _search_shards(
