@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, stopping_patterns
 from ridegauge.operators.joins import FEW_SALTS, fits_broadcast, lookup_join, pair_join
+from ridegauge.operators.ordering import integer_block, with_previous
 from ridegauge.storage.scratch import materialized, repeat_until
 
 DAMPING = 0.85
@@ -27,10 +28,10 @@ def station_centrality(stop_times: DataFrame, stops: DataFrame, error: float = R
 
 def hops(calls: DataFrame) -> DataFrame:
     """The number of ``trips`` that go from ``station_id`` straight to another station, the ``target``."""
-    following = F.lead("stop_sequence").over(Window.partitionBy(*TRIP).orderBy("stop_sequence"))
-    steps = calls.select(*TRIP, "stop_sequence").distinct().withColumn("next_sequence", following)
-    leaving = lookup_join(calls, steps, [*TRIP, "stop_sequence"], ["station_id"], salts=FEW_SALTS)
     arriving = calls.selectExpr(*TRIP, "stop_sequence AS next_sequence", "station_id AS target")
+    places = arriving.select(*TRIP, "next_sequence", integer_block("next_sequence")).distinct()
+    steps = with_previous(places, TRIP, ["next_sequence"], {"stop_sequence": "next_sequence"})
+    leaving = lookup_join(calls, steps, [*TRIP, "stop_sequence"], ["station_id"], salts=FEW_SALTS)
     return (
         pair_join(leaving, arriving, [*TRIP, "next_sequence"], ["station_id"])
         .filter("station_id != target")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, busiest_station, placed_calls, stopping_patterns, with_station
 from ridegauge.operators.joins import FEW_SALTS, lookup_join
+from ridegauge.operators.ordering import integer_block
 from ridegauge.operators.transfers import DEFAULT_CHANGE_SECONDS
 from ridegauge.storage.scratch import materialize, materialized, repeat_until
 
@@ -45,7 +46,9 @@ def earliest_arrivals(
     timed = with_station(placed_calls(stop_times), stops).select(
         *TRIP, "stop_sequence", "station_id", "arrival_seconds", "departure_seconds"
     )
-    earlier_stops = Window.partitionBy(*TRIP).orderBy("boarded_at").rowsBetween(Window.unboundedPreceding, -1)
+    # This only weeds out boardings that add nothing, so it need not look beyond a block of a very long trip.
+    along_block = Window.partitionBy(*TRIP, integer_block("boarded_at")).orderBy("boarded_at")
+    earlier_stops = along_block.rowsBetween(Window.unboundedPreceding, -1)
 
     # The cost of a station is the time from which one can board there: the change counts as part of a ride.
     with materialized(timed, "calls") as calls:

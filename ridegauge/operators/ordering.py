@@ -28,6 +28,14 @@ def with_order_blocks(rows: DataFrame, column: str, blocks: int | None = None) -
     return Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK, handleInvalid="keep").transform(rows)
 
 
+def integer_block(column: str) -> Column:
+    """An ``order_block`` for a 32-bit integer that needs no pass over the data.
+
+    A group in which no value repeats has at most 65,536 such blocks of at most 65,536 rows.
+    """
+    return F.shiftright(column, 16).alias(BLOCK)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import DEFAULT_SALTS, FEW_SALTS, lookup_join
+from ridegauge.operators.ordering import integer_block, with_running
 from ridegauge.operators.staging import Timetable
 from ridegauge.storage.scratch import materialize
 
@@ -70,24 +71,19 @@ def id_collisions(trips: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _call_order_findings(stop_times: DataFrame) -> DataFrame:
-    """The rules on times and sequences. A trip is put in order as one row per sequence, however many calls it has."""
+    """The rules on times and sequences. A trip is put in order in blocks, as one row per sequence."""
     place = ["feed_id", "trip_id", "stop_sequence"]
-    along_trip = Window.partitionBy("feed_id", "trip_id").orderBy("stop_sequence")
-    earlier = along_trip.rowsBetween(Window.unboundedPreceding, -1)
     placed = "trip_id IS NOT NULL AND stop_sequence IS NOT NULL"
-    faulty = materialize(
-        stop_times.groupBy(place)
-        .agg(
-            F.expr("count_if(arrival_seconds IS NULL OR departure_seconds IS NULL) AS untimed"),
-            F.expr("count_if(departure_seconds < arrival_seconds) AS leaving_early"),
-            F.expr(f"if({placed} AND count(*) > 1, count(*), 0) AS repeated"),
-            F.expr(f"if({placed}, max(departure_seconds), NULL) AS last_departure"),
-            F.expr("min(arrival_seconds) AS first_arrival"),
-        )
-        .withColumn("left_at", F.max("last_departure").over(earlier))
-        .filter("untimed + leaving_early + repeated > 0 OR first_arrival < left_at"),
-        "faulty-calls",
+    places = stop_times.groupBy(*place, integer_block("stop_sequence")).agg(
+        F.expr("count_if(arrival_seconds IS NULL OR departure_seconds IS NULL) AS untimed"),
+        F.expr("count_if(departure_seconds < arrival_seconds) AS leaving_early"),
+        F.expr(f"if({placed} AND count(*) > 1, count(*), 0) AS repeated"),
+        F.expr(f"if({placed}, max(departure_seconds), NULL) AS last_departure"),
+        F.expr("min(arrival_seconds) AS first_arrival"),
     )
+    places = with_running(places, ["feed_id", "trip_id"], ["stop_sequence"], "left_at", F.max, "last_departure")
+    faulty = places.filter("untimed + leaving_early + repeated > 0 OR first_arrival < left_at")
+    faulty = materialize(faulty, "faulty-calls")
     counted = _findings(
         faulty,
         bad_time=F.col("untimed"),

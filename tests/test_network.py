@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from ridegauge.network.centrality import hops
 from ridegauge.network.complexes import LINK, lowest_linked
 from ridegauge.queries import network
 from ridegauge.queries.definitions import definition
@@ -67,13 +68,15 @@ def test_rides_only_go_forward_and_stay_within_a_feed(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_earliest_arrivals_allow_for_changes_and_times_that_run_backwards(spark, tmp_path):
+@pytest.mark.parametrize("stride", [1, 40_000])
+def test_earliest_arrivals_allow_for_changes_and_times_that_run_backwards(spark, tmp_path, stride):
+    backwards = enumerate(zip("adbe", (900, 800, 400, 500)))
     calls = [
         *run_along("gone", "Hz", SEVEN - 1) * 3,
         *run_along("out", "Hab"),
         *run_along("too tight", "ac", SEVEN + 239),
         *run_along("caught", "ac", SEVEN + 240),
-        *(call("odd", stop_id, SEVEN + time, n) for n, (stop_id, time) in enumerate(zip("adbe", (900, 800, 400, 500)))),
+        *(call("odd", stop_id, SEVEN + time, stride * number) for number, (stop_id, time) in backwards),
     ]
     found = network.earliest_arrivals_from_hub(spark, write_tables(tmp_path, stop_times=calls))
     travel_times = {station: time - SEVEN for station, time in rows_of(found)}
@@ -103,6 +106,13 @@ def test_centrality_with_dead_ends_loops_and_tied_sequences(spark, tmp_path):
     assert_centrality_is_the_fixed_point(spark, write_tables(tmp_path, stop_times=[*calls, call("alone", "z", 0)]))
 
 
+def test_hops_cross_the_blocks_in_which_a_trip_is_ordered(spark):
+    sequences = (-(2**31), -1, 0, 65_535, 65_536, 9_000_000, 2**31 - 1)
+    calls = [("f", "t", sequence, station, 2) for sequence, station in zip(sequences, "abcdefg")]
+    schema = "feed_id string, trip_id string, stop_sequence int, station_id string, trip_count long"
+    assert_same_rows(hops(literal_frame(spark, calls, schema)), [(*pair, 2) for pair in pairwise("abcdefg")])
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_no_similar_pair_is_missed(spark, tmp_path):
     chance = random.Random(0)

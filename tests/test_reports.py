@@ -48,6 +48,13 @@ def test_each_broken_assumption_is_counted_for_its_feed(spark, tmp_path):
     assert_same_rows(found, [*expected, ("g", "unknown_trip", 1), ("g", "bad_time", 1)])
 
 
+def test_a_call_runs_backwards_however_far_its_sequence_is_from_the_later_departure(spark, tmp_path):
+    times = {-70_000: 100, 3: 500, 65_536: 400, 65_537: 450, 900_000: None, 2**31 - 2: 499, 2**31 - 1: 500, None: 0}
+    calls = [call("t", "s", seconds, sequence) for sequence, seconds in times.items()]
+    data = write_tables(tmp_path, stop_times=calls, trips=[trip("t", "A")], stops=[stop("s")])
+    assert_same_rows(timetable.schedule_quality_report(spark, data), [("f", "runs_backwards", 3), ("f", "bad_time", 1)])
+
+
 def test_ids_collide_only_across_feeds_and_within_a_kind(spark, tmp_path):
     trips = [trip("t", "A"), trip("t", "A"), trip("u", "A", feed_id="e"), trip(None, "a"), trip(None, "s", feed_id="e")]
     data = write_tables(tmp_path, trips=trips, stops=[stop("s"), stop("p"), stop("p", feed_id="g")])
