@@ -41,11 +41,10 @@ def read_feed_table(spark: SparkSession, folder: str, table: str, large_bytes: i
         records = _open(spark, files, "csv", all_text(*cells), header=True, multiLine=whole_files, escape='"')
         return records.filter(wanted).select("_metadata.file_path", F.array(*cells).alias("cells"))
 
-    splittable = _splittable_files(_open(spark, files, "text"), large_bytes)
-    is_splittable = F.col("_metadata.file_path").isin(splittable)
-    rows = scan(~is_splittable, whole_files=True)
-    if splittable:
-        rows = rows.union(scan(is_splittable, whole_files=False))
+    is_large = F.col("_metadata.file_size") > large_bytes
+    unsplittable = _unsplittable_files(_open(spark, files, "text").filter(is_large))
+    is_split = is_large & ~F.col("_metadata.file_path").isin(unsplittable)
+    rows = scan(~is_split, whole_files=True).union(scan(is_split, whole_files=False))
 
     # The path is a URI, and the feed's folder name within it is percent-encoded in turn.
     feed_folder = percent_decode(F.element_at(F.split("file_path", "/"), -2))
@@ -78,13 +77,11 @@ def _open(spark: SparkSession, files: str, file_format: str, schema: str | None
         raise FileNotFoundError(f"no feed file matches {files}") from None
 
 
-def _splittable_files(lines: DataFrame, large_bytes: int) -> list[str]:
-    """The large files in which every line is empty or a whole record."""
+def _unsplittable_files(lines: DataFrame) -> list[str]:
+    """The files with a line that is neither empty nor a whole record. A scan skips files by name, not by a join."""
     line = F.col("value")
     stands_alone = (line == "") | (line.rlike(r"[^\x00- ]") & (~line.contains('"') | line.rlike(WHOLE_RECORD)))
-    large = lines.filter(F.col("_metadata.file_size") > large_bytes)
-    checked = large.groupBy("_metadata.file_path").agg(F.bool_and(stands_alone).alias("splittable"))
-    return [path for path, _ in checked.filter("splittable").collect()]
+    return [path for (path,) in lines.filter(~stands_alone).select("_metadata.file_path").distinct().collect()]
 
 
 def _headers(files: DataFrame) -> DataFrame:
