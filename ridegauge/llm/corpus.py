@@ -1,13 +1,14 @@
 """What the operators share on the Spark side: telling documents apart, carrying their columns, storing results."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.session import SHUFFLE_PARTITIONS, overridden
-from ridegauge.storage.scratch import materialize, materialized
+from ridegauge.storage.folder import Folder
+from ridegauge.storage.scratch import disposable_scratch, materialize, materialized, new_folder
 
 # Ids may be null or repeat, so a document is known by its id, with null last, and a hash of its text.
 KEY = ["id", "version"]
@@ -76,3 +77,21 @@ def briefly_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`stored`, for a table that is removed at the end of the ``with`` block."""
     with overridden(rows.sparkSession, RELEASE_SHUFFLES, "true"), materialized(rows, label) as table:
         yield table
+
+
+def through_stages(docs: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named stages in turn, each to the stored result of the one before, and return the last result.
+
+    Once a stage is written, its intermediate tables and its predecessor's result are removed. So the shared
+    folder holds two versions of the corpus at most, and one in the end. ``docs`` itself is never removed.
+    """
+    spark, outdated = docs.sparkSession, None
+    for name, stage in stages:
+        own = Folder(spark, new_folder(spark, name))
+        with disposable_scratch(spark), overridden(spark, RELEASE_SHUFFLES, "true"):
+            result = stage(docs)
+            result.write.parquet(own.path)
+        if outdated:
+            outdated.filesystem.delete(outdated.location, True)
+        docs, outdated = spark.read.schema(result.schema).parquet(own.path), own
+    return docs
