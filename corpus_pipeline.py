@@ -5,13 +5,15 @@ next begins, so a lost executor never costs more than its own tasks. All stages
 that they were given, extra ones included. No documents in means none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.llm.bpe import tokenize_documents
-from ridegauge.llm.corpus import stored
+from ridegauge.llm.corpus import through_stages
 from ridegauge.llm.line_dedup import without_repeated_lines
 from ridegauge.llm.mixing import cyclic_weights, mix_sources
-from ridegauge.llm.queries import SOURCE_WEIGHTS, toxicity_model, word_vocabulary
+from ridegauge.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model, word_vocabulary
 from ridegauge.llm.simhash import drop_near_duplicates
 from ridegauge.llm.toxicity import drop_toxic
 
@@ -51,8 +53,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents.parquet`` of a folder through all stages."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take ``documents.parquet`` of a folder through all stages. Only the last one's table is left behind."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return through_stages(read_table(spark, sf_dir, "documents"), stages)
