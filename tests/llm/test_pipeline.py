@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from ridegauge.session import literal_frame
-from ridegauge.storage.scratch import materialize
+from ridegauge.storage.scratch import materialize, shared_folder
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, prose, with_clashing_columns
 
@@ -50,7 +51,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert (mixed[0], mixed[None], mixed[203], mixed[300]) == (3, 3, 1, 0)
     before, after = (sum(len((row[1] or "").split()) for row in rows_of(result)) for result in results[3:5])
     assert before == after and tokenized == mixed
+
+    shared = Path(shared_folder(spark))
+    earlier_tables = set(shared.iterdir())
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
+    assert [table.name.rpartition("-")[0] for table in set(shared.iterdir()) - earlier_tables] == ["bpe_encoding"]
+    assert Counter(row[0] for row in rows_of(results[0])) == given
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):
