@@ -40,7 +40,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     Null is a source like any other. One without a positive weight gives nothing, and one listed twice has the
     sum of its weights. Null and empty texts have size 0. Null ids, repeated ids and repeated rows all count.
     """
-    plan = _planned(docs.select("doc_id", "source", "text"), ["doc_id", "source"], weights, share, max_epochs, seed)
+    # Counting words is most of the work, and the counts are small enough to keep for the second pass.
+    keyed = stored(_keyed(docs, ["doc_id", "source"], seed), "sizes")
+    plan = _planned(keyed, weights, share, max_epochs)
     return plan.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
@@ -52,7 +54,7 @@ def mix_sources(
     A document appears once for each epoch that takes it, so one without words never does. The copy in which
     its source's budget runs out ends after the last word taken.
     """
-    plan = _planned(docs, [whole_row()], weights, share, max_epochs, seed).filter("taken > 0")
+    plan = _planned(_keyed(docs, [whole_row()], seed), weights, share, max_epochs).filter("taken > 0")
     copies = plan.selectExpr("row", "size", "explode(sequence(taken, 1L, -size)) AS words_left")
     # Possessive repetition keeps the matcher's stack flat, however many words there are.
     opening = F.regexp_substr("row.text", F.format_string(rf"^(?:\s*+{WORD}+){{%d}}+", "words_left"))
@@ -60,15 +62,17 @@ def mix_sources(
     return copies.select(row.alias("row")).select("row.*")
 
 
-def _planned(
-    docs: DataFrame, carried: Sequence[Column | str], weights: DataFrame, share: float, max_epochs: int, seed: int
-) -> DataFrame:
+def _keyed(docs: DataFrame, carried: Sequence[Column | str], seed: int) -> DataFrame:
+    """The ``carried`` columns with each row's ``size``, and its place: ``source_key``, ``key_range`` and ``key``."""
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     range_bits = (RANGES_PER_TASK * parallelism(docs.sparkSession)).bit_length()
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    keyed = docs.select(*carried, _source_key(), key.alias("key"), size.alias("size")).withColumn(
-        "key_range", F.shiftright("key", 64 - range_bits)
-    )
+    keyed = docs.select(*carried, _source_key(), key.alias("key"), size.alias("size"))
+    return keyed.withColumn("key_range", F.shiftright("key", 64 - range_bits))
+
+
+def _planned(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``taken`` to :func:`_keyed` rows, which are read twice."""
     ranges = stored(keyed.groupBy("source_key", "key_range").agg(F.sum("size").alias("size")), "range-sizes")
 
     weights = weights.filter("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
