@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.arrays import equal_runs, offsets_of
 from ridegauge.llm.batches import over_texts, sliced, summed
-from ridegauge.llm.corpus import readable, stored
+from ridegauge.llm.corpus import briefly_stored, readable, stored
+from ridegauge.session import literal_frame
 
 # English words for groups of people. Within a row, any word can take the place of any other.
 IDENTITY_TERMS = (
@@ -87,26 +88,28 @@ def fit_toxicity_model(
     max_terms: int = 512,
     sparsity: float = 0.03,
 ) -> ToxicityModel:
-    """Fit a model to a :func:`labelled_sample`, whose bound times ``max_terms`` limits what is held in memory.
+    """Fit a model to a :func:`labelled_sample`, over all the terms that speak for a toxic label.
 
     The loss is the examples' log loss, plus ``counterfactual_weight`` times the squared differences in log odds
     between sentences and their twins, plus ``sparsity`` times the weights and a slight ridge. No weight is
     negative, so no word can make up for an insult. Without toxic examples, nothing is found toxic.
-    """
-    terms = _telling_terms(examples, max_terms)
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            versions = [batch["text"], *counterfactual_pairs(batch["text"], identity_terms)]
-            columns = [batch["draw"], batch["toxic"], *(_features(texts, terms) for texts in versions)]
-            yield pa.record_batch(columns, ["draw", "toxic", "text", "mentions", "twins"])
 
-    schema = "draw long, toxic boolean, text map<int, double>, mentions map<int, double>, twins map<int, double>"
-    rows = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(featurize, schema).toArrow().sort_by("draw")
-    texts, mentions, twins = (_Sparse.of(rows[name].combine_chunks()) for name in ("text", "mentions", "twins"))
-    toxic, swaps = rows["toxic"].to_numpy(), mentions.minus(twins)
-    weights, bias = _fit(texts, toxic, swaps, len(terms), counterfactual_weight, sparsity)
-    return ToxicityModel({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias)
+    Most terms end up without weight, so they are taken into memory only as needed, ``max_terms`` at a time. After
+    each fit, Spark sums the slope of the loss for all the others, until none is left that would lower it.
+    """
+    with briefly_stored(_telling_terms(examples), "telling-terms") as telling:
+        terms = [row["term"] for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)]
+        while True:
+            matrices = _matrices(examples, terms, identity_terms)
+            weights, bias = _fit(*matrices, len(terms), counterfactual_weight, sparsity)
+            model = ToxicityModel({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias)
+            fitted = literal_frame(examples.sparkSession, [(term,) for term in terms], "term string")
+            slopes = _slopes(examples, model, identity_terms, counterfactual_weight)
+            others = slopes.join(telling, "term", "left_semi").join(fitted, "term", "left_anti")
+            wanted = others.filter(F.col("slope") + sparsity < 0).orderBy("slope", "term").take(max_terms)
+            if not wanted:
+                return model
+            terms += [row["term"] for row in wanted]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,16 +140,55 @@ def counterfactual_pairs(texts: pa.Array, identity_terms: Sequence[Sequence[str]
     return pa.array(mentions, pa.string()), pa.array(twins, pa.string())
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose presence speaks most for a toxic label, by the likelihood ratio."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` whose presence speaks for a toxic label, with the log likelihood ratio as ``evidence``."""
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     base_rate = (toxic + 0.5) / (total + 1)
     partial_counts = examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
     counts = partial_counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     rate, clean = F.col("toxic") / F.col("texts"), F.col("texts") - F.col("toxic")
     evidence = F.col("toxic") * F.log(rate / base_rate) + F.zeroifnull(clean * F.log((1 - rate) / (1 - base_rate)))
-    telling = counts.filter((F.col("toxic") > 1) & (rate > base_rate)).orderBy(evidence.desc(), "term")
-    return [row["term"] for row in telling.take(max_terms)]
+    return counts.filter((F.col("toxic") > 1) & (rate > base_rate)).select("term", evidence.alias("evidence"))
+
+
+def _matrices(
+    examples: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]
+) -> tuple["_Sparse", np.ndarray, "_Sparse"]:
+    """The examples' use of ``terms``, their labels, and how their mentions of groups differ from the twins."""
+
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            versions = [batch["text"], *counterfactual_pairs(batch["text"], identity_terms)]
+            columns = [batch["draw"], batch["toxic"], *(_features(texts, terms) for texts in versions)]
+            yield pa.record_batch(columns, ["draw", "toxic", "text", "mentions", "twins"])
+
+    schema = "draw long, toxic boolean, text map<int, double>, mentions map<int, double>, twins map<int, double>"
+    rows = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(featurize, schema).toArrow().sort_by("draw")
+    texts, mentions, twins = (_Sparse.of(rows[name].combine_chunks()) for name in ("text", "mentions", "twins"))
+    return texts, rows["toxic"].to_numpy(), mentions.minus(twins)
+
+
+def _slopes(
+    examples: DataFrame, model: ToxicityModel, identity_terms: Sequence[Sequence[str]], pairing: float
+) -> DataFrame:
+    """For every ``term`` of the examples, the ``slope`` in its weight of the model's log loss and pairing penalty."""
+    known, weights = list(model.weights), np.array(list(model.weights.values()))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in sliced(batches, "text"):
+            versions = [batch["text"], *counterfactual_pairs(batch["text"], identity_terms)]
+            whole, mentions, twins = (_Sparse.of(_features(texts, known)).times(weights) for texts in versions)
+            errors = _sigmoid(whole + model.bias) - batch["toxic"].to_numpy(zero_copy_only=False)
+            unfairness = 2 * pairing * (mentions - twins)
+            for texts, by_row in zip(versions, (errors, unfairness, -unfairness)):
+                rows, numbers, words = _words(texts)
+                by_word = np.bincount(numbers, (by_row * _word_density(rows, len(texts)))[rows], len(words))
+                for forms in _forms(words):
+                    yield pa.table({"term": forms.cast(pa.string()), "slope": by_word.astype(float)}).drop_null()
+
+    partial_sums = examples.mapInArrow(lambda batches: summed(parts(batches), ["term"]), "term string, slope double")
+    # Rounded, so that the order of the additions does not decide between equal terms.
+    return partial_sums.groupBy("term").agg(F.round(F.sum("slope"), 9).alias("slope"))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +235,11 @@ def _pair_counts(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs[firsts] >> 32, pairs[firsts].astype(np.int32), counts
 
 
+def _word_density(rows: np.ndarray, height: int) -> np.ndarray:
+    """What a single word counts for in each of ``height`` texts, given the row of every word."""
+    return (100 / (np.bincount(rows, minlength=height) + PRIOR_WORDS)) ** LENGTH_POWER
+
+
 def _features(texts: pa.Array, terms: Sequence[str]) -> pa.MapArray:
     """For each text, a map from the numbers of the ``terms`` that it uses to their count per hundred words or so."""
     rows, numbers, words = _words(texts)
@@ -202,7 +249,7 @@ def _features(texts: pa.Array, terms: Sequence[str]) -> pa.MapArray:
         users.append(rows[found >= 0])
         used.append(found[found >= 0])
     users, used, counts = _pair_counts(np.concatenate(users), np.concatenate(used))
-    density = counts * (100 / (np.bincount(rows, minlength=len(texts))[users] + PRIOR_WORDS)) ** LENGTH_POWER
+    density = counts * _word_density(rows, len(texts))[users]
     return pa.MapArray.from_arrays(offsets_of(np.bincount(users, minlength=len(texts))), used, density)
 
 

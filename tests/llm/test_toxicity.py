@@ -33,6 +33,16 @@ def test_pairing_clears_neutral_mentions_of_a_group_and_still_finds_insults(spar
     assert elderly < 0.1 and abs(elderly - young) < 0.01 and insult > 0.9
 
 
+def test_rare_insults_of_a_wide_vocabulary_are_learned(spark):
+    # Made-up insults, which with their stems are 1,200 terms. The last hundred are the rarest.
+    insults = [f"z{number:03}oaf" for number in range(300)]
+    rows = [(f"you {insult} again", True) for insult in insults * 3 + insults[:200]]
+    rows += [(f"you friend{number} again", False) for number in range(3000)]
+    model = fit_toxicity_model(literal_frame(spark, rows, "text string, toxic boolean"))
+    kind, *abusive = scores_of(spark, model, "you friend again", *(f"what a {insult}" for insult in insults))
+    assert kind < 0.1 and min(abusive) > 0.5
+
+
 def test_the_sample_is_bounded_and_labels_are_reconciled(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "e"), (None, "f"), (6, "g")])
     labels = literal_frame(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 0), (5, None), (None, 1), (7, 1)], LABEL)
