@@ -108,7 +108,8 @@ def plan_journeys(
 
     The first is the earliest to arrive, however many changes it takes, on the trips that run in the week ahead.
     The others are the earliest that end on another route or take another number of rides, and arrive at most
-    ``patience_seconds`` later. Each leg has its trip, stops and times. For the requests that get no itinerary,
+    ``patience_seconds`` later. None changes at a stop that fewer rides reach as early, or leaves a hub for a dead
+    end only to come back. Each leg has its trip, stops and times. For the requests that get no itinerary,
     ``planned_request_outcomes`` has the reason.
     """
     wish = Preferences(options, max_changes, horizon_days, patience_seconds, walk_radius_m)
