@@ -21,7 +21,7 @@ def hourly_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
         .filter("place = 1")
     )
     return (
-        starts.join(trip_routes(trips), "trip_id")
+        join_trips(starts, trip_routes(trips), ["departure_hour"])
         .groupBy("route_id", F.col("departure_hour").alias("hour_of_day"))
         .agg(F.expr("sum(count * weight) AS trips_per_hour"))
     )

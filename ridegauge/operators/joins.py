@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.session import ADAPTIVE_EXECUTION, estimated_bytes, parallelism
+from ridegauge.session import ADAPTIVE_EXECUTION, estimated_bytes, parallelism, source_bytes
 from ridegauge.storage.scratch import materialize
 
 SKEW_JOINS = "spark.sql.adaptive.skewJoin.enabled"
@@ -16,11 +16,18 @@ FEW_SALTS = 2
 
 PAIRS_PER_BLOCK = 1 << 18
 
+# What a counted row is charged against the broadcast threshold, whose default thus allows a million.
+STORED_ROW_BYTES = 10
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(rows) <= limit
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer gives every column an equal share of a table's files, which is far too little for its ids. So
+    rows that look small only because they are a few columns of a larger table are counted.
+    """
+    limit = _broadcast_limit(rows)
+    return _looks_small(rows) and (source_bytes(rows) <= limit or rows.count() * STORED_ROW_BYTES <= limit)
 
 
 def lookup_join(
@@ -48,6 +55,9 @@ def lookup_join(
     else:
         own, every = f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))", f"explode(sequence(0, {salts - 1}))"
     salted, copies = facts.selectExpr("*", f"{own} AS _salt"), lookup.selectExpr("*", f"{every} AS _salt")
+    if _looks_small(lookup.select(*on)):
+        # Once it has pruned the columns that nobody reads, Spark would otherwise broadcast it after all.
+        copies = copies.hint("merge")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -72,3 +82,12 @@ def pair_join(
 
     own, every = f"pmod(xxhash64({', '.join(spread_by)}), _blocks)", "explode(sequence(0L, _blocks - 1))"
     return in_blocks(left, own).join(in_blocks(right, every), [*on, "_block"]).drop("_block")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    limit = _broadcast_limit(rows)
+    return limit >= 0 and estimated_bytes(rows) <= limit
