@@ -27,6 +27,9 @@ WIRE_FIELDS = {
     "StopEvent": [(1, "delay", "int32"), (2, "time", "int64")],
 }
 
+# Payload bytes that are decoded at once. As Python objects they take many times as much.
+DECODED_BYTES = 1 << 20
+
 
 def decode_payloads(payloads: DataFrame, arrivals_only: bool = False) -> DataFrame:
     """Decode ``payload`` into ``header`` and ``entity``, for a batch or a stream. Other columns pass.
@@ -46,7 +49,7 @@ def decode_payloads(payloads: DataFrame, arrivals_only: bool = False) -> DataFra
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         snapshot_type = _snapshot_type()
-        for batch in batches:
+        for batch in _in_portions(batches):
             raw = batch.column("payload")
             rows = [_decode(snapshot_type, payload or b"", read_stop) for payload in raw.to_pylist()]
             header, entity, error = pa.array(rows, row_type).flatten()
@@ -61,6 +64,17 @@ def undecodable_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.filter("decode_error IS NOT NULL").select("message_id", "feed", "decode_error", "payload")
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches, which Spark fills by their number of rows, wherever they have reached ``DECODED_BYTES``."""
+    for batch in batches:
+        start = size = 0
+        for end, length in enumerate(pc.binary_length(batch.column("payload")).to_pylist(), 1):
+            size += length or 0
+            if size >= DECODED_BYTES or end == len(batch):
+                yield batch.take(pa.array(range(start, end)))
+                start, size = end, 0
+
+
 def _snapshot_type() -> type:
     kinds = descriptor_pb2.FieldDescriptorProto
     proto_file = descriptor_pb2.FileDescriptorProto(name="snapshot.proto", syntax="proto2")

@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ridegauge.plans import live_tables
 from ridegauge.queries import live
 from ridegauge.queries.definitions import definition
 from ridegauge.session import literal_frame
-from ridegauge.sources.payloads import decode_payloads
+from ridegauge.sources.payloads import DECODED_BYTES, _in_portions, decode_payloads
 from ridegauge.sources.streams import payloads_of_records
 from ridegauge.storage.warehouse import UNDECODABLE_PAYLOADS
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -148,3 +149,12 @@ def test_distinct_estimates_are_within_six_percent(spark, tables):
         for estimate, ids in zip(estimates, (trips[route_id, hour], stops[route_id, hour])):
             assert abs(estimate - len(ids)) <= max(2, 0.06 * len(ids))
     assert not counts
+
+
+def test_large_payloads_are_all_decoded_a_few_at_a_time(spark, tmp_path):
+    long_id = "s" * (DECODED_BYTES // 3)
+    polls = [as_payload(message(number, 5, entity("t", "A", [(long_id, number)]))) for number in range(10)]
+    batch = pa.record_batch({"payload": [None, *(poll["payload"] for poll in polls)]})
+    assert [len(portion) for portion in _in_portions(iter([batch, batch[:0]]))] == [4, 3, 3, 1]
+    found = live.decode_feed_payloads(spark, write_tables(tmp_path, feed_payloads=polls))
+    assert_same_rows(found.select("message_id", "arrival_time"), [(number, number) for number in range(10)])
