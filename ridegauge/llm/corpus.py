@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.session import SHUFFLE_PARTITIONS, overridden
+from ridegauge.session import RELEASE_SHUFFLES, SHUFFLE_PARTITIONS, overridden
 from ridegauge.storage.folder import Folder
 from ridegauge.storage.scratch import disposable_scratch, materialize, materialized, new_folder
 
@@ -14,8 +14,6 @@ from ridegauge.storage.scratch import disposable_scratch, materialize, materiali
 KEY = ["id", "version"]
 LAST_ID = 2**63 - 1
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def key_columns() -> list[Column]:
     """The ``KEY`` of a table with ``doc_id`` and ``text``."""
