@@ -2,14 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import DEFAULT_SALTS, FEW_SALTS, lookup_join
 from ridegauge.operators.ordering import integer_block, with_running
 from ridegauge.operators.staging import Timetable
+from ridegauge.session import task_count
 from ridegauge.storage.scratch import materialize
 
+# A trip id with more calls than this is not put in order by a single task.
+LONG_TRIP_CALLS = 1 << 16
+
 
 def rule_violations(staged: Timetable) -> DataFrame:
     """Rows that break each rule, per feed. Ids are looked up over all feeds, and null is never found."""
@@ -25,7 +29,7 @@ def rule_violations(staged: Timetable) -> DataFrame:
     )
 
     findings = [
-        _call_order_findings(stop_times),
+        _call_order_findings(stop_times, calls_per_trip),
         _findings(
             _mark_found(calls_per_trip, "trip_id", trips.select("trip_id"), "feed_id", FEW_SALTS),
             unknown_trip=F.when(F.isnull("trip_id_found"), rows),
@@ -70,8 +74,32 @@ def id_collisions(trips: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def _call_order_findings(stop_times: DataFrame) -> DataFrame:
-    """The rules on times and sequences. A trip is put in order in blocks, as one row per sequence."""
+def _call_order_findings(stop_times: DataFrame, calls_per_trip: DataFrame) -> DataFrame:
+    """The rules on times and sequences. Ordinary trips are checked in one pass, by tasks of a fixed size."""
+    trip = ["feed_id", "trip_id"]
+    long_trips = materialize(calls_per_trip.filter(F.col("count") > LONG_TRIP_CALLS), "long-trips")
+    marked = lookup_join(stop_times, long_trips, trip, ["stop_sequence", "arrival_seconds"], "left")
+    ordinary = F.expr("count IS NULL AND feed_id IS NOT NULL AND trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+    along_trip = Window.partitionBy(*trip).orderBy("place")
+    left_at = F.max("departure_seconds").over(along_trip.rangeBetween(Window.unboundedPreceding, -1))
+    checked = (
+        marked.filter(ordinary)
+        .repartition(task_count(stop_times), *trip)
+        .withColumn("place", F.col("stop_sequence").cast("long"))
+        .withColumns({"left_at": left_at, "ties": F.count("*").over(along_trip.rangeBetween(0, 0))})
+    )
+    counted = _findings(
+        checked,
+        bad_time=F.expr("arrival_seconds IS NULL OR departure_seconds IS NULL"),
+        departs_before_arrival=F.expr("departure_seconds < arrival_seconds"),
+        repeated_sequence=F.expr("ties > 1"),
+        runs_backwards=F.expr("arrival_seconds < left_at"),
+    )
+    return counted.union(_findings_in_blocks(materialize(marked.filter(~ordinary).drop("count"), "other-calls")))
+
+
+def _findings_in_blocks(stop_times: DataFrame) -> DataFrame:
+    """The same rules for any calls. A trip is put in order in blocks, as one row per sequence."""
     place = ["feed_id", "trip_id", "stop_sequence"]
     placed = "trip_id IS NOT NULL AND stop_sequence IS NOT NULL"
     places = stop_times.groupBy(*place, integer_block("stop_sequence")).agg(
