@@ -2,7 +2,7 @@
 
 Each step takes one more ride from the stations that the last step improved, as in RAPTOR (Delling,
 Pajor and Werneck, 2012). Rides go through their trip, first boarding it and then leaving it, so the pairs
-of a trip's stations are never listed.
+of a trip's stations are never stored or shuffled.
 """
 
 from collections.abc import Callable
@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.network.calls import TRIP, busiest_station, placed_calls, stopping_patterns, with_station
-from ridegauge.operators.joins import FEW_SALTS, lookup_join
+from ridegauge.operators.joins import FEW_SALTS, fits_broadcast, lookup_join
 from ridegauge.operators.ordering import integer_block
 from ridegauge.operators.transfers import DEFAULT_CHANGE_SECONDS
 from ridegauge.storage.scratch import materialize, materialized, repeat_until
 
 MORNING_START_SECONDS = 7 * 3600
+CAN_ALIGHT = "stop_sequence > boarded_at AND arrival_seconds >= left_at"
+# Trips of up to this many calls are stored as one row, and ridden without a shuffle.
+SHORT_TRIP_CALLS = 256
 
 
 def fewest_rides(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
@@ -46,36 +49,68 @@ def earliest_arrivals(
     timed = with_station(placed_calls(stop_times), stops).select(
         *TRIP, "stop_sequence", "station_id", "arrival_seconds", "departure_seconds"
     )
-    # This only weeds out boardings that add nothing, so it need not look beyond a block of a very long trip.
-    along_block = Window.partitionBy(*TRIP, integer_block("boarded_at")).orderBy("boarded_at")
-    earlier_stops = along_block.rowsBetween(Window.unboundedPreceding, -1)
-
     # The cost of a station is the time from which one can board there: the change counts as part of a ride.
     with materialized(timed, "calls") as calls:
-        still_to_come = calls.filter(f"arrival_seconds >= {start} OR departure_seconds >= {start}")
-
-        def ride_on(reached: DataFrame) -> DataFrame:
-            # Where a trip's times run backwards, boarding further on can be the earlier departure.
-            boarded = (
-                lookup_join(still_to_come, materialize(reached.filter("improved"), "improved"), ["station_id"], TRIP)
-                .filter("departure_seconds >= cost")
-                .groupBy(*TRIP, F.col("stop_sequence").alias("boarded_at"))
-                .agg(F.min("departure_seconds").alias("left_at"))
-                .withColumn("left_before", F.min("left_at").over(earlier_stops))
-                .filter("left_before IS NULL OR left_at < left_before")
-                .drop("left_before")
-            )
-            # Written out, a step's few stations and trips have their true size, and the calls are not shuffled.
-            return (
-                lookup_join(still_to_come, materialize(boarded, "boarded"), TRIP, ["station_id"], salts=FEW_SALTS)
-                .filter("stop_sequence > boarded_at AND arrival_seconds >= left_at")
-                .selectExpr("station_id", f"arrival_seconds + {change_seconds} AS cost")
-            )
-
-        ready = _lowest_costs(busiest_station(calls).withColumn("cost", F.lit(start).cast("long")), ride_on)
+        still_to_come = calls.filter(f"arrival_seconds >= {start} OR departure_seconds >= {start}").dropna(subset=TRIP)
+        long_trips = still_to_come.groupBy(*TRIP).count().filter(F.col("count") > SHORT_TRIP_CALLS)
+        marked = lookup_join(still_to_come, materialize(long_trips, "long-trips"), TRIP, ["station_id"], "left")
+        call = F.struct("stop_sequence", "station_id", "arrival_seconds", "departure_seconds")
+        packed = marked.filter("count IS NULL").groupBy(*TRIP).agg(F.collect_list(call).alias("calls"))
+        with (
+            materialized(packed.select("calls"), "short-trips") as short_trips,
+            materialized(marked.filter("count IS NOT NULL").drop("count"), "long-calls") as long_calls,
+        ):
+            any_long = not long_calls.isEmpty()
+
+            def ride_on(reached: DataFrame) -> DataFrame:
+                improved = materialize(reached.filter("improved").drop("improved"), "improved")
+                if not fits_broadcast(improved):
+                    arrivals = _ride_by_joins(still_to_come, improved)
+                elif any_long:
+                    arrivals = _ride_in_place(short_trips, improved).union(_ride_by_joins(long_calls, improved))
+                else:
+                    arrivals = _ride_in_place(short_trips, improved)
+                return arrivals.selectExpr("station_id", f"arrival_seconds + {change_seconds} AS cost")
+
+            ready = _lowest_costs(busiest_station(calls).withColumn("cost", F.lit(start).cast("long")), ride_on)
     return ready.selectExpr("station_id", f"greatest(cost - {change_seconds}, {start}) AS arrival_seconds")
 
 
+def _ride_in_place(trips: DataFrame, improved: DataFrame) -> DataFrame:
+    """The arrivals one ride away from the few ``improved`` stations. Each row holds the ``calls`` of a whole trip."""
+    return (
+        trips.selectExpr("calls", "inline(calls)")
+        .join(F.broadcast(improved), "station_id")
+        .filter("departure_seconds >= cost")
+        .selectExpr("stop_sequence AS boarded_at", "departure_seconds AS left_at", "inline(calls)")
+        .filter(CAN_ALIGHT)
+        .select("station_id", "arrival_seconds")
+    )
+
+
+def _ride_by_joins(calls: DataFrame, improved: DataFrame) -> DataFrame:
+    """The same for any number of stations and for trips of any length, at the price of shuffling their calls."""
+    # This only weeds out boardings that add nothing, so it need not look beyond a block of a very long trip.
+    along_block = Window.partitionBy(*TRIP, integer_block("boarded_at")).orderBy("boarded_at")
+    earlier_stops = along_block.rowsBetween(Window.unboundedPreceding, -1)
+    # Where a trip's times run backwards, boarding further on can be the earlier departure.
+    boarded = (
+        lookup_join(calls, improved, ["station_id"], TRIP)
+        .filter("departure_seconds >= cost")
+        .groupBy(*TRIP, F.col("stop_sequence").alias("boarded_at"))
+        .agg(F.min("departure_seconds").alias("left_at"))
+        .withColumn("left_before", F.min("left_at").over(earlier_stops))
+        .filter("left_before IS NULL OR left_at < left_before")
+        .drop("left_before")
+    )
+    # Written out, a step's trips have their true size, and if they are few the calls are not shuffled.
+    return (
+        lookup_join(calls, materialize(boarded, "boarded"), TRIP, ["station_id"], salts=FEW_SALTS)
+        .filter(CAN_ALIGHT)
+        .select("station_id", "arrival_seconds")
+    )
+
+
 def _lowest_costs(origin: DataFrame, ride_on: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Lower each station's ``cost`` with what ``ride_on`` offers, until it improves nothing."""
 

@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from ridegauge.network import reach
 from ridegauge.network.centrality import hops
 from ridegauge.network.complexes import LINK, lowest_linked
 from ridegauge.queries import network
@@ -121,3 +122,18 @@ def test_no_similar_pair_is_missed(spark, tmp_path):
     calls = [row for number, stops in enumerate(served) for row in run_along(f"{number}", stops)]
     trips = [trip(f"{number}", f"R{number}") for number in range(len(served))]
     assert_matches_sql(network.approx_similar_routes, spark, write_tables(tmp_path, stop_times=calls, trips=trips))
+
+
+def test_only_the_calls_of_long_trips_are_joined_in_each_step(spark, tmp_path, monkeypatch):
+    backwards = [call("odd", name, SEVEN + time, n) for n, (name, time) in enumerate(zip("axy", (900, 800, 950)))]
+    calls = [*run_along("gone", "H", 0) * 9, *run_along("out", "Hab"), *backwards]
+    calls += [*run_along("long", ["b", *map(str, range(300))], SEVEN + 300), *run_along("on", "7z", SEVEN + 2000)]
+    joined, by_joins = set(), reach._ride_by_joins
+
+    def note_and_join(rows, improved):
+        joined.update(rows_of(rows.select("trip_id")))
+        return by_joins(rows, improved)
+
+    monkeypatch.setattr(reach, "_ride_by_joins", note_and_join)
+    assert_matches_sql(network.earliest_arrivals_from_hub, spark, write_tables(tmp_path, stop_times=calls))
+    assert joined == {("long",)}
