@@ -7,7 +7,6 @@ rows in one.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,8 +24,8 @@ SERIES = ["trip_id", "stop_id"]
 REMEMBERED = [*SERIES, "arrival_time", "feed_timestamp"]
 BEFORE_ALL_MESSAGES = -(2**63)
 
-# Arrow batches that a task reduces together before the shuffle.
-COMBINED_BATCHES = 32
+# Predictions that a task holds at most while it reduces them before the shuffle.
+COMBINED_ROWS = 1 << 16
 
 
 def with_remembered(predictions: DataFrame, memory_hours: float | None = None) -> DataFrame:
@@ -38,15 +37,10 @@ def with_remembered(predictions: DataFrame, memory_hours: float | None = None) -
     for name, value in KEYED_STATE_SETTINGS.items():
         predictions.sparkSession.conf.set(name, value)
     schema = predictions.select(*REMEMBERED, *ARRIVAL_ORDER).schema.toNullable()
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, COMBINED_BATCHES):
-            rows = pa.Table.from_batches(chunk).select(schema.names).drop_null()
-            yield from _newest(rows).to_batches()
-
     time_mode = "None" if memory_hours is None else "ProcessingTime"
     recalled = (
-        predictions.mapInArrow(combine, schema)
+        predictions.select(schema.names)
+        .mapInArrow(_combine, schema)
         .groupBy(*SERIES)
         .transformWithState(_LastPrediction(memory_hours), schema[: len(REMEMBERED)], "Append", time_mode)
     )
@@ -75,6 +69,24 @@ class _LastPrediction(StatefulProcessor):
             yield Row(**dict(zip(REMEMBERED, (*key, *known))))
 
 
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out predictions that a later one nearby replaces. Those held go out once they fill half the room."""
+    held = []
+    for batch in batches:
+        unread = batch.drop_null()
+        while len(unread) >= (room := COMBINED_ROWS - sum(map(len, held))):
+            newest = _newest(pa.Table.from_batches([*held, unread.slice(0, room)]))
+            held, unread = newest.to_batches(), unread.slice(room)
+            if 2 * len(newest) > COMBINED_ROWS:
+                yield from held
+                held = []
+        held += [unread] if len(unread) else []
+    if held:
+        yield from _newest(pa.Table.from_batches(held)).to_batches()
+    # The worker now sits idle beside those of the stateful step.
+    pa.default_memory_pool().release_unused()
+
+
 def _newest(predictions: pa.Table) -> pa.Table:
     in_order = predictions.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
     lasts = [(name, "last") for name in predictions.column_names[len(SERIES) :]]

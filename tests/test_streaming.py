@@ -5,6 +5,7 @@ from functools import partial
 from itertools import batched
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from ridegauge.sources.streams import folder_stream
 from ridegauge.sources.tables import INPUT_SCHEMAS
 from ridegauge.storage import warehouse as names
 from ridegauge.storage.table import Table
-from ridegauge.streaming import feed_tables, final_windows, reliability, requests
+from ridegauge.streaming import feed_tables, final_windows, memory, reliability, requests
 from ridegauge.streaming.batches import for_each_batch
 from ridegauge.streaming.replay import replay
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -290,3 +291,14 @@ def test_every_request_is_logged_once_against_the_published_scores(spark, wareho
     nothing = (0, None, None, None, None, None)
     expected = [(1, "ok", 2, 2, 2, 80.0, False, None), (2, "no_routes", *nothing), (3, "router_error", *nothing)]
     assert_same_rows(stored(names.JOURNEY_OUTCOMES), expected)
+
+
+@pytest.mark.parametrize("series", [7, 100_000])
+def test_a_task_holds_few_predictions_and_passes_on_the_last_of_each_series(monkeypatch, series):
+    numbers, sizes, newest = range(250_000), [], memory._newest
+    columns = dict.fromkeys([*memory.REMEMBERED, *memory.ARRIVAL_ORDER], numbers)
+    predictions = pa.table(columns | dict.fromkeys(memory.SERIES, [f"{number % series}" for number in numbers]))
+    monkeypatch.setattr(memory, "_newest", lambda rows: sizes.append(len(rows)) or newest(rows))
+    passed = pa.Table.from_batches(memory._combine(iter(predictions.to_batches(90_000))))
+    assert max(sizes) < 70_000 and len(passed) <= 3 * series
+    assert newest(passed).sort_by("message_id") == predictions[-series:]
