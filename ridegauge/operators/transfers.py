@@ -16,6 +16,7 @@ from ridegauge.functions.scoring import transfer_risk_percent
 from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.ordering import BLOCK, with_row_number
 from ridegauge.operators.timelines import timeline, with_passed
+from ridegauge.session import task_count
 from ridegauge.storage.scratch import materialize
 
 # The longest wait that counts as a connection, the time a change takes unless a rule says otherwise,
@@ -128,8 +129,10 @@ def departure_timelines(visits: DataFrame, max_wait: int, name_trips: bool) -> D
     )
     if not name_trips:
         return departures.groupBy(*TIMELINE_KEY).agg(timeline("departure_seconds").alias("times"))
+    # Ranges split a busy timeline but keep the others whole, so these are complete before the second shuffle.
     return (
-        departures.groupBy(*TIMELINE_KEY, "departure_seconds")
+        departures.repartitionByRange(task_count(visits), *TIMELINE_KEY, "departure_seconds")
+        .groupBy(*TIMELINE_KEY, "departure_seconds")
         .agg(F.min("trip_id").alias("trip_id"))
         .groupBy(*TIMELINE_KEY)
         .agg(F.expr("sort_array(collect_list(struct(departure_seconds, trip_id))) AS leaving"))

@@ -257,4 +257,4 @@ def _station_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visits_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     calls = _station_visits(spark, data_dir).drop("weight", "listings")
-    return materialize(calls, "visits"), read_staged(spark, data_dir, "transfers")
+    return materialize(visits.in_arrival_order(calls), "visits"), read_staged(spark, data_dir, "transfers")

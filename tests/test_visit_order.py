@@ -45,3 +45,8 @@ def test_trip_starts_are_picked_before_the_shuffle_also_from_scattered_calls(spa
 def test_scoring_tells_arrivals_apart_without_a_shuffle(spark, data, arrivals_shuffled):
     assert_matches_sql(timetable.route_explanations, spark, data)
     assert arrivals_shuffled == [False]
+
+
+def test_connections_tell_arrivals_apart_without_a_shuffle(spark, data, arrivals_shuffled):
+    assert_matches_sql(timetable.transfer_risk, spark, data)
+    assert arrivals_shuffled == [False]
