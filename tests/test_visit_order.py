@@ -50,3 +50,8 @@ def test_scoring_tells_arrivals_apart_without_a_shuffle(spark, data, arrivals_sh
 def test_connections_tell_arrivals_apart_without_a_shuffle(spark, data, arrivals_shuffled):
     assert_matches_sql(timetable.transfer_risk, spark, data)
     assert arrivals_shuffled == [False]
+
+
+def test_marts_tell_arrivals_apart_without_a_shuffle(spark, data, arrivals_shuffled):
+    assert_matches_sql(timetable.build_reliability_marts, spark, data)
+    assert arrivals_shuffled == [False]
