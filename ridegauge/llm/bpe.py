@@ -202,6 +202,8 @@ def _chunk_offsets(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     cut_at[np.ix_(list(b" \n"), [byte for byte in range(0x21, 256) if byte not in WIDE_SPACE_LEADS])] = 0
     cut_at[np.ix_(list(string.ascii_letters.encode()), list(b".,:;!?"))] = 1
     steps = cut_at.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    # The last byte of one text and the first of the next are no pair.
+    steps[offsets[(offsets > 0) & (offsets < len(data))] - 1] = -1
     pairs = np.flatnonzero(steps >= 0)
     return np.sort(np.concatenate([pairs + steps[pairs], offsets]))
 

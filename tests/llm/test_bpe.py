@@ -98,3 +98,8 @@ def test_query_digests_what_the_library_gives(spark, small_tables):
         contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert_same_rows(token_digests(spark, small_tables), expected)
+
+
+def test_the_next_text_does_not_split_white_space_at_the_end_of_one(both):
+    vocabulary, library = both
+    assert_agree(bpe.Encoder(vocabulary), library, ["", "\n\n", "0", "a\n\n", "", "b", ""])
