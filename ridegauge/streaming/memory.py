@@ -75,7 +75,7 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         unread = batch.drop_null()
         while len(unread) >= (room := COMBINED_ROWS - sum(map(len, held))):
-            newest = _newest(pa.Table.from_batches([*held, unread.slice(0, room)]))
+            newest = _newest(pa.Table.from_batches([*held, unread.slice(0, room)])).cast(batch.schema)
             held, unread = newest.to_batches(), unread.slice(room)
             if 2 * len(newest) > COMBINED_ROWS:
                 yield from held

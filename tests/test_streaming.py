@@ -302,3 +302,10 @@ def test_a_task_holds_few_predictions_and_passes_on_the_last_of_each_series(monk
     passed = pa.Table.from_batches(memory._combine(iter(predictions.to_batches(90_000))))
     assert max(sizes) < 70_000 and len(passed) <= 3 * series
     assert newest(passed).sort_by("message_id") == predictions[-series:]
+
+
+def test_held_predictions_merge_with_batches_whose_columns_cannot_be_null(monkeypatch):
+    monkeypatch.setattr(memory, "COMBINED_ROWS", 4)
+    schema = pa.schema(pa.field(name, pa.int64(), False) for name in (*memory.REMEMBERED, *memory.ARRIVAL_ORDER))
+    batch = pa.record_batch([[1] * 9] * len(schema), schema=schema)
+    assert sum(map(len, memory._combine(iter([batch])))) == 1
