@@ -18,16 +18,18 @@ PAIRS_PER_BLOCK = 1 << 18
 
 # What a counted row is charged against the broadcast threshold, whose default thus allows a million.
 STORED_ROW_BYTES = 10
+# A row with a long text key takes at least this much in the hash table that the driver builds.
+HASHED_ROW_BYTES = 100
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(rows: DataFrame, row_bytes: int = STORED_ROW_BYTES) -> bool:
+    """Whether ``rows``, at ``row_bytes`` each, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The optimizer gives every column an equal share of a table's files, which is far too little for its ids. So
     rows that look small only because they are a few columns of a larger table are counted.
     """
-    limit = _broadcast_limit(rows)
-    return _looks_small(rows) and (source_bytes(rows) <= limit or rows.count() * STORED_ROW_BYTES <= limit)
+    most_rows = _broadcast_limit(rows) / row_bytes
+    return _looks_small(rows) and (source_bytes(rows) / STORED_ROW_BYTES <= most_rows or rows.count() <= most_rows)
 
 
 def lookup_join(
@@ -37,6 +39,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     salts: int = DEFAULT_SALTS,
+    row_bytes: int = STORED_ROW_BYTES,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``facts`` is left to a single task.
 
@@ -47,7 +50,7 @@ def lookup_join(
     Where it is switched off, that column is a salt: the lookup is repeated ``salts`` times, and each fact
     goes to the copy chosen by a hash of its ``spread_by`` columns, which a retried task reproduces.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, row_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
     if all(facts.sparkSession.conf.get(setting).lower() == "true" for setting in (ADAPTIVE_EXECUTION, SKEW_JOINS)):
         # Always zero, but not a constant that the optimizer could take out of the join.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.operators.joins import FEW_SALTS, lookup_join
+from ridegauge.operators.joins import FEW_SALTS, HASHED_ROW_BYTES, lookup_join
 from ridegauge.operators.timelines import timeline
 from ridegauge.session import task_count
 
@@ -21,7 +21,7 @@ def station_of_stop() -> Column:
 
 
 def join_trips(calls: DataFrame, trips: DataFrame, spread_by: Sequence[str] = ("stop_id",)) -> DataFrame:
-    return lookup_join(calls, trips, ["trip_id"], spread_by, salts=FEW_SALTS)
+    return lookup_join(calls, trips, ["trip_id"], spread_by, salts=FEW_SALTS, row_bytes=HASHED_ROW_BYTES)
 
 
 def trip_routes(trips: DataFrame) -> DataFrame:
