@@ -58,8 +58,8 @@ def lookup_join(
     else:
         own, every = f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))", f"explode(sequence(0, {salts - 1}))"
     salted, copies = facts.selectExpr("*", f"{own} AS _salt"), lookup.selectExpr("*", f"{every} AS _salt")
-    if _looks_small(lookup.select(*on)):
-        # Once it has pruned the columns that nobody reads, Spark would otherwise broadcast it after all.
+    if _looks_small(lookup.select(*on)) or how == "inner" and _shrunk_by_pruning(facts.select(*on)):
+        # Once it has pruned the columns that nobody reads, Spark would otherwise broadcast one side after all.
         copies = copies.hint("merge")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
@@ -94,3 +94,7 @@ def _broadcast_limit(rows: DataFrame) -> int:
 def _looks_small(rows: DataFrame) -> bool:
     limit = _broadcast_limit(rows)
     return limit >= 0 and estimated_bytes(rows) <= limit
+
+
+def _shrunk_by_pruning(rows: DataFrame) -> bool:
+    return _looks_small(rows) and source_bytes(rows) > _broadcast_limit(rows)
