@@ -75,7 +75,7 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         unread = batch.drop_null()
         while len(unread) >= (room := COMBINED_ROWS - sum(map(len, held))):
-            newest = _newest(pa.Table.from_batches([*held, unread.slice(0, room)])).cast(batch.schema)
+            newest = _newest(pa.Table.from_batches([*held, unread.slice(0, room)]))
             held, unread = newest.to_batches(), unread.slice(room)
             if 2 * len(newest) > COMBINED_ROWS:
                 yield from held
@@ -90,4 +90,6 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _newest(predictions: pa.Table) -> pa.Table:
     in_order = predictions.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
     lasts = [(name, "last") for name in predictions.column_names[len(SERIES) :]]
-    return in_order.group_by(SERIES, use_threads=False).aggregate(lasts).rename_columns(predictions.column_names)
+    newest = in_order.group_by(SERIES, use_threads=False).aggregate(lasts).rename_columns(predictions.column_names)
+    # Aggregates may always be null, but all batches that a task sends must have the same schema.
+    return newest.cast(predictions.schema)

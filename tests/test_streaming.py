@@ -309,3 +309,12 @@ def test_held_predictions_merge_with_batches_whose_columns_cannot_be_null(monkey
     schema = pa.schema(pa.field(name, pa.int64(), False) for name in (*memory.REMEMBERED, *memory.ARRIVAL_ORDER))
     batch = pa.record_batch([[1] * 9] * len(schema), schema=schema)
     assert sum(map(len, memory._combine(iter([batch])))) == 1
+
+
+def test_a_task_that_runs_out_of_room_sends_all_its_batches_with_one_schema(monkeypatch):
+    monkeypatch.setattr(memory, "COMBINED_ROWS", 4)
+    schema = pa.schema(pa.field(name, pa.int64(), False) for name in (*memory.REMEMBERED, *memory.ARRIVAL_ORDER))
+    batch = pa.record_batch([list(range(9))] * len(schema), schema=schema)
+    sent = list(memory._combine(iter([batch])))
+    assert [part.schema for part in sent] == [schema] * 3
+    assert pa.Table.from_batches(sent).sort_by("message_id") == pa.table(batch)
