@@ -22,9 +22,10 @@ def hourly_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     placed = stop_times.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
     placed = placed.select("trip_id", "stop_sequence", "departure_hour")
     leading = lowest_of(placed.withColumn("part", F.spark_partition_id()), "trip_id", "part")
-    starts = lowest_of(leading.groupBy(placed.columns).count(), "trip_id")
+    starts = lowest_of(leading.groupBy(*placed.columns, "part").count(), "trip_id")
+    # The starts are few per trip and already sorted by it, so they are joined where they are.
     return (
-        join_trips(starts, trip_routes(trips), ["departure_hour"])
+        starts.join(trip_routes(trips).hint("merge"), "trip_id")
         .groupBy("route_id", F.col("departure_hour").alias("hour_of_day"))
         .agg(F.expr("sum(count * weight) AS trips_per_hour"))
     )

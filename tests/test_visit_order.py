@@ -55,3 +55,10 @@ def test_connections_tell_arrivals_apart_without_a_shuffle(spark, data, arrivals
 def test_marts_tell_arrivals_apart_without_a_shuffle(spark, data, arrivals_shuffled):
     assert_matches_sql(timetable.build_reliability_marts, spark, data)
     assert arrivals_shuffled == [False]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_trip_starts_are_counted_and_joined_where_they_were_picked(spark, data):
+    stop_times, trips, *_ = read_timetable(spark, data)
+    above_calls = plan_of(frequency.hourly_frequency(stop_times, trips)).split("FileScan")[0]
+    assert above_calls.count("Exchange hashpartitioning(trip_id") == 2
