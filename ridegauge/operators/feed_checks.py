@@ -1,14 +1,14 @@
 """Whether the live feeds can be trusted: their health, and their agreement with the timetable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import MICROS, MINUTE, midnight, utc_date, window_bounds
 from ridegauge.functions.text import parse_date
-from ridegauge.operators.joins import FEW_SALTS, lookup_join
 from ridegauge.operators.observed import scheduled_arrivals, with_nearest_scheduled
 from ridegauge.operators.ordering import BLOCK, with_order_blocks, with_previous, with_running
 from ridegauge.operators.predictions import feed_timestamp
+from ridegauge.session import task_count
 from ridegauge.storage.scratch import materialize
 
 
@@ -69,24 +69,28 @@ def feed_activity(parts: DataFrame) -> DataFrame:
 
 
 def schedule_coverage(predictions: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per route, its scheduled and live trips, and whether the timetable knows the live ones."""
+    """Per route, its scheduled and live trips, and whether the timetable knows the live ones.
+
+    Both kinds meet in one shuffle by trip, whose tasks get more numerous with the tables instead of larger.
+    """
     scheduled = trips.filter("route_id IS NOT NULL AND trip_id IS NOT NULL")
     pairs = (
         predictions.selectExpr("route_id", "trip_id", "true AS live", "false AS scheduled")
+        .distinct()
         .unionByName(scheduled.selectExpr("route_id", "trip_id", "false AS live", "true AS scheduled"))
-        .groupBy("route_id", "trip_id")
-        .agg(F.max("live").alias("live"), F.max("scheduled").alias("scheduled"))
     )
-    known_trips = scheduled.selectExpr("trip_id", "true AS known").distinct()
     return (
-        lookup_join(pairs, known_trips, ["trip_id"], ["route_id"], "left", FEW_SALTS)
+        pairs.repartition(task_count(pairs), "trip_id")
+        .groupBy("route_id", "trip_id")
+        .agg(F.max("live").alias("live"), F.max("scheduled").alias("scheduled"))
+        .withColumn("known", F.max("scheduled").over(Window.partitionBy("trip_id")))
         .groupBy("route_id")
         .agg(
             F.expr("count_if(scheduled) AS scheduled_trips"),
             F.expr("count_if(live) AS live_trips"),
             F.expr("count_if(live AND scheduled) AS matched_trips"),
             F.expr("count_if(known AND NOT scheduled) AS other_route_trips"),
-            F.expr("count_if(known IS NULL) AS unknown_trips"),
+            F.expr("count_if(NOT known) AS unknown_trips"),
         )
     )
 
