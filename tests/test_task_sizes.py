@@ -1,5 +1,7 @@
 """Scoring sorts in tasks of a bounded size, and leaves the session as it found it."""
 
+import re
+
 from ridegauge.operators import route_scores
 from ridegauge.session import small_tasks
 from ridegauge.sources.tables import read_timetable
@@ -29,3 +31,25 @@ def test_tasks_that_are_smaller_already_stay_so(spark, setting):
         setting(name, "1m")
     with small_tasks(spark):
         assert list(map(spark.conf.get, SIZES)) == ["1m", "1m"]
+
+
+def test_scoring_shuffles_more_calls_into_more_parts(spark, tmp_path, monkeypatch):
+    seen, route_stops = [], route_scores.route_stops
+
+    def parts_of(rows) -> int:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1])
+
+    def note_parts(visits):
+        seen.append(parts_of(route_stops(visits)))
+        return route_stops(visits)
+
+    monkeypatch.setattr(route_scores, "route_stops", note_parts)
+    monkeypatch.setattr("ridegauge.session.STORED_BYTES_PER_TASK", 10_000)
+    usual = parts_of(spark.range(9).repartition("id"))
+    for size in (4_000, 20_000):
+        calls = [call("t", "s", second) for second in range(size)]
+        data = write_tables(tmp_path / f"{size}", stop_times=calls, trips=[trip("t", "A")])
+        assert route_scores.score_timetable(read_timetable(spark, data)).count() == 1
+    assert seen[1] >= 3 * seen[0]
+    assert parts_of(spark.range(9).repartition("id")) == usual
