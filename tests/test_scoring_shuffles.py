@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from ridegauge.operators import route_scores, visits
+from ridegauge.operators import route_scores, transfers, visits
 from ridegauge.queries.definitions import definition
 from ridegauge.sources.tables import read_timetable
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.samples import trip, write_tables
+from tests.samples import call, trip, write_tables
 from tests.test_route_features import tangled_timetable
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -44,3 +44,20 @@ def test_scoring_groups_trips_once_and_sends_only_their_numbers_to_the_platforms
     assert_same_rows(scores, run_sql(definition("build_reliability_marts"), data))
     assert dict(made["platform_visits"].dtypes)["trip_id"] == "bigint"
     assert not any(re.search(r"hashpartitioning\(trip_id#\d+, route_id", plan_of(rows)) for rows in made.values())
+
+
+def test_timelines_hold_two_bytes_a_departure(spark, tmp_path):
+    calls = [call("t", "s", second) for second in (93_600, 93_700, 100_000)]
+    *staged, _ = read_timetable(spark, write_tables(tmp_path, stop_times=calls, trips=[trip("t", "A")]))
+    found = transfers.departure_timelines(visits.station_visits(*staged), 900, name_trips=False)
+    assert dict(found.dtypes)["times"] == "array<smallint>"
+    assert {row.period: row.times for row in found.collect()} == {12: [7200, 7300], 13: [100, 6400]}
+
+
+@pytest.mark.parametrize("max_wait", [25_567, 25_568, 50_000])
+def test_the_longest_wait_is_found_from_the_last_second_of_a_period(spark, tmp_path, max_wait):
+    calls = [call("a", "s", 93_599), call("b", "s", 93_599 + max_wait)]
+    data = write_tables(tmp_path, stop_times=calls, trips=[trip("a", "A"), trip("b", "B")])
+    *staged, rules = read_timetable(spark, data)
+    found = transfers.connections(visits.station_visits(*staged), rules, max_wait)
+    assert_same_rows(found.select("route_id", "to_trip_id", "wait_seconds"), [("A", "b", max_wait)])
