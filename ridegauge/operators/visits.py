@@ -83,7 +83,13 @@ def platform_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -
 
     own = "pmod(nvl2(arrival_seconds, xxhash64(arrival_seconds), xxhash64(trip_id)), parts)"
     stations = in_parts(_stations(stops), "explode(sequence(0L, parts - 1))").hint("shuffle_hash")
-    joined = in_parts(route_visits(stop_times, trips), own).join(stations, key, "left")
+    # A departure is shuffled as the time since its arrival, which hardly varies and so compresses to little.
+    dwelling = stop_times.withColumn("departure_seconds", F.expr("departure_seconds - coalesce(arrival_seconds, 0)"))
+    joined = (
+        in_parts(route_visits(dwelling, trips), own)
+        .join(stations, key, "left")
+        .withColumn("departure_seconds", F.expr("departure_seconds + coalesce(arrival_seconds, 0)"))
+    )
     arrival = [*key, "route_id", "station_id", "arrival_seconds", "trip_id"]
     return _with_repeats(_at_stations(joined, "part"), arrival).drop("part")
 

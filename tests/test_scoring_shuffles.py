@@ -61,3 +61,19 @@ def test_the_longest_wait_is_found_from_the_last_second_of_a_period(spark, tmp_p
     *staged, rules = read_timetable(spark, data)
     found = transfers.connections(visits.station_visits(*staged), rules, max_wait)
     assert_same_rows(found.select("route_id", "to_trip_id", "wait_seconds"), [("A", "b", max_wait)])
+
+
+def test_departures_are_shuffled_as_dwell_times_and_come_back_whole(spark, tmp_path, monkeypatch):
+    sent, route_visits = [], visits.route_visits
+
+    def note_departures(stop_times, trips):
+        sent.append(stop_times.select("departure_seconds"))
+        return route_visits(stop_times, trips)
+
+    monkeypatch.setattr(visits, "route_visits", note_departures)
+    times = [("1:00:00", "1:00:30"), ("2:00:00", "1:59:00"), (None, "3:00:00"), ("4:00:00", None), (None, None)]
+    calls = [call("t", "s", 0) | {"arrival_time": arrives, "departure_time": leaves} for arrives, leaves in times]
+    *staged, _ = read_timetable(spark, write_tables(tmp_path, stop_times=calls, trips=[trip("t", "A")]))
+    found = visits.platform_visits(*staged).select("arrival_seconds", "departure_seconds")
+    assert_same_rows(found, [(3600, 3630), (7200, 7140), (None, 10_800), (14_400, None), (None, None)])
+    assert_same_rows(sent[0], [(30,), (-60,), (10_800,), (None,), (None,)])
