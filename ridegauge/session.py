@@ -76,13 +76,17 @@ def small_tasks(spark: SparkSession, parts: int = 1) -> Iterator[None]:
     """Inside the ``with`` block, cut files and merge shuffled partitions to a size that is sorted without spilling.
 
     Adaptive execution does not split partitions that are all too large, so shuffles start from at least ``parts``.
+    A join splits a partition that stands out, such as a hub's, as soon as it exceeds that size.
     """
     current = spark._jsparkSession.sessionState().conf()
-    advised = current.getConf(spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES())
+    entries = spark._jvm.org.apache.spark.sql.internal.SQLConf
+    advised = current.getConf(entries.ADVISORY_PARTITION_SIZE_IN_BYTES())
+    skewed = current.getConf(entries.SKEW_JOIN_SKEWED_PARTITION_THRESHOLD())
     with ExitStack() as lowered:
         for name, size, most in (
             ("spark.sql.files.maxPartitionBytes", current.filesMaxPartitionBytes(), SCRATCH_BYTES_PER_TASK),
             ("spark.sql.adaptive.advisoryPartitionSizeInBytes", advised, SHUFFLED_BYTES_PER_TASK),
+            ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", skewed, SHUFFLED_BYTES_PER_TASK),
         ):
             if size > most:
                 lowered.enter_context(overridden(spark, name, str(most)))

@@ -1,10 +1,16 @@
 """Scoring sorts in tasks of a bounded size, and leaves the session as it found it."""
 
 import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from ridegauge.operators import route_scores
+from ridegauge.operators.joins import lookup_join
 from ridegauge.session import small_tasks
 from ridegauge.sources.tables import read_timetable
+from tests.compare import rows_of
 from tests.samples import call, trip, write_tables
 
 SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -53,3 +59,13 @@ def test_scoring_shuffles_more_calls_into_more_parts(spark, tmp_path, monkeypatc
         assert route_scores.score_timetable(read_timetable(spark, data)).count() == 1
     assert seen[1] >= 3 * seen[0]
     assert parts_of(spark.range(9).repartition("id")) == usual
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hot_key_is_split_once_it_outgrows_a_small_task(spark, monkeypatch):
+    monkeypatch.setattr("ridegauge.session.SHUFFLED_BYTES_PER_TASK", 20_000)
+    facts = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id % 1000, 0) AS key")
+    with small_tasks(spark):
+        joined = lookup_join(facts, spark.range(1000).selectExpr("id AS key"), ["key"], ["id"])
+        per_task = Counter(task for _, task in rows_of(joined.select("id", F.spark_partition_id()))).values()
+    assert sum(per_task) == 40_000 and max(per_task) < 10_000
